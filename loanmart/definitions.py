@@ -7,16 +7,19 @@ with no thought for scale. The tests hold the Spark jobs to them. A first line s
 
 from __future__ import annotations
 
+from functools import cache
 from pathlib import Path
 
 _USES = "-- uses:"
 
 
+@cache
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
 def _statement(name: str) -> str:
-    matches = list(Path(__file__).parent.glob(f"*/sql/{name}.sql"))
-    if len(matches) != 1:
-        raise LookupError(f"Expected one statement named {name}, found {len(matches)}")
-    return matches[0].read_text(encoding="utf-8")
+    return _files()[name].read_text(encoding="utf-8")
 
 
 def _with_inputs(name: str) -> list[str]:
@@ -25,6 +28,11 @@ def _with_inputs(name: str) -> list[str]:
     return [*dict.fromkeys(step for source in inputs for step in _with_inputs(source.strip())), name]
 
 
+def has_definition(name: str) -> bool:
+    """Whether SQL can state the named result. Models and sketches have no such statement."""
+    return name in _files()
+
+
 def sql_definition(name: str) -> str:
     """One self-contained query over the input tables that gives the named result."""
     steps = ",\n".join(f"{step} AS MATERIALIZED (\n{_statement(step)})" for step in _with_inputs(name))

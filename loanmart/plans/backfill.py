@@ -46,6 +46,13 @@ def run_backfill(mart: Mart, months: Iterable[date] | None = None) -> dict[str,
     return build_tables(mart, {name: mart.months(name, requested) for name in mart.stored}, run)
 
 
+def backfilled_mart(spark: SparkSession, data_dir: str, *stored: str) -> Mart:
+    """A mart in scratch space in which all months of the named tables have been built."""
+    mart = Mart.temporary(spark, data_dir, stored)
+    run_backfill(mart)
+    return mart
+
+
 def run_month(mart: Mart, month: date) -> dict[str, RowCounts]:
     """Add or redo one month in every monthly table and rebuild the training table."""
     if month.day != 1:

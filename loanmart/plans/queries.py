@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanmart.operators.gold import attach_labels
-from loanmart.plans.backfill import run_backfill, run_month, table_census
+from loanmart.plans.backfill import backfilled_mart, run_backfill, run_month, table_census
 from loanmart.plans.catalog import TABLES
 from loanmart.plans.late_data import corrected_loans, refresh_clickstream, rerun_late_months, upsert_loans
 from loanmart.plans.mart import Mart
@@ -25,13 +25,6 @@ _RELABELLED_MONTHS = (date(2023, 7, 1), date(2024, 7, 1), date(2025, 7, 1))
 _FIRST_YEAR_LABEL = LabelDefinition(days_past_due=60, month_on_book=12)
 
 
-def backfilled_mart(spark: SparkSession, data_dir: str, *stored: str) -> Mart:
-    """A mart in scratch space in which all months of the named tables have been built."""
-    mart = Mart.temporary(spark, data_dir, stored)
-    run_backfill(mart)
-    return mart
-
-
 def _built(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return backfilled_mart(spark, data_dir, *TABLES[name].inputs, name).read(name)
 

@@ -62,8 +62,12 @@ def staged(frame: DataFrame, spark: SparkSession | None = None) -> Iterator[Data
         yield _written(frame, f"{shared.path}/{name}", spark)
 
 
+def arrow_schema(schema: Schema) -> pa.Schema:
+    """The Arrow form of a schema."""
+    return pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in schema.items()])
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
     """A calendar, a model or the like as a local relation, which needs no Python workers to read."""
-    arrow_schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in schema.items()])
-    table = pa.Table.from_pylist([dict(zip(schema, row, strict=True)) for row in rows], arrow_schema)
+    table = pa.Table.from_pylist([dict(zip(schema, row, strict=True)) for row in rows], arrow_schema(schema))
     return spark.createDataFrame(table, ddl(schema))

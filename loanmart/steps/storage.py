@@ -7,8 +7,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanmart.plans.backfill import backfilled_mart
 from loanmart.plans.mart import Mart
-from loanmart.plans.queries import backfilled_mart
 from loanmart.settings import LabelDefinition
 
 _MONTH = date(2024, 1, 1)

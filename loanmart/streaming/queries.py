@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanmart.operators.rows import union_all
+from loanmart.plans.backfill import backfilled_mart
 from loanmart.plans.late_data import corrected_loans
-from loanmart.plans.queries import backfilled_mart
 from loanmart.schemas import CLICKSTREAM, FEATURE_STORE, FEEDS, LABEL_STORE, LOANS, SILVER_LOANS
 from loanmart.sources.feeds import Feeds
 from loanmart.sources.scratch import scratch_folder

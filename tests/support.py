@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import io
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from loanmart.parallel import JobPool
 from loanmart.schemas import Schema
 from loanmart.sources.feeds import INPUT_TABLES
-from loanmart.sources.scratch import small_frame
+from loanmart.sources.scratch import arrow_schema, small_frame
 
 _SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int"}
+_CASES_AT_ONCE = 4
 
 
 def frame(spark: SparkSession, schema: Schema, rows: Iterable[Mapping]) -> DataFrame:
@@ -24,6 +31,20 @@ def frame(spark: SparkSession, schema: Schema, rows: Iterable[Mapping]) -> DataF
     return small_frame(spark, [[row.get(name) for name in schema] for row in rows], schema)
 
 
+def write_inputs(folder: Path, rows: Mapping[str, list[dict]], base: Path | None = None) -> str:
+    """Make a folder of input tables that hold ``rows``, after those of the tables in ``base``."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for table in INPUT_TABLES:
+        given = pq.read_table(base / f"{table}.parquet").to_pylist() if base else []
+        write_rows(folder / f"{table}.parquet", table, given + rows.get(table, []))
+    return str(folder)
+
+
+def write_rows(path: Path, table: str, rows: list[dict]) -> None:
+    """Write one Parquet file with the schema of an input table."""
+    pq.write_table(pa.Table.from_pylist(rows, arrow_schema(INPUT_TABLES[table])), path)
+
+
 def run_sql(data_dir: str | Path, sql: str) -> duckdb.DuckDBPyRelation:
     """Run DuckDB SQL over the input tables in a folder."""
     database = duckdb.connect()
@@ -52,14 +73,15 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
     )
     for one, other in zip(left, right, strict=False):
         assert len(one) == len(other) and all(map(_same, one, other)), f"{one} != {other}"
-    assert len(left) == len(right)
+    assert len(left) == len(right), f"{len(left)} rows instead of {len(right)}"
 
 
 def assert_matches_sql(actual: DataFrame, data_dir: str | Path, sql: str) -> None:
     """The result has the columns, types and rows of the SQL's result."""
     expected = run_sql(data_dir, sql)
     types = [_SPARK_TYPE_NAMES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    assert actual.dtypes == list(zip(expected.columns, types, strict=True))
+    columns = list(zip(expected.columns, types, strict=True))
+    assert actual.dtypes == columns, f"{actual.dtypes} != {columns}"
     assert_rows(actual, expected.fetchall())
 
 
@@ -68,10 +90,21 @@ def data_files(folder: str | Path) -> dict[str, int]:
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
 
 
-def final_plan(result: DataFrame) -> str:
-    """The physical plan as it was executed."""
-    result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+def plan_of(result: DataFrame) -> str:
+    """The physical plan with the details of each step."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def run_cases(spark: SparkSession, request: pytest.FixtureRequest, check: Callable[[str], None]) -> dict[str, Future]:
+    """Run ``check(name)`` for every selected test that uses the requesting fixture, several at a time.
+
+    On small inputs a query spends most of its time being planned, which takes only one core.
+    """
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with JobPool(spark, _CASES_AT_ONCE) as pool:
+        return {name: pool.submit(check, name) for name in names}
 
 
 @contextmanager
