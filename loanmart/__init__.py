@@ -1,6 +1,7 @@
 """A credit-risk data mart on Spark: from raw lending feeds to labels, features and default models."""
 
 from loanmart.plans.backfill import resume_backfill, run_backfill, run_month
+from loanmart.plans.late_data import correct_loans, refresh_clickstream, rerun_late_months
 from loanmart.plans.mart import Mart
 from loanmart.settings import LabelDefinition, Settings, month_starts
 from loanmart.sources.feeds import Feeds
@@ -10,7 +11,10 @@ __all__ = [
     "LabelDefinition",
     "Mart",
     "Settings",
+    "correct_loans",
     "month_starts",
+    "refresh_clickstream",
+    "rerun_late_months",
     "resume_backfill",
     "run_backfill",
     "run_month",

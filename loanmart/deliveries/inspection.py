@@ -17,7 +17,7 @@ _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8}
 
 
 def _expected_columns() -> Column:
-    by_feed = [F.when(F.col("feed") == feed.name, F.split(F.lit(",".join(feed.schema)), ",")) for feed in FEEDS.values()]
+    by_feed = [F.when(F.col("feed") == feed.name, F.lit(list(feed.schema))) for feed in FEEDS.values()]
     return F.coalesce(*by_feed, F.array())
 
 
@@ -74,8 +74,8 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     )
     named = columns.where("column_name IS NOT NULL").groupBy("file_id", "feed", "column_name")
     fits = F.min_by("fits", "position")
-    narrowest = F.coalesce(*(F.when(fits.bitwiseAND(bit) > 0, name) for name, bit in _TYPE_BITS.items()), F.lit("string"))
-    return named.agg(narrowest.alias("inferred_type"))
+    candidates = [F.when(fits.bitwiseAND(bit) > 0, name) for name, bit in _TYPE_BITS.items()]
+    return named.agg(F.coalesce(*candidates, F.lit("string")).alias("inferred_type"))
 
 
 def type_disagreements(column_types: DataFrame) -> DataFrame:

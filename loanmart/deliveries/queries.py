@@ -1,4 +1,4 @@
-"""The delivery jobs, run on the ``feed_files`` table in ``data_dir``."""
+"""The delivery jobs, run on the ``feed_files`` table. ``data_dir`` holds either raw feeds or a stored mart."""
 
 from __future__ import annotations
 
@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanmart.deliveries.inspection import infer_column_types, type_disagreements, validate_files
 from loanmart.deliveries.loading import load_financial_files, records_of_feed, scan_records
+from loanmart.plans.mart import Mart
 from loanmart.schemas import ATTRIBUTES, FINANCIALS
-from loanmart.settings import STANDARD_SETTINGS
-from loanmart.sources.feeds import Feeds
-from loanmart.sources.scratch import scratch_folder
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Feeds(spark, data_dir).table("feed_files")
+    return Mart.open(spark, data_dir).feeds.table("feed_files")
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,5 +31,6 @@ def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_financials_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All financial files as one cleaned monthly table, with the sender's branch code."""
-    months = STANDARD_SETTINGS.months(FINANCIALS.name)
-    return load_financial_files(_files(spark, data_dir), scratch_folder(spark), months, ["branch_code"]).read()
+    mart = Mart.open(spark, data_dir)
+    folder, months = mart.output_folder("silver/delivered_financials"), mart.months("silver_financials")
+    return load_financial_files(mart.feeds.table("feed_files"), folder, months, ["branch_code"]).read()

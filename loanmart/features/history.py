@@ -36,7 +36,8 @@ def trailing_clickstream(applications: DataFrame, clickstream: DataFrame, months
     wanted = applications.select(*CUSTOMER_MONTH).distinct()
     clicks = clickstream.selectExpr("customer_id", "snapshot_date AS click_date", *MEASURES)
     paired = salted_join(clicks, wanted, ["customer_id"], "inner", busy_customers(clicks), copy_spreader(clicks))
-    recent = paired.withColumn("age", months_from("click_date", "snapshot_date")).where(F.col("age").between(0, months - 1))
+    aged = paired.withColumn("age", months_from("click_date", "snapshot_date"))
+    recent = aged.where(F.col("age").between(0, months - 1))
     means = [f"mean_{name}" for name in MEASURES]
     summaries = recent.groupBy(*CUSTOMER_MONTH).agg(
         F.count("*").alias("click_rows"),
@@ -83,6 +84,24 @@ def prior_borrowing(applications: DataFrame, months: DataFrame, threshold: int)
     return prior.withColumns(last_month).drop("book").fillna(0, ["prior_loans", "prior_defaulted_loans"])
 
 
+def occupation_periods(attributes: DataFrame) -> DataFrame:
+    """One row per spell in which a customer kept reporting one occupation, in lower case.
+
+    A spell holds from ``valid_from`` until, not including, ``valid_until``, which is null for the
+    current one. Blank reports end no spell, and of several reports in one month the greatest counts.
+    """
+    given = attributes.where("customer_id IS NOT NULL AND occupation <> ''")
+    reports = given.groupBy(*CUSTOMER_MONTH).agg(F.max(F.lower("occupation")).alias("occupation"))
+    in_order = Window.partitionBy("customer_id").orderBy("snapshot_date")
+    compared = reports.withColumn("previous", F.lag("occupation").over(in_order))
+    return compared.where("occupation IS DISTINCT FROM previous").select(
+        "customer_id",
+        "occupation",
+        F.col("snapshot_date").alias("valid_from"),
+        F.lead("snapshot_date").over(in_order).alias("valid_until"),
+    )
+
+
 def with_repayment_behaviour(months: DataFrame) -> DataFrame:
     """Add to each loan month how the loan behaved in that and the two calendar months before."""
     in_order = Window.partitionBy("loan_id").orderBy("_month")

@@ -40,11 +40,15 @@ def stability_index(store: DataFrame, features: Sequence[str], baseline_year: in
     """
     year = F.year("feature_snapshot_date")
     # All baseline rows form one period, marked by a null month.
-    periods = store.where(year >= baseline_year).withColumn("month", F.when(year > baseline_year, F.col("feature_snapshot_date")))
+    month = F.when(year > baseline_year, F.col("feature_snapshot_date"))
+    periods = store.where(year >= baseline_year).withColumn("month", month)
     counts = long_form(periods, features, ["month"]).groupBy("position", "value", "month").count()
     weighed = counts.withColumn("baseline", F.expr("if(month IS NULL AND value IS NOT NULL, count, 0)"))
     ranked = with_running_totals(weighed, "position", ["baseline"], [F.asc_nulls_last("month")])
-    shares = (f"greatest(sum(if(bin = {number}, count, 0)) / sum(count), {_LEAST_SHARE}D)" for number in range(-1, _DRIFT_BINS))
+    shares = [
+        f"greatest(sum(if(bin = {number}, count, 0)) / sum(count), {_LEAST_SHARE}D)"
+        for number in range(-1, _DRIFT_BINS)
+    ]
     histograms = (
         ranked.withColumn("bin", quantile_bin("baseline", _DRIFT_BINS))
         .groupBy("position", "month")

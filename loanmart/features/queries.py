@@ -25,7 +25,13 @@ def clickstream_trailing_features(spark: SparkSession, data_dir: str) -> DataFra
 def prior_loan_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each applicant's earlier borrowing and arrears."""
     mart = Mart.open(spark, data_dir)
-    return history.prior_borrowing(mart.applications(), loan_months(spark, data_dir), mart.settings.label.days_past_due)
+    months = loan_months(spark, data_dir, until=mart.settings.features_end)
+    return history.prior_borrowing(mart.applications(), months, mart.settings.label.days_past_due)
+
+
+def occupation_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each customer held each occupation, for looking it up as of any date."""
+    return history.occupation_periods(Mart.open(spark, data_dir).read("silver_attributes"))
 
 
 def loan_behaviour_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,5 +52,5 @@ def correlations(dataset: DataFrame, columns: Sequence[str]) -> DataFrame:
     listed = [(a, b, names[a], names[b]) for a, b in combinations(range(len(names)), 2)]
     schema = {"a": "BIGINT", "b": "BIGINT", "feature_a": "STRING", "feature_b": "STRING"}
     pairs = small_frame(dataset.sparkSession, listed, schema).join(pairwise_moments(dataset, names), ["a", "b"], "left")
-    correlation = ratio("ab", F.sqrt("aa") * F.sqrt("bb"))
-    return pairs.select("feature_a", "feature_b", F.zeroifnull("n").alias("pair_count"), correlation.alias("correlation"))
+    correlation = ratio("ab", F.sqrt("aa") * F.sqrt("bb")).alias("correlation")
+    return pairs.select("feature_a", "feature_b", F.zeroifnull("n").alias("pair_count"), correlation)

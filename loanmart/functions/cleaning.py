@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_NUMBER_PLACEHOLDER = r"(?s)^ *+__.*__ *+\z"
+
 # The two parts of a duration such as "10 Years and 9 Months".
-_YEARS = r"(\d+)\s+Years"
-_MONTHS = r"(\d+)\s+Months"
+_YEARS = r"(?<!\d)(\d++)\s++Years"
+_MONTHS = r"(?<!\d)(\d++)\s++Months"
 
 
 def null_if_empty(column: str) -> Column:
     """Text unchanged, except that empty text is null."""
-    return F.expr(f"CASE WHEN `{column}` <> '' THEN `{column}` END")
+    return F.expr(f"if(`{column}` = '', NULL, `{column}`)")
 
 
 def strip_underscores(column: str) -> Column:
@@ -22,13 +24,12 @@ def strip_underscores(column: str) -> Column:
 
 def is_number_placeholder(column: str) -> Column:
     """Whether text is wrapped in double underscores, as in ``__10000__``, which marks a stand-in."""
-    text = f"trim(`{column}`)"
-    return F.expr(f"startswith({text}, '__') AND endswith(substr({text}, 3), '__')")
+    return F.expr(f"`{column}` RLIKE r'{_NUMBER_PLACEHOLDER}'")
 
 
 def clean_number_text(column: str) -> Column:
     """Number text ready to be read: null for a placeholder, otherwise free of underscores."""
-    return F.when(~is_number_placeholder(column), strip_underscores(column))
+    return F.expr(f"if(`{column}` RLIKE r'{_NUMBER_PLACEHOLDER}', NULL, replace(`{column}`, '_', ''))")
 
 
 def null_outside(column: str, low: int, high: int) -> Column:
@@ -39,7 +40,7 @@ def null_outside(column: str, low: int, high: int) -> Column:
 
 def null_if_negative(column: str) -> Column:
     """The value unless it is negative."""
-    return F.expr(f"CASE WHEN `{column}` >= 0 THEN `{column}` END")
+    return F.expr(f"if(`{column}` < 0, NULL, `{column}`)")
 
 
 def zero_if_negative(column: str) -> Column:
@@ -61,5 +62,5 @@ def null_if_token(column: str, token: str) -> Column:
 
 def duration_in_months(column: str) -> Column:
     """``10 Years and 9 Months`` as 129; null if either part is missing or the total overflows."""
-    years, months = (F.regexp_extract(column, part, 1).try_cast("int") for part in (_YEARS, _MONTHS))
-    return F.try_add(F.try_multiply(years, F.lit(12)), months)
+    years, months = (F.regexp_extract(column, part, 1).try_cast("double") for part in (_YEARS, _MONTHS))
+    return (years * 12 + months).try_cast("int")

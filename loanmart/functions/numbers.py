@@ -1,7 +1,8 @@
 """Reading numbers from feed text, and arithmetic that never fails on odd values.
 
-The readers are SQL templates because they are applied to dozens of columns at once: a template
-reaches the JVM in one call, where the same tree of ``Column`` operators needs hundreds.
+The readers are applied to dozens of columns at once, so they are SQL templates, which reach the JVM
+in one call, and they are kept short: the JVM does not compile a generated method that grows past
+8,000 bytes, and cleaning then runs three times slower.
 """
 
 from __future__ import annotations
@@ -13,37 +14,32 @@ DECIMAL_NOTATION = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 _WHOLE_NOTATION = r"[+-]?+\d++(?:\.\d*+)?+"
 
 
-def _is_bare(column: str) -> str:
-    """Whether text has neither padding nor a suffix such as the ``f`` of ``1f``, which casts accept.
+def _is_written_as(column: str, notation: str) -> str:
+    return rf"`{column}` RLIKE r'^\s*+{notation}\s*+\z'"
 
-    Nearly all values are bare, and this test spares them a regular expression that costs several
-    times as much as the cast itself.
-    """
-    last = f"substr(`{column}`, -1)"
-    return f"`{column}` >= '+' AND {last} >= '0' AND {last} <= '9'"
 
+def _is_safe_to_cast(column: str) -> str:
+    """Whether text has none of the extras that a cast would accept: padding, ``1f`` or ``0x1p3``.
 
-def _is_written_as(column: str, notation: str) -> str:
-    return rf"`{column}` RLIKE r'^\s*+{notation}\s*+\z'"
+    This spares nearly all values a regular expression that costs more than the cast itself.
+    """
+    text = f"`{column}`"
+    ends_in_digit = f"contains('0123456789', substr({text}, -1))"
+    return f"{text} >= '+' AND {ends_in_digit} AND NOT contains({text}, 'x') AND NOT contains({text}, 'X')"
 
 
 def parse_int(column: str) -> Column:
     """Text as a 32-bit integer with any fraction cut off (``3.7`` is 3); anything else is null."""
-    return F.expr(f"""
-        try_cast(CASE
-            WHEN {_is_bare(column)} AND NOT contains(`{column}`, '.') THEN `{column}`
-            WHEN {_is_written_as(column, _WHOLE_NOTATION)} THEN substring_index(`{column}`, '.', 1)
-        END AS INT)""")
+    whole_part = f"substring_index(`{column}`, '.', 1)"
+    return F.expr(f"try_cast(if({_is_written_as(column, _WHOLE_NOTATION)}, {whole_part}, NULL) AS INT)")
 
 
 def parse_float(column: str) -> Column:
     """Decimal or exponent text as a finite 32-bit float; anything else, ``NaN`` included, is null."""
-    not_hexadecimal = f"NOT contains(`{column}`, 'x') AND NOT contains(`{column}`, 'X')"
-    readable = f"({_is_bare(column)} AND {not_hexadecimal}) OR {_is_written_as(column, DECIMAL_NOTATION)}"
-    value = f"try_cast(CASE WHEN {readable} THEN `{column}` END AS FLOAT)"
-    # Zero times infinity is NaN, so an overflow becomes null. Unlike a CASE, this form lets Spark
-    # parse the text only once.
-    return F.expr(f"nanvl({value} + 0F * {value}, CAST(NULL AS FLOAT))")
+    readable = f"{_is_safe_to_cast(column)} OR {_is_written_as(column, DECIMAL_NOTATION)}"
+    value = f"try_cast(if({readable}, `{column}`, NULL) AS FLOAT)"
+    # An overflow is infinite, and infinity less itself is NaN. Spark works out the repeated term once.
+    return F.expr(f"if(isnan({value} - {value}), NULL, {value})")
 
 
 def ratio(dividend: str | Column, divisor: str | Column) -> Column:

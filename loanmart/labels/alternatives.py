@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanmart.functions.delinquency import default_flag
-from loanmart.operators.gold import label_loans
+from loanmart.operators.applications import busy_customers
+from loanmart.operators.gold import label_loans, observation_rows
 from loanmart.operators.rows import union_all
+from loanmart.operators.skew import salted_join
 from loanmart.parallel import run_each
 from loanmart.portfolio.histories import in_loan_order
-from loanmart.schemas import APPLICATION, LABEL_STORE, LOAN_MONTH
+from loanmart.schemas import APPLICATION, CUSTOMER_MONTH, LABEL_STORE, LOAN_MONTH
 from loanmart.settings import LabelDefinition
 from loanmart.sources.scratch import materialise
 from loanmart.sources.tables import PartitionedTable
@@ -54,6 +56,24 @@ def ever_in_default(months: DataFrame, definition: LabelDefinition) -> DataFrame
     return labels.withColumn("cured", F.expr("ever_label > point_label"))
 
 
+def borrower_labels(months: DataFrame, definition: LabelDefinition) -> DataFrame:
+    """Each observed loan's label beside one that is 1 if any loan of its customer is in default that month.
+
+    A customer's loans are counted once per month, so they are never paired with each other.
+    """
+    label = default_flag("dpd", definition.days_past_due).alias("loan_label")
+    flagged = materialise(months.select(*APPLICATION, "mob", label))
+    books = flagged.groupBy(*CUSTOMER_MONTH).agg(F.count("*").alias("loans"), F.sum("loan_label").alias("defaults"))
+    observed = observation_rows(flagged, definition)
+    return salted_join(observed, books, CUSTOMER_MONTH, "left", busy_customers(observed), ["loan_id"]).selectExpr(
+        *APPLICATION,
+        "loan_label",
+        "coalesce(loans - 1, 0) AS other_loans",
+        "coalesce(defaults - loan_label, 0) AS other_defaults",
+        "int(coalesce(defaults, loan_label) > 0) AS borrower_label",
+    )
+
+
 def restated_labels(loans: DataFrame, corrections: DataFrame, definition: LabelDefinition) -> DataFrame:
     """The labels that would be added, removed or flipped by merging ``corrections`` into the loans.
 

@@ -15,7 +15,9 @@ from loanmart.settings import LabelDefinition
 CANDIDATE_DEFINITIONS = tuple(LabelDefinition(days, age) for days in (30, 60, 90) for age in (3, 6, 9, 12))
 
 
-def label_definition_grid(spark: SparkSession, data_dir: str, definitions: Sequence[LabelDefinition] = CANDIDATE_DEFINITIONS) -> DataFrame:
+def label_definition_grid(
+    spark: SparkSession, data_dir: str, definitions: Sequence[LabelDefinition] = CANDIDATE_DEFINITIONS
+) -> DataFrame:
     """Store the labels of several definitions and compare their monthly default rates."""
     mart = Mart.open(spark, data_dir)
     loans, months = mart.read("silver_loans"), mart.months("silver_loans")
@@ -28,6 +30,11 @@ def ever_default_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return alternatives.ever_in_default(loan_months(spark, data_dir), Mart.open(spark, data_dir).settings.label)
 
 
+def cross_default_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The label beside a borrower-level one, under which a default on any loan marks all the customer's loans."""
+    return alternatives.borrower_labels(loan_months(spark, data_dir), Mart.open(spark, data_dir).settings.label)
+
+
 def label_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that the late loan rows add, remove or flip."""
     mart = Mart.open(spark, data_dir)

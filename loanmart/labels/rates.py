@@ -50,6 +50,6 @@ def rates_by_loan_type(dataset: DataFrame, financials: DataFrame) -> DataFrame:
     """
     cases = dataset.selectExpr("loan_id", "customer_id", "feature_snapshot_date AS snapshot_date", "label").distinct()
     per_customer = default_rates(cases.groupBy(*CUSTOMER_MONTH), "case_count")
-    pieces = financials.select(*CUSTOMER_MONTH, F.explode(F.array_distinct(F.split("type_of_loan", ","))).alias("piece"))
+    pieces = financials.withColumn("piece", F.explode(F.array_distinct(F.split("type_of_loan", ","))))
     types = pieces.where("trim(piece) <> ''").select(*CUSTOMER_MONTH, _loan_type("piece").alias("loan_type"))
     return _pooled_rates(per_customer.join(types.distinct(), CUSTOMER_MONTH, "left").groupBy("loan_type"), "case_count")

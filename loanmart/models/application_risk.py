@@ -36,11 +36,16 @@ def train_default_model(features: DataFrame, labels: DataFrame, cutoff: date) ->
         return fit_robust_logistic(known, FEATURES)
 
 
+def with_outcome(scores: DataFrame, labels: DataFrame) -> DataFrame:
+    """Scored applications that name a loan, each with that loan's worst ``label``; null while it has none."""
+    worst = labels.groupBy("loan_id").agg(F.max("label").alias("label"))
+    return scores.where("loan_id IS NOT NULL").join(worst, "loan_id", "left")
+
+
 def score_applications(model: LogisticModel, features: DataFrame, labels: DataFrame) -> DataFrame:
     """Each application's default probability, averaged over its feature rows, beside its label if it has one."""
-    applications = features.where("loan_id IS NOT NULL").groupBy(*APPLICATION_KEY)
-    scores = applications.agg(F.avg(model.probability()).alias("default_probability"))
-    return scores.join(labels.groupBy("loan_id").agg(F.max("label").alias("label")), "loan_id", "left")
+    applications = features.groupBy(*APPLICATION_KEY)
+    return with_outcome(applications.agg(F.avg(model.probability()).alias("default_probability")), labels)
 
 
 def reason_codes(model: LogisticModel, features: DataFrame, reasons: int) -> DataFrame:
@@ -73,7 +78,8 @@ def reason_codes(model: LogisticModel, features: DataFrame, reasons: int) -> Dat
 def walk_forward(features: DataFrame, labels: DataFrame, cutoffs: Sequence[date], test_months: int = 3) -> DataFrame:
     """For each cut-off, how the plain logistic model trained then did on the next months' applications."""
     spark = features.sparkSession
-    with staged(attach_labels(features, labels).select("feature_snapshot_date", "label_date", *FEATURES, "label")) as rows:
+    labelled = attach_labels(features, labels).select("feature_snapshot_date", "label_date", *FEATURES, "label")
+    with staged(labelled) as rows:
         models = run_each(spark, lambda cutoff: fit_logistic(rows.where(_is_known_at(cutoff)), FEATURES), cutoffs)
         day = F.col("feature_snapshot_date")
         tests = [

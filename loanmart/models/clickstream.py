@@ -18,7 +18,13 @@ from loanmart.sources.tables import WholeTable
 
 SEGMENT_MEANS: Schema = {"segment": "INT", "customers": "BIGINT", **dict.fromkeys(MEASURES, "DOUBLE")}
 
-_COMPONENTS = {"component": "INT", "feature": "STRING", "loading": "DOUBLE", "variance": "DOUBLE", "variance_share": "DOUBLE"}
+_COMPONENTS = {
+    "component": "INT",
+    "feature": "STRING",
+    "loading": "DOUBLE",
+    "variance": "DOUBLE",
+    "variance_share": "DOUBLE",
+}
 
 # Segments count as settled once at most this share of customers is nearer to another segment's mean.
 _UNSETTLED_SHARE = 0.005
@@ -44,7 +50,8 @@ def _squared_distances(centres: Centres) -> Column:
 
 
 def _with_nearest(profiles: DataFrame, centres: Centres, column: str) -> DataFrame:
-    nearest = {column: F.expr("int(array_position(distances, array_min(distances))) - 1"), "gap": F.array_min("distances")}
+    gap = F.array_min("distances")
+    nearest = {column: F.array_position("distances", gap).cast("int") - 1, "gap": gap}
     return profiles.withColumn("distances", _squared_distances(centres)).withColumns(nearest)
 
 

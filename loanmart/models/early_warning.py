@@ -15,7 +15,12 @@ from loanmart.operators.asof import asof_join
 from loanmart.portfolio.histories import months_later
 from loanmart.schemas import LOAN_MONTH, Schema
 
-WARNINGS: Schema = {"loan_id": "STRING", "snapshot_date": "DATE", "default_probability": "DOUBLE", "next_default": "INT"}
+WARNINGS: Schema = {
+    "loan_id": "STRING",
+    "snapshot_date": "DATE",
+    "default_probability": "DOUBLE",
+    "next_default": "INT",
+}
 
 # What the application still tells about a borrower once the loan is running.
 _APPLICATION_INPUTS = [

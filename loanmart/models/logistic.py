@@ -116,12 +116,14 @@ def fit_logistic(rows: DataFrame, features: Sequence[str], limits: Limits | None
     clipped = rows.selectExpr(*(f"{term.clipped()} AS `{term.name}`" for term in terms), "label")
     spread = F.when(F.min("value") == F.max("value"), 0.0).otherwise(F.stddev_pop("value"))
     summary = long_form(clipped, clipped.columns).groupBy("position").agg(F.avg("value"), spread).collect()
-    scales = {clipped.columns[position]: {"mean": mean, "deviation": deviation} for position, mean, deviation in summary}
+    names = clipped.columns
+    scales = {names[position]: {"mean": mean, "deviation": deviation} for position, mean, deviation in summary}
     terms = [term._replace(**scales.get(term.name, {})) for term in terms]
     if not scales or not scales["label"]["deviation"]:
         return LogisticModel(terms, None)
     intercept, weights = fit_weights(rows, [term.standardised() for term in terms])
-    return LogisticModel([term._replace(coefficient=weight) for term, weight in zip(terms, weights, strict=True)], intercept)
+    weighted = [term._replace(coefficient=weight) for term, weight in zip(terms, weights, strict=True)]
+    return LogisticModel(weighted, intercept)
 
 
 def fit_robust_logistic(rows: DataFrame, features: Sequence[str]) -> LogisticModel:

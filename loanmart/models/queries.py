@@ -11,9 +11,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanmart.features.monitoring import stability_index
 from loanmart.models import application_risk, clickstream, early_warning
 from loanmart.models.logistic import LogisticModel, fit_logistic, model_table
 from loanmart.models.scorecard import Scorecard, learn_scorecard
+from loanmart.models.strategy import cutoff_table
 from loanmart.plans.mart import Mart
 from loanmart.portfolio.queries import loan_months
 from loanmart.schemas import FEATURES
@@ -51,8 +53,10 @@ def default_scores(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_C
     return table.read(months)
 
 
-def score_reason_codes(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, reasons: int = 4) -> DataFrame:
-    """For each application that :func:`default_scores` scores, the features that raised its risk most."""
+def score_reason_codes(
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, reasons: int = 4
+) -> DataFrame:
+    """For each application from ``cutoff`` on, the features that raised its risk most."""
     mart = Mart.open(spark, data_dir)
     features = mart.reusable("feature_store")
     scored = features.where(F.col("feature_snapshot_date") >= cutoff)
@@ -74,6 +78,17 @@ def points_scorecard(spark: SparkSession, data_dir: str, cutoff: date = TRAINING
     return Scorecard.load(spark, folder).score(features)
 
 
+def scorecard_cutoffs(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+    """The approval and default rates that each minimum score gives on applications the scorecard never saw."""
+    unseen = points_scorecard(spark, data_dir, cutoff).where(F.col("feature_snapshot_date") >= cutoff)
+    return cutoff_table(application_risk.with_outcome(unseen, Mart.open(spark, data_dir).read("label_store")))
+
+
+def scorecard_drift(spark: SparkSession, data_dir: str, baseline_year: int = 2023) -> DataFrame:
+    """The monthly drift of the scorecard's scores from their distribution in the baseline year."""
+    return stability_index(points_scorecard(spark, data_dir), ["score"], baseline_year).drop("feature")
+
+
 def early_warning_scores(spark: SparkSession, data_dir: str, cutoff: date = WARNING_CUTOFF) -> DataFrame:
     """For every performing loan month from ``cutoff`` on, the chance of default in the next month."""
     mart = Mart.open(spark, data_dir)
@@ -92,7 +107,8 @@ def clickstream_segments(spark: SparkSession, data_dir: str, segments: int = 5)
     """Customers clustered into behavioural segments by their average clickstream measures."""
     mart = Mart.open(spark, data_dir)
     means = WholeTable(spark, mart.output_folder("models/clickstream_segments"), clickstream.SEGMENT_MEANS)
-    return clickstream.segment_customers(clickstream.customer_profiles(mart.read("silver_clickstream")), segments, means)
+    profiles = clickstream.customer_profiles(mart.read("silver_clickstream"))
+    return clickstream.segment_customers(profiles, segments, means)
 
 
 def clickstream_components(spark: SparkSession, data_dir: str, components: int = 5) -> DataFrame:

@@ -10,6 +10,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,8 +47,8 @@ class Characteristic:
 
     def sql(self) -> str:
         """SQL for the level of a row."""
-        steps = zip(self.edges, self.levels, strict=False)
-        cases = "".join(f" WHEN `{self.feature}` <= {sql_double(edge)} THEN {sql_double(level)}" for edge, level in steps)
+        steps = zip(map(sql_double, self.edges), map(sql_double, self.levels), strict=False)
+        cases = "".join(f" WHEN `{self.feature}` <= {edge} THEN {level}" for edge, level in steps)
         missing, beyond = sql_double(self.if_missing), sql_double(self.levels[-1])
         return f"CASE WHEN `{self.feature}` IS NULL THEN {missing}{cases} ELSE {beyond} END"
 
@@ -135,6 +136,16 @@ def _evidence(feature: str, fine: Mapping[int, Bin], direction: int, total: Bin)
     return information, Characteristic(feature, [each.high for each in bins[:-1]], list(map(weight, bins)), if_missing)
 
 
+def _informative(fine: Mapping[str, Mapping[int, Bin]], total: Bin) -> list[Characteristic]:
+    """The features worth scoring, most informative first, each binned in the direction that tells more."""
+    best = [
+        max((_evidence(feature, bins, direction, total) for direction in (1, -1)), key=itemgetter(0))
+        for feature, bins in fine.items()
+    ]
+    ranked = sorted(best, key=itemgetter(0), reverse=True)
+    return [each for information, each in ranked if information >= _LEAST_INFORMATION_VALUE and each.edges]
+
+
 def learn_scorecard(rows: DataFrame, features: Sequence[str], most_features: int = 8) -> Scorecard:
     """Learn a scorecard for ``label``. ``rows`` is read several times, so it should be stored.
 
@@ -144,11 +155,7 @@ def learn_scorecard(rows: DataFrame, features: Sequence[str], most_features: int
     fine = quantile_bins(rows, features, _FINE_BINS)
     counts = fine[features[0]].values()
     total = Bin(None, sum(each.good for each in counts), sum(each.bad for each in counts))
-    chosen = []
-    if total.good and total.bad:
-        best = (max((_evidence(name, fine[name], way, total) for way in (1, -1)), key=lambda found: found[0]) for name in features)
-        ranked = sorted(best, key=lambda found: -found[0])
-        chosen = [each for value, each in ranked if value >= _LEAST_INFORMATION_VALUE and each.edges][:most_features]
+    chosen = _informative(fine, total)[:most_features] if total.good and total.bad else []
 
     while chosen:
         bad_log_odds, weights = fit_weights(rows, [each.sql() for each in chosen], _PENALTY)

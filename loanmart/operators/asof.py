@@ -7,6 +7,7 @@ sorted into one timeline per key instead, so the work grows with their sum and n
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,15 +43,27 @@ def look_back(
 
 
 def asof_join(
-    events: DataFrame, versions: DataFrame, key: str, time: str, matched_time: str, hot: HotKeys = NO_HOT_KEYS
+    events: DataFrame,
+    versions: DataFrame,
+    key: str,
+    time: str,
+    matched_time: str,
+    hot: HotKeys = NO_HOT_KEYS,
+    earliest: date | None = None,
 ) -> DataFrame:
     """Add to each event the latest row of ``versions`` with its key that is dated on or before it.
 
     The row is taken whole, nulls included, and its date becomes ``matched_time``. Among rows of one
     date the greatest in column order wins. Events without a match are kept, with nulls.
+
+    If no event is dated before ``earliest``, all versions up to that date shrink to one per key. A
+    run of one month then sorts one version per key, however long the history has grown.
     """
     values = [name for name in versions.columns if name not in (key, time)]
-    history = versions.groupBy(key, time).agg(F.max(F.struct(*values)).alias("_version"))
+    known_from = F.greatest(time, F.lit(earliest)).alias(time) if earliest else time
+    # The date has an aggregate of its own, so a reader of only that never loads the values.
+    newest = [F.max(time).alias(matched_time), F.max(F.struct(time, *values)).alias("_version")]
+    history = versions.dropna(subset=[time]).groupBy(key, known_from).agg(*newest)
     latest = {name: F.last(name, ignorenulls=True) for name in (matched_time, "_version")}
-    matched = look_back(events, history.withColumn(matched_time, F.col(time)), key, time, latest, hot)
-    return matched.select(*events.columns, matched_time, "_version.*")
+    matched = look_back(events, history, key, time, latest, hot)
+    return matched.selectExpr(*events.columns, matched_time, *(f"_version.`{name}`" for name in values))

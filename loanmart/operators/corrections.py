@@ -12,6 +12,7 @@ from loanmart.operators.applications import MATCH_RANKING
 from loanmart.operators.bronze import cut_snapshots
 from loanmart.operators.rows import greatest_per_key, union_all
 from loanmart.operators.silver import clean_loans
+from loanmart.operators.skew import NO_HOT_KEYS, HotKeys, copy_spreader, salted_join
 from loanmart.schemas import LOAN_MONTH, LOANS, MEASURES, RECEIPT
 
 
@@ -29,10 +30,10 @@ def newer_than_stored(corrections: DataFrame, stored: DataFrame) -> DataFrame:
     return compared.where(F.isnull("applied") | (receipt > F.col("applied"))).drop("applied")
 
 
-def replace_keys(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def replace_keys(stored: DataFrame, changes: DataFrame, keys: Sequence[str], hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
     """``stored`` with all rows of each changed key replaced by the change; new keys are inserted."""
-    untouched = stored.join(changes.select(*keys), list(keys), "left_anti").select(*stored.columns)
-    return union_all([untouched, changes])
+    untouched = salted_join(stored, changes.select(*keys), keys, "left_anti", hot, copy_spreader(stored))
+    return union_all([untouched.select(*stored.columns), changes])
 
 
 def improved_matches(aligned: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, hot: HotKeys, spread_by: Sequence[str | Column]
 ) -> DataFrame:
-    """An inner or left equi-join in which the ``left`` rows of each hot key are shared by several tasks."""
+    """An inner, left or anti equi-join in which the ``left`` rows of each hot key are shared by several tasks."""
     if not hot:
         return left.join(right, list(keys), how)
     joined = hot.split(left, "_part", *spread_by).join(hot.replicate(right, "_part"), [*keys, "_part"], how)

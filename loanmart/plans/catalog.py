@@ -13,6 +13,7 @@ from loanmart import schemas
 from loanmart.operators import gold, silver
 from loanmart.operators.applications import align_clickstream, busy_customers
 from loanmart.operators.bronze import cut_snapshots
+from loanmart.operators.skew import HotKeys
 from loanmart.schemas import ATTRIBUTES, CLICKSTREAM, FEEDS, FINANCIALS, LOANS, Feed, Schema
 
 if TYPE_CHECKING:
@@ -41,7 +42,7 @@ def _bronze(feed: Feed) -> TableSpec:
         schema=feed.bronze_schema,
         calendar=feed.name,
         inputs=(),
-        derive=lambda mart, months: cut_snapshots(mart.feeds.read(feed), feed, months),
+        derive=lambda mart, months: cut_snapshots(mart.feed_rows(feed), feed, months),
         file_format="csv",
     )
 
@@ -58,9 +59,15 @@ def _silver(feed: Feed, schema: Schema, clean: Callable[[DataFrame], DataFrame])
     )
 
 
-def _application_clickstream(mart: Mart, months: list[date]) -> DataFrame:
+def _aligned_applications(mart: Mart, months: list[date]) -> tuple[DataFrame, HotKeys]:
+    applications = mart.applications(months)
+    busy = busy_customers(applications)
     history = mart.history("silver_clickstream", until=max(months, default=date.min))
-    return align_clickstream(mart.applications(months), history)
+    return align_clickstream(applications, history, busy, earliest=min(months, default=None)), busy
+
+
+def _application_clickstream(mart: Mart, months: list[date]) -> DataFrame:
+    return _aligned_applications(mart, months)[0]
 
 
 def _label_store(mart: Mart, months: list[date]) -> DataFrame:
@@ -68,9 +75,11 @@ def _label_store(mart: Mart, months: list[date]) -> DataFrame:
 
 
 def _feature_store(mart: Mart, months: list[date]) -> DataFrame:
-    aligned = mart.read("application_clickstream", months)
-    # Busy customers are looked for in whichever form of the applications is a plain scan.
-    busy = busy_customers(aligned if mart.stores("application_clickstream") else mart.applications(months))
+    if mart.stores("application_clickstream"):
+        aligned = mart.read("application_clickstream", months)
+        busy = busy_customers(aligned)
+    else:
+        aligned, busy = _aligned_applications(mart, months)
     attributes, financials = mart.read("silver_attributes", months), mart.read("silver_financials", months)
     return gold.assemble_features(aligned, attributes, financials, busy)
 
@@ -122,3 +131,12 @@ _SPECS = [
 
 TABLES = {spec.name: spec for spec in _SPECS}
 """Every table by name, each listed after its inputs."""
+
+
+def built_from(name: str) -> list[str]:
+    """The tables that rest on the named one, directly or through others."""
+    reached = [name]
+    for spec in TABLES.values():
+        if set(spec.inputs) & set(reached):
+            reached.append(spec.name)
+    return reached[1:]

@@ -1,25 +1,26 @@
 """Bringing a stored mart up to date with rows that arrived after their month was processed.
 
-Every job here touches only the months that need it, and can be stopped and run again.
+Every job here touches only the months that need it, and can be stopped and run again with the same rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from loanmart.operators.applications import align_clickstream
+from loanmart.operators.applications import align_clickstream, busy_customers
 from loanmart.operators.bronze import cut_snapshots
 from loanmart.operators.corrections import improved_matches, loan_corrections, newer_than_stored, replace_keys
 from loanmart.operators.silver import clean_clickstream
+from loanmart.operators.skew import find_hot_keys
 from loanmart.plans.backfill import build_tables
-from loanmart.plans.catalog import TABLES
+from loanmart.plans.catalog import built_from
 from loanmart.plans.mart import Mart
 from loanmart.schemas import CLICKSTREAM, LOAN_MONTH, LOANS, RECEIPT, SILVER_LOANS, Feed
-from loanmart.sources.scratch import materialise
+from loanmart.sources.scratch import materialise, staged
 from loanmart.sources.tables import PartitionedTable
 
 
@@ -28,54 +29,48 @@ def _months_of(rows: DataFrame) -> list[date]:
     return sorted(row.snapshot_date for row in rows.select("snapshot_date").distinct().collect())
 
 
-def _tables_fed_by(feed: Feed) -> list[str]:
-    names = [f"bronze_{feed.name}"]
-    for spec in TABLES.values():
-        if set(spec.inputs) & set(names):
-            names.append(spec.name)
-    return names
+def _rebuild(mart: Mart, work: Mapping[str, list[date]]) -> None:
+    if any(work.values()):
+        build_tables(mart, {name: months for name, months in work.items() if mart.stores(name)})
 
 
 def rerun_late_months(mart: Mart, feed: Feed, late_rows: DataFrame) -> list[date]:
-    """Run the months that late rows fall in again, in every stored table that the feed flows into.
+    """Add late rows to a feed and run their months again in every stored table that the feed flows into.
 
-    ``late_rows`` are all the late rows received so far; they are added to the feed and replace
-    nothing. Late clickstream also reaches later months and needs :func:`refresh_clickstream`.
+    The rows replace nothing. Those of a month that was never built wait for its first run. Late
+    clickstream also reaches later months and needs :func:`refresh_clickstream`.
     """
     if feed is CLICKSTREAM:
         raise ValueError("Late clickstream rows affect later months too; use refresh_clickstream")
-    months = _months_of(cut_snapshots(late_rows, feed, mart.settings.months(feed.name)))
-    amended = replace(mart, feeds=mart.feeds.with_late_rows(feed, late_rows))
-    if months:
-        build_tables(amended, {name: months for name in _tables_fed_by(feed) if mart.stores(name)})
+    mart.accept_late_rows(feed, late_rows)
+    tables = [f"bronze_{feed.name}", *built_from(f"bronze_{feed.name}")]
+    months = _months_of(cut_snapshots(late_rows, feed, mart.months(tables[0], mart.built_months(*tables))))
+    _rebuild(mart, dict.fromkeys(tables, months))
     return months
 
 
 def refresh_clickstream(mart: Mart, late_rows: DataFrame) -> DataFrame:
-    """Carry all late clickstream rows received so far into the mart; return the applications that changed.
+    """Add late rows to the clickstream feed, bring the mart up to date and return the applications that changed.
 
     A late row can only add a candidate match, so the changes are found by matching applications
     against the late rows alone. Only application months with such a match are built again.
     """
-    late = clean_clickstream(cut_snapshots(late_rows, CLICKSTREAM, mart.months("silver_clickstream")))
+    mart.accept_late_rows(CLICKSTREAM, late_rows)
+    snapshots, dependants = ["bronze_clickstream", "silver_clickstream"], built_from("silver_clickstream")
+    processed = mart.months("silver_clickstream", mart.built_months(*snapshots, *dependants))
+    late = clean_clickstream(cut_snapshots(late_rows, CLICKSTREAM, processed))
     late_months = _months_of(late)
+
     earliest = min(late_months, default=date.max)
-    reachable = [month for month in mart.built_months("application_clickstream") if month >= earliest]
-    matches = align_clickstream(mart.applications(reachable), late)
-    candidates = materialise(matches.where("clickstream_snapshot_date IS NOT NULL"))
-    affected = _months_of(candidates)
-
-    aligned = mart.table("application_clickstream")
-    comparable = aligned.log().complete() & set(map(str, affected))
-    changes = materialise(improved_matches(aligned.read(comparable), candidates))
-
-    amended = replace(mart, feeds=mart.feeds.with_late_rows(CLICKSTREAM, late_rows))
-    work = {
-        name: late_months if TABLES[name].calendar == CLICKSTREAM.name else affected
-        for name in filter(mart.stores, _tables_fed_by(CLICKSTREAM))
-    }
-    if late_months:
-        build_tables(amended, work)
+    applications = mart.applications(month for month in mart.built_months(*dependants) if month >= earliest)
+    matches = align_clickstream(applications, late, busy_customers(applications))
+    with staged(matches.where("clickstream_snapshot_date IS NOT NULL")) as candidates:
+        affected = _months_of(candidates)
+        aligned = mart.table("application_clickstream")
+        comparable = aligned.log().complete() & set(map(str, affected))
+        changes = materialise(improved_matches(aligned.read(comparable), candidates))
+
+    _rebuild(mart, dict.fromkeys(snapshots, late_months) | dict.fromkeys(dependants, affected))
     return changes
 
 
@@ -84,15 +79,24 @@ def corrected_loans(mart: Mart) -> PartitionedTable:
     return replace(mart.table("silver_loans"), schema={**SILVER_LOANS, **RECEIPT})
 
 
-def upsert_loans(table: PartitionedTable, late_rows: DataFrame, months: Sequence[date]) -> list[date]:
-    """Merge late loan rows dated in ``months`` into :func:`corrected_loans`; return the months rewritten.
+def upsert_loans(mart: Mart, late_rows: DataFrame) -> list[date]:
+    """Merge late loan rows into the stored silver loans and return the months that they fall in.
 
     The newest version of a loan month replaces all its stored rows. Receipts are stored with the
-    rows, so neither a replay nor an older version that arrives afterwards changes anything.
+    rows, so neither a replay nor an older version that arrives afterwards rewrites any file.
     """
+    table = corrected_loans(mart)
     table.recover()
-    touched = _months_of(cut_snapshots(late_rows, LOANS, months).where("loan_id IS NOT NULL"))
-    stored = table.read(touched)
-    changes = newer_than_stored(loan_corrections(late_rows, touched), stored)
-    table.rewrite(replace_keys(stored, changes, LOAN_MONTH), touched)
-    return touched
+    months = _months_of(cut_snapshots(late_rows, LOANS, mart.months("silver_loans")).where("loan_id IS NOT NULL"))
+    with staged(newer_than_stored(loan_corrections(late_rows, months), table.read(months))) as changes:
+        changed_months = _months_of(changes)
+        stored = table.read(changed_months)
+        table.rewrite(replace_keys(stored, changes, LOAN_MONTH, find_hot_keys(stored, LOAN_MONTH)), changed_months)
+    return months
+
+
+def correct_loans(mart: Mart, late_rows: DataFrame) -> list[date]:
+    """:func:`upsert_loans`, then the same months of every stored table that rests on the silver loans."""
+    months = upsert_loans(mart, late_rows)
+    _rebuild(mart, dict.fromkeys(built_from("silver_loans"), months))
+    return months

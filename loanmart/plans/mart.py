@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanmart.operators.applications import application_rows
 from loanmart.plans.catalog import TABLES
+from loanmart.schemas import RECEIPT, Feed, ddl
 from loanmart.settings import STANDARD_SETTINGS, Settings
 from loanmart.sources.feeds import Feeds
-from loanmart.sources.folders import Journal
+from loanmart.sources.folders import Folder, Journal
 from loanmart.sources.scratch import materialise, scratch_folder
 from loanmart.sources.tables import PartitionedTable, WholeTable
 
@@ -58,8 +59,9 @@ class Mart:
 
     @classmethod
     def temporary(cls, spark: SparkSession, data_dir: str, stored: Collection[str] = tuple(TABLES)) -> Mart:
-        """An empty mart in scratch space over the feeds in ``data_dir``."""
-        return cls(Feeds(spark, data_dir), scratch_folder(spark), stored=stored)
+        """An empty mart in scratch space, with the feeds and settings that :meth:`open` finds in ``data_dir``."""
+        model = cls.open(spark, data_dir)
+        return cls(model.feeds, scratch_folder(spark), model.settings, stored)
 
     @property
     def spark(self) -> SparkSession:
@@ -73,11 +75,11 @@ class Mart:
             {
                 "run": run,
                 "months": None if months is None else [month.isoformat() for month in months],
-                "feeds": self.feeds.folder,
-                "csv_paths": dict(self.feeds.csv_paths),
+                "feeds": Folder(self.spark, self.feeds.folder).uri,
+                "csv_paths": {name: Folder(self.spark, path).uri for name, path in self.feeds.csv_paths.items()},
                 "settings": self.settings.to_record(),
                 "stored": list(self.stored),
-                "folders": dict(self.folders),
+                "folders": {name: Folder(self.spark, path).uri for name, path in self.folders.items()},
             }
         )
 
@@ -89,6 +91,20 @@ class Mart:
         """Where a report keeps what it stores: under the root or, without one, in new scratch space."""
         return f"{self.root or scratch_folder(self.spark)}/{name}"
 
+    def accept_late_rows(self, feed: Feed, late_rows: DataFrame) -> None:
+        """Keep late rows under the root, so that they are part of the feed for every later build."""
+        if self.root is None:
+            raise ValueError("Late rows need a mart with a root folder")
+        late_rows.select(*feed.late_schema).write.mode("append").parquet(f"{self.root}/late/{feed.name}")
+
+    def feed_rows(self, feed: Feed) -> DataFrame:
+        """The raw rows of a feed and the late rows accepted for it, each receipt once however often it came."""
+        rows = self.feeds.read(feed)
+        if self.root is None or not Folder(self.spark, self.root).has(f"late/{feed.name}"):
+            return rows
+        late = self.spark.read.schema(ddl(feed.late_schema)).parquet(f"{self.root}/late/{feed.name}")
+        return rows.unionByName(late.distinct().drop(*RECEIPT))
+
     def months(self, name: str, requested: Iterable[date] | None = None) -> list[date]:
         """The months that a table covers, or those among ``requested``."""
         calendar = TABLES[name].calendar
@@ -126,9 +142,10 @@ class Mart:
         earlier = [month for month in months if month <= until]
         return self.table(name).read(earlier) if self.stores(name) else self.read(name, earlier)
 
-    def built_months(self, name: str) -> list[date]:
-        """The months of a stored monthly table that some run has written or begun to write."""
-        return sorted(map(date.fromisoformat, self.table(name).log().partitions()))
+    def built_months(self, *names: str) -> list[date]:
+        """The months that some run has stored, or begun to store, in any of the named tables."""
+        monthly = [self.table(name) for name in names if self.stores(name) and TABLES[name].calendar]
+        return sorted({date.fromisoformat(month) for table in monthly for month in table.log().partitions()})
 
     def applications(self, months: Iterable[date] | None = None) -> DataFrame:
         """The application rows, repeats included, of the months for which features are built."""

@@ -1,4 +1,4 @@
-"""Each job of the mart, run from the feeds in ``data_dir`` with the standard settings.
+"""Each job of the mart as a trial run from the raw feeds. ``data_dir`` holds either them or a stored mart.
 
 The job and its direct inputs are stored in scratch space, and what is returned is read from there.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loanmart.operators.gold import attach_labels
 from loanmart.plans.backfill import backfilled_mart, run_backfill, run_month, table_census
 from loanmart.plans.catalog import TABLES
-from loanmart.plans.late_data import corrected_loans, refresh_clickstream, rerun_late_months, upsert_loans
+from loanmart.plans.late_data import correct_loans, corrected_loans, refresh_clickstream, rerun_late_months
 from loanmart.plans.mart import Mart
 from loanmart.schemas import LOANS
 from loanmart.settings import LabelDefinition
@@ -119,9 +119,8 @@ def late_clickstream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored silver loans after late and corrected rows were merged in."""
     mart = backfilled_mart(spark, data_dir, "silver_loans")
-    table = corrected_loans(mart)
-    upsert_loans(table, mart.feeds.table("loan_late_rows"), mart.months("silver_loans"))
-    return table.read().drop("received_at")
+    correct_loans(mart, mart.feeds.table("loan_late_rows"))
+    return corrected_loans(mart).read().drop("received_at")
 
 
 def multi_snapshot_scan(spark: SparkSession, data_dir: str, months: Sequence[date] = _SCANNED_MONTHS) -> DataFrame:

@@ -4,26 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanmart.functions.delinquency import BUCKET_FLOORS, UNKNOWN_BUCKET
 from loanmart.functions.numbers import cents, ratio
 from loanmart.portfolio.histories import months_later, one_row_per_month
-from loanmart.sources.scratch import small_frame
+from loanmart.schemas import CUSTOMER_MONTH
 
 NOT_REPORTED = "not_reported"
-_WORST_BUCKET = "dpd_90_plus"
-_STATES = [*BUCKET_FLOORS, UNKNOWN_BUCKET, NOT_REPORTED]
-
-_FORECAST = {
-    "bucket": "STRING",
-    "horizon_months": "INT",
-    "loan_count": "BIGINT",
-    "default_probability": "DOUBLE",
-    "expected_default_balance": "DOUBLE",
-}
 
 
 def aging(months: DataFrame) -> DataFrame:
@@ -52,36 +40,6 @@ def bucket_moves(months: DataFrame, last_month: date) -> DataFrame:
     return moves.withColumn("roll_rate", ratio("loan_count", leaving))
 
 
-def forecast_defaults(months: DataFrame, start: date, horizon: int) -> DataFrame:
-    """The chance that a loan in each bucket on ``start`` is 90 days past due 1 to ``horizon`` months later.
-
-    The moves observed before ``start`` form a Markov chain that never leaves default or the end of
-    reporting. Spark reduces the book to that chain, which has seven states whatever the data.
-    """
-    moves = bucket_moves(months.where(F.col("snapshot_date") <= start), date.max)
-    pooled = moves.groupBy((F.col("snapshot_date") == start).alias("opening"), "from_bucket", "to_bucket").agg(
-        F.sum("loan_count").alias("loans"), F.sum("balance_total").alias("balance")
-    )
-    observed = np.zeros((len(_STATES), len(_STATES)))
-    opening_book = []
-    for move in pooled.collect():
-        if move.opening:
-            opening_book.append(move)
-        elif move.from_bucket != _WORST_BUCKET:
-            observed[_STATES.index(move.from_bucket), _STATES.index(move.to_bucket)] = move.loans
-    observed += np.diag(observed.sum(axis=1) == 0)
-    transition = observed / observed.sum(axis=1, keepdims=True)
-
-    forecast = []
-    chances = np.eye(len(_STATES))[_STATES.index(_WORST_BUCKET)]
-    for ahead in range(1, horizon + 1):
-        chances = transition @ chances
-        for book in opening_book:
-            chance = float(chances[_STATES.index(book.from_bucket)])
-            forecast.append((book.from_bucket, ahead, book.loans, chance, chance * book.balance))
-    return small_frame(months.sparkSession, forecast, _FORECAST)
-
-
 def vintages(loans: DataFrame, threshold: int) -> DataFrame:
     """Defaults by origination month and month on book, from silver loans.
 
@@ -131,7 +89,7 @@ def survival_curve(months: DataFrame, threshold: int) -> DataFrame:
 
 def largest_exposures(months: DataFrame, top: int) -> DataFrame:
     """The ``top`` customers by outstanding balance in each month, and their share of that month's book."""
-    totals = months.groupingSets([["snapshot_date", "customer_id"], ["snapshot_date"]], "snapshot_date", "customer_id").agg(
+    totals = months.groupingSets([CUSTOMER_MONTH, ["snapshot_date"]], *CUSTOMER_MONTH).agg(
         F.grouping("customer_id").alias("is_book"),
         F.count("*").alias("loan_count"),
         F.try_sum(cents("balance")).alias("balance_cents"),

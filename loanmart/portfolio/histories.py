@@ -42,7 +42,8 @@ def one_row_per_month(loans: DataFrame, **totals: Column) -> DataFrame:
     ``totals`` are further aggregates over all the rows of that month, the discarded ones included.
     """
     worst = greatest_per_key(loans.where("loan_id IS NOT NULL"), LOAN_MONTH, _SEVERITY, _TIE_BREAKERS, **totals)
-    return with_delinquency(worst).select(*LOAN_MONTH, *_REPORTED, "dpd", arrears_bucket("dpd").alias("bucket"), *totals)
+    bucket = arrears_bucket("dpd").alias("bucket")
+    return with_delinquency(worst).select(*LOAN_MONTH, *_REPORTED, "dpd", bucket, *totals)
 
 
 def status_on(months: DataFrame, reporting_date: date) -> DataFrame:
@@ -94,7 +95,9 @@ def arrears_spells(months: DataFrame) -> DataFrame:
         F.max_by("followed", "snapshot_date").alias("cured"),
     )
     number = F.row_number().over(Window.partitionBy("loan_id").orderBy("spell_start")).alias("spell_number")
-    return spells.select("loan_id", "spell_start", "spell_end", number, "spell_months", "peak_overdue", "peak_dpd", "cured")
+    return spells.select(
+        "loan_id", "spell_start", "spell_end", number, "spell_months", "peak_overdue", "peak_dpd", "cured"
+    )
 
 
 def age_unpaid_dues(months: DataFrame) -> DataFrame:
@@ -115,7 +118,8 @@ def age_unpaid_dues(months: DataFrame) -> DataFrame:
     oldest_above = F.min("due_date").over(from_the_top.rowsBetween(Window.unboundedPreceding, 0))
     payments = marks.withColumn("oldest_above", oldest_above).where("due_date IS NULL")
     return (
-        payments.selectExpr(*LOAN_MONTH, "dpd", "if(oldest_above <= snapshot_date, oldest_above, NULL) AS oldest_unpaid_date")
+        payments.withColumn("oldest_unpaid_date", F.expr("if(oldest_above <= snapshot_date, oldest_above, NULL)"))
+        .select(*LOAN_MONTH, "dpd", "oldest_unpaid_date")
         .withColumn("payment_dpd", F.zeroifnull(F.datediff("snapshot_date", F.add_months("oldest_unpaid_date", -1))))
         .withColumn("agrees", F.equal_null("dpd", "payment_dpd"))
     )

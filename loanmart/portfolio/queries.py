@@ -7,19 +7,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from loanmart.plans.mart import Mart
-from loanmart.portfolio import book, histories
+from loanmart.portfolio import book, forecast, histories
 
 REPORTING_DATE = date(2025, 1, 1)
 
 
-def loan_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def loan_months(spark: SparkSession, data_dir: str, until: date = date.max) -> DataFrame:
     """One row per loan and month with its arrears bucket; the base of the other reports."""
-    return histories.one_row_per_month(Mart.open(spark, data_dir).read("silver_loans"))
+    return histories.one_row_per_month(Mart.open(spark, data_dir).history("silver_loans", until))
 
 
 def latest_loan_status(spark: SparkSession, data_dir: str, reporting_date: date = REPORTING_DATE) -> DataFrame:
     """The last known state of every loan on a reporting date."""
-    return histories.status_on(loan_months(spark, data_dir), reporting_date)
+    return histories.status_on(loan_months(spark, data_dir, reporting_date), reporting_date)
 
 
 def loan_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,9 +52,19 @@ def roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return book.bucket_moves(loan_months(spark, data_dir), Mart.open(spark, data_dir).settings.loans_end)
 
 
-def roll_rate_forecast(spark: SparkSession, data_dir: str, start: date = REPORTING_DATE, horizon: int = 24) -> DataFrame:
+def roll_rate_forecast(
+    spark: SparkSession, data_dir: str, start: date = REPORTING_DATE, horizon: int = 24
+) -> DataFrame:
     """The balance expected to reach 90 days past due, rolled forward month by month."""
-    return book.forecast_defaults(loan_months(spark, data_dir), start, horizon)
+    return forecast.forecast_defaults(loan_months(spark, data_dir, start), start, horizon)
+
+
+def expected_credit_loss(
+    spark: SparkSession, data_dir: str, reporting_date: date = REPORTING_DATE, loss_given_default: float = 0.45
+) -> DataFrame:
+    """The impairment stage and the loss to provide for, for every loan on the book on a reporting date."""
+    loans = Mart.open(spark, data_dir).history("silver_loans", reporting_date)
+    return forecast.loss_allowances(loans, reporting_date, loss_given_default)
 
 
 def vintage_curves(spark: SparkSession, data_dir: str) -> DataFrame:

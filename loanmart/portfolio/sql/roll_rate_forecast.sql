@@ -1,23 +1,11 @@
--- uses: roll_rates
-WITH RECURSIVE chain AS (
-    SELECT from_bucket, to_bucket, sum(loan_count) / sum(sum(loan_count)) OVER (PARTITION BY from_bucket) AS rate
-    FROM roll_rates
-    WHERE snapshot_date < DATE '2025-01-01' AND from_bucket <> 'dpd_90_plus'
-    GROUP BY from_bucket, to_bucket
-), book AS (
-    SELECT bucket, count(*) AS loan_count, sum(balance) AS balance
-    FROM loan_months WHERE snapshot_date = DATE '2025-01-01' GROUP BY ALL
-), spread (bucket, horizon_months, state, chance) AS (
-    SELECT bucket, 0, bucket, 1::DOUBLE FROM book
-    UNION ALL
-    SELECT bucket, horizon_months + 1, coalesce(to_bucket, state), sum(chance * coalesce(rate, 1))
-    FROM spread LEFT JOIN chain ON from_bucket = state
-    WHERE horizon_months < 24
-    GROUP BY ALL
+-- uses: loan_months, default_chances
+WITH book AS (
+    SELECT bucket, unnest(range(1, 25))::INTEGER AS horizon_months, count(*) AS loan_count, sum(balance) AS balance
+    FROM loan_months
+    WHERE snapshot_date = DATE '2025-01-01'
+    GROUP BY bucket
 )
-SELECT bucket, horizon_months, loan_count,
-    coalesce(sum(chance) FILTER (state = 'dpd_90_plus'), 0) AS default_probability,
+SELECT bucket, horizon_months, loan_count, coalesce(chance, 0) AS default_probability,
     default_probability * balance AS expected_default_balance
-FROM spread JOIN book USING (bucket)
-WHERE horizon_months > 0
-GROUP BY bucket, horizon_months, loan_count, balance
+FROM book
+LEFT JOIN default_chances USING (bucket, horizon_months)

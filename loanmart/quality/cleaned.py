@@ -116,5 +116,6 @@ def outlier_bounds(rows: DataFrame, columns: Sequence[str], deviations: float =
 
     report = [(name, 0, 0, 0, None, None, None) for name in columns if name not in kept]
     for name, left in kept.items():
-        report.append((name, passes[name], left.values, initial[name].values - left.values, left.low, left.high, left.mean))
+        removed = initial[name].values - left.values
+        report.append((name, passes[name], left.values, removed, left.low, left.high, left.mean))
     return small_frame(rows.sparkSession, report, _OUTLIER_BOUNDS)

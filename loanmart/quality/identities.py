@@ -33,5 +33,6 @@ def link_customers(attributes: DataFrame) -> DataFrame:
         customers.select("customer_id")
         .distinct()
         .join(linked, "customer_id", "left")
-        .selectExpr("customer_id", "coalesce(group_id, customer_id) AS group_id", "coalesce(group_size, 1) AS group_size")
+        .select("customer_id", F.coalesce("group_id", "customer_id").alias("group_id"), "group_size")
+        .fillna({"group_size": 1})
     )

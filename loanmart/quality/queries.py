@@ -77,7 +77,8 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plausible ranges for the financial columns, which cleaning leaves without upper bounds."""
-    return cleaned.outlier_bounds(Mart.open(spark, data_dir).read("silver_financials"), numeric_columns(SILVER_FINANCIALS))
+    financials = Mart.open(spark, data_dir).read("silver_financials")
+    return cleaned.outlier_bounds(financials, numeric_columns(SILVER_FINANCIALS))
 
 
 def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,9 @@ from loanmart.functions.dates import DateFormat
 Schema = Mapping[str, str]
 """Column names, in order, with their SQL types."""
 
+# What a late row carries besides the columns of its feed, in the order that ranks its versions.
+RECEIPT: Schema = {"received_at": "TIMESTAMP_NTZ", "late_id": "BIGINT"}
+
 
 def ddl(schema: Schema) -> str:
     """The schema in the form that Spark's readers accept."""
@@ -39,6 +42,10 @@ class Feed:
     def raw_schema(self) -> Schema:
         return dict.fromkeys(self.schema, "STRING")
 
+    @property
+    def late_schema(self) -> Schema:
+        return {**RECEIPT, **self.raw_schema}
+
     @property
     def bronze_schema(self) -> Schema:
         return {**self.raw_schema, "snapshot_date": "DATE"}
@@ -122,9 +129,6 @@ LOAN_MONTH = ["loan_id", "snapshot_date"]
 CUSTOMER_MONTH = ["customer_id", "snapshot_date"]
 APPLICATION = ["loan_id", "customer_id", "snapshot_date"]
 
-# What a late row carries besides the columns of its feed, in the order that ranks its versions.
-RECEIPT: Schema = {"received_at": "TIMESTAMP_NTZ", "late_id": "BIGINT"}
-
 SILVER_LOANS: Schema = {
     **LOANS.schema,
     "mob": "INT",

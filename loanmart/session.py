@@ -11,6 +11,13 @@ _OPTIONS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column operation slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One backfill generates more classes than the default of 100, and its tables share many of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streaming state holds an entry per loan or customer for good, so it belongs on disk and not in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

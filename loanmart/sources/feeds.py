@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanmart.schemas import CLICKSTREAM, FEEDS, LOANS, RECEIPT, Feed, Schema, ddl
+from loanmart.schemas import CLICKSTREAM, FEEDS, LOANS, Feed, Schema, ddl
 from loanmart.sources.csv_files import DELIVERED_FILES, pick_columns, records_of_folder
 from loanmart.sources.folders import Folder
 
 INPUT_TABLES: Mapping[str, Schema] = {
     **{feed.table: feed.raw_schema for feed in FEEDS.values()},
-    "loan_late_rows": {**RECEIPT, **LOANS.raw_schema},
-    "clickstream_late_rows": {**RECEIPT, **CLICKSTREAM.raw_schema},
+    "loan_late_rows": LOANS.late_schema,
+    "clickstream_late_rows": CLICKSTREAM.late_schema,
     "feed_files": DELIVERED_FILES,
     "backfill_requests": {"request_id": "BIGINT", "feed": "STRING", "start_date": "DATE", "end_date": "DATE"},
 }
@@ -31,7 +31,6 @@ class Feeds:
     spark: SparkSession
     folder: str
     csv_paths: Mapping[str, str] = field(default_factory=dict)
-    late_rows: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def path(self, table: str) -> str:
         """Where the Parquet form of an input table lies."""
@@ -42,18 +41,10 @@ class Feeds:
         return self.spark.read.schema(ddl(INPUT_TABLES[table])).parquet(self.path(table))
 
     def read(self, feed: Feed) -> DataFrame:
-        """All rows of a feed as text, with any late rows appended, each receipt once."""
+        """All rows of a feed as text."""
         if csv_path := self._csv_path(feed):
-            rows = pick_columns(records_of_folder(self.spark, csv_path), feed.schema).drop("file_path")
-        else:
-            rows = self.table(feed.table)
-        if feed.name in self.late_rows:
-            rows = rows.unionByName(self.late_rows[feed.name].distinct().drop(*RECEIPT))
-        return rows
-
-    def with_late_rows(self, feed: Feed, late_rows: DataFrame) -> Feeds:
-        """The same inputs, with ``late_rows`` as all that has arrived late for ``feed`` so far."""
-        return replace(self, late_rows={**self.late_rows, feed.name: late_rows})
+            return pick_columns(records_of_folder(self.spark, csv_path), feed.schema).drop("file_path")
+        return self.table(feed.table)
 
     def _csv_path(self, feed: Feed) -> str | None:
         if feed.name in self.csv_paths:

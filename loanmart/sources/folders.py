@@ -31,6 +31,11 @@ class Folder:
     def _reader_classes(self):
         return getattr(self._jvm, "java.io.BufferedReader"), getattr(self._jvm, "java.io.InputStreamReader")
 
+    @property
+    def uri(self) -> str:
+        """The path in full, which means the same from any working directory."""
+        return self._files.makeQualified(self._location).toString()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of this name."""
         return self._files.exists(self._child(name))

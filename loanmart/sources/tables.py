@@ -20,6 +20,7 @@ from loanmart.sources.folders import Folder, Journal
 from loanmart.sources.scratch import small_frame
 
 Partition = date | int | str
+"""A value of the partition column, or that value as it is written in the folder's name."""
 
 # With these options any text survives a trip through CSV: padding, quotes and line breaks.
 CSV_OPTIONS = {
@@ -67,11 +68,11 @@ class WriteLog:
                 folders[entry["staging"]].append(name)
         return folders
 
-    def readable(self, partitions: Iterable[Partition] | None) -> list[str]:
-        """Those of ``partitions`` (by default all) that were written; an unfinished one is an error."""
+    def with_rows(self, partitions: Iterable[Partition] | None) -> list[str]:
+        """Those of ``partitions`` (by default all) that hold rows; an unfinished one is an error."""
         names = self.partitions() if partitions is None else self.partitions() & set(map(str, partitions))
         self.require(names)
-        return sorted(names)
+        return sorted(name for name in names if self._entries[name]["rows"])
 
     def require(self, partitions: Iterable[Partition]) -> None:
         """Fail unless all of ``partitions`` are complete."""
@@ -109,7 +110,7 @@ class PartitionedTable:
         """The rows of some partitions, by default all. Other folders are not even listed."""
         root = Folder(self.spark, self.path)
         paths_by_layout = defaultdict(list)
-        for name in filter(root.has, map(self._folder_name, self.log().readable(partitions))):
+        for name in map(self._folder_name, self.log().with_rows(partitions)):
             paths_by_layout[self._layout(root, name)].append(f"{self.path}/{name}")
         scans = [self._scan(paths, layout) for layout, paths in paths_by_layout.items()]
         return reduce(DataFrame.unionByName, scans) if scans else small_frame(self.spark, [], self.schema)
@@ -171,15 +172,15 @@ class PartitionedTable:
     def _overwrite(self, rows: DataFrame, partitions: Sequence[Partition]) -> dict[Partition, int]:
         """Write the partitions in one job, counting their rows on the way."""
         column = self.partition_column
-        values = [f"CAST('{partition}' AS {self.schema[column]})" for partition in partitions]
-        tally = ", ".join(f"count_if({column} <=> {value})" for value in values)
+        values = ", ".join(f"CAST('{partition}' AS {self.schema[column]})" for partition in partitions)
+        # This sketch counts exactly as long as it may track more values than there are.
+        tally = F.expr(f"approx_top_k({column}, {len(partitions)}, {2 * len(partitions)}) AS tally")
         written = Observation()
-        rows = rows.where(f"{column} IN ({', '.join(values)})")
-        rows = rows.observe(written, F.expr(f"concat_ws(',', {tally}) AS tally"))
+        rows = rows.where(f"{column} IN ({values})").observe(written, tally)
         self._writer(rows).option("partitionOverwriteMode", "dynamic").partitionBy(column).save(self.path)
-        counts = dict(zip(partitions, map(int, written.get["tally"].split(",")), strict=True))
-        self._empty([partition for partition, count in counts.items() if count == 0])
-        return counts
+        counts = {str(value): count for value, count in written.get["tally"]}
+        self._empty([partition for partition in partitions if str(partition) not in counts])
+        return {partition: counts.get(str(partition), 0) for partition in partitions}
 
     def _empty(self, partitions: list[Partition]) -> None:
         """Dynamic overwrite skips partitions without rows, which would keep their old content."""

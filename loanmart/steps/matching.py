@@ -55,8 +55,8 @@ def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clickstream match of every customer that an application names, before one of them is chosen."""
     mart = Mart.open(spark, data_dir)
-    applications = mart.applications()
-    return with_latest_clickstream(applications.distinct(), mart.read("silver_clickstream"), busy_customers(applications))
+    applications, clickstream = mart.applications(), mart.read("silver_clickstream")
+    return with_latest_clickstream(applications.distinct(), clickstream, busy_customers(applications))
 
 
 def _with_same_day(mart: Mart, table: str, *columns: str) -> DataFrame:

@@ -34,9 +34,9 @@ def _before_and_after(
 
 def normalise_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every date text of every feed, the date it is read as, and how many rows carry it."""
+    feeds = Mart.open(spark, data_dir).feeds
     return union_all(
-        Mart.open(spark, data_dir)
-        .feeds.read(feed)
+        feeds.read(feed)
         .groupBy(F.lit(feed.name).alias("feed"), F.col("snapshot_date").alias("raw_date"))
         .agg(F.count("*").alias("row_count"))
         .withColumn("snapshot_date", parse_date("raw_date", feed.date_format))

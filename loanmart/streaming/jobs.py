@@ -12,7 +12,7 @@ from loanmart.operators.gold import assemble_features, label_loans
 from loanmart.operators.rows import greatest_per_key
 from loanmart.operators.silver import clean_clickstream, clean_loans
 from loanmart.parallel import run_each
-from loanmart.plans.late_data import corrected_loans, upsert_loans
+from loanmart.plans.late_data import upsert_loans
 from loanmart.plans.mart import Mart
 from loanmart.schemas import CLICKSTREAM, FEEDS, LOANS, Feed, Schema
 from loanmart.settings import STANDARD_SETTINGS, Settings
@@ -20,7 +20,15 @@ from loanmart.sources.csv_files import pick_columns, records_of_files
 from loanmart.sources.tables import WholeTable
 from loanmart.streaming.sinks import AppendTable, BatchedTable, KeyedTable, Schedule
 
-LABELLED_APPLICATIONS: Schema = {"loan_id": "STRING", "application_date": "DATE", "snapshot_date": "DATE", "label": "INT"}
+_LARGEST_BROADCAST_BYTES = 32 << 20
+_BYTES_PER_BROADCAST_ROW = 64
+
+LABELLED_APPLICATIONS: Schema = {
+    "loan_id": "STRING",
+    "application_date": "DATE",
+    "snapshot_date": "DATE",
+    "label": "INT",
+}
 
 LATEST_CLICKSTREAM: Schema = {**CLICKSTREAM.schema, "rows_seen": "BIGINT"}
 
@@ -58,7 +66,9 @@ def ingest_tables(spark: SparkSession, root: str, feed: Feed) -> tuple[BatchedTa
     return bronze, BatchedTable(spark, f"{root}/quarantine/{feed.name}", rejects, month_column=None)
 
 
-def ingest_files(files: DataFrame, root: str, schedule: Schedule, settings: Settings = STANDARD_SETTINGS) -> StreamingQuery:
+def ingest_files(
+    files: DataFrame, root: str, schedule: Schedule, settings: Settings = STANDARD_SETTINGS
+) -> StreamingQuery:
     """Load each delivered CSV file into its feed's bronze table, and its undatable records into quarantine."""
     spark = files.sparkSession
 
@@ -101,14 +111,21 @@ def match_labels(
     return target.start(applications.dropDuplicates().join(outcomes.dropDuplicates(), "loan_id"), schedule)
 
 
+def _narrowed_to_applicants(tables: list[DataFrame], applications: DataFrame) -> list[DataFrame]:
+    """For a small batch, only its customers' rows, so that the tables are not shuffled whole every minute."""
+    ids = applications.select("customer_id")
+    size = ids.agg(F.sum(F.octet_length("customer_id") + _BYTES_PER_BROADCAST_ROW)).first()[0] or 0
+    if size > _LARGEST_BROADCAST_BYTES:
+        return tables
+    return [table.join(F.broadcast(ids), "customer_id", "left_semi") for table in tables]
+
+
 def publish_features(raw: DataFrame, target: BatchedTable, schedule: Schedule, mart: Mart) -> StreamingQuery:
     """Build the feature rows of each application, the first time it arrives, from the mart's customer tables."""
 
     def build(applications: DataFrame, batch_id: int) -> None:
-        attributes, financials, clickstream = (
-            mart.read(f"silver_{feed}").join(applications, "customer_id", "left_semi")
-            for feed in ("attributes", "financials", "clickstream")
-        )
+        tables = [mart.read(f"silver_{feed}") for feed in ("attributes", "financials", "clickstream")]
+        attributes, financials, clickstream = _narrowed_to_applicants(tables, applications)
         busy = busy_customers(applications)
         aligned = with_latest_clickstream(applications, clickstream, busy)
         target.write(assemble_features(aligned, attributes, financials, busy), batch_id)
@@ -122,7 +139,8 @@ def track_latest_clickstream(
 ) -> StreamingQuery:
     """Keep each customer's latest clickstream row current. An older row that arrives later changes only the count."""
     rows = clean_clickstream(cut_snapshots(raw, CLICKSTREAM, settings.months(CLICKSTREAM.name)))
-    latest = greatest_per_key(rows.where("customer_id IS NOT NULL"), ["customer_id"], ["snapshot_date"], rows_seen=F.count("*"))
+    known = rows.where("customer_id IS NOT NULL")
+    latest = greatest_per_key(known, ["customer_id"], ["snapshot_date"], rows_seen=F.count("*"))
     return schedule.for_each_batch(latest, lambda changed, _: target.upsert(changed), "update")
 
 
@@ -156,5 +174,4 @@ def total_arrears(
 
 def apply_corrections(late_rows: DataFrame, mart: Mart, schedule: Schedule) -> StreamingQuery:
     """Merge each batch of late loan rows into the mart's stored silver loans."""
-    table, months = corrected_loans(mart), mart.months("silver_loans")
-    return schedule.for_each_batch(late_rows, lambda rows, _: upsert_loans(table, rows, months))
+    return schedule.for_each_batch(late_rows, lambda rows, _: upsert_loans(mart, rows))

@@ -1,4 +1,7 @@
-"""Each streaming job, run to the end over a replay of the feeds in ``data_dir``; returns what it stored."""
+"""Each streaming job, run to the end over a replay of the feeds; returns what it stored in scratch space.
+
+``data_dir`` holds either raw feeds or a stored mart.
+"""
 
 from __future__ import annotations
 
@@ -11,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from loanmart.operators.rows import union_all
 from loanmart.plans.backfill import backfilled_mart
 from loanmart.plans.late_data import corrected_loans
+from loanmart.plans.mart import Mart
 from loanmart.schemas import CLICKSTREAM, FEATURE_STORE, FEEDS, LABEL_STORE, LOANS, SILVER_LOANS
-from loanmart.sources.feeds import Feeds
 from loanmart.sources.scratch import scratch_folder
 from loanmart.sources.tables import WholeTable
 from loanmart.streaming import jobs
@@ -20,14 +23,15 @@ from loanmart.streaming.arrivals import replay
 from loanmart.streaming.sinks import AppendTable, BatchedTable, KeyedTable, Schedule
 
 
-def _catch_up(job: Callable[..., StreamingQuery], feeds: Feeds, table: str, target: object, *more: object) -> None:
-    job(replay(feeds, table), target, Schedule(scratch_folder(feeds.spark)), *more).awaitTermination()
+def _catch_up(job: Callable[..., StreamingQuery], spark: SparkSession, data_dir: str, table: str, target) -> None:
+    mart = Mart.open(spark, data_dir)
+    job(replay(mart.feeds, table), target, Schedule(scratch_folder(spark)), mart.settings).awaitTermination()
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records and files loaded into each feed and month; rejected records count under a null month."""
     root = scratch_folder(spark)
-    _catch_up(jobs.ingest_files, Feeds(spark, data_dir), "feed_files", root)
+    _catch_up(jobs.ingest_files, spark, data_dir, "feed_files", root)
     stored = []
     for feed in FEEDS.values():
         bronze, quarantine = jobs.ingest_tables(spark, root, feed)
@@ -40,55 +44,57 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silver_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver loans, appended by month as the rows arrive."""
     target = AppendTable(spark, scratch_folder(spark), SILVER_LOANS)
-    _catch_up(jobs.publish_silver_loans, Feeds(spark, data_dir), LOANS.table, target)
+    _catch_up(jobs.publish_silver_loans, spark, data_dir, LOANS.table, target)
     return target.read()
 
 
 def stream_label_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels, published as the observed rows arrive."""
     target = AppendTable(spark, scratch_folder(spark), LABEL_STORE)
-    _catch_up(jobs.publish_labels, Feeds(spark, data_dir), LOANS.table, target)
+    _catch_up(jobs.publish_labels, spark, data_dir, LOANS.table, target)
     return target.read()
 
 
 def stream_labelled_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications paired with their labels as the two arrive, months apart and in either order."""
     target = AppendTable(spark, scratch_folder(spark), jobs.LABELLED_APPLICATIONS)
-    _catch_up(jobs.match_labels, Feeds(spark, data_dir), LOANS.table, target)
+    _catch_up(jobs.match_labels, spark, data_dir, LOANS.table, target)
     return target.read().withColumnRenamed("snapshot_date", "label_date")
 
 
 def stream_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows, built as applications arrive from customer tables that were stored beforehand."""
     mart = backfilled_mart(spark, data_dir, "silver_attributes", "silver_financials", "silver_clickstream")
-    target = BatchedTable(spark, scratch_folder(spark), FEATURE_STORE, "feature_snapshot_date")
-    _catch_up(jobs.publish_features, mart.feeds, LOANS.table, target, mart)
+    target = BatchedTable(spark, mart.output_folder("features"), FEATURE_STORE, "feature_snapshot_date")
+    schedule = Schedule(mart.output_folder("checkpoint"))
+    jobs.publish_features(replay(mart.feeds, LOANS.table), target, schedule, mart).awaitTermination()
     return target.read()
 
 
 def stream_latest_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest clickstream row of each customer, kept current."""
     target = KeyedTable(spark, scratch_folder(spark), jobs.LATEST_CLICKSTREAM, "customer_id")
-    _catch_up(jobs.track_latest_clickstream, Feeds(spark, data_dir), CLICKSTREAM.table, target)
+    _catch_up(jobs.track_latest_clickstream, spark, data_dir, CLICKSTREAM.table, target)
     return target.read()
 
 
 def stream_default_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live register of loans that have reached 30 days past due."""
     target = KeyedTable(spark, scratch_folder(spark), jobs.DEFAULT_REGISTER, "loan_id")
-    _catch_up(jobs.register_defaults, Feeds(spark, data_dir), LOANS.table, target)
+    _catch_up(jobs.register_defaults, spark, data_dir, LOANS.table, target)
     return target.read()
 
 
 def stream_monthly_arrears(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly arrears totals, kept current, late rows included."""
     target = WholeTable(spark, scratch_folder(spark), jobs.MONTHLY_ARREARS)
-    _catch_up(jobs.total_arrears, Feeds(spark, data_dir), LOANS.table, target)
+    _catch_up(jobs.total_arrears, spark, data_dir, LOANS.table, target)
     return target.read()
 
 
 def stream_loan_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored silver loans after a stream of corrections was merged in."""
     mart = backfilled_mart(spark, data_dir, "silver_loans")
-    _catch_up(jobs.apply_corrections, mart.feeds, "loan_late_rows", mart)
+    schedule = Schedule(mart.output_folder("checkpoint"))
+    jobs.apply_corrections(replay(mart.feeds, "loan_late_rows"), mart, schedule).awaitTermination()
     return corrected_loans(mart).read().drop("received_at")

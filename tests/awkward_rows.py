@@ -29,30 +29,30 @@ def received(late_id: int, hour: int, row: dict) -> dict:
     return {"late_id": late_id, "received_at": datetime(2026, 1, 1, hour), **row}
 
 
-_LOAN_IDS = [None, "", "l1", "L1 ", "Lé", "L😀", "L￮", *(f"L{number}" for number in range(1, 14))]
-_CUSTOMER_IDS = [None, "", "c1", "C1 ", "Cé", "C😀", "C￮", "C|", "C1", "C1", "C1", "C2", "C3", "C4", "C5"]
+_LOAN_IDS = [None, "", "l1", "L1 ", "Lé", "L\U0001f600", "L\uffee", *(f"L{number}" for number in range(1, 14))]
+_CUSTOMER_IDS = [None, "", "c1", "C1 ", "Cé", "C\U0001f600", "C\uffee", "C|", "C1", "C1", "C1", "C2", "C3", "C4", "C5"]
 _MONTHS = [(2023, month) for month in (1, 2, 3, 4, 7, 8, 9, 12)] + [(2024, month) for month in (1, 2, 3, 6, 7, 12)]
 _MONTHS += [(2022, 12), (2025, 1), (2025, 2), (2025, 7), (2025, 10), (2025, 11), (2025, 12)]
 _BAD_DATES = [None, "", " ", "2023-02-30", "2023-3-1", "2023-03-15", "2023-03-01 ", "2023-03-01\n", "0000-01-01"]
 _BAD_DATES += ["31/2/2023", "1/3/23", "15/3/2023", " 1/3/2023", "001/3/2023", "1/13/2023", "١/٣/٢٠٢٣", "2023-03-01"]
 _ODD_NUMBERS = [None, "", " ", "n/a", "NaN", "Infinity", "1,250.00", "1e40", "1f", "0x10", "1e2", " 7 ", "\t7\n"]
 _ODD_NUMBERS += ["+3", "-0", "3.7", "3.", ".5", "-3", "40_", "__40__", "____", "_", "99999999999", "007", "0"]
-_ODD_TEXTS = [None, "", " ", " padded ", 'say "so", then', "back\\slash\\", "two\nlines", "cr\r", "#hash", "Zoë", "NULL"]
+_ODD_TEXTS = [None, "", " ", " padded ", 'say "so", then', "back\\slash\\", "two\nlines", "cr\r", "#", "Zoë", "NULL"]
 _SSNS = [None, "000-00-0000", "***-**-****", "900-00-0001 ", *(f"900-00-{number:04}" for number in range(120))]
 _LOAN_TYPES = [None, ",", "and ", "and and X", " Car Loan, and AND Home and Garden ,car loan", "ÉCOLE, And Study Loan"]
 _HISTORY_AGES = [None, "10 Years and 9 Months", "1 Year and 2 Months", "3\tYears 4  Months", "999999999 Years 1 Months"]
 
 _FILES = [
     ("attributes", ""),
-    ("attributes", "﻿"),
+    ("attributes", "\ufeff"),
     ("attributes", " \r\n\n"),
     ("attributes", "customer_id,name,age,ssn,occupation,snapshot_date"),
-    ("attributes", '﻿SNAPSHOT_DATE,Name,"customer_id",name\r\n1/2/2023,"Doe, ""J""",C1,x\r\n  \r\n,"",\\\rC2\n'),
+    ("attributes", '\ufeffSNAPSHOT_DATE,Name,"customer_id",name\r\n1/2/2023,"Doe, ""J""",C1,x\r\n  \r\n,"",\\\rC2\n'),
     ("attributes", "age,customer_id\n007,C1,surplus\n99999999999, C2 \n"),
     ("attributes", "age,customer_id\n007,C1,surplus\n99999999999, C2 \n"),
     ("loans", "age,customer_id\n007,C1,surplus\n99999999999, C2 \n"),
     ("loans", "loan_id,snapshot_date,balance\nL1,2023-03-01, 1e3 \nL2,2023-03-02,NaN\n"),
-    ("financials", "branch_code,Annual_Income,snapshot_date\n007,52000.5_,1/3/2023\n008,__1__,01/03/2023\n9,1,2/3/2023"),
+    ("financials", "branch_code,Annual_Income,snapshot_date\n007,520.5_,1/3/2023\n008,__1__,01/03/2023\n9,1,2/3/2023"),
     ("clickstream", "fe_2,snapshot_date\n1,1/1/2025\n2,1/12/2024\n"),
     ("Loans", "b,a,B\n1,2023-02-30,3\n"),
 ]
