@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from loanmart.functions.numbers import LARGEST_INT
+
 _NUMBER_PLACEHOLDER = r"(?s)^ *+__.*__ *+\z"
 
 # The two parts of a duration such as "10 Years and 9 Months".
@@ -63,4 +65,5 @@ def null_if_token(column: str, token: str) -> Column:
 def duration_in_months(column: str) -> Column:
     """``10 Years and 9 Months`` as 129; null if either part is missing or the total overflows."""
     years, months = (F.regexp_extract(column, part, 1).try_cast("double") for part in (_YEARS, _MONTHS))
-    return (years * 12 + months).try_cast("int")
+    total = years * 12 + months
+    return F.when(total.between(0, LARGEST_INT), total.cast("int"))

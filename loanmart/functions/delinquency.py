@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loanmart.functions.numbers import flag
-
-_LARGEST_INT = 2**31 - 1
+from loanmart.functions.numbers import LARGEST_INT, flag
 
 # Junk amounts can imply millions of missed installments, which no calendar reaches back to.
 _LONGEST_LOOK_BACK_MONTHS = 5000
@@ -20,7 +18,7 @@ UNKNOWN_BUCKET = "unknown"
 def installments_missed(overdue: str, due: str) -> Column:
     """Arrears in installments, rounded up; 0 if nothing is due and negative after an overpayment."""
     quotient = F.coalesce(F.try_divide(overdue, due), F.lit(0.0))
-    return F.ceil(F.greatest(F.least(quotient, F.lit(_LARGEST_INT)), F.lit(-_LARGEST_INT))).cast("int")
+    return F.ceil(F.greatest(F.least(quotient, F.lit(LARGEST_INT)), F.lit(-LARGEST_INT))).cast("int")
 
 
 def first_missed_date(snapshot_date: str, missed: str) -> Column:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+LARGEST_INT = 2**31 - 1
+
 DECIMAL_NOTATION = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 _WHOLE_NOTATION = r"[+-]?+\d++(?:\.\d*+)?+"
 

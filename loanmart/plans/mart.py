@@ -173,4 +173,5 @@ class Mart:
         for source in filter(self.stores, TABLES[name].inputs):
             stored = self.table(source).log().row_counts()
             months = stored if None in counts else map(str, counts)
-            logger.info("%s: %d input rows in %s", name, sum(stored.get(month, 0) for month in months), source)
+            rows = sum(stored.get(month, 0) for month in months)
+            logger.info("%s: its input %s has %d rows in these months", name, source, rows)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loanmart.functions.dates import months_from
 from loanmart.operators.rows import union_all
 from loanmart.schemas import APPLICATION, CUSTOMER_MONTH, LABEL_STORE, SILVER_LOANS
 from loanmart.settings import LabelDefinition
+from loanmart.sources.scratch import materialise
 
 FORBIDDEN_FEATURES = {"name", "ssn", "occupation", *SILVER_LOANS, *LABEL_STORE} - set(APPLICATION)
 
@@ -52,15 +53,20 @@ def coverage(aligned: DataFrame, attributes: DataFrame, financials: DataFrame, l
 def misaligned_labels(features: DataFrame, labels: DataFrame, definition: LabelDefinition) -> DataFrame:
     """The training rows whose label does not lie the defined number of months after their features.
 
-    Two graver faults stop the audit instead of being listed: a personal or outcome column among the
-    features raises :class:`LeakageError`, and clickstream from after an application fails the job.
+    Two graver faults raise :class:`LeakageError` instead of being listed: a personal or outcome column
+    among the features, and clickstream from after its application, whether or not the loan has a label.
     """
     if forbidden := FORBIDDEN_FEATURES & {name.lower() for name in features.columns}:
         raise LeakageError(f"Not allowed as features: {', '.join(sorted(forbidden))}")
-    from_the_future = F.bool_or(F.col("clickstream_snapshot_date") > F.col("feature_snapshot_date"))
-    complaint = F.concat_ws(" ", F.lit("Clickstream dated after the application of loan"), "loan_id")
-    checked_count = F.when(from_the_future, F.raise_error(complaint)).otherwise(F.count("*"))
-    feature_rows = features.groupBy("loan_id", "feature_snapshot_date").agg(checked_count.alias("feature_rows"))
+    applications = features.groupBy("loan_id", "feature_snapshot_date").agg(
+        F.count("*").alias("feature_rows"), F.max("clickstream_snapshot_date").alias("latest_click")
+    )
+    checked = Observation()
+    from_the_future = F.expr("count_if(latest_click > feature_snapshot_date) AS leaks")
+    feature_rows = materialise(applications.observe(checked, from_the_future))
+    if leaks := checked.get["leaks"]:
+        raise LeakageError(f"{leaks} applications hold clickstream from after their date")
+
     label_rows = labels.groupBy("loan_id", F.col("snapshot_date").alias("label_date")).count()
     apart = months_from("feature_snapshot_date", "label_date")
     finding = (
@@ -68,8 +74,7 @@ def misaligned_labels(features: DataFrame, labels: DataFrame, definition: LabelD
         .when(apart < definition.month_on_book, "short_window")
         .otherwise("long_window")
     )
-    # The filter keeps every row; it makes Spark run the check on loans that have no label too.
-    pairs = feature_rows.where("feature_rows > 0").join(label_rows, "loan_id")
+    pairs = feature_rows.join(label_rows, "loan_id")
     return pairs.where(apart != definition.month_on_book).select(
         "loan_id",
         "feature_snapshot_date",

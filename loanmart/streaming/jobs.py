@@ -26,7 +26,7 @@ _BYTES_PER_BROADCAST_ROW = 64
 LABELLED_APPLICATIONS: Schema = {
     "loan_id": "STRING",
     "application_date": "DATE",
-    "snapshot_date": "DATE",
+    "label_date": "DATE",
     "label": "INT",
 }
 
@@ -101,13 +101,13 @@ def publish_labels(
 def match_labels(
     raw: DataFrame, target: AppendTable, schedule: Schedule, settings: Settings = STANDARD_SETTINGS
 ) -> StreamingQuery:
-    """Pair applications with their labels, whichever arrives first; pairs are stored by the label's month.
+    """Pair applications with their labels, whichever arrives first.
 
     Repeats are dropped before the join, which leaves a loan at most a few waiting rows per month.
     """
     loans = _silver_loans(raw, settings).where("loan_id IS NOT NULL")
     applications = _applications(loans, settings).selectExpr("loan_id", "snapshot_date AS application_date")
-    outcomes = label_loans(loans, settings.label).select("loan_id", "snapshot_date", "label")
+    outcomes = label_loans(loans, settings.label).selectExpr("loan_id", "snapshot_date AS label_date", "label")
     return target.start(applications.dropDuplicates().join(outcomes.dropDuplicates(), "loan_id"), schedule)
 
 

@@ -57,9 +57,9 @@ def stream_label_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_labelled_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications paired with their labels as the two arrive, months apart and in either order."""
-    target = AppendTable(spark, scratch_folder(spark), jobs.LABELLED_APPLICATIONS)
+    target = AppendTable(spark, scratch_folder(spark), jobs.LABELLED_APPLICATIONS, "label_date")
     _catch_up(jobs.match_labels, spark, data_dir, LOANS.table, target)
-    return target.read().withColumnRenamed("snapshot_date", "label_date")
+    return target.read()
 
 
 def stream_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,10 +54,11 @@ class AppendTable:
     spark: SparkSession
     path: str
     schema: Schema
+    month_column: str = "snapshot_date"
 
     def start(self, stream: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Append the rows of a stream, each to its own month."""
-        writer = stream.select(*self.schema).writeStream.format("parquet").partitionBy("snapshot_date")
+        writer = stream.select(*self.schema).writeStream.format("parquet").partitionBy(self.month_column)
         return schedule.start(writer.option("path", self.path))
 
     def read(self) -> DataFrame:

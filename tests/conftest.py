@@ -10,7 +10,7 @@ import pytest
 from loanmart import Feeds, Mart, run_backfill
 from loanmart.session import build_session
 from tests.awkward_rows import AWKWARD_ROWS
-from tests.support import write_inputs
+from tests.support import configured, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -49,3 +49,10 @@ def stored_mart(spark, dirty_dir, tmp_path_factory) -> Mart:
     mart = Mart(Feeds(spark, dirty_dir), str(tmp_path_factory.mktemp("mart")))
     run_backfill(mart)
     return mart
+
+
+@pytest.fixture(params=["ansi", "lenient"])
+def any_mode(spark, request):
+    """Runs a test with ANSI mode on and off."""
+    with configured(spark, {"spark.sql.ansi.enabled": request.param == "ansi"}):
+        yield

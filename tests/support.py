@@ -90,10 +90,10 @@ def data_files(folder: str | Path) -> dict[str, int]:
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
 
 
-def plan_of(result: DataFrame) -> str:
-    """The physical plan with the details of each step."""
+def plan_of(result: DataFrame, mode: str = "formatted") -> str:
+    """What ``explain`` prints."""
     with redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
+        result.explain(mode)
     return printed.getvalue()
 
 
