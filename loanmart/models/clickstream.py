@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -28,9 +29,11 @@ _COMPONENTS = {
 
 # Segments count as settled once at most this share of customers is nearer to another segment's mean.
 _UNSETTLED_SHARE = 0.005
-_KMEANS_ITERATIONS = 25
 _MOST_REFINEMENTS = 300
 
+_CLUSTERS_PER_SEGMENT = 6
+_CLUSTERING_PASSES = 4
+
 Centres = Sequence[Sequence[float]]
 
 
@@ -43,10 +46,12 @@ def customer_profiles(clickstream: DataFrame) -> DataFrame:
 
 
 def _squared_distances(centres: Centres) -> Column:
-    """A row's squared distance to each centre. The centres are one constant, so new ones need no new code."""
-    listed = ", ".join(f"array({', '.join(map(sql_double, centre))})" for centre in centres)
-    squares = " + ".join(f"pow({name} - centre[{position}], 2)" for position, name in enumerate(MEASURES))
-    return F.expr(f"transform(array({listed}), centre -> {squares})")
+    """A row's squared distance to each centre."""
+    distances = (
+        " + ".join(f"pow({name} - {sql_double(value)}, 2D)" for name, value in zip(MEASURES, centre, strict=True))
+        for centre in centres
+    )
+    return F.array(*map(F.expr, distances))
 
 
 def _with_nearest(profiles: DataFrame, centres: Centres, column: str) -> DataFrame:
@@ -55,10 +60,31 @@ def _with_nearest(profiles: DataFrame, centres: Centres, column: str) -> DataFra
     return profiles.withColumn("distances", _squared_distances(centres)).withColumns(nearest)
 
 
+def _starting_centres(profiles: DataFrame, segments: int) -> Centres:
+    """Several times as many k-means clusters as needed, merged by Ward's rule down to ``segments``.
+
+    Asked for only five, k-means often splits one natural group and joins two others.
+    """
+    vectors = profiles.select(array_to_vector(F.array(*MEASURES)).alias("features"))
+    model = KMeans(k=_CLUSTERS_PER_SEGMENT * segments, maxIter=_CLUSTERING_PASSES, seed=0).fit(vectors)
+    found = zip(model.summary.clusterSizes, model.clusterCenters(), strict=False)
+    clusters = [(size, centre) for size, centre in found if size]
+
+    def added_spread(pair: tuple[int, int]) -> float:
+        (size, centre), (other_size, other_centre) = (clusters[position] for position in pair)
+        return size * other_size / (size + other_size) * np.sum((centre - other_centre) ** 2)
+
+    while len(clusters) > segments:
+        first, second = min(combinations(range(len(clusters)), 2), key=added_spread)
+        sizes, centres = zip(clusters.pop(second), clusters[first], strict=True)
+        clusters[first] = sum(sizes), np.average(centres, axis=0, weights=sizes)
+    return [centre.tolist() for _, centre in clusters]
+
+
 def _settle(profiles: DataFrame, centres: Centres, segments: int) -> tuple[Centres, list[tuple]]:
     """Continue Lloyd's method until no segment is needlessly empty and hardly a customer would move.
 
-    MLlib promises neither. Returns the centres that define the segments, and the segments' means.
+    Returns the centres that define the segments, and the segments' means.
     """
     previous, previous_means = None, []
     for _ in range(_MOST_REFINEMENTS):
@@ -80,12 +106,8 @@ def segment_customers(profiles: DataFrame, segments: int, means_table: WholeTabl
     """Cluster :func:`customer_profiles` by k-means, store the segment means, and give each customer's distance."""
     segments = profiles.select(*MEASURES).distinct().limit(segments).count()
     centres, means = [[0.0] * len(MEASURES)], []
-    if segments > 1:
-        vectors = profiles.select(array_to_vector(F.array(*MEASURES)).alias("features"))
-        model = KMeans(k=segments, seed=0, maxIter=_KMEANS_ITERATIONS).fit(vectors)
-        centres = [centre.tolist() for centre in model.clusterCenters()]
     if segments:
-        centres, means = _settle(profiles, centres, segments)
+        centres, means = _settle(profiles, _starting_centres(profiles, segments), segments)
     means_table.replace(small_frame(profiles.sparkSession, means, SEGMENT_MEANS).coalesce(1))
     distance = F.sqrt(F.get(_squared_distances([mean[2:] for mean in means] or centres), "segment"))
     assigned = _with_nearest(profiles, centres, "segment")

@@ -106,7 +106,7 @@ def fit_weights(rows: DataFrame, inputs: Sequence[str], penalty: float = PENALTY
     """The intercept and the weights of SQL ``inputs`` that best predict ``label``; both labels must occur."""
     examples = rows.select("label", array_to_vector(F.expr(f"array({', '.join(inputs)})")).alias("features"))
     # MLlib halves its penalty, and would rescale it per input if it were left to standardise.
-    fitted = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-8, maxIter=500).fit(examples)
+    fitted = LogisticRegression(regParam=2 * penalty, standardization=False, maxIter=500).fit(examples)
     return fitted.intercept, fitted.coefficients.toArray().tolist()
 
 

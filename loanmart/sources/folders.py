@@ -88,7 +88,8 @@ class Folder:
 class Journal:
     """A small record kept as numbered JSON files, of which the highest is current.
 
-    Entries are only ever added, so a job that stops at any moment leaves a readable record.
+    Entries are only ever added, so a job that stops at any moment leaves a readable record. All but
+    the highest may be expired.
     """
 
     def __init__(self, spark: SparkSession, path: str):

@@ -2,4 +2,5 @@
 
 Rows may come any number of months late, so no job uses a watermark and none drops a row for being
 old. Every job can be stopped at any moment and resumes from its checkpoint with each row counted once.
+State therefore grows with the number of loans or customers and should be kept in RocksDB.
 """

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -81,7 +83,7 @@ def ingest_files(
 
         run_each(spark, load_feed, FEEDS.values())
 
-    return schedule.for_each_batch(records_of_files(files.where(F.col("feed").isin(*FEEDS))), load)
+    return schedule.for_each_stored_batch(records_of_files(files.where(F.col("feed").isin(*FEEDS))), load)
 
 
 def publish_silver_loans(
@@ -104,6 +106,7 @@ def match_labels(
     """Pair applications with their labels, whichever arrives first.
 
     Repeats are dropped before the join, which leaves a loan at most a few waiting rows per month.
+    The pairs leave the join by loan, so a target kept by month would get a file per task and month.
     """
     loans = _silver_loans(raw, settings).where("loan_id IS NOT NULL")
     applications = _applications(loans, settings).selectExpr("loan_id", "snapshot_date AS application_date")
@@ -111,27 +114,35 @@ def match_labels(
     return target.start(applications.dropDuplicates().join(outcomes.dropDuplicates(), "loan_id"), schedule)
 
 
-def _narrowed_to_applicants(tables: list[DataFrame], applications: DataFrame) -> list[DataFrame]:
-    """For a small batch, only its customers' rows, so that the tables are not shuffled whole every minute."""
-    ids = applications.select("customer_id")
-    size = ids.agg(F.sum(F.octet_length("customer_id") + _BYTES_PER_BROADCAST_ROW)).first()[0] or 0
-    if size > _LARGEST_BROADCAST_BYTES:
-        return tables
-    return [table.join(F.broadcast(ids), "customer_id", "left_semi") for table in tables]
+def _features_of_batch(applications: DataFrame, mart: Mart) -> DataFrame:
+    """Reads only the months that the batch needs and, if it is small, shuffles only its customers' rows."""
+    id_bytes = F.sum(F.octet_length("customer_id") + _BYTES_PER_BROADCAST_ROW)
+    months, size = applications.agg(F.collect_set("snapshot_date"), F.zeroifnull(id_bytes)).first()
+    tables = [
+        mart.read("silver_attributes", months),
+        mart.read("silver_financials", months),
+        mart.history("silver_clickstream", until=max(months, default=date.min)),
+    ]
+    if size <= _LARGEST_BROADCAST_BYTES:
+        applicants = F.broadcast(applications.select("customer_id"))
+        tables = [table.join(applicants, "customer_id", "left_semi") for table in tables]
+    attributes, financials, clickstream = tables
+    busy = busy_customers(applications)
+    aligned = with_latest_clickstream(applications, clickstream, busy, earliest=min(months, default=None))
+    return assemble_features(aligned, attributes, financials, busy)
 
 
 def publish_features(raw: DataFrame, target: BatchedTable, schedule: Schedule, mart: Mart) -> StreamingQuery:
-    """Build the feature rows of each application, the first time it arrives, from the mart's customer tables."""
+    """Build the feature rows of each application, the first time it arrives, from the mart's customer tables.
+
+    Those tables must hold the application's month by then; otherwise the job fails, and can be resumed later.
+    """
 
-    def build(applications: DataFrame, batch_id: int) -> None:
-        tables = [mart.read(f"silver_{feed}") for feed in ("attributes", "financials", "clickstream")]
-        attributes, financials, clickstream = _narrowed_to_applicants(tables, applications)
-        busy = busy_customers(applications)
-        aligned = with_latest_clickstream(applications, clickstream, busy)
-        target.write(assemble_features(aligned, attributes, financials, busy), batch_id)
+    def publish(applications: DataFrame, batch_id: int) -> None:
+        target.write(_features_of_batch(applications, mart), batch_id)
 
     arriving = _applications(_silver_loans(raw, mart.settings), mart.settings)
-    return schedule.for_each_batch(arriving.dropDuplicates(), build)
+    return schedule.for_each_stored_batch(arriving.dropDuplicates(), publish)
 
 
 def track_latest_clickstream(
@@ -169,9 +180,9 @@ def total_arrears(
         F.sum("balance").alias("balance_total"),
         F.sum("overdue_amt").alias("overdue_total"),
     )
-    return schedule.for_each_batch(totals, lambda current, _: target.replace(current.coalesce(1)), "complete")
+    return schedule.for_each_batch(totals, lambda current, _: target.replace(current.repartition(1)), "complete")
 
 
 def apply_corrections(late_rows: DataFrame, mart: Mart, schedule: Schedule) -> StreamingQuery:
     """Merge each batch of late loan rows into the mart's stored silver loans."""
-    return schedule.for_each_batch(late_rows, lambda rows, _: upsert_loans(mart, rows))
+    return schedule.for_each_stored_batch(late_rows, lambda rows, _: upsert_loans(mart, rows))

@@ -57,7 +57,7 @@ def stream_label_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_labelled_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications paired with their labels as the two arrive, months apart and in either order."""
-    target = AppendTable(spark, scratch_folder(spark), jobs.LABELLED_APPLICATIONS, "label_date")
+    target = AppendTable(spark, scratch_folder(spark), jobs.LABELLED_APPLICATIONS, month_column=None)
     _catch_up(jobs.match_labels, spark, data_dir, LOANS.table, target)
     return target.read()
 
@@ -75,6 +75,7 @@ def stream_latest_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest clickstream row of each customer, kept current."""
     target = KeyedTable(spark, scratch_folder(spark), jobs.LATEST_CLICKSTREAM, "customer_id")
     _catch_up(jobs.track_latest_clickstream, spark, data_dir, CLICKSTREAM.table, target)
+    target.compact()
     return target.read()
 
 
@@ -82,6 +83,7 @@ def stream_default_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live register of loans that have reached 30 days past due."""
     target = KeyedTable(spark, scratch_folder(spark), jobs.DEFAULT_REGISTER, "loan_id")
     _catch_up(jobs.register_defaults, spark, data_dir, LOANS.table, target)
+    target.compact()
     return target.read()
 
 

@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from loanmart.operators.corrections import replace_keys
+from loanmart.operators.rows import greatest_per_key
 from loanmart.schemas import Schema, ddl
 from loanmart.sources.folders import Folder
 from loanmart.sources.scratch import small_frame, staged
 from loanmart.sources.tables import FORMAT_OPTIONS, PartitionedTable
 
+BatchHandler = Callable[[DataFrame, int], object]
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -31,35 +33,37 @@ class Schedule:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
-    def for_each_batch(
-        self, stream: DataFrame, handle: Callable[[DataFrame, int], object], output_mode: str = "append"
-    ) -> StreamingQuery:
-        """Start a stream that calls ``handle(rows, batch_id)`` for each batch.
+    def for_each_batch(self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> StreamingQuery:
+        """Start a stream that calls ``handle(rows, batch_id)``, which may read each batch once."""
+        return self.start(stream.writeStream.outputMode(output_mode).foreachBatch(handle))
+
+    def for_each_stored_batch(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
+        """Like :meth:`for_each_batch`, with the batch written out first.
 
-        The batch is written out first. ``handle`` can then read it repeatedly without touching the
-        stream's state again, and in the caller's session, where adaptive execution is available.
+        ``handle`` can then read it repeatedly without touching the stream's state again, and in the
+        caller's session, where adaptive execution is available.
         """
 
         def run_batch(batch: DataFrame, batch_id: int) -> None:
             with staged(batch, stream.sparkSession) as rows:
                 handle(rows, batch_id)
 
-        return self.start(stream.writeStream.outputMode(output_mode).foreachBatch(run_batch))
+        return self.for_each_batch(stream, run_batch)
 
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A monthly Parquet table fed by Spark's file sink, whose log hides the files of failed batches."""
+    """A Parquet table fed by Spark's file sink, whose log hides the files of failed batches."""
 
     spark: SparkSession
     path: str
     schema: Schema
-    month_column: str = "snapshot_date"
+    month_column: str | None = "snapshot_date"
 
     def start(self, stream: DataFrame, schedule: Schedule) -> StreamingQuery:
-        """Append the rows of a stream, each to its own month."""
-        writer = stream.select(*self.schema).writeStream.format("parquet").partitionBy(self.month_column)
-        return schedule.start(writer.option("path", self.path))
+        """Append the rows of a stream, each to its own month if the table is kept by month."""
+        writer = stream.select(*self.schema).writeStream.format("parquet").option("path", self.path)
+        return schedule.start(writer.partitionBy(self.month_column) if self.month_column else writer)
 
     def read(self) -> DataFrame:
         """The rows of all committed batches."""
@@ -93,29 +97,43 @@ class BatchedTable:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one current row per key, hashed into buckets so that a batch rewrites only those it touches.
+    """A table with one current row per key.
 
-    Choose ``buckets`` for the size the table will grow to, and keep it for the table's life.
+    An update stores only the rows that changed, as a layer over the earlier ones, so its cost does
+    not grow with the table. The layers are merged when there are more than ``most_layers``. Tools
+    that read the files without :meth:`read` see one row per key after :meth:`compact`.
     """
 
     spark: SparkSession
     path: str
     schema: Schema
     key: str
-    buckets: int = 8
-
-    @property
-    def _storage(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, self.path, {**self.schema, "key_bucket": "INT"}, "key_bucket")
+    most_layers: int = 50
 
     def upsert(self, rows: DataFrame) -> None:
-        """Make ``rows`` the current rows of their keys."""
-        storage = self._storage
-        storage.recover()
-        changes = rows.withColumn("key_bucket", F.pmod(F.xxhash64(self.key), self.buckets).cast("int"))
-        touched = [row.key_bucket for row in changes.select("key_bucket").distinct().collect()]
-        storage.rewrite(replace_keys(storage.read(touched), changes, [self.key]), touched)
+        """Make ``rows``, which hold each key once, the current rows of their keys."""
+        self._storage.recover()
+        top = len(self._layers())
+        self._storage.replace(rows.withColumn("layer", F.lit(top)), [top], rebalance=False)
+        if top >= self.most_layers:
+            self.compact()
+
+    def compact(self) -> None:
+        """Merge all layers into one."""
+        self._storage.recover()
+        if len(layers := self._layers()) > 1:
+            self._storage.rewrite(self.read().withColumn("layer", F.lit(0)), layers)
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._storage.read().select(*self.schema)
+        """The current row of every key. An update that is still being written does not show yet."""
+        layers = self._layers()
+        rows = self._storage.read(layers)
+        return (greatest_per_key(rows, [self.key], ["layer"]) if len(layers) > 1 else rows).select(*self.schema)
+
+    @property
+    def _storage(self) -> PartitionedTable:
+        return PartitionedTable(self.spark, self.path, {**self.schema, "layer": "INT"}, "layer")
+
+    def _layers(self) -> list[str]:
+        log = self._storage.log()
+        return log.with_rows(log.complete().union(*log.staged().values()))

@@ -34,7 +34,8 @@ _CUSTOMER_IDS = [None, "", "c1", "C1 ", "Cé", "C\U0001f600", "C\uffee", "C|", "
 _MONTHS = [(2023, month) for month in (1, 2, 3, 4, 7, 8, 9, 12)] + [(2024, month) for month in (1, 2, 3, 6, 7, 12)]
 _MONTHS += [(2022, 12), (2025, 1), (2025, 2), (2025, 7), (2025, 10), (2025, 11), (2025, 12)]
 _BAD_DATES = [None, "", " ", "2023-02-30", "2023-3-1", "2023-03-15", "2023-03-01 ", "2023-03-01\n", "0000-01-01"]
-_BAD_DATES += ["31/2/2023", "1/3/23", "15/3/2023", " 1/3/2023", "001/3/2023", "1/13/2023", "١/٣/٢٠٢٣", "2023-03-01"]
+_BAD_DATES += ["31/2/2023", "1/3/23", "15/3/2023", " 1/3/2023", "001/3/2023", "1/13/2023", "١/٣/٢٠٢٣"]
+_BAD_DATES += ["2023-03-01"]  # Right for loans, but not for the other feeds.
 _ODD_NUMBERS = [None, "", " ", "n/a", "NaN", "Infinity", "1,250.00", "1e40", "1f", "0x10", "1e2", " 7 ", "\t7\n"]
 _ODD_NUMBERS += ["+3", "-0", "3.7", "3.", ".5", "-3", "40_", "__40__", "____", "_", "99999999999", "007", "0"]
 _ODD_TEXTS = [None, "", " ", " padded ", 'say "so", then', "back\\slash\\", "two\nlines", "cr\r", "#", "Zoë", "NULL"]

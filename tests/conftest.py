@@ -15,12 +15,14 @@ from tests.support import configured, write_inputs
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A local session that, like a cluster, tries a failed task again."""
     options = {
+        "spark.master": "local[*, 2]",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
     }
-    session = build_session(os.cpu_count(), options)
+    session = build_session(options=options)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -231,6 +231,18 @@ def test_segments_are_settled_around_their_stored_means(spark, stored_mart):
     assert stored[MEASURES].to_numpy() == pytest.approx(means.to_numpy())
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_natural_groups_of_very_different_sizes_are_recovered(spark, tmp_path, seed):
+    draw = np.random.default_rng(seed)
+    groups = np.repeat(range(5), [600, 300, 60, 30, 10])
+    vectors = draw.normal(0, 2, (5, len(MEASURES)))[groups] + draw.normal(0, 1, (len(groups), len(MEASURES)))
+    rows = [(str(number), None, *vector) for number, vector in enumerate(vectors.tolist())]
+    profiles = clickstream.customer_profiles(small_frame(spark, rows, CLICKSTREAM.schema))
+    found = clickstream.segment_customers(profiles, 5, WholeTable(spark, str(tmp_path), clickstream.SEGMENT_MEANS))
+    pairs = {(groups[int(row.customer_id)], row.segment) for row in found.collect()}
+    assert len(pairs) == len({segment for _, segment in pairs}) == 5
+
+
 @pytest.mark.parametrize("distinct", [1, 3, 5])
 def test_few_distinct_customers_get_a_segment_each(spark, tmp_path, distinct):
     values = [0.0] * 200 + [float(value) for value in range(distinct)]

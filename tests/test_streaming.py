@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanmart import Feeds, Mart
 from loanmart.definitions import sql_definition
@@ -19,23 +20,18 @@ from loanmart.plans.late_data import corrected_loans
 from loanmart.schemas import FEATURE_STORE, FEEDS, LABEL_STORE, SILVER_LOANS
 from loanmart.settings import STANDARD_SETTINGS
 from loanmart.sources.csv_files import pick_columns
+from loanmart.sources.scratch import small_frame
 from loanmart.sources.tables import WholeTable
 from loanmart.streaming import jobs
 from loanmart.streaming.arrivals import replay, watch_folder
 from loanmart.streaming.sinks import AppendTable, BatchedTable, KeyedTable, Schedule
-from tests.support import assert_matches_sql, assert_rows, run_cases, write_rows
+from tests.support import assert_matches_sql, assert_rows, data_files, run_cases, write_rows
 
 # Per job: its function, its input table, and the class and further arguments of its target.
 JOBS = {
     "stream_silver_loans": (jobs.publish_silver_loans, "loan_feed", AppendTable, SILVER_LOANS),
     "stream_label_store": (jobs.publish_labels, "loan_feed", AppendTable, LABEL_STORE),
-    "stream_labelled_applications": (
-        jobs.match_labels,
-        "loan_feed",
-        AppendTable,
-        jobs.LABELLED_APPLICATIONS,
-        "label_date",
-    ),
+    "stream_labelled_applications": (jobs.match_labels, "loan_feed", AppendTable, jobs.LABELLED_APPLICATIONS, None),
     "stream_default_register": (jobs.register_defaults, "loan_feed", KeyedTable, jobs.DEFAULT_REGISTER, "loan_id"),
     "stream_monthly_arrears": (jobs.total_arrears, "loan_feed", WholeTable, jobs.MONTHLY_ARREARS),
     "stream_latest_clickstream": (
@@ -118,3 +114,20 @@ def test_a_replay_delivers_every_row_once_in_several_batches(spark, dirty_dir, t
     Schedule(str(tmp_path)).for_each_batch(stream, lambda rows, _: batches.append(rows.collect())).awaitTermination()
     assert len(batches) == 3
     assert_rows([row for batch in batches for row in batch], feeds.table("loan_late_rows"))
+
+
+def test_a_keyed_table_stores_only_changes_until_it_merges_them(spark, tmp_path):
+    schema = {"key": "STRING", "value": "INT"}
+    table = KeyedTable(spark, str(tmp_path), schema, "key", most_layers=2)
+    table.upsert(small_frame(spark, [("a", 9), ("b", 9)], schema))
+    first_files = data_files(tmp_path)
+    table.upsert(small_frame(spark, [], schema))
+    table.upsert(small_frame(spark, [("a", None)], schema))
+    assert first_files.items() < data_files(tmp_path).items()
+
+    last = small_frame(spark, [("b", 1), ("c", 1)], schema)
+    with pytest.raises(Exception, match="disk full"):
+        table.upsert(last.repartition(2).withColumn("value", F.raise_error("disk full").cast("int")))
+    assert_rows(table.read(), [("a", None), ("b", 9)])
+    table.upsert(last)
+    assert_rows(spark.read.parquet(table.path).drop("layer"), [("a", None), ("b", 1), ("c", 1)])

@@ -7,6 +7,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from loanmart.sources.folders import Journal
@@ -47,7 +48,7 @@ def test_only_the_files_of_the_listed_months_are_read(table):
 
 def test_any_text_survives_storage(spark, table):
     texts = [" a ", "007", '"', '""', 'a,"b"', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#a", "\ufeffa", "NULL", "\t"]
-    rows = [(text, MARCH, text) for text in [*texts, None, "é" * 70_000]]
+    rows = [(text, MARCH, text) for text in [*texts, None, "\0a\0", "é" * 70_000]]
     table.replace(small_frame(spark, rows, SCHEMA), [MARCH])
     assert_rows(table.read([MARCH]), rows)
 
@@ -58,6 +59,19 @@ def test_row_counts_are_exact_for_many_partitions(spark, tmp_path):
     assert table.replace(rows, range(50), rebalance=False) == {part: 2 * part + 1 for part in range(50)}
 
 
+def test_tasks_that_fail_halfway_are_written_and_counted_once(spark, tmp_path):
+    def fail_at_first(batches):
+        for number, batch in enumerate(batches):
+            if number == 2 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("executor lost")
+            yield batch
+
+    rows = spark.range(0, 90_000, numPartitions=2).selectExpr("id", "int(id % 3) AS part")
+    table = PartitionedTable(spark, str(tmp_path), {"id": "BIGINT", "part": "INT"}, "part")
+    counts = table.replace(rows.mapInArrow(fail_at_first, rows.schema), [0, 1, 2], rebalance=False)
+    assert counts == dict(table.read().groupBy("part").count().collect()) == dict.fromkeys([0, 1, 2], 30_000)
+
+
 def test_csv_snapshots_are_read_by_column_name(spark, tmp_path):
     table = stored_table(spark, tmp_path, "csv")
     older_layout = {"extra": "STRING", "ID": "STRING", "snapshot_date": "DATE"}
