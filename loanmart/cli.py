@@ -7,14 +7,14 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from loanmart.plans.backfill import resume_backfill, run_backfill, run_month
 from loanmart.plans.catalog import TABLES
 from loanmart.plans.late_data import correct_loans, refresh_clickstream, rerun_late_months
 from loanmart.plans.mart import Mart
 from loanmart.registry import QUERIES
-from loanmart.schemas import CLICKSTREAM, FEEDS, LOANS, Feed, ddl
+from loanmart.schemas import CLICKSTREAM, FEEDS, LOANS
 from loanmart.session import build_session
 from loanmart.settings import STANDARD_SETTINGS, LabelDefinition, Settings, month_starts
 from loanmart.sources.feeds import Feeds
@@ -32,7 +32,8 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     label = LabelDefinition(args.days_past_due, args.month_on_book)
     settings = Settings(label=label, **{name: getattr(args, name) for name in _DATE_SETTINGS})
     months = month_starts(settings.start, args.through) if args.through else None
-    run_backfill(Mart(Feeds(spark, args.feeds, dict(args.csv)), args.root, settings), months)
+    feeds = Feeds(spark, args.feeds, dict(args.csv), {feed: columns.split(",") for feed, columns in args.keep})
+    run_backfill(Mart(feeds, args.root, settings), months)
 
 
 def _resume(spark: SparkSession, args: Namespace) -> None:
@@ -42,18 +43,18 @@ def _resume(spark: SparkSession, args: Namespace) -> None:
 
 def _month(spark: SparkSession, args: Namespace) -> None:
     """Add or redo one month in every table."""
-    run_month(Mart.open(spark, args.root), args.month)
+    run_month(_stored_mart(spark, args.root), args.month)
 
 
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Build one table again from its stored inputs."""
-    Mart.open(spark, args.root).build(args.table, args.months)
+    _stored_mart(spark, args.root).build(args.table, args.months)
 
 
 def _late(spark: SparkSession, args: Namespace) -> None:
     """Add late rows to a feed and rebuild the months that they affect."""
-    mart, feed = Mart.open(spark, args.root), FEEDS[args.feed]
-    late_rows = _read_late_rows(spark, feed, args.rows)
+    mart, feed = _stored_mart(spark, args.root), FEEDS[args.feed]
+    late_rows = mart.feeds.read_late(feed, args.rows)
     if feed is CLICKSTREAM:
         refresh_clickstream(mart, late_rows)
     else:
@@ -62,7 +63,8 @@ def _late(spark: SparkSession, args: Namespace) -> None:
 
 def _correct(spark: SparkSession, args: Namespace) -> None:
     """Replace loan months by their corrected versions and rebuild what rests on them."""
-    correct_loans(Mart.open(spark, args.root), _read_late_rows(spark, LOANS, args.rows))
+    mart = _stored_mart(spark, args.root)
+    correct_loans(mart, mart.feeds.read_late(LOANS, args.rows))
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -74,8 +76,11 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=False)
 
 
-def _read_late_rows(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
-    return spark.read.schema(ddl(feed.late_schema)).parquet(path)
+def _stored_mart(spark: SparkSession, root: str) -> Mart:
+    mart = Mart.open(spark, root)
+    if mart.root is None:
+        raise SystemExit(f"{root} holds no mart; build one with the backfill command")
+    return mart
 
 
 def _month_start(text: str) -> date:
@@ -85,11 +90,11 @@ def _month_start(text: str) -> date:
     return day
 
 
-def _csv_feed(text: str) -> tuple[str, str]:
-    feed, _, path = text.partition("=")
-    if feed not in FEEDS or not path:
-        raise ArgumentTypeError(f"expected FEED=PATH, where FEED is one of {', '.join(FEEDS)}")
-    return feed, path
+def _feed_option(text: str) -> tuple[str, str]:
+    feed, _, value = text.partition("=")
+    if feed not in FEEDS or not value:
+        raise ArgumentTypeError(f"expected FEED=VALUE, where FEED is one of {', '.join(FEEDS)}")
+    return feed, value
 
 
 def _parser() -> ArgumentParser:
@@ -114,7 +119,9 @@ def _parser() -> ArgumentParser:
     backfill.add_argument("--through", type=date.fromisoformat, help="leave the months after this one to monthly runs")
     backfill.add_argument("--days-past-due", type=int, default=STANDARD_SETTINGS.label.days_past_due)
     backfill.add_argument("--month-on-book", type=int, default=STANDARD_SETTINGS.label.month_on_book)
-    backfill.add_argument("--csv", type=_csv_feed, action="append", default=[], metavar="FEED=PATH")
+    per_feed = {"type": _feed_option, "action": "append", "default": []}
+    backfill.add_argument("--csv", metavar="FEED=PATH", help="read a feed from a CSV file or folder", **per_feed)
+    backfill.add_argument("--keep", metavar="FEED=A,B", help="pass further source columns on to silver", **per_feed)
 
     command(_resume, root=root)
     command(_month, root=root).add_argument("month", type=_month_start)

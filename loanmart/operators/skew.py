@@ -14,8 +14,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Keys that take up less than this cannot form a group worth splitting.
-SMALLEST_SKEWED_BYTES = 1 << 20
+# Keys that take up less than this in their files form no group that is worth a job to find.
+SMALLEST_SKEWED_BYTES = 512 << 10
 
 _PARTS_PER_SHUFFLE_PARTITION = 4
 _SAMPLE_FRACTION = 0.01

@@ -22,7 +22,10 @@ if TYPE_CHECKING:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """One table. It covers the months of the feed ``calendar``, or is unpartitioned if that is None."""
+    """One table. It covers the months of the feed ``calendar``, or is unpartitioned if that is None.
+
+    ``feed`` is set if the table holds the snapshots of that feed, row for row.
+    """
 
     name: str
     folder: str
@@ -32,7 +35,7 @@ class TableSpec:
     derive: Callable[[Mart, list[date]], DataFrame]
     month_column: str = "snapshot_date"
     file_format: str = "parquet"
-    keeps_input_layout: bool = False
+    feed: Feed | None = None
 
 
 def _bronze(feed: Feed) -> TableSpec:
@@ -44,6 +47,7 @@ def _bronze(feed: Feed) -> TableSpec:
         inputs=(),
         derive=lambda mart, months: cut_snapshots(mart.feed_rows(feed), feed, months),
         file_format="csv",
+        feed=feed,
     )
 
 
@@ -55,7 +59,7 @@ def _silver(feed: Feed, schema: Schema, clean: Callable[[DataFrame], DataFrame])
         calendar=feed.name,
         inputs=(f"bronze_{feed.name}",),
         derive=lambda mart, months: clean(mart.read(f"bronze_{feed.name}", months)),
-        keeps_input_layout=True,
+        feed=feed,
     )
 
 

@@ -19,7 +19,7 @@ from loanmart.operators.skew import find_hot_keys
 from loanmart.plans.backfill import build_tables
 from loanmart.plans.catalog import built_from
 from loanmart.plans.mart import Mart
-from loanmart.schemas import CLICKSTREAM, LOAN_MONTH, LOANS, RECEIPT, SILVER_LOANS, Feed
+from loanmart.schemas import CLICKSTREAM, LOAN_MONTH, LOANS, RECEIPT, Feed
 from loanmart.sources.scratch import materialise, staged
 from loanmart.sources.tables import PartitionedTable
 
@@ -76,7 +76,8 @@ def refresh_clickstream(mart: Mart, late_rows: DataFrame) -> DataFrame:
 
 def corrected_loans(mart: Mart) -> PartitionedTable:
     """The stored silver loans with the receipt of each correction; it is null on rows of the feed."""
-    return replace(mart.table("silver_loans"), schema={**SILVER_LOANS, **RECEIPT})
+    table = mart.table("silver_loans")
+    return replace(table, schema={**table.schema, **RECEIPT})
 
 
 def upsert_loans(mart: Mart, late_rows: DataFrame) -> list[date]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanmart.operators.applications import application_rows
 from loanmart.plans.catalog import TABLES
-from loanmart.schemas import RECEIPT, Feed, ddl
+from loanmart.schemas import RECEIPT, Feed
 from loanmart.settings import STANDARD_SETTINGS, Settings
 from loanmart.sources.feeds import Feeds
 from loanmart.sources.folders import Folder, Journal
@@ -54,7 +54,7 @@ class Mart:
         run = run_journal(spark, folder).current()
         if not run:
             return cls(Feeds(spark, folder))
-        feeds = Feeds(spark, run["feeds"], run["csv_paths"])
+        feeds = Feeds(spark, run["feeds"], run["csv_paths"], run["extra_columns"])
         return cls(feeds, folder, Settings.from_record(run["settings"]), run["stored"], run["folders"])
 
     @classmethod
@@ -77,6 +77,7 @@ class Mart:
                 "months": None if months is None else [month.isoformat() for month in months],
                 "feeds": Folder(self.spark, self.feeds.folder).uri,
                 "csv_paths": {name: Folder(self.spark, path).uri for name, path in self.feeds.csv_paths.items()},
+                "extra_columns": {name: list(columns) for name, columns in self.feeds.extra_columns.items()},
                 "settings": self.settings.to_record(),
                 "stored": list(self.stored),
                 "folders": {name: Folder(self.spark, path).uri for name, path in self.folders.items()},
@@ -95,14 +96,15 @@ class Mart:
         """Keep late rows under the root, so that they are part of the feed for every later build."""
         if self.root is None:
             raise ValueError("Late rows need a mart with a root folder")
-        late_rows.select(*feed.late_schema).write.mode("append").parquet(f"{self.root}/late/{feed.name}")
+        extras = [name for name in late_rows.columns if name.lower() in self.feeds.extra_schema(feed)]
+        late_rows.select(*feed.late_schema, *extras).write.mode("append").parquet(f"{self.root}/late/{feed.name}")
 
     def feed_rows(self, feed: Feed) -> DataFrame:
         """The raw rows of a feed and the late rows accepted for it, each receipt once however often it came."""
         rows = self.feeds.read(feed)
         if self.root is None or not Folder(self.spark, self.root).has(f"late/{feed.name}"):
             return rows
-        late = self.spark.read.schema(ddl(feed.late_schema)).parquet(f"{self.root}/late/{feed.name}")
+        late = self.feeds.read_late(feed, f"{self.root}/late/{feed.name}")
         return rows.unionByName(late.distinct().drop(*RECEIPT))
 
     def months(self, name: str, requested: Iterable[date] | None = None) -> list[date]:
@@ -119,7 +121,8 @@ class Mart:
         path = self.folders.get(name, f"{self.root}/{spec.folder}")
         if spec.calendar is None:
             return WholeTable(self.spark, path, spec.schema)
-        return PartitionedTable(self.spark, path, spec.schema, spec.month_column, spec.file_format)
+        extras = self.feeds.extra_schema(spec.feed) if spec.feed else {}
+        return PartitionedTable(self.spark, path, {**spec.schema, **extras}, spec.month_column, spec.file_format)
 
     def read(self, name: str, months: Iterable[date] | None = None) -> DataFrame:
         """Some months of a table, which must have been built, or by default all that there are."""
@@ -159,7 +162,8 @@ class Mart:
         if isinstance(table, WholeTable):
             counts = {None: table.replace(spec.derive(self, wanted), run)}
         elif wanted:
-            lies_by_month = spec.keeps_input_layout and all(map(self.stores, spec.inputs))
+            # Cleaning stored snapshots moves no row, so the result already lies by month.
+            lies_by_month = spec.feed is not None and any(map(self.stores, spec.inputs))
             counts = table.replace(spec.derive(self, wanted), wanted, run, rebalance=not lies_by_month)
         else:
             return {}

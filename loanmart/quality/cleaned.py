@@ -28,7 +28,7 @@ _LIMIT_SLACK = 1 + 1e-12
 
 
 def _with_raw_copies(bronze: DataFrame) -> DataFrame:
-    return bronze.selectExpr("*", *(f"{name} AS raw_{name}" for name in bronze.columns))
+    return bronze.selectExpr("*", *(f"`{name}` AS `raw_{name}`" for name in bronze.columns))
 
 
 def _outcome(column: str, **conditions: Column) -> Column:

@@ -20,10 +20,18 @@ _OPTIONS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_LOCAL_OPTIONS = {
+    # Small tables still have a file per month to write, which is quicker on several cores than on one.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Local folders are listed faster than a job for listing them starts.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+}
+
 
 def build_session(cores: int | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """A session on whatever ``spark-submit`` names or, given ``cores``, on this machine."""
     builder = SparkSession.builder.appName("loanmart").config(map=_OPTIONS)
     if cores:
         builder = builder.master(f"local[{cores}]").config("spark.sql.shuffle.partitions", cores)
+        builder = builder.config(map=_LOCAL_OPTIONS)
     return builder.config(map=dict(options or {})).getOrCreate()

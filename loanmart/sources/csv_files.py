@@ -60,10 +60,11 @@ def records_of_files(files: DataFrame, keep_empty_files: bool = False) -> DataFr
     labels = [name for name in files.columns if name != "content"]
     content = F.col("content")
     text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
-    lines = files.select(*labels, F.regexp_extract_all(text, F.lit(_NON_BLANK_LINE), 0).alias("lines"))
+    headed = _with_header(files, F.regexp_substr(text, F.lit(_NON_BLANK_LINE)))
+    lines = headed.withColumn("lines", F.regexp_extract_all(text, F.lit(_NON_BLANK_LINE), 0))
     block_starts = F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(_LINES_PER_BLOCK))
     cut = F.transform(block_starts, lambda start: F.slice("lines", start, _LINES_PER_BLOCK))
-    blocks = _with_header(lines, F.get("lines", 0)).select(*labels, "header", F.posexplode(cut).alias("block", "lines"))
+    blocks = lines.select(*labels, "header", F.posexplode(cut).alias("block", "lines"))
     explode = F.explode_outer if keep_empty_files else F.explode
     records = blocks.repartition(*labels, "block").select(*labels, "header", explode("lines").alias("line"))
     return records.select(*labels, "header", _raw_fields(F.col("line")).alias("fields"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +25,15 @@ class Feeds:
     """A folder of input tables, each a file or folder named ``<table>.parquet``.
 
     A feed may instead be CSV with a header: a file or folder named ``<table>.csv``, or any path
-    given under the feed's name in ``csv_paths``. Either way its columns are found by name.
+    given under the feed's name in ``csv_paths``. Either way its columns are found by name. Those
+    outside its schema are ignored unless ``extra_columns`` lists them; they then pass as text through
+    the feed's bronze and silver tables, but never into features.
     """
 
     spark: SparkSession
     folder: str
     csv_paths: Mapping[str, str] = field(default_factory=dict)
+    extra_columns: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     def path(self, table: str) -> str:
         """Where the Parquet form of an input table lies."""
@@ -40,11 +43,21 @@ class Feeds:
         """A Parquet input table, read with its declared schema."""
         return self.spark.read.schema(ddl(INPUT_TABLES[table])).parquet(self.path(table))
 
+    def extra_schema(self, feed: Feed) -> Schema:
+        """The further columns that are kept for a feed, named in lower case like all others."""
+        names = map(str.lower, self.extra_columns.get(feed.name, ()))
+        return {name: "STRING" for name in names if name not in feed.schema}
+
     def read(self, feed: Feed) -> DataFrame:
         """All rows of a feed as text."""
+        schema = {**feed.raw_schema, **self.extra_schema(feed)}
         if csv_path := self._csv_path(feed):
-            return pick_columns(records_of_folder(self.spark, csv_path), feed.schema).drop("file_path")
-        return self.table(feed.table)
+            return pick_columns(records_of_folder(self.spark, csv_path), schema).drop("file_path")
+        return self.spark.read.schema(ddl(schema)).parquet(self.path(feed.table))
+
+    def read_late(self, feed: Feed, path: str) -> DataFrame:
+        """Late rows of a feed, with their receipts, from Parquet."""
+        return self.spark.read.schema(ddl({**feed.late_schema, **self.extra_schema(feed)})).parquet(path)
 
     def _csv_path(self, feed: Feed) -> str | None:
         if feed.name in self.csv_paths:

@@ -162,9 +162,8 @@ class PartitionedTable:
     def _scan(self, paths: list[str], layout: Sequence[str]) -> DataFrame:
         reader = self.spark.read.options(basePath=self.path, **FORMAT_OPTIONS[self.file_format])
         rows = reader.load(paths, self.file_format, ddl({name: self.schema.get(name, "STRING") for name in layout}))
-        return rows.selectExpr(
-            *(name if name in layout else f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.schema.items())
-        )
+        absent = {name: f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.schema.items() if name not in layout}
+        return rows.selectExpr(*(absent.get(name, f"`{name}`") for name in self.schema))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.mode("overwrite").format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])

@@ -112,6 +112,18 @@ def test_tables_may_lie_in_folders_of_their_own(mart, tmp_path):
     assert Mart.open(mart.spark, mart.root).read("label_store").count() == 3
 
 
+def test_further_source_columns_reach_silver_but_no_feature(spark, mart, tmp_path):
+    export = tmp_path / "export.csv"
+    export.write_text("Branch Code,Unwanted,Customer_ID,Annual_Income,snapshot_date\n007,x,C1,5000_,1/2/2023\n")
+    feeds = replace(mart.feeds, csv_paths={"financials": str(export)}, extra_columns={"financials": ["Branch Code"]})
+    run_backfill(replace(mart, feeds=feeds, stored=["bronze_financials", "silver_financials"]))
+
+    reopened = Mart.open(spark, mart.root)
+    assert reopened.read("silver_financials").columns == [*TABLES["silver_financials"].schema, "branch code"]
+    assert_rows(reopened.read("silver_financials").select("annual_income", "branch code"), [(5000.0, "007")])
+    assert reopened.read("feature_store").columns == list(TABLES["feature_store"].schema)
+
+
 def test_mistaken_requests_are_refused(mart):
     with pytest.raises(ValueError, match="first day"):
         run_month(mart, date(2023, 3, 15))
