@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         "spark.master": "local[*, 2]",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-Xms3g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
         "spark.sql.shuffle.partitions": "4",
     }
     session = build_session(options=options)

@@ -21,7 +21,7 @@ from loanmart.sources.feeds import INPUT_TABLES
 from loanmart.sources.scratch import arrow_schema, small_frame
 
 _SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int"}
-_CASES_AT_ONCE = 4
+_CASES_AT_ONCE = 6
 
 
 def frame(spark: SparkSession, schema: Schema, rows: Iterable[Mapping]) -> DataFrame:

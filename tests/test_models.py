@@ -256,8 +256,9 @@ def complete_measures(mart: Mart) -> np.ndarray:
     return mart.read("silver_clickstream").select(*MEASURES).dropna().toPandas().to_numpy(float)
 
 
-def test_components_are_the_leading_eigenvectors(spark, large_mart):
-    complete = complete_measures(large_mart)
+def test_components_are_the_leading_eigenvectors(spark, test_data):
+    folder = str(test_data / "sf0.01")
+    complete = complete_measures(Mart.open(spark, folder))
     _, singular, axes = np.linalg.svd(complete - complete.mean(axis=0), full_matrices=False)
     variances = (singular**2 / (len(complete) - 1)).tolist()
     expected = [
@@ -265,7 +266,7 @@ def test_components_are_the_leading_eigenvectors(spark, large_mart):
         for number, axis in enumerate(axes[:5])
         for name, loading in zip(MEASURES, (axis * np.sign(axis[abs(axis).argmax()])).tolist(), strict=True)
     ]
-    assert_rows(queries.clickstream_components(spark, large_mart.root), expected)
+    assert_rows(queries.clickstream_components(spark, folder), expected)
 
 
 def test_components_stay_orthonormal_when_outliers_make_eigenvalues_tie(spark, stored_mart):

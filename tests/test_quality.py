@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from datetime import date
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
