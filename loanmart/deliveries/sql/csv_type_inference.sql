@@ -9,7 +9,8 @@ WITH named AS (
         WHEN bool_and(regexp_full_match(value, '[+-]?\d+') AND try_cast(value AS INTEGER) IS NOT NULL) THEN 'int'
         WHEN bool_and(regexp_full_match(value, '[+-]?\d+') AND try_cast(value AS BIGINT) IS NOT NULL) THEN 'bigint'
         WHEN bool_and(regexp_full_match(value, ' *(NaN|[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?) *')) THEN 'double'
-        WHEN bool_and(regexp_full_match(value, '\d{4}-\d\d-\d\d') AND coalesce(year(try_cast(value AS DATE)) > 0, false))
+        WHEN bool_and(regexp_full_match(value, '\d{4}-\d\d-\d\d')
+            AND coalesce(year(try_cast(value AS DATE)) > 0, false))
             THEN 'date'
     END AS narrowest
     FROM cells

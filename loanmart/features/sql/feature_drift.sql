@@ -5,7 +5,8 @@ WITH baseline AS (
 ), cut AS (
     SELECT feature, [sorted[ceil(k * len(sorted) / 10)::BIGINT] FOR k IN range(1, 10)] AS points FROM baseline
 ), periods AS (
-    SELECT feature, CASE WHEN year(feature_snapshot_date) > 2023 THEN feature_snapshot_date END AS month, count(*) AS row_count,
+    SELECT feature, CASE WHEN year(feature_snapshot_date) > 2023 THEN feature_snapshot_date END AS month,
+        count(*) AS row_count,
         histogram(CASE WHEN value IS NULL THEN -1 ELSE coalesce(len([p FOR p IN points IF p < value]), 0) END) AS counts
     FROM feature_values LEFT JOIN cut USING (feature)
     GROUP BY ALL

@@ -4,7 +4,8 @@ WITH ordered AS (
 ), cut AS (
     SELECT feature, [sorted[ceil(k * len(sorted) / 10)::BIGINT] FOR k IN range(1, 10)] AS points FROM ordered
 ), bins AS (
-    SELECT feature, CASE WHEN value IS NULL THEN -1 ELSE len([p FOR p IN points IF p < value]) END::INTEGER AS bin_number,
+    SELECT feature,
+        CASE WHEN value IS NULL THEN -1 ELSE len([p FOR p IN points IF p < value]) END::INTEGER AS bin_number,
         count(*) FILTER (label = 0) AS good_count, count(*) FILTER (label = 1) AS bad_count
     FROM labelled_values LEFT JOIN cut USING (feature)
     GROUP BY ALL

@@ -3,7 +3,8 @@ WITH cases AS (
     SELECT DISTINCT loan_id, customer_id, feature_snapshot_date AS snapshot_date, label FROM model_dataset
 ), pieces AS (
     SELECT customer_id, snapshot_date,
-        translate(unnest(string_split(type_of_loan, ',')), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS piece
+        translate(unnest(string_split(type_of_loan, ',')), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+            AS piece
     FROM silver_financials
 ), types AS (
     SELECT DISTINCT customer_id, snapshot_date, trim(regexp_replace(trim(piece, ' '), '^and ', ''), ' ') AS loan_type

@@ -14,6 +14,7 @@ from loanmart.models.logistic import LogisticModel, fit_robust_logistic
 from loanmart.operators.asof import asof_join
 from loanmart.portfolio.histories import months_later
 from loanmart.schemas import LOAN_MONTH, Schema
+from loanmart.sources.scratch import materialise
 
 WARNINGS: Schema = {
     "loan_id": "STRING",
@@ -54,7 +55,7 @@ def performing_cases(months: DataFrame, features: DataFrame, threshold: int) ->
     }
     cases = behaviour.where(F.col("dpd") < threshold).withColumns(inputs).select(*LOAN_MONTH, "label", *inputs)
     applied = features.selectExpr("loan_id", "feature_snapshot_date AS snapshot_date", *_APPLICATION_INPUTS)
-    return asof_join(cases, applied, "loan_id", "snapshot_date", "applied_on").drop("applied_on")
+    return asof_join(cases, materialise(applied), "loan_id", "snapshot_date", "applied_on").drop("applied_on")
 
 
 def train_warning_model(cases: DataFrame, cutoff: date) -> LogisticModel:

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 
 from loanmart.operators.asof import asof_join
 from loanmart.operators.rows import greatest_per_key
 from loanmart.operators.skew import HotKeys, find_hot_keys
-from loanmart.schemas import APPLICATION, CLICKSTREAM, CUSTOMER_MONTH, LOAN_MONTH
+from loanmart.schemas import APPLICATION, CLICKSTREAM, LOAN_MONTH
 
 # Decides between the candidate rows of one application; the measures break remaining ties.
 MATCH_RANKING = ["clickstream_snapshot_date", "customer_id"]
@@ -25,24 +23,19 @@ def busy_customers(rows: DataFrame) -> HotKeys:
     return find_hot_keys(rows, ["customer_id"])
 
 
-def with_latest_clickstream(
-    applications: DataFrame, clickstream: DataFrame, busy: HotKeys, earliest: date | None = None
-) -> DataFrame:
+def with_latest_clickstream(applications: DataFrame, clickstream: DataFrame, busy: HotKeys) -> DataFrame:
     """Each application row with its customer's latest clickstream row on or before its date.
 
-    ``busy`` are the :func:`busy_customers` of the applications, and ``earliest`` is their first date if known.
+    ``busy`` are the :func:`busy_customers` of the applications.
     """
     versions = clickstream.select(*CLICKSTREAM.schema)
-    return asof_join(applications, versions, *CUSTOMER_MONTH, "clickstream_snapshot_date", busy, earliest)
+    return asof_join(applications, versions, "customer_id", "snapshot_date", "clickstream_snapshot_date", busy)
 
 
-def align_clickstream(
-    applications: DataFrame, clickstream: DataFrame, busy: HotKeys, earliest: date | None = None
-) -> DataFrame:
+def align_clickstream(applications: DataFrame, clickstream: DataFrame, busy: HotKeys) -> DataFrame:
     """:func:`with_latest_clickstream`, reduced to one row per loan and application date.
 
     Where a loan is reported under several customers, the one with the most recent clickstream is
     kept, then the greatest id, so that every run gives the same table.
     """
-    matched = with_latest_clickstream(applications.distinct(), clickstream, busy, earliest)
-    return greatest_per_key(matched, LOAN_MONTH, MATCH_RANKING)
+    return greatest_per_key(with_latest_clickstream(applications, clickstream, busy), LOAN_MONTH, MATCH_RANKING)

@@ -7,13 +7,12 @@ sorted into one timeline per key instead, so the work grows with their sum and n
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanmart.operators.rows import union_all
-from loanmart.operators.skew import NO_HOT_KEYS, HotKeys
+from loanmart.operators.skew import NO_HOT_KEYS, HotKeys, copy_spreader, find_hot_keys
 
 
 def look_back(
@@ -26,15 +25,15 @@ def look_back(
 ) -> DataFrame:
     """Add to each event the aggregates ``measures`` over its key's history up to and including its time.
 
-    ``history`` must hold few rows per key, such as one per month, and share no column with
-    ``events`` but ``key`` and ``time``. A null key or time matches nothing. The events of ``hot``
-    keys are split over several timelines, each with its own copy of that short history.
+    No key of ``history`` may be too large for one task, and it must share no column with ``events``
+    but ``key`` and ``time``. A null key or time matches nothing. The events of ``hot`` keys are split
+    over several timelines, each with its own copy of their history, which should be a row per month.
     """
     columns = events.columns
     history = history.dropna(subset=[key, time])
     timeline_keys = [key]
     if hot:
-        events, history = hot.split(events, "_part", *columns), hot.replicate(history, "_part")
+        events, history = hot.split(events, "_part", *copy_spreader(events)), hot.replicate(history, "_part")
         timeline_keys.append("_part")
     timeline = union_all([events.withColumn("_event", F.lit(True)), history.withColumn("_event", F.lit(False))])
     so_far = Window.partitionBy(*timeline_keys).orderBy(time, "_event").rowsBetween(Window.unboundedPreceding, 0)
@@ -43,27 +42,24 @@ def look_back(
 
 
 def asof_join(
-    events: DataFrame,
-    versions: DataFrame,
-    key: str,
-    time: str,
-    matched_time: str,
-    hot: HotKeys = NO_HOT_KEYS,
-    earliest: date | None = None,
+    events: DataFrame, versions: DataFrame, key: str, time: str, matched_time: str, hot: HotKeys = NO_HOT_KEYS
 ) -> DataFrame:
     """Add to each event the latest row of ``versions`` with its key that is dated on or before it.
 
     The row is taken whole, nulls included, and its date becomes ``matched_time``. Among rows of one
     date the greatest in column order wins. Events without a match are kept, with nulls.
 
-    If no event is dated before ``earliest``, all versions up to that date shrink to one per key. A
-    run of one month then sorts one version per key, however long the history has grown.
+    ``hot`` are the keys with very many events. They, and the keys with very many versions, are first
+    reduced to one version per date. All other versions are shuffled just once.
     """
-    values = [name for name in versions.columns if name not in (key, time)]
-    known_from = F.greatest(time, F.lit(earliest)).alias(time) if earliest else time
-    # The date has an aggregate of its own, so a reader of only that never loads the values.
-    newest = [F.max(time).alias(matched_time), F.max(F.struct(time, *values)).alias("_version")]
-    history = versions.dropna(subset=[time]).groupBy(key, known_from).agg(*newest)
-    latest = {name: F.last(name, ignorenulls=True) for name in (matched_time, "_version")}
-    matched = look_back(events, history, key, time, latest, hot)
-    return matched.selectExpr(*events.columns, matched_time, *(f"_version.`{name}`" for name in values))
+    values = [f"`{name}`" for name in versions.columns if name not in (key, time)]
+    # The date is also kept outside the version, so a reader of only the date never loads the values.
+    packed = [f"{time} AS {matched_time}", f"struct({time}, {', '.join(values)}) AS _version"]
+    newest = {name: F.max(name) for name in (matched_time, "_version")}
+    history = versions.dropna(subset=[key]).selectExpr(key, time, *packed)
+    if crowded := HotKeys([key], {**hot.parts, **find_hot_keys(history, [key]).parts}):
+        dates = history.where(crowded.holds_row()).groupBy(key, time)
+        reduced = dates.agg(*(aggregate.alias(name) for name, aggregate in newest.items()))
+        history = history.where(~crowded.holds_row()).unionByName(reduced)
+    matched = look_back(events, history, key, time, newest, hot)
+    return matched.selectExpr(*events.columns, matched_time, *(f"_version.{name}" for name in values))

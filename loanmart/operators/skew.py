@@ -77,6 +77,14 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     return HotKeys(tuple(columns), {key: count for key, count in parts.items() if count > 1})
 
 
+def colocated(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` partitioned by ``key``, so that all later groups and windows within a key share one shuffle.
+
+    If any key is hot the rows stay where they are, and the next aggregate reduces it before its own shuffle.
+    """
+    return rows if find_hot_keys(rows, [key]) else rows.repartition(key)
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, hot: HotKeys, spread_by: Sequence[str | Column]
 ) -> DataFrame:

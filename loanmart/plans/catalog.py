@@ -67,7 +67,7 @@ def _aligned_applications(mart: Mart, months: list[date]) -> tuple[DataFrame, Ho
     applications = mart.applications(months)
     busy = busy_customers(applications)
     history = mart.history("silver_clickstream", until=max(months, default=date.min))
-    return align_clickstream(applications, history, busy, earliest=min(months, default=None)), busy
+    return align_clickstream(applications, history, busy), busy
 
 
 def _application_clickstream(mart: Mart, months: list[date]) -> DataFrame:

@@ -84,11 +84,13 @@ def upsert_loans(mart: Mart, late_rows: DataFrame) -> list[date]:
     """Merge late loan rows into the stored silver loans and return the months that they fall in.
 
     The newest version of a loan month replaces all its stored rows. Receipts are stored with the
-    rows, so neither a replay nor an older version that arrives afterwards rewrites any file.
+    rows, so neither a replay nor an older version that arrives afterwards rewrites any file. A month
+    must have been built before it can be corrected.
     """
     table = corrected_loans(mart)
     table.recover()
     months = _months_of(cut_snapshots(late_rows, LOANS, mart.months("silver_loans")).where("loan_id IS NOT NULL"))
+    table.log().require(months)
     with staged(newer_than_stored(loan_corrections(late_rows, months), table.read(months))) as changes:
         changed_months = _months_of(changes)
         stored = table.read(changed_months)

@@ -1,6 +1,8 @@
 """Each job of the mart as a trial run from the raw feeds. ``data_dir`` holds either them or a stored mart.
 
 The job and its direct inputs are stored in scratch space, and what is returned is read from there.
+To choose the months, the folders or the label, make a :class:`Mart` and call its ``build``, which
+also reports the rows written per month.
 """
 
 from __future__ import annotations
@@ -111,8 +113,7 @@ def late_loan_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_clickstream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applications whose clickstream changes when the late rows are carried into the mart."""
-    stored = ("silver_loans", "silver_clickstream", "application_clickstream", "feature_store")
-    mart = backfilled_mart(spark, data_dir, *stored)
+    mart = backfilled_mart(spark, data_dir, "silver_clickstream", "application_clickstream", "feature_store")
     return refresh_clickstream(mart, mart.feeds.table("clickstream_late_rows"))
 
 

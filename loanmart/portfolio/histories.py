@@ -16,6 +16,7 @@ from loanmart.functions.delinquency import arrears_bucket
 from loanmart.functions.numbers import cents
 from loanmart.operators.rows import greatest_per_key
 from loanmart.operators.silver import with_delinquency
+from loanmart.operators.skew import colocated
 from loanmart.schemas import LOAN_MONTH
 
 _REPORTED = ["customer_id", "mob", "due_amt", "paid_amt", "overdue_amt", "balance"]
@@ -36,12 +37,16 @@ def months_later(column: str | Column, months: int) -> Column:
     return F.when(neighbour == F.add_months("snapshot_date", months), F.lead(column, months).over(in_loan_order()))
 
 
+def _by_loan(loans: DataFrame) -> DataFrame:
+    return colocated(loans.where("loan_id IS NOT NULL"), "loan_id")
+
+
 def one_row_per_month(loans: DataFrame, **totals: Column) -> DataFrame:
     """Silver loans reduced to one whole row per loan and month, with its arrears ``bucket``.
 
     ``totals`` are further aggregates over all the rows of that month, the discarded ones included.
     """
-    worst = greatest_per_key(loans.where("loan_id IS NOT NULL"), LOAN_MONTH, _SEVERITY, _TIE_BREAKERS, **totals)
+    worst = greatest_per_key(_by_loan(loans), LOAN_MONTH, _SEVERITY, _TIE_BREAKERS, **totals)
     bucket = arrears_bucket("dpd").alias("bucket")
     return with_delinquency(worst).select(*LOAN_MONTH, *_REPORTED, "dpd", bucket, *totals)
 
@@ -56,7 +61,7 @@ def status_on(months: DataFrame, reporting_date: date) -> DataFrame:
 
 def history_gaps(loans: DataFrame) -> DataFrame:
     """Each run of months that is missing between two reported months of a loan."""
-    reported = loans.select(*LOAN_MONTH).dropna().distinct()
+    reported = _by_loan(loans).select(*LOAN_MONTH).distinct()
     steps = reported.withColumn("next_date", F.lead("snapshot_date").over(in_loan_order()))
     return steps.select(
         "loan_id",

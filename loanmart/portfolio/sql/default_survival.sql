@@ -7,4 +7,5 @@ WITH exits AS (
         count(*) FILTER (defaulted) AS default_count, count(*) FILTER (NOT defaulted) AS censored_count
     FROM exits GROUP BY mob
 )
-SELECT *, default_count / at_risk AS hazard, product(1 - default_count / at_risk) OVER (ORDER BY mob) AS survival FROM steps
+SELECT *, default_count / at_risk AS hazard, product(1 - default_count / at_risk) OVER (ORDER BY mob) AS survival
+FROM steps

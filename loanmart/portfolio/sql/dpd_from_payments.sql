@@ -8,7 +8,8 @@ WITH running AS (
 ), aged AS (
     SELECT now.loan_id, now.snapshot_date, now.dpd, min(owed.snapshot_date) AS oldest_unpaid_date
     FROM running now
-    LEFT JOIN running owed ON owed.loan_id = now.loan_id AND owed.snapshot_date <= now.snapshot_date AND owed.due > now.paid
+    LEFT JOIN running owed
+        ON owed.loan_id = now.loan_id AND owed.snapshot_date <= now.snapshot_date AND owed.due > now.paid
     GROUP BY ALL
 )
 SELECT *, coalesce(snapshot_date - (oldest_unpaid_date - INTERVAL 1 MONTH)::DATE, 0)::INTEGER AS payment_dpd,

@@ -8,6 +8,7 @@ WITH checks AS (
         ]) AS expected_value,
         unnest([now.balance::DOUBLE, now.overdue_amt::DOUBLE, now.mob::DOUBLE]) AS actual_value
     FROM loan_months now
-    JOIN loan_months earlier ON earlier.loan_id = now.loan_id AND earlier.snapshot_date = now.snapshot_date - INTERVAL 1 MONTH
+    JOIN loan_months earlier
+        ON earlier.loan_id = now.loan_id AND earlier.snapshot_date = now.snapshot_date - INTERVAL 1 MONTH
 )
 SELECT * FROM checks WHERE abs(actual_value - expected_value) > 0.05

@@ -1,6 +1,7 @@
 -- uses: loan_months
 WITH totals AS (
-    SELECT snapshot_date, customer_id, count(*) AS loan_count, sum(round(balance::DOUBLE * 100)::BIGINT)::BIGINT AS balance_cents
+    SELECT snapshot_date, customer_id, count(*) AS loan_count,
+        sum(round(balance::DOUBLE * 100)::BIGINT)::BIGINT AS balance_cents
     FROM loan_months GROUP BY ALL
 ), shares AS (
     SELECT *, sum(balance_cents) OVER (PARTITION BY snapshot_date) AS book FROM totals

@@ -7,7 +7,8 @@ WITH loans AS (
 ), curve AS (
     SELECT vintage, mob, (SELECT count(*) FROM loans WHERE loans.vintage = aged.vintage) AS vintage_loans,
         count(DISTINCT loan_id) AS loans_reported, count(DISTINCT loan_id) FILTER (dpd >= 30) AS loans_in_default,
-        (SELECT count(DISTINCT loan_id) FROM aged bad WHERE bad.vintage = aged.vintage AND bad.mob <= aged.mob AND bad.dpd >= 30)
+        (SELECT count(DISTINCT loan_id) FROM aged bad
+            WHERE bad.vintage = aged.vintage AND bad.mob <= aged.mob AND bad.dpd >= 30)
             AS ever_defaulted
     FROM aged
     GROUP BY vintage, mob

@@ -1,6 +1,7 @@
 -- uses: bronze_financials
 SELECT customer_id, snapshot_date, column_name, value_before,
-    CASE WHEN NOT regexp_full_match(value_before, '(?s) *__.*__ *') THEN replace(value_before, '_', '') END AS value_after
+    CASE WHEN NOT regexp_full_match(value_before, '(?s) *__.*__ *') THEN replace(value_before, '_', '') END
+        AS value_after
 FROM bronze_financials
 UNPIVOT INCLUDE NULLS (value_before FOR column_name IN (
     annual_income, monthly_inhand_salary, num_bank_accounts, num_credit_card, interest_rate, num_of_loan,

@@ -3,7 +3,8 @@ WITH records AS (
     SELECT feed, file_id, last_month, fields[list_position(header, 'snapshot_date')] AS text,
         CASE
             WHEN feed = 'loans' AND regexp_full_match(text, '\d{4}-\d\d-\d\d') THEN try_cast(text AS DATE)
-            WHEN feed <> 'loans' AND regexp_full_match(text, '\d\d?/\d\d?/\d{4}') THEN try_strptime(text, '%d/%m/%Y')::DATE
+            WHEN feed <> 'loans'
+                AND regexp_full_match(text, '\d\d?/\d\d?/\d{4}') THEN try_strptime(text, '%d/%m/%Y')::DATE
         END AS day
     FROM delivered_records JOIN feed_ends USING (feed)
 )

@@ -131,6 +131,8 @@ def test_mistaken_requests_are_refused(mart):
         replace(mart, stored=["silver_lones"])
     with pytest.raises(FileNotFoundError):
         resume_backfill(mart.spark, mart.root)
+    with pytest.raises(IncompleteTableError, match=str(MARCH)):
+        correct_loans(mart, frame(mart.spark, LOANS.late_schema, [received(1, 0, loan_row("L1", str(MARCH), 2))]))
 
 
 def test_late_loan_rows_rerun_only_their_months_and_are_never_forgotten(spark, mart, tmp_path):

@@ -23,11 +23,10 @@ def nulls_lowest(values: tuple) -> list[tuple]:
 
 
 @pytest.mark.parametrize("hot", [NO_HOT_KEYS, HotKeys(["key"], {"a": 5, "": 3})], ids=["plain", "salted"])
-@pytest.mark.parametrize("earliest", [None, date(2023, 6, 1)])
-def test_asof_join_equals_a_search_through_all_versions(spark, hot, earliest):
+def test_asof_join_equals_a_search_through_all_versions(spark, hot):
     draw = random.Random(2)
     keys, days = [None, *"aaaabcdefghij"], [date(2023, month, 1) for month in range(1, 13)]
-    events = [(number, draw.choice(keys), draw.choice([None, *days[5:]])) for number in range(300)]
+    events = [(number, draw.choice(keys), draw.choice([None, *days])) for number in range(300)]
     versions = [(draw.choice(keys), draw.choice([None, *days]), *draw.choices([None, 1, 2], k=2)) for _ in range(60)]
 
     def best(key, day):
@@ -36,7 +35,7 @@ def test_asof_join_equals_a_search_through_all_versions(spark, hot, earliest):
 
     left = small_frame(spark, events, {"id": "INT", "key": "STRING", "day": "DATE"})
     right = small_frame(spark, versions, {"key": "STRING", "day": "DATE", "x": "INT", "y": "INT"})
-    joined = asof_join(left, right, "key", "day", "matched", hot, earliest)
+    joined = asof_join(left, right, "key", "day", "matched", hot)
     assert_rows(joined, [(*event, *best(*event[1:])) for event in events])
 
 

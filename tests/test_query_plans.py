@@ -39,8 +39,15 @@ def test_cleaning_is_one_compiled_pass_with_the_months_pushed_to_the_scan(views,
     assert int(size) < _LARGEST_COMPILED_METHOD
 
 
-def test_the_clickstream_lookup_pairs_no_rows(views):
-    assert not [step for step in steps(plan_of(views.read("application_clickstream"))) if "Join" in step]
+def test_the_clickstream_lookup_pairs_no_rows_and_shuffles_the_history_once(views):
+    found = steps(plan_of(views.read("application_clickstream")))
+    assert not [step for step in found if "Join" in step]
+    assert found[: found.index("Window")].count("Exchange") == 1
+
+
+@pytest.mark.parametrize("name", ["ledger_reconciliation", "delinquency_spells", "loan_history_gaps"])
+def test_loan_histories_need_one_shuffle(spark, views, name):
+    assert steps(plan_of(QUERIES[name](spark, views.feeds.folder))).count("Exchange") == 1
 
 
 def test_both_customer_joins_share_one_shuffle_of_the_applications(views, stored_mart):

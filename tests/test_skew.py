@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loanmart.definitions import sql_definition
 from loanmart.operators import skew
+from loanmart.operators.asof import asof_join
 from loanmart.registry import QUERIES
 from tests.support import assert_matches_sql, assert_rows, configured, run_cases
 
@@ -16,6 +17,7 @@ SALTING_QUERIES = [
     "model_dataset",
     "late_clickstream_refresh",
     "loan_upsert",
+    "roll_rates",
     "csv_file_validation",
     "linked_identities",
     "cross_default_labels",
@@ -59,6 +61,21 @@ def test_exact_copies_are_spread_too(spark):
         assert largest_task_share(joined) < 1 / 5
 
 
+def test_a_key_that_is_hot_on_both_sides_of_an_asof_join_is_spread(spark):
+    with configured(spark, {**AS_FOR_LARGE_TABLES, "spark.sql.shuffle.partitions": 16}):
+        events = skewed_rows(spark, 300_000).withColumn("month", F.expr("id % 25"))
+        versions = events.withColumnRenamed("id", "version")
+        matched = asof_join(events, versions, "key", "month", "matched", skew.find_hot_keys(events, ["key"]))
+        right = matched.where("if(key = 'broker', version >= 300000 - 75, key IS NULL OR version = id)")
+        assert right.count() == 300_000
+        assert largest_task_share(right) < 1 / 8
+
+
+def test_rows_are_not_gathered_by_a_hot_key(spark):
+    with configured(spark, {**AS_FOR_LARGE_TABLES, "spark.sql.shuffle.partitions": 16}):
+        assert largest_task_share(skew.colocated(skewed_rows(spark, 300_000), "key")) < 1 / 8
+
+
 def test_evenly_spread_keys_are_left_alone(spark):
     assert not skew.find_hot_keys(spark.range(300_000).selectExpr("string(id % 100) AS key"), ["key"])
 
