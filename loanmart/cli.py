@@ -18,6 +18,7 @@ from loanmart.schemas import CLICKSTREAM, FEEDS, LOANS
 from loanmart.session import build_session
 from loanmart.settings import STANDARD_SETTINGS, LabelDefinition, Settings, month_starts
 from loanmart.sources.feeds import Feeds
+from loanmart.streaming.arrivals import DropFolder
 
 _DATE_SETTINGS = {
     "start": "the first month of every table",
@@ -76,6 +77,11 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=False)
 
 
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Run a streaming job on the files that have arrived since it last stopped."""
+    QUERIES[f"stream_{args.job}"](spark, _stored_mart(spark, args.root).root, DropFolder(args.arrivals, args.interval))
+
+
 def _stored_mart(spark: SparkSession, root: str) -> Mart:
     mart = Mart.open(spark, root)
     if mart.root is None:
@@ -135,6 +141,11 @@ def _parser() -> ArgumentParser:
     late.add_argument("rows", help=rows)
     command(_correct, root=root, rows=rows)
 
+    stream = command(_stream, root=root)
+    stream.add_argument("job", choices=[name.removeprefix("stream_") for name in QUERIES if name.startswith("stream_")])
+    stream.add_argument("arrivals", help="the folder in which Parquet files of the job's input table arrive")
+    stream.add_argument("--interval", help='keep watching and look this often, as in "1 minute"')
+
     query = command(_query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     query.add_argument("folder", help="the folder of a mart or of the feeds")

@@ -8,10 +8,10 @@ from itertools import combinations
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from loanmart.models.logistic import sql_double
+from loanmart.functions.numbers import sql_double
 from loanmart.operators.moments import pairwise_moments
 from loanmart.schemas import MEASURES, Schema
 from loanmart.sources.scratch import materialise, small_frame
@@ -19,6 +19,8 @@ from loanmart.sources.tables import WholeTable
 
 SEGMENT_MEANS: Schema = {"segment": "INT", "customers": "BIGINT", **dict.fromkeys(MEASURES, "DOUBLE")}
 
+_SEGMENTS = {"customer_id": "STRING", "click_rows": "BIGINT", "segment": "INT", "distance": "DOUBLE"}
+
 _COMPONENTS = {
     "component": "INT",
     "feature": "STRING",
@@ -55,9 +57,9 @@ def _squared_distances(centres: Centres) -> Column:
 
 
 def _with_nearest(profiles: DataFrame, centres: Centres, column: str) -> DataFrame:
-    gap = F.array_min("distances")
-    nearest = {column: F.array_position("distances", gap).cast("int") - 1, "gap": gap}
-    return profiles.withColumn("distances", _squared_distances(centres)).withColumns(nearest)
+    """Add the squared ``distances`` to the centres and, as ``column``, the number of the nearest."""
+    nearest = F.array_position("distances", F.array_min("distances")).cast("int") - 1
+    return profiles.withColumn("distances", _squared_distances(centres)).withColumn(column, nearest)
 
 
 def _starting_centres(profiles: DataFrame, segments: int) -> Centres:
@@ -81,37 +83,36 @@ def _starting_centres(profiles: DataFrame, segments: int) -> Centres:
     return [centre.tolist() for _, centre in clusters]
 
 
-def _settle(profiles: DataFrame, centres: Centres, segments: int) -> tuple[Centres, list[tuple]]:
-    """Continue Lloyd's method until no segment is needlessly empty and hardly a customer would move.
+def _settle(profiles: DataFrame, segments: int) -> tuple[DataFrame, list[Row]]:
+    """Lloyd's method, until no segment is empty and hardly a customer is nearer to another segment's mean.
 
-    Returns the centres that define the segments, and the segments' means.
+    Returns the customers with their ``segment`` and squared ``distances`` to the means, and those means.
     """
-    previous, previous_means = None, []
+    centres = _starting_centres(profiles, segments)
     for _ in range(_MOST_REFINEMENTS):
-        assigned = _with_nearest(_with_nearest(profiles, previous or centres, "before"), centres, "segment")
-        groups = assigned.groupBy("segment").agg(
-            F.count("*").alias("customers"), *map(F.avg, MEASURES), F.expr("count_if(segment <> before) AS moved")
-        )
-        found = sorted(groups.collect())
-        if previous and sum(row.moved for row in found) <= _UNSETTLED_SHARE * sum(row.customers for row in found):
-            return previous, previous_means
-        previous, previous_means, centres = centres, [row[:-1] for row in found], [row[2:-1] for row in found]
-        if len(found) < segments:
-            previous = None
-            centres.append(tuple(assigned.orderBy(F.desc("gap"), *MEASURES).select(*MEASURES).first()))
+        assigned = _with_nearest(profiles, centres, "segment")
+        means = sorted(assigned.groupBy("segment").agg(F.count("*"), *map(F.avg, MEASURES)).collect())
+        centres = [centre for _segment, _customers, *centre in means]
+        if len(centres) < segments:
+            farthest = assigned.orderBy(F.array_min("distances").desc(), *MEASURES).select(*MEASURES).first()
+            centres.append(list(farthest))
+            continue
+        measured = _with_nearest(assigned, centres, "nearest")
+        if measured.selectExpr("avg(int(nearest <> segment))").first()[0] <= _UNSETTLED_SHARE:
+            return measured, means
     raise RuntimeError(f"The segments did not settle within {_MOST_REFINEMENTS} passes")
 
 
 def segment_customers(profiles: DataFrame, segments: int, means_table: WholeTable) -> DataFrame:
     """Cluster :func:`customer_profiles` by k-means, store the segment means, and give each customer's distance."""
-    segments = profiles.select(*MEASURES).distinct().limit(segments).count()
-    centres, means = [[0.0] * len(MEASURES)], []
-    if segments:
-        centres, means = _settle(profiles, _starting_centres(profiles, segments), segments)
-    means_table.replace(small_frame(profiles.sparkSession, means, SEGMENT_MEANS).coalesce(1))
-    distance = F.sqrt(F.get(_squared_distances([mean[2:] for mean in means] or centres), "segment"))
-    assigned = _with_nearest(profiles, centres, "segment")
-    return assigned.select("customer_id", "click_rows", "segment", distance.alias("distance"))
+    spark = profiles.sparkSession
+    if possible := profiles.select(*MEASURES).distinct().limit(segments).count():
+        measured, means = _settle(profiles, possible)
+        customers = measured.withColumn("distance", F.sqrt(F.get("distances", "segment"))).select(*_SEGMENTS)
+    else:
+        customers, means = small_frame(spark, [], _SEGMENTS), []
+    means_table.replace(small_frame(spark, means, SEGMENT_MEANS).coalesce(1))
+    return customers
 
 
 def principal_components(clickstream: DataFrame, components: int) -> DataFrame:

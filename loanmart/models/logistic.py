@@ -11,6 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanmart.functions.numbers import sql_double
 from loanmart.models.binning import NULL_BIN, quantile_bins
 from loanmart.operators.rows import long_form
 from loanmart.sources.scratch import small_frame
@@ -35,11 +36,6 @@ _CLIPPING_BINS = 40
 Limits = Mapping[str, tuple[float, float]]
 
 
-def sql_double(number: float) -> str:
-    """A SQL literal with exactly this value."""
-    return f"double('{number!r}')"
-
-
 class Term(NamedTuple):
     """One input of a model: how it is clipped and standardised, and its weight after that."""
 

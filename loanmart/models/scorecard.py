@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanmart.features.selection import EVIDENCE_SMOOTHING
+from loanmart.functions.numbers import sql_double
 from loanmart.models.application_risk import APPLICATION_KEY
 from loanmart.models.binning import NULL_BIN, Bin, quantile_bins
-from loanmart.models.logistic import fit_weights, sql_double
+from loanmart.models.logistic import fit_weights
 from loanmart.sources.scratch import small_frame
 from loanmart.sources.tables import WholeTable
 

@@ -23,6 +23,8 @@ _OPTIONS = {
 _LOCAL_OPTIONS = {
     # Small tables still have a file per month to write, which is quicker on several cores than on one.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Local files are cheap to open, so even a small one is worth reading in several parts.
+    "spark.sql.files.openCostInBytes": str(1 << 20),
     # Local folders are listed faster than a job for listing them starts.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
 }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,17 @@ from loanmart.sources.scratch import scratch_folder
 _FILES_PER_REPLAYED_BATCH = 4
 
 
+class DropFolder(NamedTuple):
+    """A folder in which Parquet files arrive.
+
+    With an ``interval`` such as ``"1 minute"`` a job keeps watching it. Without one, the job handles
+    what has arrived and stops, which suits being called by a scheduler.
+    """
+
+    path: str
+    interval: str | None = None
+
+
 def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that arrive in ``folder``, as a stream with the schema of the named input table."""
     reader = spark.readStream.schema(ddl(INPUT_TABLES[table])).option("maxFilesPerTrigger", files_per_batch)

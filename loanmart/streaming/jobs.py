@@ -19,6 +19,7 @@ from loanmart.plans.mart import Mart
 from loanmart.schemas import CLICKSTREAM, FEEDS, LOANS, Feed, Schema
 from loanmart.settings import STANDARD_SETTINGS, Settings
 from loanmart.sources.csv_files import pick_columns, records_of_files
+from loanmart.sources.scratch import small_frame
 from loanmart.sources.tables import WholeTable
 from loanmart.streaming.sinks import AppendTable, BatchedTable, KeyedTable, Schedule
 
@@ -173,6 +174,8 @@ def total_arrears(
     raw: DataFrame, target: WholeTable, schedule: Schedule, settings: Settings = STANDARD_SETTINGS
 ) -> StreamingQuery:
     """Keep the arrears totals of every month current. At one row per month, each batch replaces them all."""
+    if not target.log().partitions():
+        target.replace(small_frame(raw.sparkSession, [], MONTHLY_ARREARS))
     totals = _silver_loans(raw, settings).groupBy("snapshot_date").agg(
         F.count("*").alias("row_count"),
         F.count_if(F.col("overdue_amt") > 0).alias("overdue_rows"),

@@ -1,102 +1,129 @@
-"""Each streaming job, run to the end over a replay of the feeds; returns what it stored in scratch space.
+"""Each streaming job from start to stored table.
 
-``data_dir`` holds either raw feeds or a stored mart.
+Given ``arrivals``, a job works beside the stored mart in ``data_dir``: it keeps its table and progress
+under ``live/`` there, and each call resumes where the last one stopped. Without it, the job makes a
+trial run in scratch space over a replay of the feeds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from loanmart.operators.rows import union_all
 from loanmart.plans.backfill import backfilled_mart
 from loanmart.plans.late_data import corrected_loans
 from loanmart.plans.mart import Mart
 from loanmart.schemas import CLICKSTREAM, FEATURE_STORE, FEEDS, LABEL_STORE, LOANS, SILVER_LOANS
-from loanmart.sources.scratch import scratch_folder
 from loanmart.sources.tables import WholeTable
 from loanmart.streaming import jobs
-from loanmart.streaming.arrivals import replay
+from loanmart.streaming.arrivals import DropFolder, replay, watch_folder
 from loanmart.streaming.sinks import AppendTable, BatchedTable, KeyedTable, Schedule
 
 
-def _catch_up(job: Callable[..., StreamingQuery], spark: SparkSession, data_dir: str, table: str, target) -> None:
-    mart = Mart.open(spark, data_dir)
-    job(replay(mart.feeds, table), target, Schedule(scratch_folder(spark)), mart.settings).awaitTermination()
+@dataclass(frozen=True)
+class _Run:
+    """What one job reads, and where it writes."""
 
+    mart: Mart
+    stream: DataFrame
+    path: str
+    schedule: Schedule
 
-def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def _prepare(
+    spark: SparkSession, data_dir: str, arrivals: DropFolder | None, name: str, source: str, needs: Sequence[str] = ()
+) -> _Run:
+    """Set up the job ``name`` on the input table ``source``. A trial run first builds the tables it ``needs``."""
+    if arrivals:
+        mart, interval = Mart.open(spark, data_dir), arrivals.interval
+        if mart.root is None:
+            raise ValueError(f"{data_dir} holds no mart in which to keep the job's progress")
+        stream = watch_folder(spark, arrivals.path, source)
+    else:
+        mart, interval = backfilled_mart(spark, data_dir, *needs), None
+        stream = replay(mart.feeds, source)
+    schedule = Schedule(mart.output_folder(f"live/progress/{name}"), interval)
+    return _Run(mart, stream, mart.output_folder(f"live/{name}"), schedule)
+
+
+def stream_file_ingest(spark: SparkSession, data_dir: str, arrivals: DropFolder | None = None) -> DataFrame:
     """The records and files loaded into each feed and month; rejected records count under a null month."""
-    root = scratch_folder(spark)
-    _catch_up(jobs.ingest_files, spark, data_dir, "feed_files", root)
+    run = _prepare(spark, data_dir, arrivals, "deliveries", "feed_files")
+    jobs.ingest_files(run.stream, run.path, run.schedule, run.mart.settings).awaitTermination()
     stored = []
     for feed in FEEDS.values():
-        bronze, quarantine = jobs.ingest_tables(spark, root, feed)
+        bronze, quarantine = jobs.ingest_tables(spark, run.path, feed)
         records = union_all([bronze.read().select("file_id", "snapshot_date"), quarantine.read().select("file_id")])
         stored.append(records.withColumn("feed", F.lit(feed.name)))
     by_month = union_all(stored).groupBy("feed", "snapshot_date")
     return by_month.agg(F.count("*").alias("row_count"), F.count_distinct("file_id").alias("file_count"))
 
 
-def stream_silver_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver_loans(spark: SparkSession, data_dir: str, arrivals: DropFolder | None = None) -> DataFrame:
     """Silver loans, appended by month as the rows arrive."""
-    target = AppendTable(spark, scratch_folder(spark), SILVER_LOANS)
-    _catch_up(jobs.publish_silver_loans, spark, data_dir, LOANS.table, target)
+    run = _prepare(spark, data_dir, arrivals, "silver_loans", LOANS.table)
+    target = AppendTable(spark, run.path, SILVER_LOANS)
+    jobs.publish_silver_loans(run.stream, target, run.schedule, run.mart.settings).awaitTermination()
     return target.read()
 
 
-def stream_label_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labels, published as the observed rows arrive."""
-    target = AppendTable(spark, scratch_folder(spark), LABEL_STORE)
-    _catch_up(jobs.publish_labels, spark, data_dir, LOANS.table, target)
+def stream_label_store(spark: SparkSession, data_dir: str, arrivals: DropFolder | None = None) -> DataFrame:
+    """Labels as the mart defines them, published as the observed rows arrive."""
+    run = _prepare(spark, data_dir, arrivals, "label_store", LOANS.table)
+    target = AppendTable(spark, run.path, LABEL_STORE)
+    jobs.publish_labels(run.stream, target, run.schedule, run.mart.settings).awaitTermination()
     return target.read()
 
 
-def stream_labelled_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_labelled_applications(spark: SparkSession, data_dir: str, arrivals: DropFolder | None = None) -> DataFrame:
     """Applications paired with their labels as the two arrive, months apart and in either order."""
-    target = AppendTable(spark, scratch_folder(spark), jobs.LABELLED_APPLICATIONS, month_column=None)
-    _catch_up(jobs.match_labels, spark, data_dir, LOANS.table, target)
+    run = _prepare(spark, data_dir, arrivals, "labelled_applications", LOANS.table)
+    target = AppendTable(spark, run.path, jobs.LABELLED_APPLICATIONS, month_column=None)
+    jobs.match_labels(run.stream, target, run.schedule, run.mart.settings).awaitTermination()
     return target.read()
 
 
-def stream_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feature_store(spark: SparkSession, data_dir: str, arrivals: DropFolder | None = None) -> DataFrame:
     """Feature rows, built as applications arrive from customer tables that were stored beforehand."""
-    mart = backfilled_mart(spark, data_dir, "silver_attributes", "silver_financials", "silver_clickstream")
-    target = BatchedTable(spark, mart.output_folder("features"), FEATURE_STORE, "feature_snapshot_date")
-    schedule = Schedule(mart.output_folder("checkpoint"))
-    jobs.publish_features(replay(mart.feeds, LOANS.table), target, schedule, mart).awaitTermination()
+    customer_tables = ["silver_attributes", "silver_financials", "silver_clickstream"]
+    run = _prepare(spark, data_dir, arrivals, "feature_store", LOANS.table, needs=customer_tables)
+    target = BatchedTable(spark, run.path, FEATURE_STORE, "feature_snapshot_date")
+    jobs.publish_features(run.stream, target, run.schedule, run.mart).awaitTermination()
     return target.read()
 
 
-def stream_latest_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_clickstream(spark: SparkSession, data_dir: str, arrivals: DropFolder | None = None) -> DataFrame:
     """The latest clickstream row of each customer, kept current."""
-    target = KeyedTable(spark, scratch_folder(spark), jobs.LATEST_CLICKSTREAM, "customer_id")
-    _catch_up(jobs.track_latest_clickstream, spark, data_dir, CLICKSTREAM.table, target)
+    run = _prepare(spark, data_dir, arrivals, "latest_clickstream", CLICKSTREAM.table)
+    target = KeyedTable(spark, run.path, jobs.LATEST_CLICKSTREAM, "customer_id")
+    jobs.track_latest_clickstream(run.stream, target, run.schedule, run.mart.settings).awaitTermination()
     target.compact()
     return target.read()
 
 
-def stream_default_register(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live register of loans that have reached 30 days past due."""
-    target = KeyedTable(spark, scratch_folder(spark), jobs.DEFAULT_REGISTER, "loan_id")
-    _catch_up(jobs.register_defaults, spark, data_dir, LOANS.table, target)
+def stream_default_register(spark: SparkSession, data_dir: str, arrivals: DropFolder | None = None) -> DataFrame:
+    """The live register of loans that have reached the label's days past due."""
+    run = _prepare(spark, data_dir, arrivals, "default_register", LOANS.table)
+    target = KeyedTable(spark, run.path, jobs.DEFAULT_REGISTER, "loan_id")
+    jobs.register_defaults(run.stream, target, run.schedule, run.mart.settings).awaitTermination()
     target.compact()
     return target.read()
 
 
-def stream_monthly_arrears(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_arrears(spark: SparkSession, data_dir: str, arrivals: DropFolder | None = None) -> DataFrame:
     """Monthly arrears totals, kept current, late rows included."""
-    target = WholeTable(spark, scratch_folder(spark), jobs.MONTHLY_ARREARS)
-    _catch_up(jobs.total_arrears, spark, data_dir, LOANS.table, target)
+    run = _prepare(spark, data_dir, arrivals, "monthly_arrears", LOANS.table)
+    target = WholeTable(spark, run.path, jobs.MONTHLY_ARREARS)
+    jobs.total_arrears(run.stream, target, run.schedule, run.mart.settings).awaitTermination()
     return target.read()
 
 
-def stream_loan_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored silver loans after a stream of corrections was merged in."""
-    mart = backfilled_mart(spark, data_dir, "silver_loans")
-    schedule = Schedule(mart.output_folder("checkpoint"))
-    jobs.apply_corrections(replay(mart.feeds, "loan_late_rows"), mart, schedule).awaitTermination()
-    return corrected_loans(mart).read().drop("received_at")
+def stream_loan_upsert(spark: SparkSession, data_dir: str, arrivals: DropFolder | None = None) -> DataFrame:
+    """The mart's own silver loans after a stream of corrections was merged in."""
+    run = _prepare(spark, data_dir, arrivals, "loan_upsert", "loan_late_rows", needs=["silver_loans"])
+    jobs.apply_corrections(run.stream, run.mart, run.schedule).awaitTermination()
+    return corrected_loans(run.mart).read().drop("received_at")

@@ -5,13 +5,18 @@ from __future__ import annotations
 import pytest
 
 from loanmart import cli
+from loanmart.plans.backfill import backfilled_mart
 from loanmart.registry import QUERIES
 from tests.awkward_rows import loan_row, received
 from tests.support import assert_rows, write_inputs, write_rows
 
 
-def test_the_life_of_a_mart(spark, tmp_path, monkeypatch):
+@pytest.fixture(autouse=True)
+def shared_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda _cores: spark)
+
+
+def test_the_life_of_a_mart(spark, tmp_path):
     loans = [loan_row("L1", "2025-06-01", 2, overdue_amt="100"), loan_row("L2", "2025-07-01", 2)]
     feeds, root = write_inputs(tmp_path / "feeds", {"loan_feed": loans}), tmp_path / "mart"
     late, corrections = tmp_path / "late.parquet", tmp_path / "corrections.parquet"
@@ -35,6 +40,16 @@ def test_the_life_of_a_mart(spark, tmp_path, monkeypatch):
     assert_rows(report, [("L1", 31), ("L2", 91), ("L3", 0)])
 
 
+def test_a_stream_takes_up_where_it_stopped(spark, empty_dir, tmp_path):
+    root = backfilled_mart(spark, empty_dir).root
+    command = ["stream", root, "monthly_arrears", str(tmp_path)]
+    cli.main(command)
+    for delivery in ("first", "second"):
+        write_rows(tmp_path / f"{delivery}.parquet", "loan_feed", [loan_row(delivery, "2024-01-01", 1)])
+        cli.main(command)
+    assert_rows(spark.read.parquet(f"{root}/live/monthly_arrears").select("row_count", "balance_total"), [(2, 1000.0)])
+
+
 def test_every_query_is_listed_with_one_line_on_its_purpose(capsys):
     cli.main(["list"])
     lines = capsys.readouterr().out.splitlines()
@@ -42,7 +57,7 @@ def test_every_query_is_listed_with_one_line_on_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
-@pytest.mark.parametrize("command", ["month root 2024-07-15", "query unknown root", "backfill a b --csv cards=c"])
-def test_bad_arguments_are_refused_before_spark_starts(command):
+@pytest.mark.parametrize("command", ["month a 2024-07-15", "month a 2024-07-01", "query b a", "backfill a b --csv c=d"])
+def test_bad_arguments_are_refused(command):
     with pytest.raises(SystemExit):
         cli.main(command.split())

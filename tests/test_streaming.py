@@ -17,13 +17,14 @@ from loanmart.deliveries.loading import records_of_feed
 from loanmart.operators.bronze import cut_snapshots, rejected_rows
 from loanmart.plans.backfill import backfilled_mart
 from loanmart.plans.late_data import corrected_loans
+from loanmart.registry import QUERIES
 from loanmart.schemas import FEATURE_STORE, FEEDS, LABEL_STORE, SILVER_LOANS
 from loanmart.settings import STANDARD_SETTINGS
 from loanmart.sources.csv_files import pick_columns
 from loanmart.sources.scratch import small_frame
 from loanmart.sources.tables import WholeTable
 from loanmart.streaming import jobs
-from loanmart.streaming.arrivals import replay, watch_folder
+from loanmart.streaming.arrivals import DropFolder, replay, watch_folder
 from loanmart.streaming.sinks import AppendTable, BatchedTable, KeyedTable, Schedule
 from tests.support import assert_matches_sql, assert_rows, data_files, run_cases, write_rows
 
@@ -131,3 +132,10 @@ def test_a_keyed_table_stores_only_changes_until_it_merges_them(spark, tmp_path)
     assert_rows(table.read(), [("a", None), ("b", 9)])
     table.upsert(last)
     assert_rows(spark.read.parquet(table.path).drop("layer"), [("a", None), ("b", 1), ("c", 1)])
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("stream_")])
+def test_a_job_can_start_before_anything_has_arrived(spark, empty_dir, tmp_path, name):
+    mart = Mart.temporary(spark, empty_dir)
+    mart.record_run("first", months=[])
+    assert QUERIES[name](spark, mart.root, DropFolder(str(tmp_path))).isEmpty()
