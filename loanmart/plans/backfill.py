@@ -15,6 +15,7 @@ from loanmart.parallel import JobPool
 from loanmart.plans.catalog import TABLES
 from loanmart.plans.mart import Mart, RowCounts, run_journal
 from loanmart.sources.scratch import small_frame
+from loanmart.sources.tables import PartitionedTable
 
 
 def build_tables(mart: Mart, work: Mapping[str, list[date]], run: str | None = None) -> dict[str, RowCounts]:
@@ -73,7 +74,10 @@ def resume_backfill(spark: SparkSession, root: str) -> dict[str, RowCounts]:
     requested = None if last["months"] is None else list(map(date.fromisoformat, last["months"]))
     work = {}
     for name in mart.stored:
-        done = mart.table(name).log().complete(last["run"])
+        table = mart.table(name)
+        if isinstance(table, PartitionedTable):
+            table.recover()
+        done = table.log().complete(last["run"])
         left = [month for month in mart.months(name, requested) if str(month) not in done]
         if left or not done:
             work[name] = left

@@ -162,8 +162,11 @@ class Mart:
         if isinstance(table, WholeTable):
             counts = {None: table.replace(spec.derive(self, wanted), run)}
         elif wanted:
+            stored_inputs = list(filter(self.stores, spec.inputs))
+            for source in stored_inputs:
+                self.table(source).log().require(self.months(source, wanted))
             # Cleaning stored snapshots moves no row, so the result already lies by month.
-            lies_by_month = spec.feed is not None and any(map(self.stores, spec.inputs))
+            lies_by_month = bool(spec.feed and stored_inputs)
             counts = table.replace(spec.derive(self, wanted), wanted, run, rebalance=not lies_by_month)
         else:
             return {}

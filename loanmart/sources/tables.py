@@ -58,7 +58,7 @@ class WriteLog:
 
     def complete(self, run: str | None = None) -> set[str]:
         """The complete partitions; given a ``run``, only those that it wrote."""
-        return {name for name, entry in self._entries.items() if entry["complete"] and run in (None, entry.get("run"))}
+        return {name for name, entry in self._entries.items() if entry["complete"] and run in (None, entry["run"])}
 
     def staged(self) -> dict[str, list[str]]:
         """The unfinished partitions whose new rows lie ready, by staging folder."""
@@ -85,10 +85,11 @@ class WriteLog:
             self._entries.setdefault(str(partition), {}).update(complete=False, staging=staging)
         self._journal.append(self._entries)
 
-    def finish(self, row_counts: Mapping[Partition, int], **details: str | None) -> None:
-        """Mark partitions as complete, with their numbers of rows."""
+    def finish(self, row_counts: Mapping[Partition, int], run: str | None = None) -> None:
+        """Mark partitions as complete. Without a ``run``, they still count for the run that built them."""
         for partition, rows in row_counts.items():
-            self._entries.setdefault(str(partition), {}).update(complete=True, staging=None, rows=rows, **details)
+            entry = self._entries.setdefault(str(partition), {})
+            entry.update(complete=True, staging=None, rows=rows, run=run or entry.get("run"))
         self._journal.append(self._entries)
 
 

@@ -103,6 +103,8 @@ def test_a_stopped_backfill_is_finished_without_redoing_complete_tables(mart, mo
 def test_a_table_is_not_built_from_inputs_that_are_missing(mart):
     with pytest.raises(IncompleteTableError, match="bronze/loans"):
         mart.build("silver_loans", [MARCH])
+    with pytest.raises(IncompleteTableError, match="silver/clickstream"):
+        replace(mart, stored=["silver_clickstream", "application_clickstream"]).build("application_clickstream")
 
 
 def test_tables_may_lie_in_folders_of_their_own(mart, tmp_path):
@@ -177,3 +179,20 @@ def test_the_newest_correction_wins_whenever_it_arrives(spark, mart):
     assert data_files(mart.table("silver_loans").path) == corrected
     assert files_of(mart, JANUARY, FEBRUARY, MARCH) == others
     assert_rows(mart.read("model_dataset").select("loan_id", "label"), [("L1", 1), ("L2", 0), ("L3", 0)])
+
+
+def test_resuming_keeps_what_late_rows_and_a_stopped_correction_changed(spark, mart, monkeypatch):
+    def late(late_id, balance):
+        return frame(spark, LOANS.late_schema, [received(late_id, 0, loan_row("L9", str(APRIL), 1, balance=balance))])
+
+    def stop(*_arguments):
+        raise InterruptedError
+
+    mart = replace(mart, stored=["bronze_loans", "silver_loans"])
+    run_backfill(mart)
+    rerun_late_months(mart, LOANS, late(1, "1"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(PartitionedTable, "_overwrite", stop)
+        correct_loans(mart, late(2, "2"))
+    assert resume_backfill(spark, mart.root) == {}
+    assert_rows(mart.read("silver_loans").where("loan_id = 'L9'").select("balance"), [(2.0,)])
