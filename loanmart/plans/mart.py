@@ -60,8 +60,8 @@ class Mart:
     @classmethod
     def temporary(cls, spark: SparkSession, data_dir: str, stored: Collection[str] = tuple(TABLES)) -> Mart:
         """An empty mart in scratch space, with the feeds and settings that :meth:`open` finds in ``data_dir``."""
-        model = cls.open(spark, data_dir)
-        return cls(model.feeds, scratch_folder(spark), model.settings, stored)
+        found = cls.open(spark, data_dir)
+        return cls(found.feeds, scratch_folder(spark), found.settings, stored)
 
     @property
     def spark(self) -> SparkSession:

@@ -49,7 +49,9 @@ def portfolio_aging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How loans move between arrears buckets from month to month."""
-    return book.bucket_moves(loan_months(spark, data_dir), Mart.open(spark, data_dir).settings.loans_end)
+    mart = Mart.open(spark, data_dir)
+    last_month = max(mart.built_months("silver_loans"), default=mart.settings.loans_end)
+    return book.bucket_moves(loan_months(spark, data_dir), last_month)
 
 
 def roll_rate_forecast(

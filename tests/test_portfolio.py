@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from loanmart import LabelDefinition, Mart
+from loanmart import LabelDefinition, Mart, run_backfill
 from loanmart.labels.alternatives import borrower_labels, ever_in_default
 from loanmart.portfolio import queries
 from loanmart.portfolio.forecast import loss_allowances
@@ -52,6 +52,15 @@ def test_payments_settle_the_oldest_dues_first(spark, book):
     assert_rows(unpaid, [("cured", MAY, MAY, 30, True), *(("failing", day, APRIL, dpd, True) for day, dpd in failing)])
 
 
+def test_loans_do_not_roll_into_a_month_that_is_not_built_yet(spark, book):
+    mart = Mart.temporary(spark, book, ["silver_loans"])
+    run_backfill(mart, [MARCH, APRIL])
+    assert_rows(
+        queries.roll_rates(spark, mart.root),
+        [(MARCH, "current", "current", 2, 2000.0, 2 / 3), (MARCH, "current", "dpd_30_59", 1, 1000.0, 1 / 3)],
+    )
+
+
 def test_survival_allows_for_the_loan_that_leaves(spark, book):
     expected = [(1, 3, 1, 0, 1 / 3, 2 / 3), (2, 2, 1, 0, 0.5, 1 / 3), (3, 1, 0, 1, 0.0, 1 / 3)]
     assert_rows(queries.default_survival(spark, book), expected)
