@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import tempfile
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -37,3 +40,37 @@ def build_session(cores: int | None = None, options: Mapping[str, str] | None =
         builder = builder.master(f"local[{cores}]").config("spark.sql.shuffle.partitions", cores)
         builder = builder.config(map=_LOCAL_OPTIONS)
     return builder.config(map=dict(options or {})).getOrCreate()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="loanmart-")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate results, as named in ``spark.checkpoint.dir``.
+
+    Only a session that runs wholly in one process may leave it unset, and then gets a folder of its own.
+    """
+    context = spark.sparkContext
+    if named := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return named
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+    return _single_machine_folder()
+
+
+@contextmanager
+def configured(spark: SparkSession, options: Mapping[str, object]) -> Iterator[None]:
+    """Session options changed for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in options}
+    for name, value in options.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -58,11 +58,11 @@ class Folder:
         with closing(buffered(decoding(self._files.open(matches[0].getPath()), "UTF-8"))) as lines:
             return lines.readLine()
 
-    def add_file(self, name: str, text: str) -> None:
+    def add_file(self, name: str, content: str | bytes) -> None:
         """Create a file that appears whole or not at all, and never replaces another."""
         draft = self._child(f".{uuid.uuid4().hex}.draft")
         with closing(self._files.create(draft, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         if self.has(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job at the same time")
 

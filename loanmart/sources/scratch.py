@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -10,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from loanmart.schemas import Schema, ddl
+from loanmart.session import shared_folder
 from loanmart.sources.folders import Folder
 
 _ARROW_TYPES = {
@@ -24,20 +24,9 @@ _ARROW_TYPES = {
 }
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if named:
-        return named
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="loanmart-"))
-    return context.getCheckpointDir()
-
-
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return Folder(spark, _shared_folder(spark)).add_temporary_folder("loanmart")
+    return Folder(spark, shared_folder(spark)).add_temporary_folder("loanmart")
 
 
 def _written(frame: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
@@ -57,7 +46,7 @@ def materialise(frame: DataFrame) -> DataFrame:
 def staged(frame: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
     """Like :func:`materialise`, but the copy lasts only for the block and can be read in another session."""
     spark = spark or frame.sparkSession
-    shared = Folder(spark, _shared_folder(spark))
+    shared = Folder(spark, shared_folder(spark))
     with shared.staging_folder("loanmart") as name:
         yield _written(frame, f"{shared.path}/{name}", spark)
 

@@ -8,9 +8,9 @@ from pathlib import Path
 import pytest
 
 from loanmart import Feeds, Mart, run_backfill
-from loanmart.session import build_session
+from loanmart.session import build_session, configured
 from tests.awkward_rows import AWKWARD_ROWS
-from tests.support import configured, write_inputs
+from tests.support import write_inputs
 
 
 @pytest.fixture(scope="session")

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -105,19 +105,3 @@ def run_cases(spark: SparkSession, request: pytest.FixtureRequest, check: Callab
     names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
     with JobPool(spark, _CASES_AT_ONCE) as pool:
         return {name: pool.submit(check, name) for name in names}
-
-
-@contextmanager
-def configured(spark: SparkSession, options: Mapping[str, object]) -> Iterator[None]:
-    """Session options changed for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in options}
-    for name, value in options.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

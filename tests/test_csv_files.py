@@ -10,8 +10,9 @@ import pyarrow.parquet as pq
 from loanmart import Feeds, Mart
 from loanmart.deliveries.loading import records_of_feed, scan_records
 from loanmart.schemas import ATTRIBUTES
+from loanmart.session import configured
 from loanmart.sources.csv_files import DELIVERED_FILES, pick_columns, records_of_folder
-from tests.support import assert_rows, configured, frame
+from tests.support import assert_rows, frame
 
 
 def write_csv(path, columns, rows, **dialect) -> None:

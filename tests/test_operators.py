@@ -14,8 +14,9 @@ from loanmart.operators.components import connected_components
 from loanmart.operators.moments import pairwise_moments
 from loanmart.operators.ranks import quantile_bin, separation, value_band, with_running_totals
 from loanmart.operators.skew import NO_HOT_KEYS, HotKeys
+from loanmart.session import configured
 from loanmart.sources.scratch import small_frame
-from tests.support import assert_rows, configured
+from tests.support import assert_rows
 
 
 def nulls_lowest(values: tuple) -> list[tuple]:

@@ -10,7 +10,8 @@ import pytest
 from loanmart import Mart
 from loanmart.registry import QUERIES
 from loanmart.schemas import FEEDS
-from tests.support import configured, plan_of
+from loanmart.session import configured
+from tests.support import plan_of
 
 _LARGEST_COMPILED_METHOD = 8000
 

@@ -9,7 +9,8 @@ from loanmart.definitions import sql_definition
 from loanmart.operators import skew
 from loanmart.operators.asof import asof_join
 from loanmart.registry import QUERIES
-from tests.support import assert_matches_sql, assert_rows, configured, run_cases
+from loanmart.session import configured
+from tests.support import assert_matches_sql, assert_rows, run_cases
 
 AS_FOR_LARGE_TABLES = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
 
