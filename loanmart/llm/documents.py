@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,11 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(column, F.lit(""))
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed a single time, even if it is read inside a lambda."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """The key columns, ``doc_id`` and ``text``, and all columns but the text packed into ``others``.
 

@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanmart.llm.exact_dedup import ExactDeduplicator
+from loanmart.llm.jaccard_join import similarity_classes
+from loanmart.llm.line_dedup import remove_repeated_lines
 from loanmart.llm.mixing import Recipe, plan_mix
 from loanmart.llm.quality import judge_quality
+from loanmart.llm.sentence_pieces import encode_pieces
+from loanmart.llm.style_tree import extract_main_text
+from loanmart.llm.substring_dedup import remove_repeated_passages
+from loanmart.llm.token_files import Tokenization, read_token_files, write_token_files
 from loanmart.llm.warc import capture_index, read_archives, write_archives
 from loanmart.sources.scratch import scratch_folder
 
 TRAINING_MIX = Recipe(weights=(5, 2, 1), total_share=1.5, max_epochs=2)
+WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 EXACT_DUPLICATES_SQL = r"""
 WITH texts AS (
@@ -53,11 +63,50 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/pages.parquet")
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The path of a vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that are within two edits of an earlier line."""
+    rewritten = remove_repeated_lines(read_documents(spark, folder))
+    return rewritten.select("doc_id", "text", "n_lines", "n_removed_lines")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses, and what it keeps, when every 400-byte string that occurs twice is removed."""
+    return remove_repeated_passages(read_documents(spark, folder), window=400).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article on each page, without its site's template."""
+    return extract_main_text(read_pages(spark, folder)).selectExpr("*", "bigint(length(text)) AS n_chars")
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The counts of each document, and whether it passes the base rules and is no outlier."""
     return judge_quality(read_documents(spark, folder))
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class and number of links, at a Jaccard similarity of 0.8 on five-word shingles."""
+    return similarity_classes(read_documents(spark, folder))
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents as compressed files, and describe what is read back."""
+    files, tokenization = scratch_folder(spark), Tokenization(tokenizer_file(WORD_TOKENIZER), 1, drops_white_space=True)
+    write_token_files(read_documents(spark, folder), files, tokenization)
+    return read_token_files(spark, files, with_ids=False)
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the training mix takes of each document."""
     planned = plan_mix(read_documents(spark, folder), TRAINING_MIX)
@@ -70,6 +119,11 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return deduplicator.catch_up().withColumnRenamed("digest", "text_sha256")
 
 
+def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The SentencePiece ids of each document, and whether they decode to its text."""
+    return encode_pieces(read_documents(spark, folder), tokenizer_file(PIECE_MODEL))
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages as web archives, and give the index of what is read back."""
     archives = scratch_folder(spark)

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanmart.llm.documents import WORD, text_or_empty
+from loanmart.llm.documents import WORD, once, text_or_empty
 
 REPEAT_WINDOW_WORDS = 8
 
@@ -16,11 +16,6 @@ _CAPITAL = r"\p{Lu}"
 _NON_LETTER = r"[^\p{L}\p{M}\x20\x09-\x0D]"
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed a single time, even if it is read inside a lambda."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def _each_window(words: Column, describe: Callable[[Column, Column], Column]) -> Column:
     starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW_WORDS + 1)
     return F.transform(starts, lambda start: describe(F.slice(words, start, REPEAT_WINDOW_WORDS), start))
@@ -47,7 +42,7 @@ def _repeat_words(words: Column) -> Column:
     windows = _each_window(
         words, lambda window, start: F.struct(F.concat_ws(" ", window).alias("words"), start.alias("start"))
     )
-    covered = _once(_once(F.sort_array(windows), _repeated_starts), _covered_words)
+    covered = once(once(F.sort_array(windows), _repeated_starts), _covered_words)
     return F.when(window_count < 2, 0).when(F.size(F.array_distinct(hashes)) == window_count, 0).otherwise(covered)
 
 
