@@ -62,10 +62,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def configured(spark: SparkSession, options: Mapping[str, object]) -> Iterator[None]:
-    """Session options changed for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in options}
-    for name, value in options.items():
-        spark.conf.set(name, str(value))
+    """Session options changed for the length of a block. Those that already have their value are left alone."""
+    wanted = {name: str(value) for name, value in options.items()}
+    before = {name: value for name in wanted if (value := spark.conf.get(name, None)) != wanted[name]}
+    for name in before:
+        spark.conf.set(name, wanted[name])
     try:
         yield
     finally:
