@@ -46,6 +46,8 @@ _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _STATE_NAME = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _NUMBER = re.compile(r"\d+")
+# Eight digits already lie beyond Unicode, and Python refuses to convert thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _DEEPEST_NESTING = 256
 _DEEPEST_PATH = 48
 
@@ -159,7 +161,7 @@ class Page:
 
     def __init__(self, html: str, site: int):
         builder = _TreeBuilder(site)
-        builder.feed(html.removeprefix("\ufeff"))
+        builder.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
         builder.close()
         self.elements, self.runs = builder.elements, builder.runs
         self._unmark_wrappers()
@@ -207,8 +209,9 @@ class Page:
         for run in self._candidates:
             sizes[homes[run.element]] += 0 if run.is_link else len(run.text)
         body = max(sizes, key=sizes.get, default=None)
+        frames = {homes[element.parent or element] for element in self.elements if element.is_container}
         for element, home in homes.items():
-            is_running_text = element.in_main or (home is body and home.parent is not None)
+            is_running_text = element.in_main or home not in frames or (home is body and home.parent is not None)
             if is_running_text and not element.is_container and not element.is_named:
                 element.is_branch = False
         while is_marked and body:
