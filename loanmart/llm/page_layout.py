@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Container
+from collections.abc import Container, Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from itertools import groupby
@@ -59,19 +59,18 @@ def signed_hash(text: str, seed: int = 0) -> int:
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A layout element. Its ``path`` lists the nodes of the site's tree from the root down to its own."""
+    """A layout element. Its ``look`` is its tag and names, and its ``path`` leads to its node in the site's tree."""
 
     tag: str
+    look: str
     parent: Element | None
     path: tuple[int, ...]
-    is_named: bool = False
     is_unseen: bool = False
     is_furniture: bool = False
-    in_article: bool = False
+    article: Element | None = None
     in_main: bool = False
     holds_landmark: bool = False
     is_branch: bool = True
-    chars: int = 0
     children: Counter = field(default_factory=Counter)
 
     @property
@@ -92,7 +91,7 @@ class Run(NamedTuple):
 class _TreeBuilder(HTMLParser):
     def __init__(self, site: int):
         super().__init__()
-        self.elements, self.runs = [Element("body", None, (site,))], []
+        self.elements, self.runs = [Element("body", "body", None, (site,))], []
         self._open, self._open_counts, self._block = [("body", self.elements[0])], Counter(), 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -133,21 +132,29 @@ class _TreeBuilder(HTMLParser):
         """The element that text inside this tag belongs to: for plain inline markup, the one around it."""
         names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
         words = map(str.lower, _NAME_PART.findall(_STATE_NAME.sub("", names))) if names else ()
-        is_title_block = tag == "header" and parent.in_article
+        is_title_block = tag == "header" and parent.article
         is_code = self._open_counts["pre"] or self._open_counts["code"]
         is_furniture = (tag in _FURNITURE and not is_title_block) or not (is_code or _FURNITURE_WORDS.isdisjoint(words))
-        is_unseen = tag in _UNSEEN or "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
-        if not (tag in _BLOCKS or is_furniture or is_unseen):
+        is_hidden = "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style") or "")
+        if not (tag in _BLOCKS or tag in _UNSEEN or is_furniture or is_hidden):
             return parent
-        look = f"{tag} {_NUMBER.sub('', names)}"
+        look = f"{tag} {_NUMBER.sub('', names)}".strip()
         parent.children[look] += 1
         # Containers that look alike are told apart by their order; paragraphs and list items are not.
-        node = signed_hash(f"{look} {parent.children[look] * (tag in _CONTAINERS or tag in ('td', 'tr'))}", parent.path[-1])
-        path = (*parent.path, node) if len(parent.path) < _DEEPEST_PATH else parent.path
-        element = Element(tag, parent, path, bool(names), is_unseen or parent.is_unseen, is_furniture)
+        place = parent.children[look] if tag in _CONTAINERS or tag in ("td", "tr") else 0
+        is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
         is_main = "main" in (tag, attributes.get("role"))
-        element.in_article = parent.in_article or tag == "article" or attributes.get("itemprop") == "articleBody"
-        element.in_main, element.holds_landmark = parent.in_main or element.in_article or is_main, is_main or tag == "h1"
+        element = Element(
+            tag,
+            look,
+            parent,
+            path=(*parent.path, signed_hash(f"{look} {place}", parent.path[-1]))[:_DEEPEST_PATH],
+            is_unseen=parent.is_unseen or tag in _UNSEEN or bool(is_hidden),
+            is_furniture=is_furniture,
+            in_main=parent.in_main or is_article or is_main,
+            holds_landmark=is_main or tag == "h1",
+        )
+        element.article = parent.article or (element if is_article else None)
         self.elements.append(element)
         return element
 
@@ -180,10 +187,38 @@ class Page:
     def text(self, noise: Container[int] = ()) -> str:
         """The main text without the branches in ``noise``, a block to a line."""
         pruned = self._below({element for element in self.elements if element.is_branch and element.path[-1] in noise})
-        blocks = groupby((run for run in self._candidates if run.element not in pruned), lambda run: run.block)
+        remaining = [run for run in self._candidates if run.element not in pruned]
+        story = self._below(self._titled_parts(remaining))
+        blocks = groupby((run for run in remaining if run.element in story), lambda run: run.block)
         lines = (b" ".join("".join(run.text for run in runs).encode().split()).decode() for _, runs in blocks)
         return "\n".join(line for line in lines if line.strip())
 
+    def _titled_parts(self, runs: list[Run]) -> set[Element]:
+        """The articles with a title, or else the least container with the title and most of the text.
+
+        Unmarked adverts and comments change from page to page as content does, but lie outside of it.
+        """
+        prose = [run for run in runs if run.element.tag != "h1" and not run.is_link and run.text.strip()]
+        titles, sizes = [run.element for run in runs if run.element.tag == "h1"], self._sizes(prose)
+        if articles := {title.article for title in titles if sizes[title.article]}:
+            return articles
+        root = self.elements[0]
+        part = titles[0] if titles else root
+        while part is not root and (not part.is_container or 2 * sizes[part] <= sizes[root]):
+            part = part.parent
+        # Parts that look alike continue each other, unless nothing marks them at all.
+        alike = (other for other in self.elements if other.parent is part.parent and other.look == part.look != "div")
+        return {part, *alike}
+
+    def _sizes(self, runs: Iterable[Run]) -> Counter:
+        """The characters of these runs in and below each element."""
+        sizes = Counter()
+        for run in runs:
+            sizes[run.element] += len(run.text.strip())
+        for element in reversed(self.elements[1:]):
+            sizes[element.parent] += sizes[element]
+        return sizes
+
     def _below(self, tops: set[Element]) -> set[Element]:
         for element in self.elements:
             if element.parent in tops:
@@ -192,13 +227,11 @@ class Page:
 
     def _unmark_wrappers(self) -> None:
         """What holds the title or main part and most of the text wraps the page, whatever it is called."""
-        for run in self.runs:
-            run.element.chars += 0 if run.is_link or run.element.tag == "h1" else len(run.text.strip())
+        sizes = self._sizes(run for run in self.runs if not run.is_link and run.element.tag != "h1")
         for element in reversed(self.elements[1:]):
-            element.parent.chars += element.chars
             element.parent.holds_landmark |= element.holds_landmark
         for element in self.elements:
-            if element.holds_landmark and element.tag != "header" and 2 * element.chars > self.elements[0].chars:
+            if element.holds_landmark and element.tag != "header" and 2 * sizes[element] > sizes[self.elements[0]]:
                 element.is_furniture = False
 
     def _protect_running_text(self, is_marked: bool) -> None:
@@ -212,7 +245,7 @@ class Page:
         frames = {homes[element.parent or element] for element in self.elements if element.is_container}
         for element, home in homes.items():
             is_running_text = element.in_main or home not in frames or (home is body and home.parent is not None)
-            if is_running_text and not element.is_container and not element.is_named:
+            if is_running_text and not element.is_container and element.look == element.tag:
                 element.is_branch = False
         while is_marked and body:
             body.is_branch, body = False, body.parent

@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanmart.llm.documents import text_or_empty
@@ -70,6 +70,10 @@ def _outline(rows: Iterator[tuple]) -> Iterator[tuple]:
         yield key, site, signed_hash(page.text()), list(page.branches()), nodes, counted
 
 
+def _entropy(count: str) -> Column:
+    return F.expr(f"ln(sum({count})) - sum({count} * ln({count})) / sum({count})")
+
+
 def _nodes(outlines: DataFrame, pruning: Pruning, work: Workspace) -> DataFrame:
     """The merged trees: each node with its ``content`` importance, if any, and its ``own`` part in the composite.
 
@@ -88,12 +92,12 @@ def _nodes(outlines: DataFrame, pruning: Pruning, work: Workspace) -> DataFrame:
             F.sum("n").alias("pages"),
             F.sum("share").alias("shares"),
             F.count("style").alias("styles"),
-            F.expr("ln(sum(n)) - sum(n * ln(n)) / sum(n) AS style_entropy"),
+            _entropy("n").alias("style_entropy"),
         )
     )
     phrases = stories.select(F.inline("phrases")).groupBy("node", "phrase", "is_link", "chars")
     content = (
-        phrases.agg(F.expr("sum(times) AS n"), F.expr("ln(sum(times)) - sum(times * ln(times)) / sum(times) AS entropy"))
+        phrases.agg(F.sum("times").alias("n"), _entropy("times").alias("entropy"))
         .groupBy("node")
         .agg(
             F.expr("sum(if(is_link, 0, n * chars)) / sum(n * chars) AS prose"),
@@ -104,7 +108,8 @@ def _nodes(outlines: DataFrame, pruning: Pruning, work: Workspace) -> DataFrame:
     base = f"ln(greatest(pages, least(site_pages, {pruning.evidence_pages}), 2))"
     own = f"coalesce(content, (1 - pow({pruning.attenuation}, styles)) * style_entropy / ln(greatest(pages, 2)))"
     judged = nodes.withColumn("content", F.expr(f"round(prose - phrase_entropy / {base}, 9)"))
-    return work.table(judged.selectExpr("site", "node", "path", "pages", "shares", "styles", "content", f"{own} AS own"))
+    described = ["site", "node", "path", "pages", "shares", "styles", "content"]
+    return work.table(judged.selectExpr(*described, f"{own} AS own"))
 
 
 def _importances(nodes: DataFrame, pruning: Pruning) -> DataFrame:

@@ -45,15 +45,19 @@ def made_up_page(host, seed, variation=0):
         ("<b><p>a</b>b</i></div></p><![odd[ x ]]><pre><span class=comment>c</span></pre>", "ab\nc"),
         ("<div>" * 5000 + "deep<script>x</script>", "deep"),
         ("<nav><a href=x>only a menu</a></nav>", ""),
+        ("<div>Buy!</div><div><div><h1>T</h1></div><div>the long story</div></div><div>Wow</div>", "T\nthe long story"),
+        ("<section><h1>T</h1>the first part</section><div>Buy!</div><section>more", "T\nthe first part\nmore"),
+        ("<main><article><h1>T</h1>brief</article><article>a far longer reply</article></main>", "T\nbrief"),
     ],
-    ids=range(11),
+    ids=range(14),
 )
 def test_what_a_page_declares_by_itself(html, text):
     assert Page(html, site=0).text() == text
 
 
 def test_no_jumble_of_markup_fails():
-    parts = "< > </ <! <!-- --> <![ <? & &# &#x ; = ' <p> </p> <a </a> <td> <li> </div> <nav> <svg/> <script> x \0".split()
+    parts = "< > </ <! <!-- --> <![ <? & &# &#x ; = ' x \0".split()
+    parts += "<p> </p> <a </a> <td> <li> </div> <nav> <svg/> <script> <h1> <article> <header>".split()
     draw = random.Random(12)
     for _ in range(2000):
         Page("".join(draw.choices([*parts, "&#xD800;", "&#" + "9" * 5000], k=12)), site=0).text()
@@ -73,7 +77,7 @@ def test_templates_are_learnt_per_host(spark):
 
 def test_importance_follows_the_entropies(spark):
     bodies = ["<p>a</p>", "<p>b</p>", "<p>c</p><h2>e</h2>", "<p>d</p><h2>f</h2>"]
-    rows = [(number, "http://a.example", f"<center>same</center><div>{body}</div>") for number, body in enumerate(bodies)]
+    rows = [(1, "http://a.example", f"<center>same</center><div>{body}</div>") for body in bodies]
     tree = site_style_tree(pages(spark, rows)).selectExpr("size(path)", "pages", "styles", "importance")
     varying = (1 - 0.9**2) * math.log(2, 4) + 0.9**2 * 0.9
     root, template = [(1, 4, 1, 0.9 * varying / 2)], [(2, 4, 1, 0.0), (3, 4, 0, 0.0)]
