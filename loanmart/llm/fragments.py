@@ -45,7 +45,8 @@ class Fragmenter:
             if not whole.any():
                 continue
             starts, ends, texts, raw = starts[whole], ends[whole], texts[whole], part.tobytes()
-            digests = [xxh3_128_digest(raw[start:end]) for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
+            spans = zip(starts.tolist(), ends.tolist(), strict=True)
+            digests = [xxh3_128_digest(raw[start:end]) for start, end in spans]
             high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
             settled = _seen_twice(high, low)
             heads = np.flatnonzero(np.append(True, ~(settled[1:] & settled[:-1] & (texts[1:] == texts[:-1]))))

@@ -117,7 +117,9 @@ def _classified(docs: DataFrame, similarity: Similarity, block_weight: int) -> D
         return lasting(rows.select(*DOC_KEY, "doc_id", "n_links", "class_size", "head"))
 
 
-def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity(), block_weight: int = 1 << 19) -> DataFrame:
+def similarity_classes(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_weight: int = 1 << 19
+) -> DataFrame:
     """For each row: ``doc_id``, ``class_id``, ``n_links`` and ``class_size``.
 
     ``n_links`` counts the other rows that are similar enough to this one. A class is a connected component

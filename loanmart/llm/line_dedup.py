@@ -47,7 +47,7 @@ def _first_occurrences(rows: DataFrame, edits: int, min_chars: int) -> DataFrame
     """The place of each distinct line with its ``segments`` and ``probes``. Copies collapse before the shuffle."""
     lines = rows.select(*DOC_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     keys = {"segments": [_segment_key(edits, segment) for segment in range(edits + 1)], "probes": _probe_keys(edits)}
-    arrays = (F.expr(f"if(length >= {min_chars}, array({', '.join(sql)}), NULL) AS {name}") for name, sql in keys.items())
+    arrays = (F.expr(f"if(length >= {min_chars}, array({', '.join(keys[name])}), NULL) AS {name}") for name in keys)
     return (
         lines.where(F.col("line").rlike(WORD))
         .withColumn("length", F.length("line"))
@@ -130,7 +130,9 @@ def _deduplicated(docs: DataFrame, max_edits: int, min_chars: int, tile_lines: i
     return joined.select("others", F.inline(F.array(once(F.split("text", "\n"), _rewritten))))
 
 
-def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 30, tile_lines: int = 4096) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, max_edits: int = 2, min_chars: int = 30, tile_lines: int = 4096
+) -> DataFrame:
     """The documents with their ``text`` rewritten, plus the ``n_lines`` they had and ``n_removed_lines``.
 
     Lines end at line feeds and are ordered by ``doc_id`` and position. One goes if it equals an earlier

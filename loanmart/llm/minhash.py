@@ -113,7 +113,8 @@ class Similarity:
         if not len(ones):
             return ones, others
         (left_used, rows), (right_used, columns) = (np.unique(side, return_inverse=True) for side in (ones, others))
-        shared = _overlaps([left[i].shingles for i in left_used], [right[j].shingles for j in right_used])[rows, columns]
+        overlaps = _overlaps([left[i].shingles for i in left_used], [right[j].shingles for j in right_used])
+        shared = overlaps[rows, columns]
         left_sizes, right_sizes = (np.array([len(one.shingles) for one in side]) for side in (left, right))
         linked = shared / (left_sizes[ones] + right_sizes[others] - shared) >= self.threshold
         return ones[linked], others[linked]

@@ -40,7 +40,10 @@ def _normaliser(model: PieceModel) -> dict[int, tuple[tuple[str, int], tuple[str
             _INSIDE: (("", _INSIDE), ("", _GAP)),
             _GAP: ((SPACE_MARK, _INSIDE), ("", _GAP)),
         }
-    return {_START: ((prefix, _INSIDE), (prefix + SPACE_MARK, _INSIDE)), _INSIDE: (("", _INSIDE), (SPACE_MARK, _INSIDE))}
+    return {
+        _START: ((prefix, _INSIDE), (prefix + SPACE_MARK, _INSIDE)),
+        _INSIDE: (("", _INSIDE), (SPACE_MARK, _INSIDE)),
+    }
 
 
 class PieceTransducer:

@@ -76,7 +76,8 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
         fitted = estimator.fit(work.table(passed.join(strata, "origin").select("stratum", *_FEATURES)), work)
         models = lasting(strata.join(fitted, "stratum").drop("stratum"))
     limit = chi_square_quantile(1 - rules.tail, len(_FEATURES)) ** 0.5
-    scored = rows.join(models, "origin", "left").withColumn("distance", F.round(F.sqrt(estimator.squared_distance()), 6))
+    distance = F.round(F.sqrt(estimator.squared_distance()), 6)
+    scored = rows.join(models, "origin", "left").withColumn("distance", distance)
     kept = ~F.col("base_failed") & (F.zeroifnull("distance") <= limit)
     base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     return scored.select(*DOC_KEY, "doc_id", *base, kept.alias("kept"), "distance")

@@ -93,7 +93,8 @@ class _Mixer:
         votes = np.where(lead < 0, ids << _CONFIDENCE_BITS, self._entries - self._confidence + lead)
         self._votes.put(self._contexts, votes)
         pairs = (self._contexts[0] * LARGEST_VOCABULARY + wide) * _SCRAMBLE
-        self._contexts[1] = (pairs.view(np.uint64) >> np.uint64(64 - _PAIR_TABLE_BITS)).view(np.int64) + len(self._counts)
+        slots = pairs.view(np.uint64) >> np.uint64(64 - _PAIR_TABLE_BITS)
+        self._contexts[1] = slots.view(np.int64) + len(self._counts)
         self._contexts[0] = wide
         self._uncounted.append(ids)
         self._steps += 1

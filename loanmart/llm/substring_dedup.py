@@ -103,9 +103,9 @@ def _contested(variants: DataFrame, pieces: DataFrame, work: Workspace) -> DataF
     anchors = variants.groupBy("anchor").agg(F.count("*").alias("crowd"), F.min("copies").alias("fewest"))
     wanted = variants.join(work.table(anchors.where("fewest = 1")), "anchor").groupBy(*_PIECE)
     lists = work.table(wanted.agg(F.expr("collect_list((anchor, crowd, start, length, anchor_at)) AS wanted")))
-    cut = "transform(wanted, it -> named_struct('it', it, 'content', substr(content, it.start - origin + 1, it.length)))"
+    cut = "transform(wanted, x -> named_struct('span', x, 'content', substr(content, x.start - origin + 1, x.length)))"
     fetched = pieces.join(lists.hint("shuffle_hash"), _PIECE).selectExpr(*DOC_KEY, f"inline({cut})")
-    return work.table(fetched.select(*DOC_KEY, "it.*", "content"))
+    return work.table(fetched.select(*DOC_KEY, "span.*", "content"))
 
 
 def _repeated_spans(texts: DataFrame, window: int, collection_size: int, folder: str, work: Workspace) -> DataFrame:

@@ -14,7 +14,8 @@ from loanmart.sources.scratch import small_frame
 DOCUMENTS = {"doc_id": "BIGINT", "text": "STRING", "lang": "STRING", "source": "STRING", "n_chars": "BIGINT"}
 PAGES = {"page_id": "BIGINT", "url": "STRING", "html": "STRING"}
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c ", "\n\n", "one", "a\0b", "no\xa0break here", "é́ 😀 日本語 ǅ", "  a  b \n"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c ", "\n\n", "one", "a\0b", "  a  b \n"]
+ODD_TEXTS += ["no\xa0break here", "é́ 😀 日本語 ǅ"]
 
 # Names that the operators use for their own columns.
 _CLASHING = "size copies kept key line lines node others doc_rank digest content target n_lines site page".split()

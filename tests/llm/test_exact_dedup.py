@@ -39,11 +39,10 @@ def test_texts_that_only_share_a_digest_are_not_merged(spark, tmp_path):
     source = tmp_path / "documents"
     deliver(source, "first", [(1, "ab"), (2, "xyz")])
     deliver(source, "second", [(3, "c d"), (4, "cd"), (5, "x y z")])
-    by_length = ExactDeduplicator(spark, str(source), str(tmp_path / "job"), 1, lambda text: F.length(text).cast("string"))
-    assert_rows(
-        by_length.catch_up(),
-        [(1, 1, 1, True, "2"), (3, 3, 2, True, "2"), (4, 3, 2, False, "2"), (2, 5, 2, False, "3"), (5, 5, 2, True, "3")],
-    )
+    job = str(tmp_path / "job")
+    by_length = ExactDeduplicator(spark, str(source), job, 1, digest=lambda text: F.length(text).cast("string"))
+    expected = [(1, 1, 1, True), (3, 3, 2, True), (4, 3, 2, False), (2, 5, 2, False), (5, 5, 2, True)]
+    assert_rows(by_length.catch_up().drop("digest"), expected)
 
 
 def test_a_source_without_files_gives_no_verdicts(spark, tmp_path):

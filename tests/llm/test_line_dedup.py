@@ -57,9 +57,8 @@ def test_long_lines_null_ids_and_repeated_rows(spark):
     result = remove_repeated_lines(docs)
     assert set(result.columns) == {*docs.columns, "n_removed_lines"}
     expected = [(None, "last", 1), (2, "shared\n", 1), (2, "shared\n", 1), (-5, long_line, 0), (7, many_lines, 1)]
-    assert_rows(
-        result.select("doc_id", "text", "n_removed_lines", "line"), [(*row, "extra") for row in [*expected, (8, "", 6000)]]
-    )
+    expected.append((8, "", 6000))
+    assert_rows(result.select("doc_id", "text", "n_removed_lines", "line"), [(*row, "extra") for row in expected])
 
 
 def test_a_limit_that_leaves_empty_segments_is_refused(spark):

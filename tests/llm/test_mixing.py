@@ -1,4 +1,4 @@
-"""Targets equal round-by-round redistribution, and the sample meets them."""
+"""Targets equal step-by-step redistribution, and the sample meets them."""
 
 from __future__ import annotations
 
@@ -36,7 +36,7 @@ def redistributed(sizes, recipe):
     "recipe", [RECIPE, replace(RECIPE, total_share=3), Recipe((1,), 0.1), Recipe({"a": 1, None: 9, "Z": 0}, 0.3, 1.5)]
 )
 def test_targets_are_where_redistribution_ends(spark, recipe):
-    sizes = {"a": 1000, "b": 10, "Z": 300, "": 0, "￿": 450, "😀": 90, None: 200, "c": 5000}
+    sizes = {"a": 1000, "b": 10, "Z": 300, "": 0, "\uffff": 450, "😀": 90, None: 200, "c": 5000}
     sources = small_frame(spark, sizes.items(), {"source": "STRING", "source_size": "BIGINT"})
     assert_rows(water_fill(sources, recipe).drop("source_size"), redistributed(sizes, recipe).items())
 
@@ -57,11 +57,13 @@ def test_the_sample_meets_each_target_and_repeats_on_any_partitioning(spark):
     assert len(plan) == len(rows)
     assert all(abs(taken[name] - target) <= 20 for name, target in targets.items())
     for row in plan:
-        assert (row.size, row.source_size, row.taken) == (len(words_of(row.text)), sizes[row.source], row.size * row.copies)
+        assert (row.size, row.source_size) == (len(words_of(row.text)), sizes[row.source])
+        assert row.taken == row.size * row.copies
         assert row.target == pytest.approx(targets[row.source])
         assert abs(row.copies - row.target / max(row.source_size, 1)) < 1
 
-    mixed, expected = mix(docs.repartition(7), RECIPE), [(row.doc_id, "extra") for row in plan for _ in range(row.copies)]
+    mixed = mix(docs.repartition(7), RECIPE)
+    expected = [(row.doc_id, "extra") for row in plan for _ in range(row.copies)]
     assert mixed.columns == docs.columns
     assert_rows(mixed.select("doc_id", "copies"), expected)
     assert Counter(mix(docs, replace(RECIPE, seed=1)).select("doc_id", "copies").collect()) != Counter(expected)

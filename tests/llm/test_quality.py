@@ -68,4 +68,5 @@ def test_the_estimate_recovers_a_normal_distribution_and_resists_a_cluster_of_ou
 
 
 def test_chi_square_quantiles_match_the_printed_tables():
-    assert [round(chi_square_quantile(*case), 3) for case in [(0.5, 1), (0.975, 2), (0.999, 7)]] == [0.455, 7.378, 24.322]
+    quantiles = [chi_square_quantile(*case) for case in [(0.5, 1), (0.975, 2), (0.999, 7)]]
+    assert quantiles == pytest.approx([0.455, 7.378, 24.322], abs=5e-4)

@@ -42,7 +42,8 @@ def sample(test_data):
 
 
 def rows_of(folder, table, *columns):
-    return sorted(tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet", columns=[*columns]).to_pylist())
+    rows = pq.read_table(f"{folder}/{table}.parquet", columns=[*columns]).to_pylist()
+    return sorted(tuple(row.values()) for row in rows)
 
 
 @pytest.fixture(scope="module")
@@ -74,7 +75,7 @@ def test_repeated_passages_equal_brute_force(spark, sample):
     found = test_substring_dedup.brute_force(rows_of(sample, "documents", "doc_id", "text"), 400)
     assert_rows(
         queries.repeated_passages(spark, sample),
-        [(doc, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for doc, size, spans, kept in found],
+        [(doc, n, n - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for doc, n, spans, kept in found],
     )
 
 
@@ -103,7 +104,7 @@ def test_quality_verdicts_agree_with_labels_that_they_never_saw(spark, test_data
 
 
 def test_the_decisions_of_every_stage_take_effect(spark):
-    good = [(number, f"{prose(number, 100 + number)}\nThe same last line in all of the documents.") for number in range(60)]
+    good = [(number, f"{prose(number, 100 + number)}\nThe same last line in all documents.") for number in range(60)]
     rewrapped, too_short, shouted = prose(3, 103).replace("\n", " "), "too short", prose("loud", 100).upper()
     rows = [*good, good[1], (60, good[2][1]), (61, rewrapped), (62, too_short), (63, shouted), (None, prose("x", 90))]
     docs, after = documents(spark, rows + [(70, text, None, None) for text in ODD_TEXTS]), {}

@@ -6,6 +6,7 @@ import os
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -40,7 +41,7 @@ def test_the_index_equals_sorted_suffixes_and_leaves_no_file(tmp_path, stretch_r
         strings = [bytes(draw.choices(b"\0ab\xfe", k=draw.randrange(12))) for _ in range(draw.randint(1, 6))] * 2
         index = build_suffix_index(strings, tmp_path.as_uri(), stretch_rows)
         suffixes = sorted((text[at:], number, at) for number, text in enumerate(strings) for at in range(len(text) + 1))
-        shared = [len(os.path.commonprefix([one[0], other[0]])) for one, other in zip(suffixes, suffixes[1:], strict=False)]
+        shared = [len(os.path.commonprefix([one[0], other[0]])) for one, other in pairwise(suffixes)]
         assert list(zip(index.string, index.offset, strict=True)) == [suffix[1:] for suffix in suffixes]
         assert list(index.lcp) == [0, *shared]
         assert list(index.bwt) == [strings[number][at - 1] + 1 if at else 0 for _, number, at in suffixes]

@@ -32,7 +32,8 @@ def salvaged(content, max_record_bytes=1 << 30):
 def test_pages_come_back_and_equal_payloads_are_stored_once(spark, tmp_path, compress):
     tricky, long_page, folder = "é\r\n\r\nWARC/1.1\r\n\0", prose("long", 7000) * 100, str(tmp_path / "my archives")
     rows = [(3, "http://a.example/x y\r\nz", tricky), (None, None, tricky), (2, "http://b.example/", tricky)]
-    rows += [(4, None, None), (5, "", ""), (6, "http://c.example/", long_page), *[(7, "http://d.example/", "twice")] * 2]
+    rows += [(4, None, None), (5, "", ""), (6, "http://c.example/", long_page)]
+    rows += [(7, "http://d.example/", "twice")] * 2
     files = write_archives(pages(spark, rows), folder, compress=compress, file_bytes=1000).collect()
     entries = read_archives(spark, folder)
 
@@ -43,7 +44,8 @@ def test_pages_come_back_and_equal_payloads_are_stored_once(spark, tmp_path, com
 
     holders = {3: 2, None: 2, 5: 4}
     assert len(files) > 1 and sum(file.records for file in files) == len(rows)
-    assert_rows(capture_index(entries).drop("url"), [described(page, html, holders.get(page)) for page, _, html in rows])
+    expected = [described(page, html, holders.get(page)) for page, _, html in rows]
+    assert_rows(capture_index(entries).drop("url"), expected)
     stored = {row.page_id: (row.url, row.payload) for row in entries.collect()}
     assert stored[3] == ("http://a.example/x%20y%0D%0Az", b"")
     assert (stored[2][1], stored[6][1]) == (tricky.encode(), long_page.encode())
