@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanmart.schemas import quoted
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, repeats included, matched by column name; absent columns are null."""
@@ -25,10 +27,10 @@ def greatest_per_key(
     if rest is None:
         rest = [name for name in rows.columns if name not in {*keys, *order}]
     # The leading columns have an aggregate of their own, so a reader of only those never loads the rest.
-    aggregates = {"_leading": F.max(F.struct(*order)), "_whole": F.max(F.struct(*order, *rest)), **totals}
+    aggregates = {"_leading": F.max(F.struct(*order)), "_whole": F.max(F.struct(*order, *map(quoted, rest))), **totals}
     best = rows.groupBy(*keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
     places = {name: name for name in keys}
-    places |= {name: f"_leading.{name}" for name in order} | {name: f"_whole.{name}" for name in rest}
+    places |= {name: f"_leading.{name}" for name in order} | {name: f"_whole.{quoted(name)}" for name in rest}
     return best.select(*(places[name] for name in rows.columns if name in places), *totals)
 
 

@@ -14,9 +14,14 @@ Schema = Mapping[str, str]
 RECEIPT: Schema = {"received_at": "TIMESTAMP_NTZ", "late_id": "BIGINT"}
 
 
+def quoted(name: str) -> str:
+    """A column name as Spark must be given it, whatever a sender has put into it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def ddl(schema: Schema) -> str:
     """The schema in the form that Spark's readers accept."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in schema.items())
 
 
 def numeric_columns(schema: Schema) -> list[str]:

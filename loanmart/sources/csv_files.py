@@ -10,13 +10,15 @@ spaces and backslashes are ordinary text, and empty fields are null. No input ma
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanmart.schemas import Schema
-from loanmart.sources.scratch import materialise
+from loanmart.schemas import Schema, quoted
+from loanmart.sources.scratch import scratch_folder
 
 DELIVERED_FILES: Schema = {"file_id": "BIGINT", "feed": "STRING", "content": "STRING"}
 
@@ -25,6 +27,14 @@ _NON_BLANK_LINE = r"(?<![^\r\n]) *+[^\r\n]++"
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 _LINES_PER_BLOCK = 1000
 
+_SMALL_FILE_BYTES = 256 << 10
+_ONE_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": str(1 << 42),
+    "spark.sql.files.openCostInBytes": str(1 << 42),
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
+}
+
 
 def _raw_fields(line: Column) -> Column:
     """The fields of a line, still with their quotes. Lines without quotes take a plain split."""
@@ -51,6 +61,21 @@ def _with_header(frame: DataFrame, line: Column) -> DataFrame:
     return frame.withColumn("header", _raw_fields(line)).withColumn("header", names)
 
 
+def _text() -> Column:
+    content = F.col("content")
+    return F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
+
+
+def headers_of_files(files: DataFrame) -> DataFrame:
+    """A table of files with the names in each one's ``header``, which is null if the file is blank."""
+    return _with_header(files, F.regexp_substr(_text(), F.lit(_NON_BLANK_LINE)))
+
+
+def column_names(headers: DataFrame) -> list[str]:
+    """Every name that occurs in any ``header``, in alphabetical order."""
+    return sorted(name for (name,) in headers.select(F.explode("header")).dropna().distinct().collect())
+
+
 def records_of_files(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
     """One row per record: the columns of ``files`` but ``content``, then ``header`` and raw ``fields``.
 
@@ -58,10 +83,7 @@ def records_of_files(files: DataFrame, keep_empty_files: bool = False) -> DataFr
     by many tasks. With ``keep_empty_files``, a file without records gives one row with null fields.
     """
     labels = [name for name in files.columns if name != "content"]
-    content = F.col("content")
-    text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
-    headed = _with_header(files, F.regexp_substr(text, F.lit(_NON_BLANK_LINE)))
-    lines = headed.withColumn("lines", F.regexp_extract_all(text, F.lit(_NON_BLANK_LINE), 0))
+    lines = headers_of_files(files).withColumn("lines", F.regexp_extract_all(_text(), F.lit(_NON_BLANK_LINE), 0))
     block_starts = F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(_LINES_PER_BLOCK))
     cut = F.transform(block_starts, lambda start: F.slice("lines", start, _LINES_PER_BLOCK))
     blocks = lines.select(*labels, "header", F.posexplode(cut).alias("block", "lines"))
@@ -70,29 +92,53 @@ def records_of_files(files: DataFrame, keep_empty_files: bool = False) -> DataFr
     return records.select(*labels, "header", _raw_fields(F.col("line")).alias("fields"))
 
 
-def records_of_folder(spark: SparkSession, path: str) -> DataFrame:
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path).where("trim(value) <> ''")
+
+
+def headers_of_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_path`` and ``header`` of each CSV file. Of a large file only the beginning is read."""
+
+    def first_line(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (batch := next(batches, None)) is not None:
+            yield batch.slice(0, 1)
+
+    small = spark.read.text(path, wholetext=True).where(F.col("_metadata.file_size") <= _SMALL_FILE_BYTES)
+    # The options that keep files whole are set in a session of its own, where they affect no other job.
+    unsplit = spark.newSession()
+    for name, value in {**spark.conf.getAll, **_ONE_TASK_PER_FILE}.items() - unsplit.conf.getAll.items():
+        unsplit.conf.set(name, value)
+    large = _lines(unsplit, path).where(F.col("_metadata.file_size") > _SMALL_FILE_BYTES)
+    openings = large.select("_metadata.file_path", "value").mapInArrow(first_line, "file_path STRING, value STRING")
+    folder = scratch_folder(spark)
+    for headers in (
+        headers_of_files(small.selectExpr("_metadata.file_path", "value AS content")),
+        _with_header(openings, F.col("value")),
+    ):
+        headers.select("file_path", "header").hint("rebalance").write.mode("append").parquet(folder)
+    return spark.read.schema("file_path STRING, header ARRAY<STRING>").parquet(folder)
+
+
+def records_of_folder(spark: SparkSession, path: str, headers: DataFrame | None = None) -> DataFrame:
     """One row per record of a CSV file or folder: ``file_path``, ``header`` and raw ``fields``.
 
-    Large files are read in splits. A first pass finds each file's header and notes it once per
-    split, so no key of the join that follows holds more than one split of lines.
+    The task that reads the start of a file drops its first line, and headers are attached by path alone,
+    so it does not matter how Spark splits the files. Pass ``headers`` if they are already known.
     """
-    lines = (
-        spark.read.text(path)
-        .selectExpr(
-            "_metadata.file_path",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS position",
-            "value AS line",
-        )
-        .where("trim(line) <> ''")
-    )
-    openings = lines.groupBy("file_path", "split").agg(F.min(F.struct("split", "position", "line")).alias("opening"))
-    openings = openings.withColumn("opening", F.min("opening").over(Window.partitionBy("file_path")))
-    headers = _with_header(openings, F.col("opening.line")).selectExpr(
-        "file_path", "split", "header", "opening.position AS header_position"
-    )
-    records = lines.join(materialise(headers), ["file_path", "split"]).where("position <> header_position")
-    return records.select("file_path", "header", _raw_fields(F.col("line")).alias("fields"))
+
+    def skip_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_opened = ""
+        for batch in filter(len, batches):
+            opened = pc.if_else(batch["in_first_split"], batch["file_path"], "")
+            before = pa.concat_arrays([pa.array([last_opened], opened.type), opened[:-1]])
+            is_header = pc.and_(batch["in_first_split"], pc.not_equal(opened, before))
+            yield batch.drop_columns(["in_first_split"]).filter(pc.invert(is_header))
+            last_opened = opened[-1].as_py()
+
+    columns = ["_metadata.file_path", "value", "_metadata.file_block_start = 0 AS in_first_split"]
+    lines = _lines(spark, path).selectExpr(*columns).mapInArrow(skip_headers, "file_path STRING, value STRING")
+    records = lines.join(headers_of_folder(spark, path) if headers is None else headers, "file_path")
+    return records.select("file_path", "header", _raw_fields(F.col("value")).alias("fields"))
 
 
 def is_malformed() -> Column:
@@ -106,5 +152,7 @@ def pick_columns(records: DataFrame, columns: Iterable[str]) -> DataFrame:
     Names match whatever their case, and the first of equal names counts. A column that the file
     lacks, or that a short record does not reach, is null.
     """
-    raw = {name: F.expr(f"get(fields, int(array_position(header, '{name.lower()}')) - 1)") for name in columns}
-    return records.withColumns(raw).drop("header", "fields").withColumns({name: field_value(name) for name in raw})
+    places = {name: f"_field_{number}" for number, name in enumerate(columns)}
+    others = [name for name in records.columns if name not in {"header", "fields", *places}]
+    raw = {places[name]: F.get("fields", F.array_position("header", name.lower()).cast("int") - 1) for name in places}
+    return records.withColumns(raw).select(*others, *(field_value(places[name]).alias(name) for name in places))

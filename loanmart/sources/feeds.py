@@ -6,61 +6,103 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loanmart.schemas import CLICKSTREAM, FEEDS, LOANS, Feed, Schema, ddl
-from loanmart.sources.csv_files import DELIVERED_FILES, pick_columns, records_of_folder
+from loanmart.schemas import (
+    CLICKSTREAM,
+    FEEDS,
+    FINANCIALS,
+    LOANS,
+    RECEIPT,
+    SILVER_FINANCIALS,
+    SILVER_LOANS,
+    Feed,
+    Schema,
+    ddl,
+    quoted,
+)
+from loanmart.sources import csv_files
 from loanmart.sources.folders import Folder
 
 INPUT_TABLES: Mapping[str, Schema] = {
     **{feed.table: feed.raw_schema for feed in FEEDS.values()},
     "loan_late_rows": LOANS.late_schema,
     "clickstream_late_rows": CLICKSTREAM.late_schema,
-    "feed_files": DELIVERED_FILES,
+    "feed_files": csv_files.DELIVERED_FILES,
     "backfill_requests": {"request_id": "BIGINT", "feed": "STRING", "start_date": "DATE", "end_date": "DATE"},
+    "loan_recoveries": {
+        "entry_id": "BIGINT",
+        "loan_id": "STRING",
+        "entry_date": "DATE",
+        "entry_type": "STRING",
+        "amount_cents": "BIGINT",
+    },
 }
 
+# Columns that the mart adds to a feed itself, and therefore does not take from a sender.
+_DERIVED_COLUMNS = {LOANS.name: {*SILVER_LOANS, *RECEIPT}, FINANCIALS.name: {*SILVER_FINANCIALS}}
+
 
 @dataclass(frozen=True)
 class Feeds:
     """A folder of input tables, each a file or folder named ``<table>.parquet``.
 
-    A feed may instead be CSV with a header: a file or folder named ``<table>.csv``, or any path
-    given under the feed's name in ``csv_paths``. Either way its columns are found by name. Those
-    outside its schema are ignored unless ``extra_columns`` lists them; they then pass as text through
-    the feed's bronze and silver tables, but never into features.
+    A feed may instead be CSV with a header: any path given under the feed's name in ``csv_paths``, the
+    files in the table ``feed_files`` if ``delivered`` is set, or a file or folder named ``<table>.csv``.
+    Either way its columns are found by name. Those outside its schema pass as text through the feed's
+    bronze and silver tables, but never into features. ``extra_columns`` limits a feed to those it lists.
     """
 
     spark: SparkSession
     folder: str
     csv_paths: Mapping[str, str] = field(default_factory=dict)
     extra_columns: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    delivered: bool = False
 
     def path(self, table: str) -> str:
         """Where the Parquet form of an input table lies."""
         return f"{self.folder}/{table}.parquet"
 
+    def has(self, table: str) -> bool:
+        """Whether the Parquet form of an input table exists."""
+        return Folder(self.spark, self.folder).has(f"{table}.parquet")
+
     def table(self, table: str) -> DataFrame:
         """A Parquet input table, read with its declared schema."""
         return self.spark.read.schema(ddl(INPUT_TABLES[table])).parquet(self.path(table))
 
-    def extra_schema(self, feed: Feed) -> Schema:
-        """The further columns that are kept for a feed, named in lower case like all others."""
-        names = map(str.lower, self.extra_columns.get(feed.name, ()))
-        return {name: "STRING" for name in names if name not in feed.schema}
-
     def read(self, feed: Feed) -> DataFrame:
         """All rows of a feed as text."""
-        schema = {**feed.raw_schema, **self.extra_schema(feed)}
-        if csv_path := self._csv_path(feed):
-            return pick_columns(records_of_folder(self.spark, csv_path), schema).drop("file_path")
-        return self.spark.read.schema(ddl(schema)).parquet(self.path(feed.table))
+        if path := self._csv_path(feed):
+            headers = csv_files.headers_of_folder(self.spark, path)
+            records = csv_files.records_of_folder(self.spark, path, headers)
+        elif self.delivered:
+            files = self.table("feed_files").where(F.col("feed") == feed.name)
+            headers, records = csv_files.headers_of_files(files), csv_files.records_of_files(files)
+        else:
+            return self._read_parquet(feed, self.path(feed.table), feed.raw_schema)
+        extras = [name for name in csv_files.column_names(headers) if self._is_extra(feed, name)]
+        return csv_files.pick_columns(records.select("header", "fields"), [*feed.schema, *extras])
 
     def read_late(self, feed: Feed, path: str) -> DataFrame:
         """Late rows of a feed, with their receipts, from Parquet."""
-        return self.spark.read.schema(ddl({**feed.late_schema, **self.extra_schema(feed)})).parquet(path)
+        return self._read_parquet(feed, path, feed.late_schema)
+
+    def _is_extra(self, feed: Feed, name: str) -> bool:
+        is_wanted = feed.name not in self.extra_columns or name in map(str.lower, self.extra_columns[feed.name])
+        return is_wanted and name not in feed.schema and name not in _DERIVED_COLUMNS.get(feed.name, ())
+
+    def _read_parquet(self, feed: Feed, path: str, schema: Schema) -> DataFrame:
+        rows = self.spark.read.schema(ddl(schema)).parquet(path)
+        found = self.spark.read.option("mergeSchema", True).parquet(path).dtypes if rows.inputFiles() else []
+        extras = {name.lower(): kind for name, kind in found if name.lower() not in schema}
+        if not (extras := {name: kind for name, kind in extras.items() if self._is_extra(feed, name)}):
+            return rows
+        whole = self.spark.read.schema(ddl({**schema, **extras})).parquet(path)
+        return whole.withColumns({name: F.col(quoted(name)).cast("string") for name in extras})
 
     def _csv_path(self, feed: Feed) -> str | None:
-        if feed.name in self.csv_paths:
-            return self.csv_paths[feed.name]
+        if feed.name in self.csv_paths or self.delivered:
+            return self.csv_paths.get(feed.name)
         name = f"{feed.table}.csv"
         return f"{self.folder}/{name}" if Folder(self.spark, self.folder).has(name) else None

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import csv
 import random
+from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 from loanmart import Feeds, Mart
 from loanmart.deliveries.loading import records_of_feed, scan_records
@@ -34,6 +36,21 @@ def test_files_written_by_python_are_read_back_across_splits(spark, tmp_path):
         assert_rows(read, [tuple(row.values()) for row in rows])
 
 
+@pytest.mark.parametrize(("files", "records"), [(1, 40_000), (8, 100)])
+def test_rows_do_not_depend_on_how_spark_splits_the_files(spark, tmp_path, files, records):
+    # A line that repeats the header, or holds only a tab, is a record like any other.
+    rows = [*((str(number), "abc") for number in range(records)), ("x", "y"), ("\t", None)]
+    for file in range(files):
+        lines = [" ", "x,y", *(",".join(filter(None, row)) for row in rows)]
+        (tmp_path / f"export {file}.csv").write_text("\n".join(lines))
+    with configured(spark, {"spark.sql.leafNodeDefaultParallelism": 2}):
+        read = pick_columns(records_of_folder(spark, str(tmp_path)), "xy")
+    for tasks, split_bytes in [(1, 1 << 30), (8, 30_000)]:
+        options = {"spark.sql.leafNodeDefaultParallelism": tasks, "spark.sql.files.maxPartitionBytes": split_bytes}
+        with configured(spark, options):
+            assert Counter(read.select("x", "y").collect()) == Counter(rows * files)
+
+
 def test_a_folder_gives_the_same_records_as_a_table_of_files(spark, dirty_dir, tmp_path):
     files = Feeds(spark, dirty_dir).table("feed_files")
     for file in files.where("feed = 'attributes'").collect():
