@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import SparkSession
 
 from loanmart.plans.backfill import resume_backfill, run_backfill, run_month
 from loanmart.plans.catalog import TABLES
-from loanmart.plans.late_data import correct_loans, refresh_clickstream, rerun_late_months
+from loanmart.plans.corrections import correct_loans
+from loanmart.plans.late_data import refresh_clickstream, rerun_late_months
 from loanmart.plans.mart import Mart
+from loanmart.plans.upkeep import purge_inactive_customers, reconfigure
 from loanmart.registry import QUERIES
 from loanmart.schemas import CLICKSTREAM, FEEDS, LOANS
 from loanmart.session import build_session
-from loanmart.settings import STANDARD_SETTINGS, LabelDefinition, Settings, month_starts
+from loanmart.settings import STANDARD_SETTINGS, Settings, month_starts
 from loanmart.sources.feeds import Feeds
 from loanmart.streaming.arrivals import DropFolder
 
@@ -26,19 +29,31 @@ _DATE_SETTINGS = {
     "features_end": "the last month of attributes, financials and applications",
     "clickstream_end": "the last month of clickstream",
 }
+_LABEL_SETTINGS = {
+    "days_past_due": "the days past due from which a loan has defaulted",
+    "month_on_book": "the month on book in which that is observed",
+}
+
+
+def _changed(settings: Settings, args: Namespace) -> Settings:
+    """``settings`` with those that the command line gives."""
+
+    def given(names: Iterable[str]) -> dict:
+        return {name: value for name in names if (value := getattr(args, name, None)) is not None}
+
+    return replace(settings, **given(_DATE_SETTINGS), label=replace(settings.label, **given(_LABEL_SETTINGS)))
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Build all twelve tables from the four feeds."""
-    label = LabelDefinition(args.days_past_due, args.month_on_book)
-    settings = Settings(label=label, **{name: getattr(args, name) for name in _DATE_SETTINGS})
+    settings = _changed(STANDARD_SETTINGS, args)
     months = month_starts(settings.start, args.through) if args.through else None
     feeds = Feeds(spark, args.feeds, dict(args.csv), {feed: columns.split(",") for feed, columns in args.keep})
-    run_backfill(Mart(feeds, args.root, settings), months)
+    run_backfill(Mart(feeds, args.root, settings, buckets=args.buckets), months)
 
 
 def _resume(spark: SparkSession, args: Namespace) -> None:
-    """Finish the last backfill or monthly run after it was stopped."""
+    """Finish the last run or correction after it was stopped."""
     resume_backfill(spark, args.root)
 
 
@@ -48,8 +63,20 @@ def _month(spark: SparkSession, args: Namespace) -> None:
 
 
 def _build(spark: SparkSession, args: Namespace) -> None:
-    """Build one table again from its stored inputs."""
-    _stored_mart(spark, args.root).build(args.table, args.months)
+    """Build one table again from its stored inputs. A label given here holds for this build only."""
+    mart = _stored_mart(spark, args.root)
+    replace(mart, settings=_changed(mart.settings, args)).build(args.table, args.months)
+
+
+def _configure(spark: SparkSession, args: Namespace) -> None:
+    """Change a mart's dates or label for good, rebuilding only what that changes."""
+    mart = _stored_mart(spark, args.root)
+    reconfigure(mart, _changed(mart.settings, args))
+
+
+def _purge(spark: SparkSession, args: Namespace) -> None:
+    """Delete from every table the customers who were last seen before a date."""
+    purge_inactive_customers(_stored_mart(spark, args.root), args.cutoff)
 
 
 def _late(spark: SparkSession, args: Namespace) -> None:
@@ -119,15 +146,11 @@ def _parser() -> ArgumentParser:
     rows = "Parquet with the feed's columns as text, late_id and received_at"
 
     backfill = command(_backfill, feeds="the folder of the feeds", root=root)
-    for name, meaning in _DATE_SETTINGS.items():
-        flag, default = f"--{name.replace('_', '-')}", getattr(STANDARD_SETTINGS, name)
-        backfill.add_argument(flag, type=date.fromisoformat, default=default, help=f"{meaning} (default {default})")
     backfill.add_argument("--through", type=date.fromisoformat, help="leave the months after this one to monthly runs")
-    backfill.add_argument("--days-past-due", type=int, default=STANDARD_SETTINGS.label.days_past_due)
-    backfill.add_argument("--month-on-book", type=int, default=STANDARD_SETTINGS.label.month_on_book)
+    backfill.add_argument("--buckets", type=int, default=1, help="cut each month into this many parts by id")
     per_feed = {"type": _feed_option, "action": "append", "default": []}
     backfill.add_argument("--csv", metavar="FEED=PATH", help="read a feed from a CSV file or folder", **per_feed)
-    backfill.add_argument("--keep", metavar="FEED=A,B", help="pass further source columns on to silver", **per_feed)
+    backfill.add_argument("--keep", metavar="FEED=A,B", help="keep only these of a feed's further columns", **per_feed)
 
     command(_resume, root=root)
     command(_month, root=root).add_argument("month", type=_month_start)
@@ -136,6 +159,16 @@ def _parser() -> ArgumentParser:
     build.add_argument("table", choices=TABLES)
     build.add_argument("--months", type=_month_start, nargs="+", help="by default all")
 
+    configure = command(_configure, root=root)
+    for name, meaning in {**_DATE_SETTINGS, **_LABEL_SETTINGS}.items():
+        is_label = name in _LABEL_SETTINGS
+        flag, kind = f"--{name.replace('_', '-')}", int if is_label else date.fromisoformat
+        default = getattr(STANDARD_SETTINGS.label if is_label else STANDARD_SETTINGS, name)
+        backfill.add_argument(flag, type=kind, help=f"{meaning} (default {default})")
+        for options in (configure, build) if is_label else (configure,):
+            options.add_argument(flag, type=kind, help=f"{meaning} (default: as stored)")
+    command(_purge, root=root).add_argument("cutoff", type=date.fromisoformat)
+
     late = command(_late, root=root)
     late.add_argument("feed", choices=FEEDS)
     late.add_argument("rows", help=rows)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loanmart.operators.bronze import cut_snapshots
 from loanmart.operators.silver import clean_financials
-from loanmart.schemas import FINANCIALS, SILVER_FINANCIALS, Feed
+from loanmart.schemas import FINANCIALS, SILVER_FINANCIALS, Feed, Schema, quoted
 from loanmart.sources.csv_files import is_malformed, pick_columns, records_of_files
 from loanmart.sources.tables import PartitionedTable
 
@@ -38,3 +38,11 @@ def load_financial_files(
     table = PartitionedTable(files.sparkSession, folder, schema)
     table.replace(clean_financials(cut_snapshots(raw, FINANCIALS, months)), months)
     return table
+
+
+def extra_value_counts(rows: DataFrame, table_name: str, schema: Schema) -> DataFrame:
+    """How many rows of each month hold each value, null included, of every column outside ``schema``."""
+    pairs = [part for name in rows.columns if name not in schema for part in (F.lit(name), F.col(quoted(name)))]
+    extras = F.explode(F.create_map(*pairs).cast("MAP<STRING, STRING>")).alias("column_name", "column_value")
+    values = rows.select(F.lit(table_name).alias("table_name"), "snapshot_date", extras)
+    return values.groupBy(*values.columns).agg(F.count("*").alias("row_count"))

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanmart.deliveries.inspection import infer_column_types, type_disagreements, validate_files
-from loanmart.deliveries.loading import load_financial_files, records_of_feed, scan_records
+from loanmart.deliveries.loading import extra_value_counts, load_financial_files, records_of_feed, scan_records
+from loanmart.operators.rows import union_all
+from loanmart.plans.backfill import run_backfill
+from loanmart.plans.catalog import TABLES
 from loanmart.plans.mart import Mart
 from loanmart.schemas import ATTRIBUTES
 
@@ -34,3 +40,14 @@ def silver_financials_from_files(spark: SparkSession, data_dir: str) -> DataFram
     mart = Mart.open(spark, data_dir)
     folder, months = mart.output_folder("silver/delivered_financials"), mart.months("silver_financials")
     return load_financial_files(mart.feeds.table("feed_files"), folder, months, ["branch_code"]).read()
+
+
+def source_schema_evolution(
+    spark: SparkSession, data_dir: str, csv_paths: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Load all files, or a feed's folder in ``csv_paths``, through silver and count the values of added columns."""
+    names = [name for name, spec in TABLES.items() if spec.feed]
+    mart = Mart.temporary(spark, data_dir, names)
+    mart = replace(mart, feeds=replace(mart.feeds, csv_paths=csv_paths or {}, delivered=True))
+    run_backfill(mart)
+    return union_all(extra_value_counts(mart.read(name), name, TABLES[name].schema) for name in names)

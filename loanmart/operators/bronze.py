@@ -24,6 +24,11 @@ def cut_snapshots(raw: DataFrame, feed: Feed, months: Sequence[date]) -> DataFra
     return raw.where(is_dated("snapshot_date", feed.date_format, months)).withColumns(columns)
 
 
+def months_of(snapshots: DataFrame) -> list[date]:
+    """The months of rows that were already cut to a calendar, which bounds their number."""
+    return sorted(month for (month,) in snapshots.select("snapshot_date").distinct().collect())
+
+
 def rejected_rows(raw: DataFrame, feed: Feed, settings: Settings) -> DataFrame:
     """The rows of a feed that belong to no snapshot, unchanged, with the ``reason``."""
     taken = is_dated("snapshot_date", feed.date_format, settings.months(feed.name))

@@ -12,28 +12,28 @@ from loanmart.operators.applications import MATCH_RANKING
 from loanmart.operators.bronze import cut_snapshots
 from loanmart.operators.rows import greatest_per_key, union_all
 from loanmart.operators.silver import clean_loans
-from loanmart.operators.skew import NO_HOT_KEYS, HotKeys, copy_spreader, salted_join
-from loanmart.schemas import LOAN_MONTH, LOANS, MEASURES, RECEIPT
+from loanmart.schemas import LOAN_MONTH, LOANS, MEASURES, RECEIPT, quoted
 
 
-def loan_corrections(late_rows: DataFrame, months: Sequence[date]) -> DataFrame:
-    """The newest late version of each loan and month, as a silver row with its receipt."""
-    usable = cut_snapshots(late_rows, LOANS, months).where("loan_id IS NOT NULL")
-    return greatest_per_key(clean_loans(usable), LOAN_MONTH, list(RECEIPT))
+def usable_corrections(late_rows: DataFrame, months: Sequence[date]) -> DataFrame:
+    """The late loan rows that name a loan and one of ``months``, as bronze rows with their receipts."""
+    return cut_snapshots(late_rows, LOANS, months).where("loan_id IS NOT NULL")
+
 
+def newest_versions(corrections: DataFrame) -> DataFrame:
+    """The correction of each loan and month that was received last."""
+    return greatest_per_key(corrections, LOAN_MONTH, list(RECEIPT))
 
-def newer_than_stored(corrections: DataFrame, stored: DataFrame) -> DataFrame:
-    """The corrections that outrank whatever correction their key has already received."""
-    receipt = F.struct(*RECEIPT)
-    applied = stored.where("late_id IS NOT NULL").select(*LOAN_MONTH, receipt.alias("applied"))
-    compared = corrections.join(applied, LOAN_MONTH, "left")
-    return compared.where(F.isnull("applied") | (receipt > F.col("applied"))).drop("applied")
+
+def loan_corrections(late_rows: DataFrame, months: Sequence[date]) -> DataFrame:
+    """The newest late version of each loan and month, as a silver row with its receipt."""
+    return clean_loans(newest_versions(usable_corrections(late_rows, months)))
 
 
-def replace_keys(stored: DataFrame, changes: DataFrame, keys: Sequence[str], hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
+def replace_keys(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``stored`` with all rows of each changed key replaced by the change; new keys are inserted."""
-    untouched = salted_join(stored, changes.select(*keys), keys, "left_anti", hot, copy_spreader(stored))
-    return union_all([untouched.select(*stored.columns), changes])
+    untouched = stored.join(changes.select(*keys), list(keys), "left_anti")
+    return union_all([untouched.select(*map(quoted, stored.columns)), changes])
 
 
 def improved_matches(aligned: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from loanmart.operators.rows import union_all
 from loanmart.parallel import JobPool
 from loanmart.plans.catalog import TABLES
+from loanmart.plans.corrections import finish_corrections
 from loanmart.plans.mart import Mart, RowCounts, run_journal
 from loanmart.sources.scratch import small_frame
 from loanmart.sources.tables import PartitionedTable
@@ -36,15 +37,21 @@ def build_tables(mart: Mart, work: Mapping[str, list[date]], run: str | None = N
     return {name: builds[name].result() for name in TABLES if name in work}
 
 
+def run_recorded(mart: Mart, work: Mapping[str, list[date]]) -> dict[str, RowCounts]:
+    """:func:`build_tables` as a run that is recorded first, so that :func:`resume_backfill` can finish it."""
+    run = uuid.uuid4().hex
+    mart.record_run(run, work)
+    return build_tables(mart, work, run)
+
+
 def run_backfill(mart: Mart, months: Iterable[date] | None = None) -> dict[str, RowCounts]:
     """Build every stored table for ``months``, by default all that the settings cover.
 
     Each feed is read once and each table is written once, however many months there are. A table
-    skips the months after its feed has ended. The run is recorded first, for :func:`resume_backfill`.
+    skips the months after its feed has ended.
     """
-    run, requested = uuid.uuid4().hex, None if months is None else list(months)
-    mart.record_run(run, requested)
-    return build_tables(mart, {name: mart.months(name, requested) for name in mart.stored}, run)
+    requested = None if months is None else list(months)
+    return run_recorded(mart, {name: mart.months(name, requested) for name in mart.stored})
 
 
 def backfilled_mart(spark: SparkSession, data_dir: str, *stored: str) -> Mart:
@@ -54,6 +61,12 @@ def backfilled_mart(spark: SparkSession, data_dir: str, *stored: str) -> Mart:
     return mart
 
 
+def stored_or_backfilled(spark: SparkSession, data_dir: str, *needed: str) -> Mart:
+    """The mart in ``data_dir`` as it stands or, if that holds raw feeds, a :func:`backfilled_mart`."""
+    found = Mart.open(spark, data_dir)
+    return found if found.root else backfilled_mart(spark, data_dir, *needed)
+
+
 def run_month(mart: Mart, month: date) -> dict[str, RowCounts]:
     """Add or redo one month in every monthly table and rebuild the training table."""
     if month.day != 1:
@@ -66,22 +79,25 @@ def resume_backfill(spark: SparkSession, root: str) -> dict[str, RowCounts]:
 
     Only months that this very run completed are kept. Half-written months are written again, and
     so are months left by older runs, because they may rest on inputs that have since been rebuilt.
+    A correction that was stopped is finished as well.
     """
     last = run_journal(spark, root).current()
     if not last:
         raise FileNotFoundError(f"No backfill was ever started in {root}")
     mart = Mart.open(spark, root)
-    requested = None if last["months"] is None else list(map(date.fromisoformat, last["months"]))
     work = {}
-    for name in mart.stored:
+    for name, months in last["work"].items():
         table = mart.table(name)
         if isinstance(table, PartitionedTable):
             table.recover()
         done = table.log().complete(last["run"])
-        left = [month for month in mart.months(name, requested) if str(month) not in done]
-        if left or not done:
+        left = [date.fromisoformat(month) for month in months if month not in done]
+        if left or not (done or TABLES[name].calendar):
             work[name] = left
-    return build_tables(mart, work, last["run"])
+    written = build_tables(mart, work, last["run"])
+    finish_corrections(mart)
+    mart.refresh_training_table()
+    return written
 
 
 def table_census(mart: Mart) -> DataFrame:

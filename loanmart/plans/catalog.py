@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from typing import TYPE_CHECKING
 
@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 
 from loanmart import schemas
 from loanmart.operators import gold, silver
-from loanmart.operators.applications import align_clickstream, busy_customers
+from loanmart.operators.applications import align_clickstream
 from loanmart.operators.bronze import cut_snapshots
-from loanmart.operators.skew import HotKeys
-from loanmart.schemas import ATTRIBUTES, CLICKSTREAM, FEEDS, FINANCIALS, LOANS, Feed, Schema
+from loanmart.operators.corrections import replace_keys
+from loanmart.schemas import ATTRIBUTES, CLICKSTREAM, FEEDS, FINANCIALS, LOAN_MONTH, LOANS, Feed, Schema
+from loanmart.sources.tables import Clustering
 
 if TYPE_CHECKING:
     from loanmart.plans.mart import Mart
@@ -36,6 +37,7 @@ class TableSpec:
     month_column: str = "snapshot_date"
     file_format: str = "parquet"
     feed: Feed | None = None
+    clustering: Clustering | None = None
 
 
 def _bronze(feed: Feed) -> TableSpec:
@@ -63,15 +65,17 @@ def _silver(feed: Feed, schema: Schema, clean: Callable[[DataFrame], DataFrame])
     )
 
 
-def _aligned_applications(mart: Mart, months: list[date]) -> tuple[DataFrame, HotKeys]:
-    applications = mart.applications(months)
-    busy = busy_customers(applications)
-    history = mart.history("silver_clickstream", until=max(months, default=date.min))
-    return align_clickstream(applications, history, busy), busy
+def _corrected_loans(mart: Mart, months: list[date]) -> DataFrame:
+    loans = silver.clean_loans(mart.read("bronze_loans", months))
+    if mart.root is None or not (corrected := mart.corrections().log().partitions() & set(map(str, months))):
+        return loans
+    mart.corrections().recover()
+    return replace_keys(loans, silver.clean_loans(mart.corrections().read(corrected)), LOAN_MONTH)
 
 
 def _application_clickstream(mart: Mart, months: list[date]) -> DataFrame:
-    return _aligned_applications(mart, months)[0]
+    history = mart.history("silver_clickstream", until=max(months, default=date.min))
+    return align_clickstream(mart.applications(months), history, mart.busy_applicants(months))
 
 
 def _label_store(mart: Mart, months: list[date]) -> DataFrame:
@@ -79,25 +83,22 @@ def _label_store(mart: Mart, months: list[date]) -> DataFrame:
 
 
 def _feature_store(mart: Mart, months: list[date]) -> DataFrame:
-    if mart.stores("application_clickstream"):
-        aligned = mart.read("application_clickstream", months)
-        busy = busy_customers(aligned)
-    else:
-        aligned, busy = _aligned_applications(mart, months)
-    attributes, financials = mart.read("silver_attributes", months), mart.read("silver_financials", months)
-    return gold.assemble_features(aligned, attributes, financials, busy)
+    inputs = (mart.read(name, months) for name in TABLES["feature_store"].inputs)
+    return gold.assemble_features(*inputs, mart.busy_applicants(months))
 
 
 def _model_dataset(mart: Mart, _months: list[date]) -> DataFrame:
     return gold.attach_labels(mart.read("feature_store"), mart.read("label_store")).drop("label_date")
 
 
+_BY_LOAN, _BY_CUSTOMER = Clustering("loan_id"), Clustering("customer_id", searchable=True)
+
 _SPECS = [
     *map(_bronze, FEEDS.values()),
-    _silver(LOANS, schemas.SILVER_LOANS, silver.clean_loans),
+    replace(_silver(LOANS, schemas.SILVER_LOANS, silver.clean_loans), derive=_corrected_loans, clustering=_BY_LOAN),
     _silver(ATTRIBUTES, ATTRIBUTES.schema, silver.clean_attributes),
     _silver(FINANCIALS, schemas.SILVER_FINANCIALS, silver.clean_financials),
-    _silver(CLICKSTREAM, CLICKSTREAM.schema, silver.clean_clickstream),
+    replace(_silver(CLICKSTREAM, CLICKSTREAM.schema, silver.clean_clickstream), clustering=_BY_CUSTOMER),
     TableSpec(
         name="application_clickstream",
         folder="silver/application_clickstream",
@@ -105,6 +106,7 @@ _SPECS = [
         calendar=ATTRIBUTES.name,
         inputs=("silver_loans", "silver_clickstream"),
         derive=_application_clickstream,
+        clustering=_BY_LOAN,
     ),
     TableSpec(
         name="label_store",
@@ -113,6 +115,7 @@ _SPECS = [
         calendar=LOANS.name,
         inputs=("silver_loans",),
         derive=_label_store,
+        clustering=_BY_LOAN,
     ),
     TableSpec(
         name="feature_store",
@@ -122,6 +125,7 @@ _SPECS = [
         inputs=("application_clickstream", "silver_attributes", "silver_financials"),
         derive=_feature_store,
         month_column="feature_snapshot_date",
+        clustering=_BY_LOAN,
     ),
     TableSpec(
         name="model_dataset",

@@ -6,27 +6,19 @@ Every job here touches only the months that need it, and can be stopped and run
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from loanmart.operators.applications import align_clickstream, busy_customers
-from loanmart.operators.bronze import cut_snapshots
-from loanmart.operators.corrections import improved_matches, loan_corrections, newer_than_stored, replace_keys
+from loanmart.operators.bronze import cut_snapshots, months_of
+from loanmart.operators.corrections import improved_matches
 from loanmart.operators.silver import clean_clickstream
-from loanmart.operators.skew import find_hot_keys
 from loanmart.plans.backfill import build_tables
 from loanmart.plans.catalog import built_from
 from loanmart.plans.mart import Mart
-from loanmart.schemas import CLICKSTREAM, LOAN_MONTH, LOANS, RECEIPT, Feed
+from loanmart.schemas import CLICKSTREAM, Feed
 from loanmart.sources.scratch import materialise, staged
-from loanmart.sources.tables import PartitionedTable
-
-
-def _months_of(rows: DataFrame) -> list[date]:
-    """The months of rows that were already cut to the mart's calendar, which bounds their number."""
-    return sorted(row.snapshot_date for row in rows.select("snapshot_date").distinct().collect())
 
 
 def _rebuild(mart: Mart, work: Mapping[str, list[date]]) -> None:
@@ -44,7 +36,7 @@ def rerun_late_months(mart: Mart, feed: Feed, late_rows: DataFrame) -> list[date
         raise ValueError("Late clickstream rows affect later months too; use refresh_clickstream")
     mart.accept_late_rows(feed, late_rows)
     tables = [f"bronze_{feed.name}", *built_from(f"bronze_{feed.name}")]
-    months = _months_of(cut_snapshots(late_rows, feed, mart.months(tables[0], mart.built_months(*tables))))
+    months = months_of(cut_snapshots(late_rows, feed, mart.months(tables[0], mart.built_months(*tables))))
     _rebuild(mart, dict.fromkeys(tables, months))
     return months
 
@@ -59,47 +51,16 @@ def refresh_clickstream(mart: Mart, late_rows: DataFrame) -> DataFrame:
     snapshots, dependants = ["bronze_clickstream", "silver_clickstream"], built_from("silver_clickstream")
     processed = mart.months("silver_clickstream", mart.built_months(*snapshots, *dependants))
     late = clean_clickstream(cut_snapshots(late_rows, CLICKSTREAM, processed))
-    late_months = _months_of(late)
+    late_months = months_of(late)
 
     earliest = min(late_months, default=date.max)
     applications = mart.applications(month for month in mart.built_months(*dependants) if month >= earliest)
     matches = align_clickstream(applications, late, busy_customers(applications))
     with staged(matches.where("clickstream_snapshot_date IS NOT NULL")) as candidates:
-        affected = _months_of(candidates)
+        affected = months_of(candidates)
         aligned = mart.table("application_clickstream")
         comparable = aligned.log().complete() & set(map(str, affected))
         changes = materialise(improved_matches(aligned.read(comparable), candidates))
 
     _rebuild(mart, dict.fromkeys(snapshots, late_months) | dict.fromkeys(dependants, affected))
     return changes
-
-
-def corrected_loans(mart: Mart) -> PartitionedTable:
-    """The stored silver loans with the receipt of each correction; it is null on rows of the feed."""
-    table = mart.table("silver_loans")
-    return replace(table, schema={**table.schema, **RECEIPT})
-
-
-def upsert_loans(mart: Mart, late_rows: DataFrame) -> list[date]:
-    """Merge late loan rows into the stored silver loans and return the months that they fall in.
-
-    The newest version of a loan month replaces all its stored rows. Receipts are stored with the
-    rows, so neither a replay nor an older version that arrives afterwards rewrites any file. A month
-    must have been built before it can be corrected.
-    """
-    table = corrected_loans(mart)
-    table.recover()
-    months = _months_of(cut_snapshots(late_rows, LOANS, mart.months("silver_loans")).where("loan_id IS NOT NULL"))
-    table.log().require(months)
-    with staged(newer_than_stored(loan_corrections(late_rows, months), table.read(months))) as changes:
-        changed_months = _months_of(changes)
-        stored = table.read(changed_months)
-        table.rewrite(replace_keys(stored, changes, LOAN_MONTH, find_hot_keys(stored, LOAN_MONTH)), changed_months)
-    return months
-
-
-def correct_loans(mart: Mart, late_rows: DataFrame) -> list[date]:
-    """:func:`upsert_loans`, then the same months of every stored table that rests on the silver loans."""
-    months = upsert_loans(mart, late_rows)
-    _rebuild(mart, dict.fromkeys(built_from("silver_loans"), months))
-    return months

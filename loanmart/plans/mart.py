@@ -8,15 +8,18 @@ from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loanmart.operators.applications import application_rows
+from loanmart.operators.applications import application_rows, busy_customers
+from loanmart.operators.rows import union_all
+from loanmart.operators.skew import HotKeys
 from loanmart.plans.catalog import TABLES
-from loanmart.schemas import RECEIPT, Feed
+from loanmart.schemas import LOANS, RECEIPT, Feed
 from loanmart.settings import STANDARD_SETTINGS, Settings
 from loanmart.sources.feeds import Feeds
 from loanmart.sources.folders import Folder, Journal
 from loanmart.sources.scratch import materialise, scratch_folder
-from loanmart.sources.tables import PartitionedTable, WholeTable
+from loanmart.sources.tables import Clustering, PartitionedTable, WholeTable
 
 logger = logging.getLogger(__name__)
 
@@ -36,6 +39,9 @@ class Mart:
     The tables named in ``stored`` lie under ``root``, or where ``folders`` says. Any other table is
     a view: reading it derives it from its inputs. A mart without a root stores nothing, which suits
     a single question; a stored mart pays for cleaning once and is what scheduled jobs should use.
+
+    With several ``buckets``, each month of the tables that corrections and lookups touch is cut by a hash
+    of the loan or customer. Choose about one for every 128 MB in a month of silver loans.
     """
 
     feeds: Feeds
@@ -43,10 +49,14 @@ class Mart:
     settings: Settings = STANDARD_SETTINGS
     stored: Collection[str] = tuple(TABLES)
     folders: Mapping[str, str] = field(default_factory=dict)
+    buckets: int = 1
+    _busy_applicants: dict[tuple[date, ...], HotKeys] = field(default_factory=dict, init=False, compare=False)
 
     def __post_init__(self) -> None:
         if unknown := {*self.stored, *self.folders} - set(TABLES):
             raise ValueError(f"Unknown tables: {', '.join(sorted(unknown))}")
+        if self.buckets < 1:
+            raise ValueError("A mart needs at least one bucket")
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Mart:
@@ -54,8 +64,8 @@ class Mart:
         run = run_journal(spark, folder).current()
         if not run:
             return cls(Feeds(spark, folder))
-        feeds = Feeds(spark, run["feeds"], run["csv_paths"], run["extra_columns"])
-        return cls(feeds, folder, Settings.from_record(run["settings"]), run["stored"], run["folders"])
+        feeds = Feeds(spark, run["feeds"], run["csv_paths"], run["extra_columns"], run["delivered"])
+        return cls(feeds, folder, Settings.from_record(run["settings"]), run["stored"], run["folders"], run["buckets"])
 
     @classmethod
     def temporary(cls, spark: SparkSession, data_dir: str, stored: Collection[str] = tuple(TABLES)) -> Mart:
@@ -67,17 +77,19 @@ class Mart:
     def spark(self) -> SparkSession:
         return self.feeds.spark
 
-    def record_run(self, run: str, months: Iterable[date] | None) -> None:
-        """Note in the root that a run begins, with all that is needed to open this mart again."""
+    def record_run(self, run: str, work: Mapping[str, Iterable[date]]) -> None:
+        """Note in the root which months of which tables a run is to build, and how to open this mart again."""
         if self.root is None:
             raise ValueError("A run needs a mart with a root folder")
         run_journal(self.spark, self.root).append(
             {
                 "run": run,
-                "months": None if months is None else [month.isoformat() for month in months],
+                "work": {name: [month.isoformat() for month in months] for name, months in work.items()},
                 "feeds": Folder(self.spark, self.feeds.folder).uri,
                 "csv_paths": {name: Folder(self.spark, path).uri for name, path in self.feeds.csv_paths.items()},
                 "extra_columns": {name: list(columns) for name, columns in self.feeds.extra_columns.items()},
+                "delivered": self.feeds.delivered,
+                "buckets": self.buckets,
                 "settings": self.settings.to_record(),
                 "stored": list(self.stored),
                 "folders": {name: Folder(self.spark, path).uri for name, path in self.folders.items()},
@@ -92,20 +104,35 @@ class Mart:
         """Where a report keeps what it stores: under the root or, without one, in new scratch space."""
         return f"{self.root or scratch_folder(self.spark)}/{name}"
 
+    def late_rows(self, feed: Feed) -> PartitionedTable:
+        """The late rows accepted for a feed, by the number of their delivery."""
+        schema = {**feed.late_schema, "late_delivery": "INT"}
+        path = self._kept_folder(f"late/{feed.name}")
+        return PartitionedTable(self.spark, path, schema, "late_delivery", keeps_extras=True)
+
+    def corrections(self) -> PartitionedTable:
+        """The newest correction of each loan and month, uncleaned. Every build of the silver loans applies them."""
+        schema = {**LOANS.bronze_schema, **RECEIPT}
+        return PartitionedTable(self.spark, self._kept_folder("corrections/loans"), schema, keeps_extras=True)
+
+    def _kept_folder(self, name: str) -> str:
+        if self.root is None:
+            raise ValueError("Late rows and corrections need a mart with a root folder")
+        return f"{self.root}/{name}"
+
     def accept_late_rows(self, feed: Feed, late_rows: DataFrame) -> None:
         """Keep late rows under the root, so that they are part of the feed for every later build."""
-        if self.root is None:
-            raise ValueError("Late rows need a mart with a root folder")
-        extras = [name for name in late_rows.columns if name.lower() in self.feeds.extra_schema(feed)]
-        late_rows.select(*feed.late_schema, *extras).write.mode("append").parquet(f"{self.root}/late/{feed.name}")
+        table = self.late_rows(feed)
+        table.recover()
+        number = len(table.log().complete())
+        table.replace(late_rows.withColumn("late_delivery", F.lit(number)), [number])
 
     def feed_rows(self, feed: Feed) -> DataFrame:
         """The raw rows of a feed and the late rows accepted for it, each receipt once however often it came."""
         rows = self.feeds.read(feed)
-        if self.root is None or not Folder(self.spark, self.root).has(f"late/{feed.name}"):
+        if self.root is None or not (deliveries := self.late_rows(feed).log().settled()):
             return rows
-        late = self.feeds.read_late(feed, f"{self.root}/late/{feed.name}")
-        return rows.unionByName(late.distinct().drop(*RECEIPT))
+        return union_all([rows, self.late_rows(feed).read(deliveries).drop("late_delivery").distinct().drop(*RECEIPT)])
 
     def months(self, name: str, requested: Iterable[date] | None = None) -> list[date]:
         """The months that a table covers, or those among ``requested``."""
@@ -121,14 +148,15 @@ class Mart:
         path = self.folders.get(name, f"{self.root}/{spec.folder}")
         if spec.calendar is None:
             return WholeTable(self.spark, path, spec.schema)
-        extras = self.feeds.extra_schema(spec.feed) if spec.feed else {}
-        return PartitionedTable(self.spark, path, {**spec.schema, **extras}, spec.month_column, spec.file_format)
+        clustering = spec.clustering._replace(buckets=self.buckets) if spec.clustering else Clustering()
+        layout = {"file_format": spec.file_format, "keeps_extras": spec.feed is not None, "clustering": clustering}
+        return PartitionedTable(self.spark, path, spec.schema, spec.month_column, **layout)
 
     def read(self, name: str, months: Iterable[date] | None = None) -> DataFrame:
         """Some months of a table, which must have been built, or by default all that there are."""
         wanted = self.months(name, months)
         if not self.stores(name):
-            return TABLES[name].derive(self, wanted)
+            return TABLES[name].derive(self, wanted).drop(*RECEIPT)
         table = self.table(name)
         if months is None or isinstance(table, WholeTable):
             return table.read()
@@ -156,11 +184,17 @@ class Mart:
             return application_rows(self.history("silver_loans", self.settings.features_end))
         return application_rows(self.read("silver_loans", self.months("feature_store", months)))
 
+    def busy_applicants(self, months: list[date]) -> HotKeys:
+        """The customers with too many applications in these months for one task, found once for all tables."""
+        if tuple(months) not in self._busy_applicants:
+            self._busy_applicants[tuple(months)] = busy_customers(self.applications(months))
+        return self._busy_applicants[tuple(months)]
+
     def build(self, name: str, months: Iterable[date] | None = None, run: str | None = None) -> RowCounts:
         """Derive some months of a table (by default all) and replace them in storage in one write."""
         spec, table, wanted = TABLES[name], self.table(name), self.months(name, months)
         if isinstance(table, WholeTable):
-            counts = {None: table.replace(spec.derive(self, wanted), run)}
+            counts = {None: table.replace(spec.derive(self, wanted), run, inputs=self._input_versions(name))}
         elif wanted:
             stored_inputs = list(filter(self.stores, spec.inputs))
             for source in stored_inputs:
@@ -173,6 +207,19 @@ class Mart:
         self._report(name, counts)
         return counts
 
+    def refresh_training_table(self) -> None:
+        """Build a stored training table again if its features or labels have been written since it was."""
+        name = "model_dataset"
+        if self.stores(name) and self.table(name).log().notes("inputs") not in ([], [self._input_versions(name)]):
+            self.build(name)
+
+    def _input_versions(self, name: str) -> dict[str, int]:
+        versions = {}
+        for source in TABLES[name].inputs:
+            is_stored = self.stores(source)
+            versions |= {source: self.table(source).log().version} if is_stored else self._input_versions(source)
+        return versions
+
     def _report(self, name: str, counts: RowCounts) -> None:
         for month in filter(None, counts):
             logger.info("%s %s: %d rows", name, month, counts[month])

@@ -1,8 +1,8 @@
-"""Each job of the mart as a trial run from the raw feeds. ``data_dir`` holds either them or a stored mart.
+"""The mart's tables, and each job that maintains them. ``data_dir`` holds either raw feeds or a stored mart.
 
-The job and its direct inputs are stored in scratch space, and what is returned is read from there.
-To choose the months, the folders or the label, make a :class:`Mart` and call its ``build``, which
-also reports the rows written per month.
+A table of a stored mart is read as it stands. From raw feeds it is first built in scratch space, with its
+direct inputs. A maintenance job is always a trial run in scratch space; to apply it to a mart of your own,
+call the function that it calls.
 """
 
 from __future__ import annotations
@@ -15,80 +15,85 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanmart.operators.gold import attach_labels
-from loanmart.plans.backfill import backfilled_mart, run_backfill, run_month, table_census
+from loanmart.operators.rows import union_all
+from loanmart.plans.backfill import backfilled_mart, run_backfill, run_month, stored_or_backfilled, table_census
 from loanmart.plans.catalog import TABLES
-from loanmart.plans.late_data import correct_loans, corrected_loans, refresh_clickstream, rerun_late_months
+from loanmart.plans.corrections import correct_loans, corrected_loans
+from loanmart.plans.late_data import refresh_clickstream, rerun_late_months
 from loanmart.plans.mart import Mart
+from loanmart.plans.upkeep import purge_inactive_customers, reconfigure
 from loanmart.schemas import LOANS
 from loanmart.settings import LabelDefinition
+from loanmart.sources.scratch import materialise
 
 _SCANNED_MONTHS = (date(2023, 3, 1), date(2024, 2, 1), date(2025, 11, 1))
 _RELABELLED_MONTHS = (date(2023, 7, 1), date(2024, 7, 1), date(2025, 7, 1))
 _FIRST_YEAR_LABEL = LabelDefinition(days_past_due=60, month_on_book=12)
+_END_OF_TERM_LABEL = LabelDefinition(days_past_due=60, month_on_book=10)
 
 
-def _built(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return backfilled_mart(spark, data_dir, *TABLES[name].inputs, name).read(name)
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return stored_or_backfilled(spark, data_dir, *TABLES[name].inputs, name).read(name)
 
 
 def bronze_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loan feed as stored monthly CSV snapshots, uncleaned."""
-    return _built(spark, data_dir, "bronze_loans")
+    return _table(spark, data_dir, "bronze_loans")
 
 
 def bronze_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer attribute feed as stored monthly CSV snapshots, uncleaned."""
-    return _built(spark, data_dir, "bronze_attributes")
+    return _table(spark, data_dir, "bronze_attributes")
 
 
 def bronze_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The financial feed as stored monthly CSV snapshots, uncleaned."""
-    return _built(spark, data_dir, "bronze_financials")
+    return _table(spark, data_dir, "bronze_financials")
 
 
 def bronze_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clickstream feed as stored monthly CSV snapshots, uncleaned."""
-    return _built(spark, data_dir, "bronze_clickstream")
+    return _table(spark, data_dir, "bronze_clickstream")
 
 
 def silver_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed loan snapshots with month on book, missed installments and days past due."""
-    return _built(spark, data_dir, "silver_loans")
+    return _table(spark, data_dir, "silver_loans")
 
 
 def silver_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed attribute snapshots with age and occupation cleaned."""
-    return _built(spark, data_dir, "silver_attributes")
+    return _table(spark, data_dir, "silver_attributes")
 
 
 def silver_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed financial snapshots without placeholders and impossible negatives."""
-    return _built(spark, data_dir, "silver_financials")
+    return _table(spark, data_dir, "silver_financials")
 
 
 def silver_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clickstream snapshots with their twenty measures typed."""
-    return _built(spark, data_dir, "silver_clickstream")
+    return _table(spark, data_dir, "silver_clickstream")
 
 
 def application_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application with the latest clickstream row known on its date."""
-    return _built(spark, data_dir, "application_clickstream")
+    return _table(spark, data_dir, "application_clickstream")
 
 
 def label_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each loan was 30 or more days past due in its sixth month on book."""
-    return _built(spark, data_dir, "label_store")
+    return _table(spark, data_dir, "label_store")
 
 
 def feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The point-in-time features of each application."""
-    return _built(spark, data_dir, "feature_store")
+    return _table(spark, data_dir, "feature_store")
 
 
 def model_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table: every feature row with each label of its loan."""
-    return _built(spark, data_dir, "model_dataset")
+    return _table(spark, data_dir, "model_dataset")
 
 
 def backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,9 +129,40 @@ def loan_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrected_loans(mart).read().drop("received_at")
 
 
+def mart_corrections(spark: SparkSession, data_dir: str, month: date = date(2024, 7, 1)) -> DataFrame:
+    """The training table after corrections were carried through a whole mart and ``month`` was run again."""
+    mart = backfilled_mart(spark, data_dir, *TABLES)
+    correct_loans(mart, mart.feeds.table("loan_late_rows"))
+    run_month(Mart.open(spark, mart.root), month)
+    return mart.read("model_dataset")
+
+
+def mart_reconfigure(
+    spark: SparkSession, data_dir: str, first_end: date = date(2025, 7, 1), label: LabelDefinition = _END_OF_TERM_LABEL
+) -> DataFrame:
+    """The training table after a mart whose loans ended at ``first_end`` got their other months and a new label."""
+    mart = Mart.temporary(spark, data_dir)
+    run_backfill(replace(mart, settings=replace(mart.settings, loans_end=first_end)))
+    reconfigure(mart, replace(mart.settings, label=label))
+    return Mart.open(spark, mart.root).read("model_dataset")
+
+
+def customer_retention_purge(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 7, 1)) -> DataFrame:
+    """What each table and month holds, and has lost, once the customers last seen before ``cutoff`` are deleted."""
+    mart = backfilled_mart(spark, data_dir, *TABLES)
+    before = materialise(table_census(mart).selectExpr("table_name", "snapshot_date", "row_count AS rows_before"))
+    purge_inactive_customers(mart, cutoff)
+    counts = union_all([before, table_census(mart)]).groupBy("table_name", "snapshot_date")
+    return counts.agg(
+        F.max("row_count").alias("row_count"),
+        F.max("customer_count").alias("customer_count"),
+        (F.max("rows_before") - F.max("row_count")).alias("removed_count"),
+    )
+
+
 def multi_snapshot_scan(spark: SparkSession, data_dir: str, months: Sequence[date] = _SCANNED_MONTHS) -> DataFrame:
     """Some months of the stored silver loans, read without touching the others."""
-    return backfilled_mart(spark, data_dir, "silver_loans").read("silver_loans", months)
+    return stored_or_backfilled(spark, data_dir, "silver_loans").read("silver_loans", months)
 
 
 def snapshot_overwrite(
@@ -143,6 +179,6 @@ def snapshot_overwrite(
 
 def label_preview(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFrame:
     """A repeatable glance at the stored label store, each row showing the size of the whole."""
-    labels = backfilled_mart(spark, data_dir, "label_store").read("label_store")
+    labels = stored_or_backfilled(spark, data_dir, "label_store").read("label_store")
     first = labels.orderBy(*map(F.asc_nulls_last, labels.columns)).limit(rows)
     return first.withColumn("total_rows", F.lit(labels.count()).cast("bigint"))

@@ -1,17 +1,5 @@
--- uses: bronze_loans, bronze_clickstream, model_dataset
-WITH stored (table_name, snapshot_date, customer_id) AS (
-    SELECT 'bronze_loans', snapshot_date, customer_id FROM bronze_loans
-    UNION ALL SELECT 'bronze_attributes', snapshot_date, customer_id FROM bronze_attributes
-    UNION ALL SELECT 'bronze_financials', snapshot_date, customer_id FROM bronze_financials
-    UNION ALL SELECT 'bronze_clickstream', snapshot_date, customer_id FROM bronze_clickstream
-    UNION ALL SELECT 'silver_loans', snapshot_date, customer_id FROM silver_loans
-    UNION ALL SELECT 'silver_attributes', snapshot_date, customer_id FROM silver_attributes
-    UNION ALL SELECT 'silver_financials', snapshot_date, customer_id FROM silver_financials
-    UNION ALL SELECT 'silver_clickstream', snapshot_date, customer_id FROM silver_clickstream
-    UNION ALL SELECT 'application_clickstream', snapshot_date, customer_id FROM application_clickstream
-    UNION ALL SELECT 'label_store', snapshot_date, customer_id FROM label_store
-    UNION ALL SELECT 'feature_store', feature_snapshot_date, customer_id FROM feature_store
-), ends (table_name, last_month) AS (
+-- uses: monthly_rows
+WITH ends (table_name, last_month) AS (
     VALUES ('bronze_loans', DATE '2025-11-01'),
         ('bronze_attributes', DATE '2025-01-01'),
         ('bronze_financials', DATE '2025-01-01'),
@@ -29,7 +17,7 @@ WITH stored (table_name, snapshot_date, customer_id) AS (
 )
 SELECT table_name, snapshot_date, count(stored.table_name) AS row_count, count(DISTINCT customer_id) AS customer_count
 FROM calendar
-LEFT JOIN stored USING (table_name, snapshot_date)
+LEFT JOIN monthly_rows stored USING (table_name, snapshot_date)
 GROUP BY ALL
 UNION ALL
 SELECT 'model_dataset', NULL, count(*), count(DISTINCT customer_id) FROM model_dataset

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from functools import cached_property
+from typing import ClassVar
 
 from pyspark.sql import SparkSession
 
@@ -40,6 +42,10 @@ class Folder:
         """Whether the folder holds a file or folder of this name."""
         return self._files.exists(self._child(name))
 
+    def size(self) -> int:
+        """The bytes of all files in the folder and below it."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def count(self, pattern: str) -> int:
         """How many names in the folder match a glob pattern."""
         return len(self._matches(pattern))
@@ -66,6 +72,15 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job at the same time")
 
+    def set_file(self, name: str, text: str) -> None:
+        """Create or replace a file. A reader may find it half written."""
+        with closing(self._files.create(self._child(name), True)) as stream:
+            stream.write(text.encode())
+
+    def remove_file(self, name: str) -> None:
+        """Remove a file that the caller has added in this run."""
+        self._files.delete(self._child(name), False)
+
     def add_temporary_folder(self, prefix: str) -> str:
         """Make a new subfolder that is removed when the application ends, and return its path."""
         name = self._add_folder(prefix)
@@ -88,21 +103,43 @@ class Folder:
 class Journal:
     """A small record kept as numbered JSON files, of which the highest is current.
 
-    Entries are only ever added, so a job that stops at any moment leaves a readable record. All but
-    the highest may be expired.
+    An entry is never changed, so a job that stops at any moment leaves a readable record. A bookmark names
+    a recent entry, so opening the record takes the same few lookups however long it is. A process removes
+    the older entries that it wrote itself; those of earlier runs stay, and all but the highest may be expired.
     """
 
+    _BOOKMARK = "bookmark"
+    _BOOKMARK_EVERY = 16
+    _own_entries: ClassVar[dict[str, deque[str]]] = defaultdict(deque)
+
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
-        self._newest = self._folder.last_name("*.json")
+        self.version = self._bookmarked() or int((self._folder.last_name("*.json") or "0").removesuffix(".json"))
+        while self._folder.has(self._name(self.version + 1)):
+            self.version += 1
 
     def current(self) -> dict:
         """The newest entry; empty if there is none."""
-        return json.loads(self._folder.first_line(self._newest)) if self._newest else {}
+        return json.loads(self._folder.first_line(self._name(self.version))) if self.version else {}
 
     def append(self, record: dict) -> None:
         """Make ``record`` current. Fails if another job has added an entry in the meantime."""
-        number = int(self._newest.removesuffix(".json")) + 1 if self._newest else 1
-        name = f"{number:09}.json"
-        self._folder.add_file(name, json.dumps(record, sort_keys=True))
-        self._newest = name
+        if self.version and not self._folder.has(self._name(self.version)):
+            raise FileExistsError(f"{self._folder.path} was written by another job at the same time")
+        self._folder.add_file(self._name(self.version + 1), json.dumps(record, sort_keys=True))
+        self.version += 1
+        own = self._own_entries[self._folder.path]
+        own.append(self._name(self.version))
+        if self.version % self._BOOKMARK_EVERY == 0:
+            self._folder.set_file(self._BOOKMARK, self._name(self.version))
+            while own[0] <= self._name(self.version - self._BOOKMARK_EVERY):
+                self._folder.remove_file(own.popleft())
+
+    @staticmethod
+    def _name(version: int) -> str:
+        return f"{version:09}.json"
+
+    def _bookmarked(self) -> int | None:
+        """The bookmarked entry, unless the bookmark is missing, half written or names an expired one."""
+        name = self._folder.first_line(self._BOOKMARK) or ""
+        return int(name.removesuffix(".json")) if name.endswith(".json") and self._folder.has(name) else None

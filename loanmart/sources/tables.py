@@ -6,16 +6,19 @@ which partitions are complete and which are being written. A table takes one wri
 
 from __future__ import annotations
 
-from collections import defaultdict
+import csv
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from loanmart.schemas import Schema, ddl
+from loanmart.schemas import Schema, ddl, quoted
 from loanmart.sources.folders import Folder, Journal
 from loanmart.sources.scratch import small_frame
 
@@ -35,19 +38,45 @@ CSV_OPTIONS = {
 }
 FORMAT_OPTIONS = {"csv": CSV_OPTIONS, "parquet": {}}
 
+_BUCKET = "id_bucket"
+
+
+class Clustering(NamedTuple):
+    """How the rows of a partition are laid out by an id, so that work on a few ids touches little else.
+
+    With several ``buckets`` a partition has a subfolder for each hash of the id. In a ``searchable``
+    table the files are also sorted by the id and carry Bloom filters for it.
+    """
+
+    column: str | None = None
+    buckets: int = 1
+    searchable: bool = False
+
 
 class IncompleteTableError(RuntimeError):
     """A job asked for data whose write has not finished."""
 
 
 class WriteLog:
-    """Which partitions of a table are complete, and which run wrote them."""
+    """Which partitions of a table are complete, and which run wrote them.
+
+    A write names the cells that it replaces: partitions or, as ``partition/subfolder``, single buckets.
+    """
 
     def __init__(self, spark: SparkSession, table_path: str):
         self._table_path = table_path
         self._journal = Journal(spark, f"{table_path}/_journal")
         self._entries: dict[str, dict] = self._journal.current()
 
+    @property
+    def version(self) -> int:
+        """A number that grows with every write."""
+        return self._journal.version
+
+    def notes(self, topic: str) -> list:
+        """What the writes of the partitions noted on a topic."""
+        return [entry[topic] for entry in self._entries.values() if topic in entry]
+
     def partitions(self) -> set[str]:
         """Every partition that was written or begun."""
         return set(self._entries)
@@ -68,6 +97,10 @@ class WriteLog:
                 folders[entry["staging"]].append(name)
         return folders
 
+    def settled(self) -> set[str]:
+        """The partitions that a reader must take into account: all but those whose plain write never finished."""
+        return self.complete().union(*self.staged().values())
+
     def with_rows(self, partitions: Iterable[Partition] | None) -> list[str]:
         """Those of ``partitions`` (by default all) that hold rows; an unfinished one is an error."""
         names = self.partitions() if partitions is None else self.partitions() & set(map(str, partitions))
@@ -79,29 +112,53 @@ class WriteLog:
         if missing := sorted(set(map(str, partitions)) - self.complete()):
             raise IncompleteTableError(f"{self._table_path} has no finished write for {', '.join(missing)}")
 
-    def begin(self, partitions: Sequence[Partition], staging: str | None = None) -> None:
+    def begin(self, cells: Iterable[Partition], staging: str | None = None) -> None:
         """Mark partitions as unfinished, noting where their new rows lie if they were staged."""
-        for partition in partitions:
-            self._entries.setdefault(str(partition), {}).update(complete=False, staging=staging)
+        for cell in cells:
+            self._entries.setdefault(_partition_of(cell), {}).update(complete=False, staging=staging)
         self._journal.append(self._entries)
 
-    def finish(self, row_counts: Mapping[Partition, int], run: str | None = None) -> None:
+    def finish(self, row_counts: Mapping[Partition, int], run: str | None = None, **notes: object) -> None:
         """Mark partitions as complete. Without a ``run``, they still count for the run that built them."""
-        for partition, rows in row_counts.items():
-            entry = self._entries.setdefault(str(partition), {})
-            entry.update(complete=True, staging=None, rows=rows, run=run or entry.get("run"))
+        for cell, rows in row_counts.items():
+            partition, _, bucket = str(cell).partition("/")
+            self._entries.setdefault(partition, {}).setdefault("cells", {})[bucket] = rows
+        for entry in map(self._entries.get, set(map(_partition_of, row_counts))):
+            rows = sum(entry["cells"].values())
+            entry.update(notes, complete=True, staging=None, rows=rows, run=run or entry.get("run"))
+        self._journal.append(self._entries)
+
+    def forget(self, partitions: Iterable[Partition]) -> None:
+        """Strike emptied partitions from the record, as if they had never been written."""
+        for partition in partitions:
+            self._entries.pop(str(partition), None)
         self._journal.append(self._entries)
 
 
+def _partition_of(cell: Partition) -> str:
+    return str(cell).partition("/")[0]
+
+
+def columns_in_files(rows: DataFrame) -> list[str]:
+    """Every column in any of the Parquet files behind a table that was read, declared or not."""
+    files = [unquote(file) for file in rows.inputFiles()]
+    return rows.sparkSession.read.option("mergeSchema", True).parquet(*files).columns if files else []
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table with one folder per value of ``partition_column``, usually a month."""
+    """A table with one folder per value of ``partition_column``, usually a month.
+
+    One that ``keeps_extras`` stores all the columns it is given, and returns those of text beside its schema.
+    """
 
     spark: SparkSession
     path: str
     schema: Schema
     partition_column: str = "snapshot_date"
     file_format: str = "parquet"
+    keeps_extras: bool = False
+    clustering: Clustering = Clustering()
 
     def log(self) -> WriteLog:
         """The table's record of finished writes, as it is now."""
@@ -109,12 +166,17 @@ class PartitionedTable:
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows of some partitions, by default all. Other folders are not even listed."""
-        root = Folder(self.spark, self.path)
-        paths_by_layout = defaultdict(list)
-        for name in map(self._folder_name, self.log().with_rows(partitions)):
-            paths_by_layout[self._layout(root, name)].append(f"{self.path}/{name}")
-        scans = [self._scan(paths, layout) for layout, paths in paths_by_layout.items()]
-        return reduce(DataFrame.unionByName, scans) if scans else small_frame(self.spark, [], self.schema)
+        log = self.log()
+        return self._read_cells(log, log.with_rows(partitions))
+
+    def look_up(self, ids: Sequence[str], partitions: Iterable[Partition]) -> DataFrame:
+        """The rows of a few ids of the clustering column. Other buckets are not listed, nor other row groups read."""
+        log, column = self.log(), self.clustering.column
+        cells = log.with_rows(partitions)
+        if self.clustering.buckets > 1:
+            wanted = small_frame(self.spark, zip(ids), {column: "STRING"}).select(self._bucket())
+            cells = self._existing(self._cells(cells, {bucket for (bucket,) in wanted.collect()}))
+        return self._read_cells(log, cells).where(F.col(column).isin(*ids))
 
     def replace(
         self, rows: DataFrame, partitions: Sequence[Partition], run: str | None = None, rebalance: bool = True
@@ -126,12 +188,30 @@ class PartitionedTable:
         """
         if not partitions:
             return {}
-        rows = rows.select(*self.schema)
+        rows, totals = self._conformed(rows), Counter()
+        if rebalance or self.clustering.buckets > 1:
+            rows = rows.hint("rebalance", *self._folder_columns)
+        for cell, count in self._write(rows, self._cells(partitions), run).items():
+            totals[_partition_of(cell)] += count
+        return {partition: totals[str(partition)] for partition in partitions}
+
+    def merge(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Make ``rows`` the only rows of ``keys``, whose columns are an id and the partition column.
+
+        Only the buckets in which that changes anything are written, once and without a shuffle of their own.
+        A stop can leave their partitions unfinished, so this is for tables that can be derived again. Both
+        frames are read several times and should be stored.
+        """
+        if not (cells := self._cells_holding(keys)):
+            return
         log = self.log()
-        log.begin(partitions)
-        counts = self._overwrite(rows.hint("rebalance", self.partition_column) if rebalance else rows, partitions)
-        log.finish(counts, run=run)
-        return counts
+        log.require(map(_partition_of, cells))
+        present = self._read_cells(log, self._existing(cells)).join(keys, keys.columns, "left_semi")
+        both = present.withColumn("_side", F.lit(-1)).unionByName(rows.withColumn("_side", F.lit(1)), True)
+        balance = both.groupBy(*map(quoted, both.drop("_side").columns)).agg(F.sum("_side").alias("_balance"))
+        if changed := self._cells_holding(balance.where("_balance <> 0")):
+            others = self._read_cells(log, self._existing(changed)).join(keys, keys.columns, "left_anti")
+            self._write(self._conformed(others.unionByName(rows, allowMissingColumns=True)), changed)
 
     def rewrite(self, rows: DataFrame, partitions: Sequence[Partition]) -> None:
         """Replace partitions with rows that were computed from their present content.
@@ -141,7 +221,7 @@ class PartitionedTable:
         """
         if not partitions:
             return
-        rows = rows.select(*self.schema).hint("rebalance", self.partition_column)
+        rows = self._conformed(rows).hint("rebalance", *self._folder_columns)
         with Folder(self.spark, self.path).staging_folder("_staging/rows") as staging:
             rows.write.mode("append").parquet(f"{self.path}/{staging}")
             self._publish(staging, partitions)
@@ -151,54 +231,121 @@ class PartitionedTable:
         for staging, partitions in self.log().staged().items():
             self._publish(staging, partitions)
 
-    def _folder_name(self, partition: Partition) -> str:
-        return f"{self.partition_column}={partition}"
+    def drop(self, partitions: Sequence[Partition]) -> None:
+        """Empty partitions and no longer count them as built."""
+        if partitions:
+            log = self.log()
+            log.begin(partitions)
+            self._empty(self._cells(partitions))
+            log.forget(partitions)
+
+    @property
+    def _folder_columns(self) -> list[str]:
+        return [self.partition_column, _BUCKET] if self.clustering.buckets > 1 else [self.partition_column]
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.clustering.column), F.lit(self.clustering.buckets)).alias(_BUCKET)
+
+    def _cell(self) -> Column:
+        partition = F.col(self.partition_column)
+        return F.concat_ws(f"/{_BUCKET}=", partition, self._bucket()) if self.clustering.buckets > 1 else partition
+
+    def _cells(self, partitions: Iterable[Partition], buckets: Iterable[int] | None = None) -> list[str]:
+        if self.clustering.buckets == 1:
+            return list(map(str, partitions))
+        buckets = range(self.clustering.buckets) if buckets is None else buckets
+        return [f"{partition}/{_BUCKET}={bucket}" for partition in partitions for bucket in buckets]
+
+    def _cells_holding(self, rows: DataFrame) -> list[str]:
+        return sorted(str(cell) for (cell,) in rows.select(self._cell()).distinct().collect())
+
+    def _existing(self, cells: Iterable[Partition]) -> list[Partition]:
+        root = Folder(self.spark, self.path)
+        return [cell for cell in cells if root.has(self._folder_name(cell))]
+
+    def _folder_name(self, cell: Partition) -> str:
+        return f"{self.partition_column}={cell}"
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        others = [name for name in rows.columns if name.lower() not in self.schema] if self.keeps_extras else []
+        bucket = [self._bucket()] if self.clustering.buckets > 1 else []
+        renamed = (F.col(quoted(name)).alias(name.lower()) for name in others)
+        return rows.select(*map(quoted, self.schema), *renamed, *bucket)
+
+    def _read_cells(self, log: WriteLog, cells: Iterable[Partition]) -> DataFrame:
+        extras = sorted({name for names in log.notes("extras") for name in names})
+        root, schema = Folder(self.spark, self.path), {**self.schema, **dict.fromkeys(extras, "STRING")}
+        paths_by_layout = defaultdict(list)
+        for name in map(self._folder_name, cells):
+            paths_by_layout[self._csv_layout(root, name) or tuple(schema)].append(f"{self.path}/{name}")
+        scans = [self._scan(paths, layout, schema) for layout, paths in paths_by_layout.items()]
+        return reduce(DataFrame.unionByName, scans) if scans else small_frame(self.spark, [], schema)
 
-    def _layout(self, root: Folder, folder_name: str) -> tuple[str, ...]:
+    def _csv_layout(self, root: Folder, folder_name: str) -> tuple[str, ...] | None:
         """The columns of one partition. Spark reads CSV by position, so the header gives their order."""
         if self.file_format == "csv" and (header := root.first_line(f"{folder_name}/*.csv")):
-            return (*header.lower().split(","), self.partition_column)
-        return tuple(self.schema)
+            return (*next(csv.reader([header.lower()])), self.partition_column)
+        return None
 
-    def _scan(self, paths: list[str], layout: Sequence[str]) -> DataFrame:
+    def _scan(self, paths: list[str], layout: Sequence[str], schema: Schema) -> DataFrame:
         reader = self.spark.read.options(basePath=self.path, **FORMAT_OPTIONS[self.file_format])
-        rows = reader.load(paths, self.file_format, ddl({name: self.schema.get(name, "STRING") for name in layout}))
-        absent = {name: f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.schema.items() if name not in layout}
-        return rows.selectExpr(*(absent.get(name, f"`{name}`") for name in self.schema))
+        rows = reader.load(paths, self.file_format, ddl({name: schema.get(name, "STRING") for name in layout}))
+        absent = {name: f"CAST(NULL AS {schema[name]}) AS {quoted(name)}" for name in schema if name not in layout}
+        return rows.selectExpr(*(absent.get(name, quoted(name)) for name in schema))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.mode("overwrite").format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
+        writer = rows.write.mode("overwrite").format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
+        if self.clustering.searchable:
+            writer = writer.option(f"parquet.bloom.filter.enabled#{self.clustering.column}", True)
+            writer = writer.option(f"parquet.bloom.filter.candidates.number#{self.clustering.column}", 8)
+            writer = writer.option("parquet.bloom.filter.adaptive.enabled", True)
+        return writer
+
+    def _write(
+        self, rows: DataFrame, cells: Sequence[str], run: str | None = None, staging: str | None = None
+    ) -> dict[str, int]:
+        log = self.log()
+        if any(len(stored) != self.clustering.buckets for stored in log.notes("cells")):
+            raise ValueError(f"{self.path} was not written with {self.clustering.buckets} buckets")
+        log.begin(cells, staging)
+        counts = self._overwrite(rows, cells)
+        extras = [name for name, kind in rows.dtypes if name not in self.schema and kind == "string"]
+        log.finish(counts, run, extras=extras)
+        return counts
 
-    def _overwrite(self, rows: DataFrame, partitions: Sequence[Partition]) -> dict[Partition, int]:
-        """Write the partitions in one job, counting their rows on the way."""
-        column = self.partition_column
-        values = ", ".join(f"CAST('{partition}' AS {self.schema[column]})" for partition in partitions)
+    def _overwrite(self, rows: DataFrame, cells: Sequence[str]) -> dict[str, int]:
+        """Write the cells in one job, counting their rows on the way."""
+        kind = "STRING" if self.clustering.buckets > 1 else self.schema[self.partition_column]
+        values = ", ".join(f"CAST('{cell}' AS {kind})" for cell in cells)
         # This sketch counts exactly as long as it may track more values than there are.
-        tally = F.expr(f"approx_top_k({column}, {len(partitions)}, {2 * len(partitions)}) AS tally")
+        tally = F.expr(f"approx_top_k(_cell, {len(cells)}, {2 * len(cells)}) AS tally")
         written = Observation()
-        rows = rows.where(f"{column} IN ({values})").observe(written, tally)
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").partitionBy(column).save(self.path)
+        rows = rows.withColumn("_cell", self._cell()).where(f"_cell IN ({values})")
+        rows = rows.observe(written, tally).drop("_cell")
+        if self.clustering.searchable:
+            rows = rows.sortWithinPartitions(*self._folder_columns, self.clustering.column)
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*self._folder_columns).save(self.path)
         counts = {str(value): count for value, count in written.get["tally"]}
-        self._empty([partition for partition in partitions if str(partition) not in counts])
-        return {partition: counts.get(str(partition), 0) for partition in partitions}
+        self._empty([cell for cell in cells if cell not in counts])
+        return {cell: counts.get(cell, 0) for cell in cells}
 
-    def _empty(self, partitions: list[Partition]) -> None:
-        """Dynamic overwrite skips partitions without rows, which would keep their old content."""
-        root = Folder(self.spark, self.path)
-        for name in filter(root.has, map(self._folder_name, partitions)):
+    def _empty(self, cells: Sequence[str]) -> None:
+        """Dynamic overwrite skips folders without rows, which would keep their old content."""
+        for name in map(self._folder_name, self._existing(cells)):
             nothing = small_frame(self.spark, [], self.schema).drop(self.partition_column)
             self._writer(nothing).save(f"{self.path}/{name}")
 
     def _publish(self, staging: str, partitions: Sequence[Partition]) -> None:
-        staged = self.spark.read.schema(ddl(self.schema)).parquet(f"{self.path}/{staging}")
-        log = self.log()
-        log.begin(partitions, staging)
-        log.finish(self._overwrite(staged, partitions))
+        self._write(self.spark.read.parquet(f"{self.path}/{staging}"), self._cells(partitions), staging=staging)
 
 
 @dataclass(frozen=True)
 class WholeTable:
-    """An unpartitioned Parquet table that every write replaces entirely."""
+    """An unpartitioned Parquet table that every write replaces entirely.
+
+    Replacing it clears its folder, so its record and its staged rows lie in a hidden folder beside it.
+    """
 
     spark: SparkSession
     path: str
@@ -208,19 +355,44 @@ class WholeTable:
 
     def log(self) -> WriteLog:
         """The table's record of finished writes, as it is now."""
-        return WriteLog(self.spark, self.path)
+        return WriteLog(self.spark, self._side_folder)
+
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return bool(self.log().complete())
 
     def read(self) -> DataFrame:
         """All rows of the table."""
-        self.log().require([self._WHOLE])
-        return self.spark.read.schema(ddl(self.schema)).parquet(self.path)
+        log = self.log()
+        log.require([self._WHOLE])
+        (copy,) = log.notes("copy")
+        return self._rows_in(f"{self._side_folder}/{copy}" if copy else self.path)
 
-    def replace(self, rows: DataFrame, run: str | None = None) -> int:
-        """Make ``rows`` the content of the table and return their number."""
-        written = Observation()
+    def replace(self, rows: DataFrame, run: str | None = None, **notes: object) -> int:
+        """Make ``rows`` the content of the table and return their number.
+
+        A table that exists stays readable wherever this fails: the new rows are staged before the old ones
+        are touched, and :meth:`read` returns the staged copy until they are in place.
+        """
+        written, log = Observation(), self.log()
         rows = rows.select(*self.schema).observe(written, F.count("*").alias("rows"))
-        self.log().begin([self._WHOLE])
-        rows.write.mode("overwrite").parquet(self.path)
-        count = written.get["rows"]
-        self.log().finish({self._WHOLE: count}, run=run)
-        return count
+
+        def store(source: DataFrame, copy: str | None = None) -> None:
+            source.write.mode("overwrite").parquet(f"{self._side_folder}/{copy}" if copy else self.path)
+            log.finish({self._WHOLE: written.get["rows"]}, run, copy=copy, **notes)
+
+        if log.complete():
+            with Folder(self.spark, self._side_folder).staging_folder("rows") as staging:
+                store(rows, staging)
+                store(self._rows_in(f"{self._side_folder}/{staging}"))
+        else:
+            store(rows)
+        return written.get["rows"]
+
+    @property
+    def _side_folder(self) -> str:
+        parent, slash, name = self.path.rstrip("/").rpartition("/")
+        return f"{parent}{slash}_{name}"
+
+    def _rows_in(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(ddl(self.schema)).parquet(folder)

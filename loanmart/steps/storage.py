@@ -1,4 +1,4 @@
-"""One way of writing or reading a stored table at a time, tried out in scratch space from the raw feeds."""
+"""One way of writing or reading a stored table at a time. Scans read a given mart; writes go to scratch space."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanmart.plans.backfill import backfilled_mart
+from loanmart.plans.backfill import backfilled_mart, stored_or_backfilled
 from loanmart.plans.mart import Mart
 from loanmart.settings import LabelDefinition
 
@@ -17,12 +17,12 @@ _STRICTER_LABEL = LabelDefinition(days_past_due=60)
 
 def snapshot_scan(spark: SparkSession, data_dir: str, month: date = _MONTH) -> DataFrame:
     """One month of the stored silver financials."""
-    return backfilled_mart(spark, data_dir, "silver_financials").read("silver_financials", [month])
+    return stored_or_backfilled(spark, data_dir, "silver_financials").read("silver_financials", [month])
 
 
 def history_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All months of the stored silver clickstream as one table."""
-    return backfilled_mart(spark, data_dir, "silver_clickstream").read("silver_clickstream")
+    return stored_or_backfilled(spark, data_dir, "silver_clickstream").read("silver_clickstream")
 
 
 def csv_snapshot_sink(spark: SparkSession, data_dir: str, month: date = _MONTH) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanmart.schemas import ddl
 from loanmart.sources.feeds import INPUT_TABLES, Feeds
+from loanmart.sources.folders import Folder
 from loanmart.sources.scratch import scratch_folder
 
 _FILES_PER_REPLAYED_BATCH = 4
@@ -28,13 +29,15 @@ class DropFolder(NamedTuple):
 def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that arrive in ``folder``, as a stream with the schema of the named input table."""
     reader = spark.readStream.schema(ddl(INPUT_TABLES[table])).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # By default a file that is dated a week before another would be passed over.
+    return reader.option("maxFileAge", "36500d").parquet(folder)
 
 
-def replay(feeds: Feeds, table: str, batches: int = 3) -> DataFrame:
+def replay(feeds: Feeds, table: str, batches: int = 3, batch_bytes: int = 16 << 30) -> DataFrame:
     """A stored input table as a stream of about ``batches`` batches, to catch a streaming job up on history.
 
     The table's own files are the arrivals. Only a table with too few files is first copied into more.
+    A table that would give batches of over ``batch_bytes`` is cut into more of them.
     """
     rows, folder = feeds.table(table), feeds.path(table)
     if len(rows.inputFiles()) < max(batches, 2):
@@ -42,4 +45,6 @@ def replay(feeds: Feeds, table: str, batches: int = 3) -> DataFrame:
         rows_per_file = math.ceil(rows.count() / (batches * _FILES_PER_REPLAYED_BATCH))
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
         rows = feeds.spark.read.schema(rows.schema).parquet(folder)
+    if Folder(feeds.spark, folder).size() > batches * batch_bytes:
+        return feeds.spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
     return watch_folder(feeds.spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))

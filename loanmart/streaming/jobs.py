@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +12,8 @@ from loanmart.operators.gold import assemble_features, label_loans
 from loanmart.operators.rows import greatest_per_key
 from loanmart.operators.silver import clean_clickstream, clean_loans
 from loanmart.parallel import run_each
-from loanmart.plans.late_data import upsert_loans
+from loanmart.plans.corrections import correct_loans, upsert_loans
+from loanmart.plans.lookups import Applicants
 from loanmart.plans.mart import Mart
 from loanmart.schemas import CLICKSTREAM, FEEDS, LOANS, Feed, Schema
 from loanmart.settings import STANDARD_SETTINGS, Settings
@@ -23,9 +22,6 @@ from loanmart.sources.scratch import small_frame
 from loanmart.sources.tables import WholeTable
 from loanmart.streaming.sinks import AppendTable, BatchedTable, KeyedTable, Schedule
 
-_LARGEST_BROADCAST_BYTES = 32 << 20
-_BYTES_PER_BROADCAST_ROW = 64
-
 LABELLED_APPLICATIONS: Schema = {
     "loan_id": "STRING",
     "application_date": "DATE",
@@ -116,20 +112,9 @@ def match_labels(
 
 
 def _features_of_batch(applications: DataFrame, mart: Mart) -> DataFrame:
-    """Reads only the months that the batch needs and, if it is small, shuffles only its customers' rows."""
-    id_bytes = F.sum(F.octet_length("customer_id") + _BYTES_PER_BROADCAST_ROW)
-    months, size = applications.agg(F.collect_set("snapshot_date"), F.zeroifnull(id_bytes)).first()
-    tables = [
-        mart.read("silver_attributes", months),
-        mart.read("silver_financials", months),
-        mart.history("silver_clickstream", until=max(months, default=date.min)),
-    ]
-    if size <= _LARGEST_BROADCAST_BYTES:
-        applicants = F.broadcast(applications.select("customer_id"))
-        tables = [table.join(applicants, "customer_id", "left_semi") for table in tables]
-    attributes, financials, clickstream = tables
-    busy = busy_customers(applications)
-    aligned = with_latest_clickstream(applications, clickstream, busy)
+    applicants, busy = Applicants(mart, applications), busy_customers(applications)
+    attributes, financials = map(applicants.same_month, ("silver_attributes", "silver_financials"))
+    aligned = with_latest_clickstream(applications, applicants.clickstream(), busy)
     return assemble_features(aligned, attributes, financials, busy)
 
 
@@ -174,7 +159,7 @@ def total_arrears(
     raw: DataFrame, target: WholeTable, schedule: Schedule, settings: Settings = STANDARD_SETTINGS
 ) -> StreamingQuery:
     """Keep the arrears totals of every month current. At one row per month, each batch replaces them all."""
-    if not target.log().partitions():
+    if not target.exists():
         target.replace(small_frame(raw.sparkSession, [], MONTHLY_ARREARS))
     totals = _silver_loans(raw, settings).groupBy("snapshot_date").agg(
         F.count("*").alias("row_count"),
@@ -186,6 +171,13 @@ def total_arrears(
     return schedule.for_each_batch(totals, lambda current, _: target.replace(current.repartition(1)), "complete")
 
 
-def apply_corrections(late_rows: DataFrame, mart: Mart, schedule: Schedule) -> StreamingQuery:
-    """Merge each batch of late loan rows into the mart's stored silver loans."""
-    return schedule.for_each_stored_batch(late_rows, lambda rows, _: upsert_loans(mart, rows))
+def apply_corrections(
+    late_rows: DataFrame, mart: Mart, schedule: Schedule, training_table: bool = True
+) -> StreamingQuery:
+    """Carry each batch of late loan rows into the mart's silver loans, labels and features.
+
+    The training table can only be written whole. Turn ``training_table`` off to do that less often than
+    after every batch that changes it, and call the mart's ``refresh_training_table`` when it is needed.
+    """
+    correct = correct_loans if training_table else upsert_loans
+    return schedule.for_each_stored_batch(late_rows, lambda rows, _: correct(mart, rows))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loanmart.operators.rows import union_all
 from loanmart.plans.backfill import backfilled_mart
-from loanmart.plans.late_data import corrected_loans
+from loanmart.plans.corrections import corrected_loans
 from loanmart.plans.mart import Mart
 from loanmart.schemas import CLICKSTREAM, FEATURE_STORE, FEEDS, LABEL_STORE, LOANS, SILVER_LOANS
 from loanmart.sources.tables import WholeTable
@@ -125,5 +125,6 @@ def stream_monthly_arrears(spark: SparkSession, data_dir: str, arrivals: DropFol
 def stream_loan_upsert(spark: SparkSession, data_dir: str, arrivals: DropFolder | None = None) -> DataFrame:
     """The mart's own silver loans after a stream of corrections was merged in."""
     run = _prepare(spark, data_dir, arrivals, "loan_upsert", "loan_late_rows", needs=["silver_loans"])
-    jobs.apply_corrections(run.stream, run.mart, run.schedule).awaitTermination()
+    jobs.apply_corrections(run.stream, run.mart, run.schedule, bool(run.schedule.interval)).awaitTermination()
+    run.mart.refresh_training_table()
     return corrected_loans(run.mart).read().drop("received_at")

@@ -136,4 +136,4 @@ class KeyedTable:
 
     def _layers(self) -> list[str]:
         log = self._storage.log()
-        return log.with_rows(log.complete().union(*log.staged().values()))
+        return log.with_rows(log.settled())

@@ -6,12 +6,11 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from loanmart import (
     Feeds,
-    LabelDefinition,
     Mart,
-    Settings,
     correct_loans,
     refresh_clickstream,
     rerun_late_months,
@@ -20,40 +19,27 @@ from loanmart import (
     run_month,
 )
 from loanmart.definitions import sql_definition
-from loanmart.parallel import run_each
 from loanmart.plans.catalog import TABLES
 from loanmart.schemas import CLICKSTREAM, LOANS
 from loanmart.sources.tables import IncompleteTableError, PartitionedTable
 from tests.awkward_rows import customer_row, loan_row, received
+from tests.small_mart import (
+    APRIL,
+    FEBRUARY,
+    INPUTS,
+    JANUARY,
+    MARCH,
+    SHORT,
+    assert_equals_fresh_build,
+    files_of,
+    small_mart,
+)
 from tests.support import assert_matches_sql, assert_rows, data_files, frame, write_inputs
 
-JANUARY, FEBRUARY, MARCH, APRIL = (date(2023, month, 1) for month in (1, 2, 3, 4))
-SHORT = Settings(JANUARY, loans_end=APRIL, features_end=MARCH, clickstream_end=FEBRUARY, label=LabelDefinition(28, 1))
-
-INPUTS = {
-    "loan_feed": [
-        loan_row(f"L{month}", f"2023-0{month + age}-01", age, overdue_amt=str(100 * age * (month % 2)))
-        for month in (1, 2, 3)
-        for age in (0, 1)
-    ],
-    "attribute_feed": [customer_row("C1", f"1/{month}/2023", age=f"3{month}") for month in (1, 2, 3, 4)],
-    "financial_feed": [customer_row("C1", "1/2/2023", annual_income="5000")],
-    "clickstream_feed": [customer_row("C1", f"1/{month}/2023", fe_1=str(month)) for month in (1, 3)],
-}
-
 
 @pytest.fixture
 def mart(spark, tmp_path):
-    return Mart(Feeds(spark, write_inputs(tmp_path / "feeds", INPUTS)), str(tmp_path / "mart"), SHORT)
-
-
-def assert_equals_fresh_build(mart: Mart, feeds: Feeds | None = None) -> None:
-    views = Mart(feeds or mart.feeds, settings=mart.settings)
-    run_each(mart.spark, lambda name: assert_rows(mart.read(name), views.read(name)), TABLES)
-
-
-def files_of(mart: Mart, *months: date) -> dict[str, int]:
-    return {path: time for path, time in data_files(mart.root).items() if any(str(month) in path for month in months)}
+    return small_mart(spark, tmp_path)
 
 
 @pytest.mark.parametrize("name", TABLES)
@@ -126,6 +112,22 @@ def test_further_source_columns_reach_silver_but_no_feature(spark, mart, tmp_pat
     assert reopened.read("feature_store").columns == list(TABLES["feature_store"].schema)
 
 
+def test_columns_that_a_sender_adds_are_kept_without_being_named(spark, mart, tmp_path):
+    odd, loans = 'Odd, "name".x', mart.feeds.table("loan_feed")
+    loans.where("loan_id = 'L1'").write.parquet(f"{tmp_path}/loan_feed.parquet")
+    wider = loans.where("loan_id = 'L2'").withColumns({odd: F.lit(7), "dpd": F.lit("not ours")})
+    wider.write.parquet(f"{tmp_path}/loan_feed.parquet", mode="append")
+    mart = replace(mart, feeds=Feeds(spark, str(tmp_path)), stored=["bronze_loans", "silver_loans"])
+    run_backfill(mart)
+    correction = frame(spark, LOANS.late_schema, [received(1, 0, loan_row("L1", str(FEBRUARY), 1))])
+    correct_loans(mart, correction.withColumn("clerk", F.lit("x")))
+
+    assert_rows(
+        Mart.open(spark, mart.root).read("silver_loans", [FEBRUARY]).select("loan_id", "dpd", f"`{odd}`", "clerk"),
+        [("L1", 0, None, "x"), ("L2", 0, "7", None)],
+    )
+
+
 def test_mistaken_requests_are_refused(mart):
     with pytest.raises(ValueError, match="first day"):
         run_month(mart, date(2023, 3, 15))

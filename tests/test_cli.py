@@ -40,6 +40,23 @@ def test_the_life_of_a_mart(spark, tmp_path):
     assert_rows(report, [("L1", 31), ("L2", 91), ("L3", 0)])
 
 
+def test_labels_and_end_dates_change_without_a_backfill(spark, empty_dir, tmp_path):
+    root, export = tmp_path / "mart", tmp_path / "loans.csv"
+    header = "loan_id,customer_id,installment_num,snapshot_date,Desk"
+    export.write_text(f"{header}\nL1,C1,2,2025-11-01,07\nL2,C2,3,2025-12-01,08")
+
+    def labels_after(command):
+        cli.main(command.split())
+        return QUERIES["label_store"](spark, str(root)).select("loan_id", "label_def")
+
+    assert_rows(labels_after(f"backfill {empty_dir} {root} --start 2025-11-01 --csv loans={export}"), [])
+    assert_rows(labels_after(f"build {root} label_store --days-past-due 5 --month-on-book 2"), [("L1", "5dpd_2mob")])
+    assert_rows(labels_after(f"configure {root} --loans-end 2025-12-01 --month-on-book 3"), [("L2", "30dpd_3mob")])
+    assert_rows(spark.read.parquet(f"{root}/silver/loans").select("desk"), [("07",), ("08",)])
+    cli.main(["purge", str(root), "2025-12-01"])
+    assert_rows(QUERIES["bronze_loans"](spark, str(root)).select("customer_id", "desk"), [("C2", "08")])
+
+
 def test_a_stream_takes_up_where_it_stopped(spark, empty_dir, tmp_path):
     root = backfilled_mart(spark, empty_dir).root
     command = ["stream", root, "monthly_arrears", str(tmp_path)]

@@ -15,8 +15,9 @@ from loanmart import Feeds, Mart
 from loanmart.definitions import sql_definition
 from loanmart.deliveries.loading import records_of_feed
 from loanmart.operators.bronze import cut_snapshots, rejected_rows
+from loanmart.plans import lookups
 from loanmart.plans.backfill import backfilled_mart
-from loanmart.plans.late_data import corrected_loans
+from loanmart.plans.corrections import corrected_loans
 from loanmart.registry import QUERIES
 from loanmart.schemas import FEATURE_STORE, FEEDS, LABEL_STORE, SILVER_LOANS
 from loanmart.settings import STANDARD_SETTINGS
@@ -81,7 +82,7 @@ def test_job_resumes_without_losing_or_doubling_rows(crashed_runs, name):
 
 
 def test_features_resume_also_when_batches_are_too_large_to_broadcast(stored_mart: Mart, tmp_path, monkeypatch):
-    monkeypatch.setattr(jobs, "_LARGEST_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lookups, "_LARGEST_BROADCAST_BYTES", 0)
     feeds = stored_mart.feeds
     target = BatchedTable(feeds.spark, str(tmp_path / "target"), FEATURE_STORE, "feature_snapshot_date")
 
@@ -109,11 +110,12 @@ def test_each_file_is_ingested_once(spark, dirty_dir, tmp_path):
         assert_rows(quarantine.read(), rejected_rows(raw, feed, STANDARD_SETTINGS))
 
 
-def test_a_replay_delivers_every_row_once_in_several_batches(spark, dirty_dir, tmp_path):
+@pytest.mark.parametrize(("batch_bytes", "batch_count"), [(1 << 30, 3), (1, 12)])
+def test_a_replay_delivers_every_row_once_in_several_batches(spark, dirty_dir, tmp_path, batch_bytes, batch_count):
     feeds, batches = Feeds(spark, dirty_dir), []
-    stream = replay(feeds, "loan_late_rows")
+    stream = replay(feeds, "loan_late_rows", batch_bytes=batch_bytes)
     Schedule(str(tmp_path)).for_each_batch(stream, lambda rows, _: batches.append(rows.collect())).awaitTermination()
-    assert len(batches) == 3
+    assert len(batches) == batch_count
     assert_rows([row for batch in batches for row in batch], feeds.table("loan_late_rows"))
 
 
@@ -137,5 +139,5 @@ def test_a_keyed_table_stores_only_changes_until_it_merges_them(spark, tmp_path)
 @pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("stream_")])
 def test_a_job_can_start_before_anything_has_arrived(spark, empty_dir, tmp_path, name):
     mart = Mart.temporary(spark, empty_dir)
-    mart.record_run("first", months=[])
+    mart.record_run("first", work={})
     assert QUERIES[name](spark, mart.root, DropFolder(str(tmp_path))).isEmpty()

@@ -10,7 +10,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from loanmart.sources.folders import Journal
+from loanmart.sources.folders import Folder, Journal
 from loanmart.sources.scratch import materialise, scratch_folder, small_frame, staged
 from loanmart.sources.tables import IncompleteTableError, PartitionedTable, WholeTable
 from tests.support import assert_rows, data_files
@@ -117,6 +117,36 @@ def test_a_whole_table_keeps_nothing_of_its_previous_content(spark, tmp_path):
         assert_rows(table.read(), rows)
 
 
+def test_a_whole_table_stays_readable_wherever_a_replacement_fails(spark, tmp_path, monkeypatch):
+    table, rows = WholeTable(spark, str(tmp_path / "whole"), SCHEMA), small_frame(spark, ROWS, SCHEMA)
+    failing = rows.repartition(2).withColumn("text", F.raise_error("disk full").cast("string"))
+    table.replace(rows)
+    with pytest.raises(Exception, match="disk full"):
+        table.replace(failing)
+    assert_rows(table.read(), ROWS)
+    assert_rows(spark.read.parquet(table.path), ROWS)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="disk full"):
+        patch.setattr(WholeTable, "_rows_in", lambda *_: failing)
+        table.replace(rows.limit(1))
+    assert_rows(table.read(), ROWS[:1])
+
+
+def test_a_long_journal_stays_small_and_opens_without_a_listing(spark, tmp_path, monkeypatch):
+    stale = None
+    for number in range(70):
+        Journal(spark, str(tmp_path)).append({"number": number})
+        stale = stale or Journal(spark, str(tmp_path))
+    assert len(list(tmp_path.glob("*.json"))) < 32
+    with pytest.raises(FileExistsError):
+        stale.append({})
+    with monkeypatch.context() as patch:
+        patch.delattr(Folder, "last_name")
+        assert Journal(spark, str(tmp_path)).current() == {"number": 69}
+    Folder(spark, str(tmp_path)).set_file("bookmark", "0000")
+    assert Journal(spark, str(tmp_path)).current() == {"number": 69}
+
+
 def test_a_second_writer_is_noticed(spark, tmp_path):
     one, another = Journal(spark, str(tmp_path)), Journal(spark, str(tmp_path))
     one.append({"writer": 1})
