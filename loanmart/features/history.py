@@ -9,7 +9,8 @@ from loanmart.functions.dates import month_number, months_from
 from loanmart.functions.numbers import ratio
 from loanmart.operators.applications import busy_customers
 from loanmart.operators.asof import asof_join, look_back
-from loanmart.operators.skew import copy_spreader, salted_join
+from loanmart.operators.rows import union_all
+from loanmart.operators.skew import salted_join
 from loanmart.schemas import APPLICATION, CUSTOMER_MONTH, LOAN_MONTH, MEASURES
 
 # In this order they also decide between several financial rows of one date.
@@ -28,22 +29,29 @@ def latest_financials(applications: DataFrame, financials: DataFrame) -> DataFra
 def trailing_clickstream(applications: DataFrame, clickstream: DataFrame, months: int = 6) -> DataFrame:
     """Each application with the means of its customer's clickstream over the last ``months``, its own included.
 
-    The means are worked out once per customer and application month, so a clickstream row counts
-    towards at most ``months`` summaries, however many loans its customer has.
+    Clicks are first summed per customer and month, so the window that follows sees a row per month,
+    however many clicks or loans a customer has, and no rows are ever paired.
     """
-    if not 1 <= months <= 63:
-        raise ValueError("The window must span 1 to 63 months")
-    wanted = applications.select(*CUSTOMER_MONTH).distinct()
-    clicks = clickstream.selectExpr("customer_id", "snapshot_date AS click_date", *MEASURES)
-    paired = salted_join(clicks, wanted, ["customer_id"], "inner", busy_customers(clicks), copy_spreader(clicks))
-    aged = paired.withColumn("age", months_from("click_date", "snapshot_date"))
-    recent = aged.where(F.col("age").between(0, months - 1))
-    means = [f"mean_{name}" for name in MEASURES]
-    summaries = recent.groupBy(*CUSTOMER_MONTH).agg(
-        F.count("*").alias("click_rows"),
-        F.expr("bit_count(bit_or(shiftleft(1L, age))) AS months_seen"),
-        *(F.expr(f"avg({name}) AS {mean}") for name, mean in zip(MEASURES, means, strict=True)),
+    if months < 1:
+        raise ValueError("The window must span at least one month")
+    clicks = clickstream.select(*CUSTOMER_MONTH, *MEASURES, F.lit(1).alias("click"))
+    rows = union_all([clicks, applications.select(*CUSTOMER_MONTH)]).where("customer_id IS NOT NULL")
+    monthly = rows.groupBy(*CUSTOMER_MONTH).agg(
+        F.expr("bool_or(click IS NULL) AS applied"),
+        *(F.expr(f"{total}({name}) AS {total}_{name}") for name in ["click", *MEASURES] for total in ("sum", "count")),
     )
+    recent = Window.partitionBy("customer_id").orderBy("_month").rangeBetween(1 - months, 0)
+    means = {
+        f"mean_{name}": F.try_divide(F.sum(f"sum_{name}").over(recent), F.sum(f"count_{name}").over(recent))
+        for name in MEASURES
+    }
+    summaries = monthly.withColumn("_month", month_number("snapshot_date")).select(
+        *CUSTOMER_MONTH,
+        "applied",
+        F.sum("count_click").over(recent).alias("click_rows"),
+        F.count("sum_click").over(recent).cast("int").alias("months_seen"),
+        *(mean.alias(name) for name, mean in means.items()),
+    ).where("applied")
     busy = busy_customers(applications)
     summarised = salted_join(applications.distinct(), summaries, CUSTOMER_MONTH, "left", busy, ["loan_id"])
     return summarised.select(*APPLICATION, "click_rows", "months_seen", *means).fillna(0, ["click_rows", "months_seen"])

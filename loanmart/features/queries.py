@@ -16,10 +16,10 @@ def application_financials_asof(spark: SparkSession, data_dir: str) -> DataFrame
     return history.latest_financials(mart.applications(), mart.read("silver_financials"))
 
 
-def clickstream_trailing_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six months of clickstream up to each application, summarised."""
+def clickstream_trailing_features(spark: SparkSession, data_dir: str, months: int = 6) -> DataFrame:
+    """The last months of clickstream up to each application, summarised."""
     mart = Mart.open(spark, data_dir)
-    return history.trailing_clickstream(mart.applications(), mart.read("silver_clickstream"))
+    return history.trailing_clickstream(mart.applications(), mart.read("silver_clickstream"), months)
 
 
 def prior_loan_features(spark: SparkSession, data_dir: str) -> DataFrame:

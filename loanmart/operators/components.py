@@ -6,11 +6,13 @@ The number of passes grows with the logarithm of the longest chain, and the edge
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanmart.operators.skew import HotKeys, find_hot_keys, salted_join
-from loanmart.sources.scratch import materialise
+from loanmart.sources.scratch import materialise, staged
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -44,8 +46,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For two columns of linked ids: each ``node`` that is not the least of its component, and that ``root``."""
     one, another = edges.columns
     links = edges.select(F.greatest(one, another).alias("node"), F.least(one, another).alias("other"))
-    links = materialise(links.where("node <> other").distinct())
-    while not _is_star_forest(links):
-        hubs = find_hot_keys(_both_ways(links), ["node"])
-        links = materialise(_small_star(_large_star(links, hubs).distinct(), hubs))
-    return links.withColumnRenamed("other", "root")
+    with ExitStack() as stored:
+        links = stored.enter_context(staged(links.where("node <> other").distinct()))
+        while not _is_star_forest(links):
+            hubs = find_hot_keys(_both_ways(links), ["node"])
+            # The edges of a pass are removed as soon as those of the next are written.
+            with stored.pop_all():
+                links = stored.enter_context(staged(_small_star(_large_star(links, hubs).distinct(), hubs)))
+        return materialise(links.withColumnRenamed("other", "root"))

@@ -14,6 +14,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanmart.schemas import quoted
+
 # Keys that take up less than this in their files form no group that is worth a job to find.
 SMALLEST_SKEWED_BYTES = 512 << 10
 
@@ -37,8 +39,11 @@ class HotKeys:
         return bool(self.parts)
 
     def holds_row(self) -> Column:
-        """Whether a row has one of the hot keys; never null."""
-        return _key_text(self.columns).isin(*self.parts)
+        """Whether a row has one of the hot keys; never null. For a single column the test reaches the scan."""
+        if len(self.columns) > 1:
+            return _key_text(self.columns).isin(*self.parts)
+        key = F.col(self.columns[0]).cast("string")
+        return key.isNull() | key.isin(*self.parts) if "" in self.parts else key.isNotNull() & key.isin(*self.parts)
 
     def _part_count(self) -> Column:
         counts = F.map_from_arrays(F.lit(list(self.parts)), F.lit(list(self.parts.values())))
@@ -101,7 +106,7 @@ def copy_spreader(rows: DataFrame) -> list[str | Column]:
     The number of the input partition does separate them and, unlike a row's position or a random
     number, is the same when a lost task runs again.
     """
-    return [F.spark_partition_id(), *rows.columns]
+    return [F.spark_partition_id(), *map(quoted, rows.columns)]
 
 
 def join_repeated(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, hot: HotKeys) -> DataFrame:

@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from loanmart.functions import cleaning
 from loanmart.operators import silver
-from loanmart.operators.rows import long_form
+from loanmart.operators.rows import long_form, name_positions
+from loanmart.schemas import quoted
 from loanmart.sources.scratch import materialise, small_frame
 
 _OUTLIER_BOUNDS = {
@@ -28,7 +29,7 @@ _LIMIT_SLACK = 1 + 1e-12
 
 
 def _with_raw_copies(bronze: DataFrame) -> DataFrame:
-    return bronze.selectExpr("*", *(f"`{name}` AS `raw_{name}`" for name in bronze.columns))
+    return bronze.withColumns({f"raw_{name}": F.col(quoted(name)) for name in bronze.columns})
 
 
 def _outcome(column: str, **conditions: Column) -> Column:
@@ -78,28 +79,38 @@ def repeated_keys(rows: DataFrame, id_column: str) -> DataFrame:
     return keys.agg(F.sum("count").alias("row_count"), F.count("*").alias("version_count")).where("row_count > 1")
 
 
-def _describe_within(rows: DataFrame, ranges: Mapping[str, tuple[float, float]]) -> dict[str, Row]:
-    """Statistics of the values that lie within each column's range; a column without any is absent."""
-    names = list(ranges)
-    lows, highs = (F.lit(list(limits))[F.col("position")] for limits in zip(*ranges.values(), strict=True))
-    kept = long_form(rows, names).where(F.col("value").between(lows, highs))
-    statistics = kept.groupBy("position").agg(
-        F.count("*").alias("values"),
+def _describe_within(counts: DataFrame, ranges: Mapping[str, tuple[float, float]]) -> dict[str, Row]:
+    """Statistics of the values that lie within each column's range; a column without any is absent.
+
+    Equally frequent values are summarised first, so that Spark's stable variance needs no weights.
+    """
+    inside = (F.when(F.col("name") == name, F.col("value").between(*limits)) for name, limits in ranges.items())
+    groups = counts.where(F.coalesce(*inside)).groupBy("name", "count").agg(
+        F.sum("count").alias("n"),
         F.min("value").alias("low"),
         F.max("value").alias("high"),
-        F.avg("value").alias("mean"),
-        F.stddev_pop("value").alias("deviation"),
+        F.avg("value").alias("own_mean"),
+        F.var_pop("value").alias("variance"),
+    )
+    of_column = Window.partitionBy("name")
+    centred = groups.withColumn("mean", F.sum(F.expr("n * own_mean")).over(of_column) / F.sum("n").over(of_column))
+    statistics = centred.groupBy("name", "mean").agg(
+        F.sum("n").alias("values"),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
+        F.expr("sqrt(sum(n * (variance + pow(own_mean - mean, 2))) / sum(n)) AS deviation"),
     )
-    return {names[row.position]: row for row in statistics.collect()}
+    return {row.name: row for row in statistics.collect()}
 
 
 def outlier_bounds(rows: DataFrame, columns: Sequence[str], deviations: float = 4, max_passes: int = 30) -> DataFrame:
     """The range of each column that is left when outliers are removed again and again (sigma clipping).
 
-    What is kept is always an interval, so a pass is one aggregate over the columns still shrinking
-    and no rows are ever rewritten.
+    The rows are read once and reduced to counts of their values. What is kept is always an interval, so
+    a pass is one aggregate over those counts.
     """
-    numbers = materialise(rows.select(*columns))
+    values = long_form(rows, columns).dropna().groupBy("position", "value").count()
+    numbers = materialise(name_positions(values, columns, "name"))
     initial = _describe_within(numbers, dict.fromkeys(columns, (-math.inf, math.inf)))
     kept, passes = dict(initial), dict.fromkeys(columns, 0)
     for _ in range(max_passes):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanmart.functions.dates import month_sequence, parse_date
@@ -83,15 +83,15 @@ def monthly_volumes(bronze: Mapping[str, DataFrame], settings: Settings) -> Data
     )
 
 
-def quarantine_rejects(feeds: Feeds, settings: Settings, folder: str) -> DataFrame:
+def quarantine_rejects(spark: SparkSession, raw: Mapping[str, DataFrame], settings: Settings, folder: str) -> DataFrame:
     """Store whole, under ``folder/<feed>``, the rows that no snapshot takes; list them with the reason."""
 
     def quarantine(feed: Feed) -> DataFrame:
-        table = WholeTable(feeds.spark, f"{folder}/{feed.name}", {**feed.raw_schema, "reason": "STRING"})
-        table.replace(rejected_rows(feeds.read(feed), feed, settings).hint("rebalance"))
+        table = WholeTable(spark, f"{folder}/{feed.name}", {**feed.raw_schema, "reason": "STRING"})
+        table.replace(rejected_rows(raw[feed.name], feed, settings).hint("rebalance"))
         return table.read().withColumn("feed", F.lit(feed.name))
 
-    rejects = union_all(run_each(feeds.spark, quarantine, FEEDS.values()))
+    rejects = union_all(run_each(spark, quarantine, FEEDS.values()))
     return rejects.selectExpr("feed", "loan_id", "customer_id", "snapshot_date AS raw_date", "reason")
 
 

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from loanmart.operators.rows import union_all
 from loanmart.parallel import run_each
+from loanmart.plans.catalog import TABLES
 from loanmart.plans.mart import Mart
 from loanmart.quality import cleaned, identities, intake, training
 from loanmart.schemas import CLICKSTREAM, FEEDS, LOANS, SILVER_FINANCIALS, Feed, numeric_columns
+from loanmart.sources.tables import columns_in_files
 
 
 def _bronze_tables(mart: Mart) -> dict[str, DataFrame]:
@@ -35,9 +37,10 @@ def snapshot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the feed rows that no snapshot takes, and list them with the reason."""
+    """Quarantine the feed rows and late rows that no snapshot takes, and list them with the reason."""
     mart = Mart.open(spark, data_dir)
-    return intake.quarantine_rejects(mart.feeds, mart.settings, mart.output_folder("quarantine"))
+    raw = {name: mart.feed_rows(feed) for name, feed in FEEDS.items()}
+    return intake.quarantine_rejects(spark, raw, mart.settings, mart.output_folder("quarantine"))
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +93,8 @@ def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows whose label lies too early or too late after their features."""
     mart = Mart.open(spark, data_dir)
+    for name in filter(mart.stores, ("feature_store", "model_dataset")):
+        training.check_feature_columns(set(columns_in_files(mart.read(name))) - set(TABLES[name].schema))
     return training.misaligned_labels(mart.read("feature_store"), mart.read("label_store"), mart.settings.label)
 
 

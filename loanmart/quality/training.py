@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation
@@ -50,14 +51,19 @@ def coverage(aligned: DataFrame, attributes: DataFrame, financials: DataFrame, l
     ).where("applications > 0")
 
 
+def check_feature_columns(columns: Iterable[str]) -> None:
+    """Raise :class:`LeakageError` if any of the columns is personal or a loan's outcome."""
+    if forbidden := FORBIDDEN_FEATURES.intersection(map(str.lower, columns)):
+        raise LeakageError(f"Not allowed as features: {', '.join(sorted(forbidden))}")
+
+
 def misaligned_labels(features: DataFrame, labels: DataFrame, definition: LabelDefinition) -> DataFrame:
     """The training rows whose label does not lie the defined number of months after their features.
 
     Two graver faults raise :class:`LeakageError` instead of being listed: a personal or outcome column
     among the features, and clickstream from after its application, whether or not the loan has a label.
     """
-    if forbidden := FORBIDDEN_FEATURES & {name.lower() for name in features.columns}:
-        raise LeakageError(f"Not allowed as features: {', '.join(sorted(forbidden))}")
+    check_feature_columns(features.columns)
     applications = features.groupBy("loan_id", "feature_snapshot_date").agg(
         F.count("*").alias("feature_rows"), F.max("clickstream_snapshot_date").alias("latest_click")
     )

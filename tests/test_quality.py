@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loanmart.features.monitoring import PERCENT_POINTS, sketch_quantiles
 from loanmart.features.queries import approx_feature_quantiles
+from loanmart.plans.backfill import backfilled_mart
 from loanmart.quality import queries
 from loanmart.quality.cleaned import outlier_bounds
 from loanmart.quality.intake import estimate_customers, heavy_customers
@@ -120,6 +121,14 @@ def test_leakage_stops_the_audit(spark):
             misaligned_labels(frame(spark, FEATURE_STORE, [{"loan_id": loan_id, **dates}]), labels, STANDARD_LABEL)
 
 
+def test_the_audit_sees_a_personal_column_in_any_stored_file(spark, dirty_dir):
+    mart = backfilled_mart(spark, dirty_dir, "feature_store")
+    leaking = mart.read("feature_store").limit(1).withColumn("ssn", F.lit("made up"))
+    leaking.write.parquet(mart.table("feature_store").path, mode="append", partitionBy="feature_snapshot_date")
+    with pytest.raises(LeakageError, match="ssn"):
+        queries.leakage_audit(spark, mart.root)
+
+
 def test_rejected_rows_are_quarantined_whole(spark, stored_mart):
     listed = queries.ingest_rejects(spark, stored_mart.root).where("feed = 'financials'").count()
     stored = spark.read.parquet(f"{stored_mart.root}/quarantine/financials")

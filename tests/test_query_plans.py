@@ -8,6 +8,8 @@ from datetime import date
 import pytest
 
 from loanmart import Mart
+from loanmart.operators.applications import align_clickstream
+from loanmart.operators.skew import HotKeys
 from loanmart.registry import QUERIES
 from loanmart.schemas import FEEDS
 from loanmart.session import configured
@@ -46,6 +48,20 @@ def test_the_clickstream_lookup_pairs_no_rows_and_shuffles_the_history_once(view
     assert found[: found.index("Window")].count("Exchange") == 1
 
 
+def test_the_salted_lookup_pushes_its_hot_keys_to_the_scan_and_still_pairs_no_rows(stored_mart):
+    busy = HotKeys(["customer_id"], {"C1": 4, "C2": 2})
+    plan = plan_of(align_clickstream(stored_mart.applications(), stored_mart.read("silver_clickstream"), busy))
+    assert len(re.findall(r"PushedFilters: .*In\(customer_id, \[C1,C2\]", plan)) == 2
+    assert re.search(r"hashpartitioning\(customer_id#\d+, _part#", plan)
+    assert not [step for step in steps(plan) if "Join" in step]
+
+
+def test_trailing_clicks_are_summed_before_they_meet_the_applications(spark, views):
+    found = steps(plan_of(QUERIES["clickstream_trailing_features"](spark, views.feeds.folder)))
+    (join,) = (place for place, step in enumerate(found) if "Join" in step)
+    assert found.index("Union") < found.index("Window") < join
+
+
 @pytest.mark.parametrize("name", ["ledger_reconciliation", "delinquency_spells", "loan_history_gaps"])
 def test_loan_histories_need_one_shuffle(spark, views, name):
     assert steps(plan_of(QUERIES[name](spark, views.feeds.folder))).count("Exchange") == 1
