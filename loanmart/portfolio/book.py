@@ -28,11 +28,16 @@ def aging(months: DataFrame) -> DataFrame:
     return buckets.withColumns(shares)
 
 
+def with_next_bucket(months: DataFrame) -> DataFrame:
+    """Add ``to_bucket``, where each loan stands in the month after."""
+    return months.withColumn("to_bucket", F.coalesce(months_later("bucket", 1), F.lit(NOT_REPORTED)))
+
+
 def bucket_moves(months: DataFrame, last_month: date) -> DataFrame:
     """How loans move between buckets from each month to the next, as far as ``last_month`` shows it."""
-    moved = months.withColumn("to_bucket", F.coalesce(months_later("bucket", 1), F.lit(NOT_REPORTED)))
     moves = (
-        moved.where(F.add_months("snapshot_date", 1) <= last_month)
+        with_next_bucket(months)
+        .where(F.add_months("snapshot_date", 1) <= last_month)
         .groupBy("snapshot_date", F.col("bucket").alias("from_bucket"), "to_bucket")
         .agg(F.count("*").alias("loan_count"), F.sum("balance").alias("balance_total"))
     )

@@ -6,19 +6,19 @@ reporting. Spark reduces the book to that chain, which has seven states whatever
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from loanmart.functions.delinquency import BUCKET_FLOORS, UNKNOWN_BUCKET
-from loanmart.portfolio.book import NOT_REPORTED, bucket_moves
-from loanmart.portfolio.histories import one_row_per_month
-from loanmart.sources.scratch import small_frame
+from loanmart.portfolio.book import NOT_REPORTED, with_next_bucket
+from loanmart.sources.scratch import materialise, small_frame
 
-_DEFAULTED = "dpd_90_plus"
+DEFAULTED = "dpd_90_plus"
 _STATES = [*BUCKET_FLOORS, UNKNOWN_BUCKET, NOT_REPORTED]
 
 _FORECAST = {
@@ -28,68 +28,74 @@ _FORECAST = {
     "default_probability": "DOUBLE",
     "expected_default_balance": "DOUBLE",
 }
-_CHANCES = {"bucket": "STRING", "horizon_months": "INT", "default_probability": "DOUBLE"}
 
-# The impairment stage of each bucket, and how many months ahead each stage looks at most.
-_STAGES = {"current": 1, "dpd_1_29": 1, UNKNOWN_BUCKET: 2, "dpd_30_59": 2, "dpd_60_89": 2, _DEFAULTED: 3}
+# The impairment stage of each bucket, and how many months ahead the first stage looks at most.
+_STAGES = {"current": 1, "dpd_1_29": 1, UNKNOWN_BUCKET: 2, "dpd_30_59": 2, "dpd_60_89": 2, DEFAULTED: 3}
 _FIRST_STAGE_MONTHS = 12
-_LIFETIME_MONTHS = 360
+_HORIZON_BITS = 31
 
 
-def _pooled_moves(months: DataFrame, start: date) -> list[Row]:
+def _pooled_moves(moves: DataFrame, start: date) -> list[Row]:
     """Loans and balances per pair of buckets: those on ``start`` (``opening``), and all earlier months pooled."""
-    moves = bucket_moves(months.where(F.col("snapshot_date") <= start), date.max)
-    pairs = moves.groupBy((F.col("snapshot_date") == start).alias("opening"), "from_bucket", "to_bucket")
-    return pairs.agg(F.sum("loan_count").alias("loans"), F.sum("balance_total").alias("balance")).collect()
+    pairs = moves.groupBy((F.col("snapshot_date") == start).alias("opening"), "bucket", "to_bucket")
+    return pairs.agg(F.count("*").alias("loans"), F.sum("balance").alias("balance")).collect()
 
 
-def _default_chances(moves: Iterable[Row], horizon: int) -> list[tuple[str, int, float]]:
-    """For each bucket and 1 to ``horizon`` months ahead, the chance of being 90 days past due by then."""
+def _transition_matrix(moves: Iterable[Row]) -> np.ndarray:
     observed = np.zeros((len(_STATES), len(_STATES)))
     for move in moves:
-        if not move.opening and move.from_bucket != _DEFAULTED:
-            observed[_STATES.index(move.from_bucket), _STATES.index(move.to_bucket)] = move.loans
+        if not move.opening and move.bucket != DEFAULTED:
+            observed[_STATES.index(move.bucket), _STATES.index(move.to_bucket)] = move.loans
     # A state that was never seen to be left stays where it is.
     observed += np.diag(observed.sum(axis=1) == 0)
-    transition = observed / observed.sum(axis=1, keepdims=True)
-
-    rows = []
-    chances = np.eye(len(_STATES))[_STATES.index(_DEFAULTED)]
-    for ahead in range(1, horizon + 1):
-        chances = transition @ chances
-        rows += [(bucket, ahead, chance) for bucket, chance in zip(_STATES, chances.tolist(), strict=True)]
-    return rows
+    return observed / observed.sum(axis=1, keepdims=True)
 
 
 def forecast_defaults(months: DataFrame, start: date, horizon: int) -> DataFrame:
     """How much of each bucket on ``start`` is expected to be 90 days past due 1 to ``horizon`` months later."""
-    moves = _pooled_moves(months, start)
-    book = {move.from_bucket: move for move in moves if move.opening}
-    forecast = [
-        (bucket, ahead, book[bucket].loans, chance, chance * book[bucket].balance)
-        for bucket, ahead, chance in _default_chances(moves, horizon)
-        if bucket in book
-    ]
+    moves = _pooled_moves(with_next_bucket(months.where(F.col("snapshot_date") <= start)), start)
+    transition, chances, forecast = _transition_matrix(moves), np.eye(len(_STATES))[_STATES.index(DEFAULTED)], []
+    for ahead in range(1, horizon + 1):
+        chances = transition @ chances
+        for book in (move for move in moves if move.opening):
+            chance = float(chances[_STATES.index(book.bucket)])
+            forecast.append((book.bucket, ahead, book.loans, chance, chance * book.balance))
     return small_frame(months.sparkSession, forecast, _FORECAST)
 
 
-def loss_allowances(loans: DataFrame, reporting_date: date, loss_given_default: float) -> DataFrame:
-    """The expected credit loss of each loan with a balance on the reporting date, from silver loans.
+def _chances_within(horizon: str, transition: np.ndarray) -> Column:
+    """Each state's chance of default within any number of months: one jump of the chain per binary digit."""
+    jumps = json.dumps([np.linalg.matrix_power(transition, 1 << bit).tolist() for bit in range(_HORIZON_BITS)])
+    return F.expr(f"""aggregate(
+        filter(from_json('{jumps}', 'ARRAY<ARRAY<ARRAY<DOUBLE>>>'), (jump, bit) -> getbit({horizon}, bit) = 1),
+        array({", ".join(f"{state == DEFAULTED:d}D" for state in _STATES)}),
+        (chances, jump) -> transform(
+            jump, moves -> aggregate(zip_with(moves, chances, (a, b) -> a * b), 0D, (total, part) -> total + part)))""")
+
+
+def loss_allowances(months: DataFrame, reporting_date: date, loss_given_default: float) -> DataFrame:
+    """The expected loss of each loan with a balance on the reporting date, from loan months with their ``tenure``.
 
     Stage 1 (under 30 days past due) provides for the defaults of the next twelve months, stage 2
     for those of the whole remaining term, and stage 3 has defaulted. A loan at or past the end of
-    its term is given one more month.
+    its term is given one more month. The horizon already ends with the term, so loans that left the
+    book at the end of theirs do not count as leaving the chain.
     """
-    moves = _pooled_moves(one_row_per_month(loans), reporting_date)
-    chances = small_frame(loans.sparkSession, _default_chances(moves, _LIFETIME_MONTHS), _CHANCES)
-    reported = one_row_per_month(loans.where(F.col("snapshot_date") == reporting_date), tenure=F.max("tenure"))
+    known = with_next_bucket(months.where(F.col("snapshot_date") <= reporting_date))
+    moves = known.where((F.col("to_bucket") != NOT_REPORTED) | F.expr("mob < tenure"))
+    transition = _transition_matrix(_pooled_moves(moves, reporting_date))
     stage = F.coalesce(*(F.when(F.col("bucket") == bucket, number) for bucket, number in _STAGES.items()))
-    furthest = f"if(stage = 1, {_FIRST_STAGE_MONTHS}, {_LIFETIME_MONTHS})"
-    return (
-        reported.where("balance > 0")
+    furthest = f"if(stage = 1, {_FIRST_STAGE_MONTHS}, {2**_HORIZON_BITS - 1})"
+    book = (
+        months.where((F.col("snapshot_date") == reporting_date) & F.expr("balance > 0"))
         .withColumn("stage", stage)
         .withColumn("horizon_months", F.expr(f"int(least(greatest(bigint(tenure) - mob, 1), {furthest}))"))
-        .join(F.broadcast(chances), ["bucket", "horizon_months"])
-        .select("loan_id", "customer_id", "bucket", "stage", "horizon_months", "balance", "default_probability")
-        .withColumn("expected_loss", F.col("default_probability") * loss_given_default * F.col("balance"))
+        .select("loan_id", "customer_id", "bucket", "stage", "horizon_months", "balance")
+    )
+    by_bucket = F.map_from_arrays(F.lit(_STATES), _chances_within("horizon_months", transition))
+    chances = book.select("horizon_months").distinct().select("*", F.explode(by_bucket).alias("bucket", "chance"))
+    return book.join(materialise(chances), ["bucket", "horizon_months"]).select(
+        *book.columns,
+        F.col("chance").alias("default_probability"),
+        (F.col("chance") * loss_given_default * F.col("balance")).alias("expected_loss"),
     )

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanmart.plans.mart import Mart
-from loanmart.portfolio import book, forecast, histories
+from loanmart.portfolio import book, forecast, histories, losses
+from loanmart.sources.feeds import INPUT_TABLES
+from loanmart.sources.scratch import materialise, small_frame
 
 REPORTING_DATE = date(2025, 1, 1)
+BACKTEST_DATES = (date(2024, 1, 1), date(2024, 4, 1), date(2024, 7, 1), date(2024, 10, 1), REPORTING_DATE)
 
 
 def loan_months(spark: SparkSession, data_dir: str, until: date = date.max) -> DataFrame:
@@ -61,12 +66,38 @@ def roll_rate_forecast(
     return forecast.forecast_defaults(loan_months(spark, data_dir, start), start, horizon)
 
 
+def _months_with_term(mart: Mart, until: date) -> DataFrame:
+    return materialise(histories.one_row_per_month(mart.history("silver_loans", until), tenure=F.max("tenure")))
+
+
+def _recoveries(mart: Mart) -> DataFrame:
+    """The entries of the collections desk; none for a lender that does not export them."""
+    name = "loan_recoveries"
+    return mart.feeds.table(name) if mart.feeds.has(name) else small_frame(mart.spark, [], INPUT_TABLES[name])
+
+
 def expected_credit_loss(
-    spark: SparkSession, data_dir: str, reporting_date: date = REPORTING_DATE, loss_given_default: float = 0.45
+    spark: SparkSession, data_dir: str, reporting_date: date = REPORTING_DATE, loss_rate: float | None = None
 ) -> DataFrame:
-    """The impairment stage and the loss to provide for, for every loan on the book on a reporting date."""
-    loans = Mart.open(spark, data_dir).history("silver_loans", reporting_date)
-    return forecast.loss_allowances(loans, reporting_date, loss_given_default)
+    """The impairment stage and the loss to provide for on every loan, by default at the loss rate observed so far."""
+    mart = Mart.open(spark, data_dir)
+    months = _months_with_term(mart, reporting_date)
+    if loss_rate is None:
+        loss_rate = losses.observed_loss_rate(months, _recoveries(mart), reporting_date)
+    return forecast.loss_allowances(months, reporting_date, loss_rate)
+
+
+def loss_given_default(spark: SparkSession, data_dir: str, reporting_date: date = REPORTING_DATE) -> DataFrame:
+    """Each defaulted loan followed through recoveries and write-offs to the share of its exposure that was lost."""
+    months = loan_months(spark, data_dir, reporting_date)
+    return losses.realised_losses(months, _recoveries(Mart.open(spark, data_dir)), reporting_date)
+
+
+def credit_loss_backtest(spark: SparkSession, data_dir: str, dates: Sequence[date] = BACKTEST_DATES) -> DataFrame:
+    """The defaults and losses provided for in each quarter and stage, beside those that followed."""
+    mart = Mart.open(spark, data_dir)
+    last_month = max(mart.built_months("silver_loans"), default=mart.settings.loans_end)
+    return losses.backtest_allowances(_months_with_term(mart, last_month), _recoveries(mart), dates, last_month)
 
 
 def vintage_curves(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ import pytest
 from loanmart import LabelDefinition, Mart, run_backfill
 from loanmart.labels.alternatives import borrower_labels, ever_in_default
 from loanmart.portfolio import queries
-from loanmart.portfolio.forecast import loss_allowances
 from tests.awkward_rows import loan_row
 from tests.support import assert_rows, write_inputs
 
@@ -76,7 +75,7 @@ def test_loss_allowances_follow_the_observed_moves(spark, book):
     chances = [0.0, 0.0, 0.0]
     while len(chances) <= 7:
         chances.append(0.4 * chances[-1] + 0.2 * chances[-2] + 0.2)
-    allowances = loss_allowances(Mart.open(spark, book).history("silver_loans", JUNE), JUNE, loss_given_default=0.5)
+    allowances = queries.expected_credit_loss(spark, book, JUNE, loss_rate=0.5)
     assert_rows(
         allowances.select("loan_id", "stage", "horizon_months", "expected_loss"),
         [("failing", 3, 7, 500.0), *((loan, 1, 7, chances[7] * 350) for loan in ("cured", "patchy"))],
