@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -33,7 +34,7 @@ def training_rows(features: DataFrame, labels: DataFrame, cutoff: date) -> DataF
 def train_default_model(features: DataFrame, labels: DataFrame, cutoff: date) -> LogisticModel:
     """The model that could have been trained on ``cutoff``."""
     with staged(training_rows(features, labels, cutoff)) as known:
-        return fit_robust_logistic(known, FEATURES)
+        return replace(fit_robust_logistic(known, FEATURES), cutoff=cutoff)
 
 
 def with_outcome(scores: DataFrame, labels: DataFrame) -> DataFrame:

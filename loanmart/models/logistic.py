@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
@@ -28,6 +29,7 @@ _TERMS = {
     "coefficient": "DOUBLE",
     "lower_limit": "DOUBLE",
     "upper_limit": "DOUBLE",
+    "cutoff_date": "DATE",
 }
 
 # Clipping pulls in one of this many bins at each end: the outer 2.5%.
@@ -62,10 +64,14 @@ class Term(NamedTuple):
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """A fitted model. Its coefficients are None if the training rows lacked one of the labels."""
+    """A fitted model. Its coefficients are None if the training rows lacked one of the labels.
+
+    ``cutoff`` is the date up to which it knows outcomes, if it was trained as of one.
+    """
 
     terms: Sequence[Term]
     intercept: float | None
+    cutoff: date | None = None
 
     @property
     def is_fitted(self) -> bool:
@@ -82,15 +88,16 @@ class LogisticModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model as a table with one row per term."""
-        rows = [*self.terms, Term(_INTERCEPT, coefficient=self.intercept)]
+        rows = [(*term, self.cutoff) for term in [*self.terms, Term(_INTERCEPT, coefficient=self.intercept)]]
         model_table(spark, folder).replace(small_frame(spark, rows, _TERMS).coalesce(1))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LogisticModel:
         """The model that :meth:`save` stored in ``folder``."""
-        terms = {row.term: Term(*row) for row in model_table(spark, folder).read().collect()}
+        rows = model_table(spark, folder).read().collect()
+        terms = {row.term: Term(*row[:-1]) for row in rows}
         intercept = terms.pop(_INTERCEPT).coefficient
-        return cls(list(terms.values()), intercept)
+        return cls(list(terms.values()), intercept, rows[0].cutoff_date)
 
 
 def model_table(spark: SparkSession, folder: str) -> WholeTable:

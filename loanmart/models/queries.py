@@ -1,11 +1,13 @@
 """The modelling jobs. ``data_dir`` holds either raw feeds or a stored mart.
 
 Models and scores are stored under ``models/`` and ``scores/`` of a stored mart, else in scratch space.
+Reports on a model use the stored one and leave it as it is. They train one only if there is none.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from loanmart.features.monitoring import stability_index
 from loanmart.models import application_risk, clickstream, early_warning
 from loanmart.models.logistic import LogisticModel, fit_logistic, model_table
-from loanmart.models.scorecard import Scorecard, learn_scorecard
+from loanmart.models.scorecard import Scorecard, card_table, learn_scorecard
 from loanmart.models.strategy import cutoff_table
 from loanmart.plans.mart import Mart
 from loanmart.portfolio.queries import loan_months
@@ -27,12 +29,31 @@ WARNING_CUTOFF = date(2025, 1, 1)
 BACKTEST_CUTOFFS = (date(2024, 1, 1), date(2024, 4, 1), date(2024, 7, 1), date(2024, 10, 1))
 
 
-def _stored_default_model(mart: Mart, features: DataFrame, cutoff: date) -> LogisticModel:
+def _new_default_model(mart: Mart, features: DataFrame, cutoff: date) -> LogisticModel:
     folder = mart.output_folder("models/default_risk")
     application_risk.train_default_model(features, mart.read("label_store"), cutoff).save(mart.spark, folder)
     return LogisticModel.load(mart.spark, folder)
 
 
+def _default_model_in_use(mart: Mart, features: DataFrame) -> LogisticModel:
+    folder = mart.output_folder("models/default_risk")
+    is_stored = model_table(mart.spark, folder).exists()
+    return LogisticModel.load(mart.spark, folder) if is_stored else _new_default_model(mart, features, TRAINING_CUTOFF)
+
+
+def _new_scorecard(mart: Mart, features: DataFrame, cutoff: date) -> Scorecard:
+    folder = mart.output_folder("models/scorecard")
+    with staged(application_risk.training_rows(features, mart.read("label_store"), cutoff)) as known:
+        replace(learn_scorecard(known, FEATURES), cutoff=cutoff).save(mart.spark, folder)
+    return Scorecard.load(mart.spark, folder)
+
+
+def _scorecard_in_use(mart: Mart, features: DataFrame) -> Scorecard:
+    folder = mart.output_folder("models/scorecard")
+    is_stored = card_table(mart.spark, folder).exists()
+    return Scorecard.load(mart.spark, folder) if is_stored else _new_scorecard(mart, features, TRAINING_CUTOFF)
+
+
 def default_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of a penalised logistic model of default on the whole training table."""
     mart = Mart.open(spark, data_dir)
@@ -45,7 +66,7 @@ def default_scores(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_C
     """Train on the outcomes known at ``cutoff`` and score all applications from then on."""
     mart = Mart.open(spark, data_dir)
     features = mart.reusable("feature_store")
-    model = _stored_default_model(mart, features, cutoff)
+    model = _new_default_model(mart, features, cutoff)
     folder = mart.output_folder("scores/default_risk")
     table = PartitionedTable(spark, folder, application_risk.SCORES, "feature_snapshot_date")
     months = [month for month in mart.months("feature_store") if month >= cutoff]
@@ -53,14 +74,12 @@ def default_scores(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_C
     return table.read(months)
 
 
-def score_reason_codes(
-    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, reasons: int = 4
-) -> DataFrame:
-    """For each application from ``cutoff`` on, the features that raised its risk most."""
+def score_reason_codes(spark: SparkSession, data_dir: str, reasons: int = 4) -> DataFrame:
+    """For each application from the default model's cut-off on, the features that raised its risk most."""
     mart = Mart.open(spark, data_dir)
     features = mart.reusable("feature_store")
-    scored = features.where(F.col("feature_snapshot_date") >= cutoff)
-    return application_risk.reason_codes(_stored_default_model(mart, features, cutoff), scored, reasons)
+    model = _default_model_in_use(mart, features)
+    return application_risk.reason_codes(model, features.where(F.col("feature_snapshot_date") >= model.cutoff), reasons)
 
 
 def default_walk_forward(spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = BACKTEST_CUTOFFS) -> DataFrame:
@@ -72,21 +91,24 @@ def default_walk_forward(spark: SparkSession, data_dir: str, cutoffs: Sequence[d
 def points_scorecard(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Learn a points scorecard from the outcomes known at ``cutoff`` and score every application with it."""
     mart = Mart.open(spark, data_dir)
-    features, folder = mart.reusable("feature_store"), mart.output_folder("models/scorecard")
-    with staged(application_risk.training_rows(features, mart.read("label_store"), cutoff)) as known:
-        learn_scorecard(known, FEATURES).save(spark, folder)
-    return Scorecard.load(spark, folder).score(features)
+    features = mart.reusable("feature_store")
+    return _new_scorecard(mart, features, cutoff).score(features)
 
 
-def scorecard_cutoffs(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def scorecard_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approval and default rates that each minimum score gives on applications the scorecard never saw."""
-    unseen = points_scorecard(spark, data_dir, cutoff).where(F.col("feature_snapshot_date") >= cutoff)
-    return cutoff_table(application_risk.with_outcome(unseen, Mart.open(spark, data_dir).read("label_store")))
+    mart = Mart.open(spark, data_dir)
+    features = mart.reusable("feature_store")
+    card = _scorecard_in_use(mart, features)
+    unseen = card.score(features.where(F.col("feature_snapshot_date") >= card.cutoff))
+    return cutoff_table(application_risk.with_outcome(unseen, mart.read("label_store")))
 
 
 def scorecard_drift(spark: SparkSession, data_dir: str, baseline_year: int = 2023) -> DataFrame:
     """The monthly drift of the scorecard's scores from their distribution in the baseline year."""
-    return stability_index(points_scorecard(spark, data_dir), ["score"], baseline_year).drop("feature")
+    mart = Mart.open(spark, data_dir)
+    features = mart.reusable("feature_store")
+    return stability_index(_scorecard_in_use(mart, features).score(features), ["score"], baseline_year).drop("feature")
 
 
 def early_warning_scores(spark: SparkSession, data_dir: str, cutoff: date = WARNING_CUTOFF) -> DataFrame:

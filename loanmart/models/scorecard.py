@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from itertools import groupby
 from operator import itemgetter
 
@@ -34,7 +35,14 @@ _LEAST_INFORMATION_VALUE = 0.02
 _PENALTY = 0.0005
 
 _BASE = "base_points"
-_CARD = {"feature": "STRING", "above": "DOUBLE", "up_to": "DOUBLE", "is_missing": "BOOLEAN", "points": "INT"}
+_CARD = {
+    "feature": "STRING",
+    "above": "DOUBLE",
+    "up_to": "DOUBLE",
+    "is_missing": "BOOLEAN",
+    "points": "INT",
+    "cutoff_date": "DATE",
+}
 
 
 @dataclass(frozen=True)
@@ -61,10 +69,14 @@ class Characteristic:
 
 @dataclass(frozen=True)
 class Scorecard:
-    """Base points and the points of each characteristic. A higher score means a safer loan."""
+    """Base points and the points of each characteristic. A higher score means a safer loan.
+
+    ``cutoff`` is the date up to which it knows outcomes.
+    """
 
     base_points: int
     characteristics: Sequence[Characteristic]
+    cutoff: date | None = None
 
     def score(self, features: DataFrame) -> DataFrame:
         """Each application's score and the default probability it stands for.
@@ -83,7 +95,8 @@ class Scorecard:
             bins = zip([None, *each.edges], [*each.edges, None], each.levels, strict=True)
             rows += [(each.feature, above, up_to, False, points) for above, up_to, points in bins]
             rows.append((each.feature, None, None, True, each.if_missing))
-        card_table(spark, folder).replace(small_frame(spark, rows, _CARD).coalesce(1))
+        dated = [(*row, self.cutoff) for row in rows]
+        card_table(spark, folder).replace(small_frame(spark, dated, _CARD).coalesce(1))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Scorecard:
@@ -95,7 +108,7 @@ class Scorecard:
             Characteristic(feature, [row.up_to for row in bins[:-1]], [row.points for row in bins], missing.points)
             for feature, (*bins, missing) in by_feature.items()
         ]
-        return cls(base.points, characteristics)
+        return cls(base.points, characteristics, base.cutoff_date)
 
 
 def card_table(spark: SparkSession, folder: str) -> WholeTable:

@@ -17,10 +17,11 @@ from loanmart.models.scorecard import Scorecard, monotone_bins
 from loanmart.models.strategy import cutoff_table
 from loanmart.plans.backfill import backfilled_mart
 from loanmart.portfolio.histories import one_row_per_month
+from loanmart.portfolio.queries import credit_loss_backtest
 from loanmart.schemas import CLICKSTREAM, FEATURES, MEASURES
 from loanmart.sources.scratch import small_frame
 from loanmart.sources.tables import WholeTable
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, data_files, frame
 
 KEY = application_risk.APPLICATION_KEY
 
@@ -283,3 +284,23 @@ def test_components_stay_orthonormal_when_outliers_make_eigenvalues_tie(spark, s
 def test_there_are_no_components_without_variance(spark, copies):
     rows = frame(spark, CLICKSTREAM.schema, [{"fe_1": 5.0}, *[dict.fromkeys(MEASURES, 0.1)] * copies])
     assert clickstream.principal_components(rows, 5).isEmpty()
+
+
+def test_reports_use_the_stored_models_and_leave_them_alone(spark, dirty_dir):
+    mart, cutoff = backfilled_mart(spark, dirty_dir, "feature_store", "label_store"), date(2025, 1, 1)
+    queries.points_scorecard(spark, mart.root, cutoff)
+    queries.default_scores(spark, mart.root, cutoff)
+    stored = data_files(mart.output_folder("models"))
+
+    unseen = mart.read("feature_store", [cutoff]).select("loan_id", "feature_snapshot_date").dropna().distinct()
+    assert_rows(queries.score_reason_codes(spark, mart.root).select(*unseen.columns).distinct(), unseen)
+    assert max(row.approved for row in queries.scorecard_cutoffs(spark, mart.root).collect()) == unseen.count()
+    assert not queries.scorecard_drift(spark, mart.root).isEmpty()
+    assert data_files(mart.output_folder("models")) == stored
+
+
+def test_allowances_match_the_defaults_that_followed_in_each_stage(spark, large_mart):
+    backtest = credit_loss_backtest(spark, large_mart.root, [date(2024, 7, 1), date(2025, 1, 1)]).collect()
+    assert len(backtest) == 6
+    for row in backtest:
+        assert row.expected_defaults == pytest.approx(row.realised_defaults, rel={1: 0.2, 2: 0.1, 3: 0}[row.stage])
