@@ -68,30 +68,21 @@ def _meeting_lines(lines: DataFrame, work: Workspace) -> DataFrame:
     return work.table(segments.join(busy.hint("shuffle_hash"), "key", "left_semi")).union(hits)
 
 
-def _tiles(members: DataFrame, rows: DataFrame, tile_lines: int, work: Workspace) -> DataFrame:
-    """The lines of each bucket in corpus order, once to be searched for and once to be searched in.
+def _parts(lines: DataFrame, tile_lines: int, name: str) -> DataFrame:
+    return lines.groupBy("key").agg(F.ceil(F.count("*") / tile_lines).cast("int").alias(name))
 
-    A large bucket is cut into parts, and every two parts make a tile that any task can work on.
-    """
-    parts = work.table(members.groupBy("key").agg(F.ceil(F.count("*") / tile_lines).cast("int").alias("parts")))
-    wanted = members.join(parts, "key").groupBy(*DOC_KEY).agg(F.expr("collect_set((key, parts, line_no)) AS wanted"))
-    fetched = rows.join(work.table(wanted).hint("shuffle_hash"), DOC_KEY).withColumn("lines", F.split("text", "\n"))
-    lines = fetched.selectExpr(*DOC_KEY, "inline(transform(wanted, it -> struct(it, lines[it.line_no] AS line)))")
-    dealt = lines.toDF(*DOC_KEY, "member", "line").selectExpr(
-        *DOC_KEY,
-        "member.key",
-        "member.line_no",
-        "line",
-        "pmod(hash(line), member.parts) AS own",
-        "explode(sequence(0, member.parts - 1)) AS other",
-    )
-    roles = "stack(2, own, other, true, other, own, false) AS (earlier_part, later_part, is_stored)"
-    ordered = [*_TILE, *_PLACE, "is_stored"]
-    return dealt.selectExpr("*", roles).select(*ordered, "line").repartition(*_TILE).sortWithinPartitions(*ordered)
+
+def _with_text(members: DataFrame, rows: DataFrame, tile_lines: int, work: Workspace) -> DataFrame:
+    """The members with their ``line``, and the number of ``parts`` into which their bucket must be cut."""
+    sized = members.join(work.table(_parts(members, tile_lines, "parts")), "key")
+    wanted = work.table(sized.groupBy(*DOC_KEY).agg(F.expr("collect_set((key, parts, line_no)) AS wanted")))
+    fetched = rows.join(wanted.hint("shuffle_hash"), DOC_KEY).withColumn("lines", F.split("text", "\n"))
+    picked = "inline(transform(wanted, member -> named_struct('member', member, 'line', lines[member.line_no])))"
+    return work.table(fetched.selectExpr(*DOC_KEY, picked).select(*DOC_KEY, "member.*", "line"))
 
 
-def _near_repeats(tiles: DataFrame, edits: int) -> DataFrame:
-    """The places of lines that have a close earlier line. No pairs are ever made."""
+def _search_tiles(stored: DataFrame, sought: DataFrame, edits: int) -> DataFrame:
+    """The places of the ``sought`` lines whose tile holds a close, earlier ``stored`` line. No pairs are made."""
 
     def search(rows: Iterator[tuple]) -> Iterator[tuple]:
         for _, tile in groupby(rows, lambda row: row[: len(_TILE)]):
@@ -102,7 +93,35 @@ def _near_repeats(tiles: DataFrame, edits: int) -> DataFrame:
                 elif earlier.has_close(line):
                     yield tuple(place)
 
-    return map_rows(tiles, search, f"{DOC_KEY_DDL}, line_no INT")
+    def in_role(lines: DataFrame, is_stored: bool) -> DataFrame:
+        return lines.select(*_TILE, *_PLACE, F.lit(is_stored).alias("is_stored"), "line")
+
+    tiles = in_role(stored, True).union(in_role(sought, False)).repartition(*_TILE)
+    return map_rows(tiles.sortWithinPartitions(*_TILE, *_PLACE, "is_stored"), search, f"{DOC_KEY_DDL}, line_no INT")
+
+
+def _near_repeats(lines: DataFrame, edits: int, tile_lines: int, work: Workspace) -> DataFrame:
+    """The places of the lines that have a close earlier line in one of their buckets.
+
+    Each part of a bucket is first searched on its own, which settles most of a crowd of similar lines.
+    Only the lines still open are then sought in all the other parts, in tiles that any task can take.
+    """
+
+    def own(parts: str) -> Column:
+        return F.pmod(F.hash("line"), parts)
+
+    def every(parts: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+
+    alone = lines.withColumns({"earlier_part": own("parts"), "later_part": own("parts")})
+    found, crowded = work.table(_search_tiles(alone, alone, edits)), lines.where("parts > 1")
+    if crowded.isEmpty():
+        return found
+    unsettled = work.table(crowded.join(found, _PLACE, "left_anti"))
+    sizes = work.table(_parts(unsettled, tile_lines, "open_parts"))
+    stored = crowded.join(sizes, "key").withColumns({"earlier_part": own("parts"), "later_part": every("open_parts")})
+    sought = unsettled.join(sizes, "key").withColumns({"earlier_part": every("parts"), "later_part": own("open_parts")})
+    return found.union(work.table(_search_tiles(stored, sought, edits)))
 
 
 def _rewritten(lines: Column) -> Column:
@@ -123,7 +142,8 @@ def _deduplicated(docs: DataFrame, max_edits: int, min_chars: int, tile_lines: i
     rows = keyed(docs)
     with workspace(docs.sparkSession) as work:
         lines = work.table(_first_occurrences(rows, max_edits, min_chars))
-        near = work.table(_near_repeats(_tiles(_meeting_lines(lines, work), rows, tile_lines, work), max_edits))
+        members = _with_text(_meeting_lines(lines, work), rows, tile_lines, work)
+        near = _near_repeats(members, max_edits, tile_lines, work)
         originals = lines.join(near.hint("shuffle_hash"), _PLACE, "left_anti")
         staying = lasting(originals.groupBy(*DOC_KEY).agg(F.collect_list("line_no").alias("staying")))
     joined = rows.join(staying.hint("shuffle_hash"), DOC_KEY, "left")
