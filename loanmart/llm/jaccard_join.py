@@ -3,6 +3,7 @@
 Texts with the same shingles collapse into one node first. Nodes that share a MinHash band are gathered
 into blocks of bounded size, and two blocks are compared only if some band occurs in both. Every pair of
 nodes thus belongs to one tile, whose task reports counts of links and a spanning forest, never the pairs.
+A crowd of lightly edited copies is proved to be linked throughout by one comparison per copy.
 """
 
 from __future__ import annotations
@@ -16,13 +17,15 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from loanmart.llm.documents import DOC_KEY, DOC_KEY_DDL, keyed, text_or_empty, unpacked
-from loanmart.llm.minhash import Similarity
+from loanmart.llm.minhash import Similarity, consensus
 from loanmart.llm.tasks import map_rows
 from loanmart.llm.workspace import Workspace, lasting, workspace
 from loanmart.operators.components import connected_components
 
 # What a node weighs besides its shingles, which bounds the number of short texts in a block.
 _NODE_WEIGHT = 256
+# Any set of shingles is a valid pivot. More texts only make it a more central one.
+_CONSENSUS_TEXTS = 7
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -41,21 +44,53 @@ def _nodes(sketches: DataFrame) -> DataFrame:
     return grouped.select(F.monotonically_increasing_id().alias("node"), "digest", "copies", "first.*")
 
 
-def _placed(nodes: DataFrame, block_weight: int, work: Workspace) -> DataFrame:
-    """The nodes that have candidates, each with its ``block`` and the ``partners`` that this block meets.
-
-    A node follows the least node it shares any band with, so that near copies mostly share their blocks.
-    """
+def _bucket_members(nodes: DataFrame, work: Workspace) -> DataFrame:
+    """Each ``node`` and ``band`` that it shares, with the least node in that band as ``leader``."""
     entries = nodes.select("node", F.explode("bands").alias("band"))
     buckets = entries.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
-    members = work.table(entries.join(work.table(buckets.where("size > 1").drop("size")).hint("shuffle_hash"), "band"))
+    return work.table(entries.join(work.table(buckets.where("size > 1").drop("size")).hint("shuffle_hash"), "band"))
+
+
+def _followers(nodes: DataFrame, members: DataFrame, texts: DataFrame, block_weight: int, work: Workspace) -> DataFrame:
+    """The nodes that have candidates, with their text, their ``leader`` and their ``part`` of its ``parts``.
+
+    A node follows the least node it shares any band with, so that near copies mostly have one leader.
+    """
     leaders = members.groupBy("node").agg(F.min("leader").alias("leader"))
-    followers = work.table(nodes.select("node", "copies", "weight", *DOC_KEY).join(leaders, "node"))
-    parts = work.table(followers.groupBy("leader").agg(F.ceil(F.sum("weight") / block_weight).alias("parts")))
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("node"), "parts")).alias("block")
-    blocks = work.table(followers.join(parts, "leader").select("node", "copies", *DOC_KEY, block))
-    present = work.table(members.join(blocks, "node").select("band", "block").distinct())
-    meetings = present.join(present.withColumnRenamed("block", "partner"), "band")
+    led = work.table(nodes.select("node", "copies", "weight", *DOC_KEY).join(leaders, "node"))
+    sizes = work.table(led.groupBy("leader").agg(F.ceil(F.sum("weight") / block_weight).alias("parts")))
+    fetched = texts.join(led.join(sizes, "leader").hint("shuffle_hash"), DOC_KEY).dropDuplicates(["node"])
+    part = F.pmod(F.xxhash64("node"), "parts").alias("part")
+    return work.table(fetched.select("leader", part, "parts", "node", "copies", "text"))
+
+
+def _cores(followers: DataFrame, similarity: Similarity) -> DataFrame:
+    """In each crowd too large for one block, the nodes so near its consensus that all of them are linked."""
+
+    def find(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (leader, _, is_sample), group in groupby(rows, lambda row: row[:3]):
+            members = [(node, copies, similarity.shingles(text)) for *_, node, copies, text in group]
+            if is_sample:
+                pivot = consensus([shingles for *_, shingles in members])
+            else:
+                yield from ((leader, node, copies) for node, copies, own in members if similarity.is_core(own, pivot))
+
+    crowded = followers.where("parts > 1")
+    place = F.row_number().over(Window.partitionBy("leader").orderBy("node"))
+    sample = crowded.withColumn("place", place).where(F.col("place") <= _CONSENSUS_TEXTS).drop("place")
+    for_each_part = sample.withColumns({"part": F.expr("explode(sequence(0, parts - 1))"), "is_sample": F.lit(True)})
+    rows = for_each_part.unionByName(crowded.withColumn("is_sample", F.lit(False))).repartition("leader", "part")
+    ordered = rows.sortWithinPartitions("leader", "part", F.desc("is_sample"))
+    columns = ["leader", "part", "is_sample", "node", "copies", "text"]
+    return map_rows(ordered.select(*columns), find, "core BIGINT, node BIGINT, copies BIGINT")
+
+
+def _placed(followers: DataFrame, members: DataFrame, cores: DataFrame, work: Workspace) -> DataFrame:
+    """The followers with their ``block`` and the ``partners`` that it meets. Blocks of one core need not meet."""
+    block = F.xxhash64("leader", "part", F.isnull("core"))
+    blocks = followers.join(cores.drop("copies"), "node", "left").withColumn("block", block)
+    present = work.table(members.drop("leader").join(blocks, "node").select("band", "block", "core").distinct())
+    meetings = present.join(present.toDF("band", "partner", "its_core"), "band").where("(core = its_core) IS NOT TRUE")
     return blocks.join(work.table(meetings.groupBy("block").agg(F.collect_set("partner").alias("partners"))), "block")
 
 
@@ -70,7 +105,7 @@ def _least_reachable(count: int, ones: np.ndarray, others: np.ndarray) -> np.nda
     return roots
 
 
-def _compare_tiles(placed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _compare_tiles(placed: DataFrame, similarity: Similarity) -> DataFrame:
     """For each tile and linked ``node`` in it: to how many documents it ``links`` there, and a ``relative``."""
 
     def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -84,21 +119,29 @@ def _compare_tiles(placed: DataFrame, texts: DataFrame, similarity: Similarity)
             roots = _least_reachable(len(nodes), ones, others)
             yield from ((nodes[place], nodes[roots[place]], int(links[place])) for place in np.flatnonzero(links))
 
-    fetched = texts.join(placed.hint("shuffle_hash"), DOC_KEY).dropDuplicates(["node"])
-    tiles = fetched.withColumn("partner", F.explode("partners")).selectExpr(
+    tiles = placed.withColumn("partner", F.explode("partners")).selectExpr(
         "least(block, partner) AS low", "greatest(block, partner) AS high", "block", "node", "copies", "text"
     )
     ordered = tiles.repartition("low", "high").sortWithinPartitions("low", "high", "block", "node")
     return map_rows(ordered, compare, "node BIGINT, relative BIGINT, links BIGINT")
 
 
+def _links(nodes: DataFrame, texts: DataFrame, similarity: Similarity, block_weight: int, work: Workspace) -> DataFrame:
+    members = _bucket_members(nodes, work)
+    followers = _followers(nodes, members, texts, block_weight, work)
+    cores = work.table(_cores(followers, similarity))
+    totals = cores.groupBy("core").agg(F.min("node").alias("relative"), F.sum("copies").alias("total"))
+    in_cores = cores.join(work.table(totals), "core").selectExpr("node", "relative", "total - copies AS links")
+    return work.table(_compare_tiles(_placed(followers, members, cores, work), similarity).union(in_cores))
+
+
 def _classified(docs: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
     """Each row's key and ``doc_id``, ``n_links``, ``class_size`` and the ``head`` document of its class."""
     texts = keyed(docs).select(*DOC_KEY, "doc_id", text_or_empty().cast("binary").alias("text"))
     with workspace(docs.sparkSession) as work:
         sketches = work.table(_sketches(texts, similarity))
         nodes = work.table(_nodes(sketches))
-        found = work.table(_compare_tiles(_placed(nodes, block_weight, work), texts, similarity))
+        found = _links(nodes, texts, similarity, block_weight, work)
         roots = connected_components(found.select("node", "relative"))
         linked = found.groupBy("node").agg(F.sum("links").alias("links"))
         rooted = work.table(

@@ -76,14 +76,28 @@ class Similarity:
         logs = (math.log(math.comb(trials, hits)) + hits * hit + (trials - hits) * miss for hits in range(trials))
         return list(accumulate(map(math.exp, logs)))
 
-    def sketch(self, text: bytes) -> Sketch:
+    def shingles(self, text: bytes) -> np.ndarray:
         """A text with too few words for a shingle, or none, has them all as its only one."""
         words = np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64)
         hashes = np.ones(max(len(words) - self.shingle_words + 1, 1), np.uint64)
         for place in range(min(self.shingle_words, len(words))):
             hashes = (hashes ^ words[place : place + len(hashes)]) * _SCRAMBLE
         hashes.sort()
-        shingles = hashes[np.append(True, hashes[1:] != hashes[:-1])]
+        return hashes[np.append(True, hashes[1:] != hashes[:-1])]
+
+    def is_core(self, shingles: np.ndarray, pivot: np.ndarray) -> bool:
+        """Whether a text is so near a pivot that it is linked to every other such text.
+
+        Two texts share at least the pivot less what either lacks, and hold at most the pivot and what either
+        adds. The test leaves each of them half of the slack that the threshold allows between those two.
+        """
+        shared = len(np.intersect1d(shingles, pivot, assume_unique=True))
+        lacking, added = len(pivot) - shared, len(shingles) - shared
+        return (len(pivot) - 2 * lacking) / (len(pivot) + 2 * added) >= self.threshold
+
+    def sketch(self, text: bytes) -> Sketch:
+        """The shingles, MinHash values and band keys of a text."""
+        shingles = self.shingles(text)
         short, multipliers = (shingles >> np.uint64(32)).astype(np.uint32), self._multipliers.astype(np.uint32).ravel()
         values = np.full(len(multipliers), np.iinfo(np.uint32).max, np.uint32)
         for start in range(0, len(short), _SHINGLES_AT_ONCE):
@@ -120,6 +134,12 @@ class Similarity:
         return ones[linked], others[linked]
 
 
+def consensus(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """The shingles that most of the sets hold."""
+    shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
+    return shingles[2 * counts > len(sets)]
+
+
 def _overlaps(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:
     """How many shingles each left set shares with each right one, as a product of incidence matrices."""
     common = np.intersect1d(np.concatenate(left), np.concatenate(right))

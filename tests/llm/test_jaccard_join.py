@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from loanmart.llm import jaccard_join
 from loanmart.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from loanmart.llm.minhash import Similarity
 from tests.llm.samples import ODD_TEXTS, documents, prose, words_of
@@ -46,6 +47,19 @@ def test_links_and_classes_are_exact(spark, block_weight):
     assert_rows(similarity_classes(documents(spark, enumerate(texts)), block_weight=block_weight), brute_force(texts))
 
 
+def test_a_crowd_of_lightly_edited_copies_needs_no_comparison_of_pairs(spark, monkeypatch):
+    draw, compared, compare = random.Random(14), [], jaccard_join._compare_tiles
+
+    def counting(placed, similarity):
+        compared.append(placed.count())
+        return compare(placed, similarity)
+
+    monkeypatch.setattr(jaccard_join, "_compare_tiles", counting)
+    docs = documents(spark, [(number, varied(prose("crowd", 150), 1, draw)) for number in range(600)])
+    assert_rows(similarity_classes(docs, block_weight=10_000), [(number, 0, 599, 600) for number in range(600)])
+    assert compared == [0]
+
+
 def test_one_row_of_each_class_stays_even_among_repeated_rows_and_null_ids(spark):
     text, other, nameless = (prose(seed, 200) for seed in range(3))
     docs = documents(spark, [(None, text), (4, text + " more"), (4, text + " more"), (4, other), (None, nameless)])
