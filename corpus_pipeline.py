@@ -15,7 +15,7 @@ from loanmart.llm.mixing import mix
 from loanmart.llm.quality import keep_good_documents
 from loanmart.llm.queries import PIECE_MODEL, TRAINING_MIX, read_documents, tokenizer_file
 from loanmart.llm.sentence_pieces import encode_pieces
-from loanmart.llm.workspace import lasting
+from loanmart.llm.workspace import lasting, workspace
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,6 +55,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` in a folder, writing each result to the shared folder as Parquet."""
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = lasting(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with workspace(spark) as work:
+        for stage in earlier:
+            docs = work.table(stage(spark, docs, sf_dir))
+        return lasting(last(spark, docs, sf_dir))
