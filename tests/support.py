@@ -48,8 +48,8 @@ def write_rows(path: Path, table: str, rows: list[dict]) -> None:
 def run_sql(data_dir: str | Path, sql: str) -> duckdb.DuckDBPyRelation:
     """Run DuckDB SQL over the input tables in a folder."""
     database = duckdb.connect()
-    for table in INPUT_TABLES:
-        database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+    for table in Path(data_dir).glob("*.parquet"):
+        database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
     return database.sql(sql)
 
 
