@@ -7,7 +7,6 @@ import html
 import re
 from collections import Counter
 
-import duckdb
 import pyarrow.parquet as pq
 import pytest
 
@@ -16,7 +15,7 @@ from loanmart.llm import queries
 from loanmart.llm.workspace import lasting
 from tests.llm import test_jaccard_join, test_substring_dedup
 from tests.llm.samples import ODD_TEXTS, documents, prose
-from tests.support import assert_rows, run_cases
+from tests.support import assert_matches_sql, assert_rows, run_cases
 
 QUERIES = {
     query.__name__: query
@@ -65,10 +64,7 @@ def test_an_empty_table_gives_an_empty_result(empty_corpus_runs, name):
     ids=["exact_duplicates", "archived_pages"],
 )
 def test_query_equals_its_sql(spark, sample, query, sql):
-    database = duckdb.connect()
-    for table in ("documents", "pages"):
-        database.execute(f"CREATE VIEW {table} AS FROM '{sample}/{table}.parquet'")
-    assert_rows(query(spark, sample), database.sql(sql).fetchall())
+    assert_matches_sql(query(spark, sample), sample, sql)
 
 
 def test_repeated_passages_equal_brute_force(spark, sample):
