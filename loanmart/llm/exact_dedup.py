@@ -85,6 +85,8 @@ class ExactDeduplicator:
         # As a pattern, the path may name a single file as well as a folder.
         pattern = re.sub(r"(\w)/*$", r"[\1]", self.source)
         reader = self.spark.readStream.schema(_DOCUMENTS).option("maxFilesPerTrigger", self.files_per_batch)
+        # By default a file that is dated a week before another would be passed over.
+        reader = reader.option("maxFileAge", "36500d")
         claims = self._claims(_located(reader.parquet(pattern))).select(
             "*", "claim.file", F.expr("struct(now() AS seen_at, claim.file AS file, claim.row AS row) AS sighting")
         )
@@ -153,5 +155,7 @@ class ExactDeduplicator:
         return self.spark.read.schema(_LOGS[name]).parquet(path)
 
     def _log(self, name: str) -> DataFrame:
-        paths = [f"{self.folder}/{name}"] if Folder(self.spark, self.folder).has(name) else []
-        return self.spark.read.schema(_LOGS[name]).parquet(*paths).drop("batch")
+        """The entries of the batches whose last log is complete."""
+        finished = Folder(self.spark, self.folder).count("collisions/batch=*/_SUCCESS")
+        paths = [f"{self.folder}/{name}/batch={batch}" for batch in range(finished)]
+        return self.spark.read.schema(_LOGS[name]).parquet(*paths)
