@@ -14,7 +14,8 @@ from loanmart.llm.quality import judge_quality
 from loanmart.llm.sentence_pieces import encode_pieces
 from loanmart.llm.style_tree import extract_main_text
 from loanmart.llm.substring_dedup import remove_repeated_passages
-from loanmart.llm.token_files import Tokenization, read_token_files, write_token_files
+from loanmart.llm.token_files import read_token_files, write_token_files
+from loanmart.llm.tokenization import Tokenization
 from loanmart.llm.warc import capture_index, read_archives, write_archives
 from loanmart.sources.scratch import scratch_folder
 
@@ -102,7 +103,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Write the token ids of all documents as compressed files, and describe what is read back."""
-    files, tokenization = scratch_folder(spark), Tokenization(tokenizer_file(WORD_TOKENIZER), 1, drops_white_space=True)
+    files, tokenization = scratch_folder(spark), Tokenization(tokenizer_file(WORD_TOKENIZER), 1, by_words=True)
     write_token_files(read_documents(spark, folder), files, tokenization)
     return read_token_files(spark, files, with_ids=False)
 

@@ -35,9 +35,7 @@ class PieceCodec:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         content, bounds = flat_bytes(pc.binary_join_element_wise(TEXT_START, texts.cast(pa.binary()), b""))
-        cuts = np.flatnonzero(np.concatenate([[True], self._cut_points[content[:-1], content[1:]], [True]]))
-        buffers = [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(content)]
-        return self._memo.encode(pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers), cuts.searchsorted(bounds))
+        return self._memo.encode(content, np.append(True, self._cut_points[content[:-1], content[1:]]), bounds)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""

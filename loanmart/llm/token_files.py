@@ -2,74 +2,32 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from loanmart.llm.documents import DOC_KEY, keyed, text_or_empty
 from loanmart.llm.tasks import Batches, file_system, map_batches, map_rows, new_output_folder, slices, whole_file
 from loanmart.llm.token_blocks import DamagedBlock, Document, ids_checksum, pack_block, unpack_block
-from loanmart.llm.word_memo import WordMemo
+from loanmart.llm.tokenization import TextEncoder, Tokenization
 from loanmart.llm.workspace import workspace
 from loanmart.sources.folders import Folder
 
-_BYTES_AT_ONCE = 6 << 20
+_BYTES_AT_ONCE = 12 << 20
 _BLOCKS_PER_TASK = 2
 _INDEX = "file STRING, offset BIGINT, length BIGINT, start BIGINT, n_tokens BIGINT"
 
 
-@dataclass(frozen=True)
-class Tokenization:
-    """A ``tokenizers`` file and the id that ends each document.
-
-    Set ``drops_white_space`` if the tokenizer splits at white space and gives it no ids. Each distinct
-    word is then tokenized once, which is several times faster and gives the same ids.
-    """
-
-    path: str
-    end_id: int
-    drops_white_space: bool = False
-
-
-class _Encoder:
-    def __init__(self, definition: str, settings: Tokenization):
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer, self._settings = Tokenizer.from_str(definition), settings
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._memo = WordMemo(lambda words: self._tokenize(word.decode(errors="replace") for word in words))
-        self.vocabulary = max(self._tokenizer.get_vocab_size(), settings.end_id + 1)
-
-    def _tokenize(self, texts: Iterable[str]) -> list[list[int]]:
-        return [encoded.ids for encoded in self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)]
-
-    def documents(self, batch: pa.RecordBatch) -> Iterator[Document]:
-        if self._settings.drops_white_space:
-            words = pc.ascii_split_whitespace(batch["text"])
-            lists = self._memo.encode(words.values, words.offsets.to_numpy())
-        else:
-            lists = pa.array(self._tokenize(batch["text"].to_pylist()), pa.list_(pa.int32()))
-        ends = lists.offsets.to_numpy()[1:]
-        ids = np.insert(lists.values.to_numpy(), ends, self._settings.end_id)
-        return zip(batch["doc_id"].to_pylist(), np.split(ids, ends[:-1] + np.arange(1, len(ends))), strict=True)
-
-
 @lru_cache(maxsize=1)
-def _encoder(definition: Broadcast, settings: Tokenization) -> _Encoder:
+def _encoder(definition: Broadcast, settings: Tokenization) -> TextEncoder:
     """Loaded once for all the tasks of a job that a worker runs."""
-    return _Encoder(definition.value, settings)
+    return TextEncoder(definition.value, settings)
 
 
 def _blocks(documents: Iterable[Document], block_tokens: int) -> Iterator[tuple[list[Document], int]]:
@@ -103,9 +61,10 @@ def write_token_files(docs: DataFrame, path: str, tokenization: Tokenization, bl
             return
         encoder, name = _encoder(definition, tokenization), f"part-{TaskContext.get().partitionId():08}.tok"
         parts = slices(chain([first], batches), "text", _BYTES_AT_ONCE)
+        encoded = (zip(part["doc_id"].to_pylist(), encoder.encode(part["text"]), strict=True) for part in parts)
         entries, offset, start = [], 0, 0
         with whole_file(folder, name) as file:
-            for documents, count in _blocks(chain.from_iterable(map(encoder.documents, parts)), block_tokens):
+            for documents, count in _blocks(chain.from_iterable(encoded), block_tokens):
                 length = file.write(pack_block(documents, encoder.vocabulary))
                 entries.append({"file": name, "offset": offset, "length": length, "start": start, "n_tokens": count})
                 offset, start = offset + length, start + count

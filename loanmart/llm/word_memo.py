@@ -19,9 +19,13 @@ class WordMemo:
         self._encode_words, self._capacity = encode_words, capacity
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], _IDS)
 
-    def encode(self, words: pa.Array, text_bounds: np.ndarray) -> pa.ListArray:
-        """The ids of each text, given all their words and the places where the texts start and the last ends."""
-        coded = pc.dictionary_encode(words.cast(pa.binary()))
+    def encode(self, content: np.ndarray, starts_word: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+        """The ids of the texts that lie between ``bounds`` in ``content``, given at which bytes words start."""
+        is_cut = np.append(starts_word, True)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(content)])
+        coded = pc.dictionary_encode(words)
         distinct = coded.dictionary
         # The last slot takes the remembered words that these texts do not use.
         slots = np.full(len(distinct) + 1, -1, np.int32)
@@ -34,4 +38,5 @@ class WordMemo:
         if self._words.nbytes + self._ids.nbytes < self._capacity:
             self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
         by_word = ids.take(slots[:-1]).take(coded.indices)
-        return pa.ListArray.from_arrays(by_word.offsets.take(text_bounds), by_word.values)
+        first_words = cuts.searchsorted(bounds.astype(np.int32))
+        return pa.ListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)

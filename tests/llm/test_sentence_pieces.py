@@ -67,8 +67,9 @@ def test_a_model_with_a_character_map_is_refused():
 
 def test_a_full_memo_still_encodes_new_words():
     memo = WordMemo(lambda words: map(list, words), capacity=20)
-    for words in ([b"ab", b"", b"ab"], [b"c" * 40, b"ab", b"d"], [b"e", b"d", b"ab"], [b"f", b"e", b"f"]):
-        assert memo.encode(pa.array(words), np.array([0, 0, 3])).to_pylist() == [[], list(b"".join(words))]
+    for text in (b"", b" ab ab", b"c" * 40 + b" ab d", b" e d ab", b" f e f"):
+        content = np.frombuffer(text, np.uint8)
+        assert memo.encode(content, content == ord(" "), np.array([0, 0, len(text)])).to_pylist() == [[], list(text)]
 
 
 def test_documents_are_encoded_and_decoded(spark):

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import random
 import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from loanmart.llm.queries import WORD_TOKENIZER, tokenizer_file
 from loanmart.llm.range_coder import LARGEST_VOCABULARY, compress, decompress
 from loanmart.llm.token_blocks import DamagedBlock, pack_block, unpack_block
-from loanmart.llm.token_files import Tokenization, read_token_files, write_token_files
+from loanmart.llm.token_files import read_token_files, write_token_files
+from loanmart.llm.tokenization import TextEncoder, Tokenization
 from loanmart.session import configured
 from tests.llm.samples import ODD_TEXTS, documents, prose
 from tests.support import assert_rows
@@ -53,13 +56,23 @@ def test_a_block_with_any_byte_changed_or_missing_is_refused():
                 unpack_block(damaged)
 
 
-@pytest.mark.parametrize(("name", "drops_white_space"), [(WORD_TOKENIZER, True), ("byte_bpe_50k.json", False)])
-def test_files_hold_the_tokenizers_ids_in_id_order(spark, tmp_path, name, drops_white_space):
+def test_tokenizing_word_by_word_changes_no_id():
+    tokenizer, draw = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER)), random.Random(13)
+    special = ["<|endoftext|>", "<|EndOfText|>", "'LL", " "]
+    pools = [[chr(code) for code in range(0x400)], "aenst", "aenSZ", " \n.,'|7", special]
+    texts = ["".join(draw.choice(draw.choice(pools)) for _ in range(draw.randrange(20))) for _ in range(5000)]
+    texts += [f"a{character}b {character}{character}." for character in pools[0]]
+    found = TextEncoder(tokenizer.to_str(), Tokenization("", 1, by_words=True)).encode(pa.array(texts))
+    assert list(map(list, found)) == [[*tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts]
+
+
+@pytest.mark.parametrize(("name", "by_words"), [(WORD_TOKENIZER, True), ("byte_bpe_50k.json", False)])
+def test_files_hold_the_tokenizers_ids_in_id_order(spark, tmp_path, name, by_words):
     texts = [*ODD_TEXTS, "It's ΟΔΟΣ ́x <|endoftext|>a 12.5!?", prose("long", 20_000)]
     texts += [prose(number, 100) for number in range(30)]
     rows = [(-1, "twice"), (-1, "twice"), *enumerate(texts), (None, "nameless")]
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        tokenization = Tokenization(tokenizer_file(name), 1, drops_white_space)
+        tokenization = Tokenization(tokenizer_file(name), 1, by_words)
         write_token_files(documents(spark, rows[::-1]), str(tmp_path), tokenization, block_tokens=2500)
 
     tokenizer, expected, start = Tokenizer.from_file(tokenizer_file(name)), [], 0
