@@ -32,8 +32,8 @@ _FIELD_COLUMNS = {
 }
 
 
-def _record_id(page: dict) -> str:
-    name = repr((page["page_id"], page["url"], page["content_key"]))
+def _record_id(page: dict, *place: int) -> str:
+    name = repr((page["page_id"], page["url"], page["content_key"], *place))
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
 
 
@@ -41,10 +41,11 @@ def _target(page: dict) -> str:
     return _UNSAFE_IN_URL.sub(lambda unsafe: quote(unsafe[0]), page["url"] or "about:blank")
 
 
-def _page_record(page: dict, original: dict, payload: bytes, is_response: bool, date: str, compress: bool) -> bytes:
+def _page_record(page: dict, original: dict, payload: bytes, place: tuple, date: str, compress: bool) -> bytes:
+    is_response = page == original
     fields = {
         "WARC-Type": "response" if is_response else "revisit",
-        "WARC-Record-ID": _record_id(page) if is_response else f"<{uuid.uuid4().urn}>",
+        "WARC-Record-ID": _record_id(page) if is_response else _record_id(page, *place),
         "WARC-Date": date,
         "WARC-Target-URI": _target(page),
         "WARC-Payload-Digest": sha1_label(payload),
@@ -73,9 +74,10 @@ def write_archives(
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(rows: Iterator[tuple]) -> Iterator[tuple]:
-        records = (_page_record(page, first, payload, page == first, date, compress) for page, first, payload in rows)
+        task = TaskContext.get().partitionId()
+        records = (_page_record(*row, (task, number), date, compress) for number, row in enumerate(rows))
         for number, record in enumerate(records):
-            name, count = f"pages-{TaskContext.get().partitionId():05}-{number:04}{suffix}", 1
+            name, count = f"pages-{task:05}-{number:04}{suffix}", 1
             with whole_file(folder, name) as archive:
                 size = archive.write(record)
                 while size < file_bytes and (record := next(records, None)):
@@ -90,7 +92,8 @@ def write_archives(
     with workspace(spark) as work:
         originals = work.table(rows.groupBy("content_key").agg(F.min("page").alias("original")))
         paired = rows.join(originals.hint("shuffle_hash"), "content_key").select("page", "original", "payload")
-        written = lasting(map_rows(paired, write, "file STRING, records BIGINT"))
+        # In a fixed order, a task that runs again cuts its records into the same files.
+        written = lasting(map_rows(paired.sortWithinPartitions("page"), write, "file STRING, records BIGINT"))
     Folder(spark, path).add_file("_SUCCESS", "")
     return written
 
