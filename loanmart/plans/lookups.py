@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanmart.operators.rows import union_all
 from loanmart.plans.mart import Mart
+from loanmart.schemas import CUSTOMER_MONTH
 
 _MOST_NAMED_CUSTOMERS = 1000
 _LARGEST_BROADCAST_BYTES = 32 << 20
@@ -28,9 +28,9 @@ class Applicants:
         id_bytes = F.zeroifnull(F.sum(F.octet_length("customer_id") + _BYTES_PER_BROADCAST_ROW))
         self._months, count, size = applications.agg(F.collect_set("snapshot_date"), F.count("*"), id_bytes).first()
         self._fits_broadcast = size <= _LARGEST_BROADCAST_BYTES
-        self._first_applied: Mapping[str, date] | None = None
+        self._named: list[tuple[str, date]] | None = None
         if self._fits_broadcast and count <= _MOST_NAMED_CUSTOMERS:
-            self._first_applied = _first_dates(applications.where("customer_id IS NOT NULL"))
+            self._named = applications.select(*CUSTOMER_MONTH).dropna().collect()
 
     def same_month(self, name: str) -> DataFrame:
         """A customer table in the months of the applications; at least the applicants' rows."""
@@ -39,26 +39,29 @@ class Applicants:
     def clickstream(self) -> DataFrame:
         """Clickstream that includes the latest row on or before each application, however old it is.
 
-        For a few applicants the newest months are searched first, in ever longer steps, and older
-        ones only for those who still lack a match.
+        For a few applicants the ids in the newest months are searched first, in ever longer steps, and older
+        ones only for those who still lack a match. Whole rows are then read from the matching months alone.
         """
         name, until = "silver_clickstream", max(self._months, default=date.min)
-        if self._first_applied is None or not self._mart.stores(name):
+        if self._named is None or not self._mart.stores(name):
             return self._narrowed(self._mart.history(name, until))
-        table, waiting, step = self._mart.table(name), self._first_applied, 1
-        months, found = [month for month in self._mart.built_months(name) if month <= until], [table.read([])]
-        while waiting and months:
-            found.append(table.look_up(list(waiting), months[-step:]))
-            months, step = months[:-step], 4 * step
-            seen = _first_dates(found[-1]) if months else {}
-            waiting = {customer: day for customer, day in waiting.items() if seen.get(customer, date.max) > day}
-        return union_all(found)
+        table, months = self._mart.table(name), [month for month in self._mart.built_months(name) if month <= until]
+        matches, step = {}, 1
+        while months and (waiting := set(self._named) - set(matches)):
+            rows = table.look_up(_customers(waiting), months[-step:])
+            seen = dict(rows.groupBy("customer_id").agg(F.collect_set("snapshot_date")).collect())
+            for customer, applied in waiting:
+                if known := [day for day in seen.get(customer, ()) if day <= applied]:
+                    matches[customer, applied] = max(known)
+            months, step = months[:-step], 2 * step
+        is_match = F.concat_ws(" ", *CUSTOMER_MONTH).isin([f"{name} {day}" for (name, _), day in matches.items()])
+        return table.look_up(_customers(matches), set(matches.values())).where(is_match)
 
     def _narrowed(self, rows: DataFrame) -> DataFrame:
-        if self._first_applied is not None:
-            return rows.where(F.col("customer_id").isin(*self._first_applied))
+        if self._named is not None:
+            return rows.where(F.col("customer_id").isin(_customers(self._named)))
         return rows.join(F.broadcast(self._ids), "customer_id", "left_semi") if self._fits_broadcast else rows
 
 
-def _first_dates(rows: DataFrame) -> dict[str, date]:
-    return dict(rows.groupBy("customer_id").agg(F.min("snapshot_date")).collect())
+def _customers(applications: Iterable[tuple[str, date]]) -> list[str]:
+    return sorted({customer for customer, _ in applications})

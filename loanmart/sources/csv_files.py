@@ -107,7 +107,8 @@ def headers_of_folder(spark: SparkSession, path: str) -> DataFrame:
     # The options that keep files whole are set in a session of its own, where they affect no other job.
     unsplit = spark.newSession()
     for name, value in {**spark.conf.getAll, **_ONE_TASK_PER_FILE}.items() - unsplit.conf.getAll.items():
-        unsplit.conf.set(name, value)
+        if unsplit.conf.isModifiable(name) or not name.startswith("spark."):
+            unsplit.conf.set(name, value)
     large = _lines(unsplit, path).where(F.col("_metadata.file_size") > _SMALL_FILE_BYTES)
     openings = large.select("_metadata.file_path", "value").mapInArrow(first_line, "file_path STRING, value STRING")
     folder = scratch_folder(spark)

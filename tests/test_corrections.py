@@ -118,4 +118,4 @@ def test_a_small_batch_goes_back_in_the_clickstream_only_as_far_as_it_must(spark
     assert len(fetched(("C1", august)).inputFiles()) == 1
     mixed = fetched(("C1", august), ("old", august), ("new", august), (None, august))
     assert_rows(mixed, [("C1", august), ("old", JANUARY)])
-    assert {("C1", august), ("C1", FEBRUARY)} <= set(fetched(("C1", august), ("C1", FEBRUARY)).collect())
+    assert_rows(fetched(("C1", august), ("C1", FEBRUARY)), [("C1", august), ("C1", FEBRUARY)])
