@@ -27,7 +27,8 @@ _IMPLIED = frozenset("body head html".split())
 _UNSEEN = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
-_FURNITURE = frozenset("aside dialog footer form header menu nav".split())
+_FURNITURE = frozenset("aside dialog footer form menu nav".split())
+_PAGE_HEADERS = frozenset(["header", "site-header"])
 _ENDED_BY = {
     **dict.fromkeys(_HEADINGS, _HEADINGS),
     **dict.fromkeys(["dd", "dt"], {"dd", "dt"}),
@@ -39,8 +40,9 @@ _ENDED_BY = {
 # Words by which authors mark, in a class, id or role, what is not the article.
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter
-    notice pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe""".split()
+    complementary consent contentinfo cookie cookies copyright footer gdpr masthead menu modal nav navbar
+    navigation newsletter notice pagination popup promo related replies share sharing sidebar signup social
+    sponsor sponsored subscribe toolbar""".split()
 )
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _STATE_NAME = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S+")
@@ -132,9 +134,10 @@ class _TreeBuilder(HTMLParser):
         """The element that text inside this tag belongs to: for plain inline markup, the one around it."""
         names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
         words = map(str.lower, _NAME_PART.findall(_STATE_NAME.sub("", names))) if names else ()
-        is_title_block = tag == "header" and parent.article
+        # Inside the main part, a header holds the article's own title.
+        is_page_header = not parent.in_main and not _PAGE_HEADERS.isdisjoint([tag, *names.lower().split()])
         is_code = self._open_counts["pre"] or self._open_counts["code"]
-        is_furniture = (tag in _FURNITURE and not is_title_block) or not (is_code or _FURNITURE_WORDS.isdisjoint(words))
+        is_furniture = tag in _FURNITURE or is_page_header or not (is_code or _FURNITURE_WORDS.isdisjoint(words))
         is_hidden = "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style") or "")
         if not (tag in _BLOCKS or tag in _UNSEEN or is_furniture or is_hidden):
             return parent
@@ -202,10 +205,9 @@ class Page:
         titles, sizes = [run.element for run in runs if run.element.tag == "h1"], self._sizes(prose)
         if articles := {title.article for title in titles if sizes[title.article]}:
             return articles
-        root = self.elements[0]
-        part = titles[0] if titles else root
-        while part is not root and (not part.is_container or 2 * sizes[part] <= sizes[root]):
-            part = part.parent
+        root, titled = self.elements[0], self._sizes(run for run in runs if run.element.tag == "h1")
+        holders = [one for one in self.elements if one.is_container and titled[one] and 2 * sizes[one] > sizes[root]]
+        part = holders[-1] if holders else root
         # Parts that look alike continue each other, unless nothing marks them at all.
         alike = (other for other in self.elements if other.parent is part.parent and other.look == part.look != "div")
         return {part, *alike}

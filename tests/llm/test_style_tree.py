@@ -48,8 +48,10 @@ def made_up_page(host, seed, variation=0):
         ("<div>Buy!</div><div><div><h1>T</h1></div><div>the long story</div></div><div>Wow</div>", "T\nthe long story"),
         ("<section><h1>T</h1>the first part</section><div>Buy!</div><section>more", "T\nthe first part\nmore"),
         ("<main><article><h1>T</h1>brief</article><article>a far longer reply</article></main>", "T\nbrief"),
+        ("<div id=header>Site</div><main><header><h1>T</h1></header><p>a</main>", "T\na"),
+        ("<div><h1>Site</h1></div><div><h1>T</h1><p>the story</div>", "T\nthe story"),
     ],
-    ids=range(14),
+    ids=range(16),
 )
 def test_what_a_page_declares_by_itself(html, text):
     assert Page(html, site=0).text() == text
