@@ -8,12 +8,14 @@ from datetime import date
 from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanmart import schemas
 from loanmart.operators import gold, silver
 from loanmart.operators.applications import align_clickstream
 from loanmart.operators.bronze import cut_snapshots
 from loanmart.operators.corrections import replace_keys
+from loanmart.operators.rows import union_all
 from loanmart.schemas import ATTRIBUTES, CLICKSTREAM, FEEDS, FINANCIALS, LOAN_MONTH, LOANS, Feed, Schema
 from loanmart.sources.tables import Clustering
 
@@ -70,7 +72,10 @@ def _corrected_loans(mart: Mart, months: list[date]) -> DataFrame:
     if mart.root is None or not (corrected := mart.corrections().log().partitions() & set(map(str, months))):
         return loans
     mart.corrections().recover()
-    return replace_keys(loans, silver.clean_loans(mart.corrections().read(corrected)), LOAN_MONTH)
+    is_corrected = F.col("snapshot_date").isin([month for month in months if str(month) in corrected])
+    merged = replace_keys(loans.where(is_corrected), silver.clean_loans(mart.corrections().read(corrected)), LOAN_MONTH)
+    # Only the corrected months pass through the join, after which they must be laid by month again.
+    return union_all([loans.where(~is_corrected), merged.hint("rebalance", "snapshot_date")])
 
 
 def _application_clickstream(mart: Mart, months: list[date]) -> DataFrame:
