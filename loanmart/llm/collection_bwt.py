@@ -3,7 +3,8 @@
 They are built column by column, as in Cox, Garofalo, Rosone and Sciortino, "Lightweight LCP Construction
 for Very Large Collections of Strings" (2016). Each pass extends one suffix of every string by a symbol. It
 reads the last generation's file from front to back, merges the new suffixes in, and writes the next file,
-holding only one stretch of rows and a few numbers per string.
+holding only one stretch of rows and a few numbers per string. Strings are aligned at their starts, so a
+short one joins only when the passes reach its last column, which keeps the early files small.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ _ENDLESS = np.iinfo(np.int32).max >> _SYMBOL_BITS
 
 
 class SuffixIndex(NamedTuple):
-    """A row per suffix in sorted order. Empty suffixes come first, and equal ones in the order of their strings."""
+    """A row per suffix in sorted order. Of equal ones, those of longer and then of earlier strings come first."""
 
     bwt: np.ndarray
     """One more than the byte before the suffix, or 0 if it is a whole string."""
@@ -95,14 +96,20 @@ class _Extensions:
         self._least_since_seen[present], self._waiting[present] = tail, -1
         self._waiting[own[is_last]] = numbers[is_last]
 
-    def insertions(self, strings: np.ndarray, string_count: int) -> _Insertions:
-        first_rows = string_count + np.cumsum(self._seen) - self._seen - self._seen[0]
-        rows = first_rows[self._symbol] + self._rank
-        unfinished = np.flatnonzero(self._symbol)
-        order = unfinished[np.argsort(rows[unfinished])]
+    def insertions(self, strings: np.ndarray) -> _Insertions:
+        """The extended suffixes, their rows counted from the first after the empty suffixes."""
+        rows = (np.cumsum(self._seen) - self._seen)[self._symbol] + self._rank
+        order = np.argsort(rows)
         return _Insertions(rows[order], strings[order], self._above[order], self._below[order])
 
 
+def _joined(extended: _Insertions, started: int) -> _Insertions:
+    """The extended suffixes, and the empty ones of the strings that bring the number under way to ``started``."""
+    joining = np.arange(len(extended.rows), started)
+    empty = _Insertions(joining, joining, np.zeros_like(joining), np.zeros_like(joining))
+    return _Insertions(*map(np.append, empty, extended._replace(rows=extended.rows + started)))
+
+
 def _merge(
     old: pa.NativeFile, new: pa.NativeFile, size: int, insertions: _Insertions, column: np.ndarray, stretch_rows: int
 ) -> _Insertions:
@@ -120,7 +127,7 @@ def _merge(
         stretch[inserted] = records[inside]
         new.write(stretch)
         extensions.scan(stretch, inserted, inside.start)
-    return extensions.insertions(strings, len(column))
+    return extensions.insertions(strings)
 
 
 def _with_positions(rows: np.ndarray, lengths: np.ndarray) -> SuffixIndex:
@@ -140,17 +147,19 @@ def build_suffix_index(strings: Sequence[bytes], folder: str, stretch_rows: int
     """Index one or more strings without the byte 0xFF. Its files in ``folder`` are gone when it returns."""
     files, location = file_system(folder)
     prefix, count = f"{location}/{uuid.uuid4().hex}", len(strings)
-    lengths = np.array([len(string) for string in strings])
-    columns = np.zeros((count, lengths.max() + 1), np.uint8)
-    for column, string in zip(columns, strings, strict=True):
-        column[: len(string)] = np.frombuffer(string, np.uint8)[::-1] + 1
+    longest_first = np.argsort([-len(string) for string in strings], kind="stable")
+    lengths = np.array([len(strings[number]) for number in longest_first])
+    table = np.zeros((count, lengths[0] + 1), np.uint8)
+    for row, number in zip(table, longest_first, strict=True):
+        row[1 : len(strings[number]) + 1] = np.frombuffer(strings[number], np.uint8) + 1
     with files.open_output_stream(f"{prefix}.columns") as file:
-        file.write(columns.T.tobytes())
+        file.write(table.T[::-1].tobytes())
     files.open_output_stream(f"{prefix}.0").close()
 
-    insertions, size, generation = _Insertions(*[np.arange(count)] * 2, *[np.zeros(count, np.int64)] * 2), 0, 0
+    insertions, size, generation = _Insertions(*np.zeros((4, 0), np.int64)), 0, 0
     with files.open_input_stream(f"{prefix}.columns") as symbols:
-        while len(insertions.rows):
+        for place in range(lengths[0], -1, -1):
+            insertions = _joined(insertions, np.count_nonzero(lengths >= place))
             column, size = np.frombuffer(symbols.read(count), np.uint8), size + len(insertions.rows)
             last, generation = f"{prefix}.{generation}", generation + 1
             with files.open_input_stream(last) as old, files.open_output_stream(f"{prefix}.{generation}") as new:
@@ -160,4 +169,5 @@ def build_suffix_index(strings: Sequence[bytes], folder: str, stretch_rows: int
         rows = np.frombuffer(finished.read(), _ROW)
     for name in ("columns", generation):
         files.delete_file(f"{prefix}.{name}")
-    return _with_positions(rows, lengths)
+    index = _with_positions(rows, lengths)
+    return index._replace(string=longest_first[index.string])

@@ -40,7 +40,8 @@ def test_the_index_equals_sorted_suffixes_and_leaves_no_file(tmp_path, stretch_r
     for _ in range(20):
         strings = [bytes(draw.choices(b"\0ab\xfe", k=draw.randrange(12))) for _ in range(draw.randint(1, 6))] * 2
         index = build_suffix_index(strings, tmp_path.as_uri(), stretch_rows)
-        suffixes = sorted((text[at:], number, at) for number, text in enumerate(strings) for at in range(len(text) + 1))
+        suffixes = [(text[at:], number, at) for number, text in enumerate(strings) for at in range(len(text) + 1)]
+        suffixes.sort(key=lambda suffix: (suffix[0], -suffix[2]))
         shared = [len(os.path.commonprefix([one[0], other[0]])) for one, other in pairwise(suffixes)]
         assert list(zip(index.string, index.offset, strict=True)) == [suffix[1:] for suffix in suffixes]
         assert list(index.lcp) == [0, *shared]
