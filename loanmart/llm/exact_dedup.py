@@ -106,7 +106,7 @@ class ExactDeduplicator:
 
     def verdicts(self) -> DataFrame:
         """``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``digest`` of every row taken in so far."""
-        arrivals, collisions = self._log("arrivals"), self._log("collisions")
+        arrivals, collisions = self._log("arrivals"), self._log("collisions").distinct()
         newest = self._log("changes").where("digest IS NOT NULL").groupBy("digest")
         groups = lasting(newest.agg(F.max("group_size").alias("group_size"), F.min("keeper").alias("keeper")))
         judged = arrivals.join(groups, "digest")
@@ -147,7 +147,8 @@ class ExactDeduplicator:
             fetched = work.table(self._with_content(work.table(origins.union(hits)), "at"))
             first = fetched.where("is_origin").selectExpr("digest", "content AS first_content")
             unequal = fetched.where("NOT is_origin").join(first, "digest").where("content <> first_content")
-            self._write_log("collisions", batch, unequal.select("digest").distinct())
+            # Making the digests distinct here would keep Spark from splitting the join at a large group.
+            self._write_log("collisions", batch, unequal.select("digest"))
 
     def _write_log(self, name: str, batch: int, rows: DataFrame) -> DataFrame:
         path = f"{self.folder}/{name}/batch={batch}"
