@@ -10,7 +10,7 @@ from enum import IntEnum
 from typing import NamedTuple
 
 # Field numbers in the model's protocol buffer messages.
-_PIECES, _TRAINER, _NORMALISER = 1, 2, 3
+_PIECES, _TRAINER, _NORMALISER, _DENORMALISER = 1, 2, 3, 5
 _TEXT, _SCORE, _KIND = 1, 2, 3
 _MODEL_TYPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK, _UNKNOWN_SURFACE = 3, 24, 35, 44
 _CHARACTER_MAP, _DUMMY_PREFIX, _SQUEEZE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
@@ -57,36 +57,49 @@ def _piece(message: bytes) -> Piece:
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A BPE or unigram model with byte fallback."""
+    """A BPE or unigram model. Its ``character_map`` is empty if the normaliser rewrites nothing but spaces."""
 
     pieces: list[Piece]
     is_bpe: bool
+    byte_fallback: bool
+    character_map: bytes
     dummy_prefix: bool
     squeeze_spaces: bool
     unknown_surface: bytes
 
+    @property
+    def user_symbols(self) -> list[str]:
+        """The pieces, such as markup tags, that are neither rewritten nor merged with others; longest first."""
+        return sorted((piece.text for piece in self.pieces if piece.kind == Kind.USER_DEFINED), key=len, reverse=True)
+
+    @property
+    def unknown_id(self) -> int:
+        """The id of the characters outside the vocabulary, in a model without byte fallback."""
+        return [piece.kind for piece in self.pieces].index(Kind.UNKNOWN)
+
     @classmethod
     def parse(cls, content: bytes) -> PieceModel:
         """Read a model file. One with a feature that would be encoded wrongly is refused."""
         parts = list(_fields(content))
         pieces = [_piece(value) for number, value in parts if number == _PIECES]
-        trainer, normaliser = (
+        trainer, normaliser, denormaliser = (
             dict(_fields(b"".join(value for number, value in parts if number == wanted)))
-            for wanted in (_TRAINER, _NORMALISER)
+            for wanted in (_TRAINER, _NORMALISER, _DENORMALISER)
         )
         unsupported = {
             "a word or character model": trainer.get(_MODEL_TYPE, _UNIGRAM) not in (_UNIGRAM, _BPE),
-            "no byte fallback": not trainer.get(_BYTE_FALLBACK),
             "spaces as suffixes": trainer.get(_SPACE_AS_SUFFIX),
             "unescaped spaces": not normaliser.get(_ESCAPE_SPACES, True),
-            "a character map": normaliser.get(_CHARACTER_MAP),
-            "user-defined or unused pieces": any(piece.kind in (Kind.USER_DEFINED, Kind.UNUSED) for piece in pieces),
+            "unused pieces": any(piece.kind == Kind.UNUSED for piece in pieces),
+            "rules for decoding": denormaliser.get(_CHARACTER_MAP),
         }
         if found := [feature for feature, present in unsupported.items() if present]:
             raise ValueError(f"This SentencePiece model is not supported: {', '.join(found)}")
         return cls(
             pieces,
             is_bpe=trainer.get(_MODEL_TYPE) == _BPE,
+            byte_fallback=bool(trainer.get(_BYTE_FALLBACK)),
+            character_map=normaliser.get(_CHARACTER_MAP, b""),
             dummy_prefix=bool(normaliser.get(_DUMMY_PREFIX, True)),
             squeeze_spaces=bool(normaliser.get(_SQUEEZE_SPACES, True)),
             unknown_surface=trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode()),

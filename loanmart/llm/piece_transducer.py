@@ -2,8 +2,8 @@
 
 Three machines are composed with the input, lazily, as the search for the shortest path reaches their states:
 
-- the normaliser rewrites spaces and adds the dummy prefix;
-- the lexicon, a prefix tree, turns characters into pieces, or an unknown character into its bytes;
+- the normaliser, which follows the model's character map, rewrites spaces and adds the dummy prefix;
+- the lexicon, a prefix tree, turns characters into pieces, or an unknown one into its bytes or the unknown id;
 - for BPE, a filter whose state is the last piece gives infinite weight to a next piece that merging would
   never leave beside it.
 
@@ -14,6 +14,7 @@ path, so there the filter decides: exactly one path has finite weight, and it is
 from __future__ import annotations
 
 import math
+import re
 from functools import lru_cache
 from heapq import heappop, heappush
 from itertools import pairwise
@@ -28,6 +29,7 @@ TEXT_START = b"\xff"
 
 _START, _INSIDE, _GAP = range(3)
 _UNKNOWN_PENALTY = 10.0
+_USER_SYMBOL_WEIGHT = 0.1
 _REMEMBERED_PAIRS = 1 << 18
 
 
@@ -53,12 +55,17 @@ class PieceTransducer:
         numbered = list(enumerate(model.pieces))
         byte_values = {number: int(piece.text[1:-1], 16) for number, piece in numbered if piece.kind == Kind.BYTE}
         self._byte_ids = {value: number for number, value in byte_values.items()}
-        self._ids = {piece.text: [number] for number, piece in numbered if piece.kind == Kind.NORMAL}
+        self._unknown_id = None if model.byte_fallback else model.unknown_id
+        spelt_out = Kind.NORMAL, Kind.USER_DEFINED
+        self._ids = {piece.text: [number] for number, piece in numbered if piece.kind in spelt_out}
         self._scores = {piece.text: piece.score for piece in model.pieces if piece.kind == Kind.NORMAL}
         self._normaliser = _normaliser(model)
         # A state of the lexicon is named by its prefix, and holds the weight of ending a piece there.
-        self._lexicon = {text[:end]: math.inf for text in self._scores for end in range(1, len(text))}
+        self._lexicon = {text[:end]: math.inf for text in self._ids for end in range(1, len(text))}
         self._lexicon |= {text: 0.0 if model.is_bpe else -score for text, score in self._scores.items()}
+        # A unigram path takes a user's symbol because it is cheap. For BPE every path must pass through it.
+        self._lexicon |= dict.fromkeys(symbols := model.user_symbols, _USER_SYMBOL_WEIGHT)
+        self._forced = re.compile(f"({'|'.join(map(re.escape, symbols))})") if model.is_bpe and symbols else None
         self._fallback_weight = 0.0 if model.is_bpe else _UNKNOWN_PENALTY - min(self._scores.values())
         self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._merges_into) if model.is_bpe else lambda *_: True
         self.surfaces = [model.unknown_surface * (piece.kind == Kind.UNKNOWN) for piece in model.pieces]
@@ -70,7 +77,7 @@ class PieceTransducer:
     def cut_points(self) -> np.ndarray:
         """For every two bytes, whether all paths meet between them, so that each side can be solved alone."""
         cuts = np.ones((256, 256), bool)
-        cuts[tuple(np.array([pair for text in self._scores for pair in pairwise(text.encode())]).T)] = False
+        cuts[tuple(np.array([pair for text in self._ids for pair in pairwise(text.encode())]).T)] = False
         cuts[:, ord(" ")] = cuts[:, SPACE_MARK.encode()[0]]
         cuts[:, 0x80:0xC0] = cuts[ord(" ")] = cuts[TEXT_START[0]] = False
         cuts[:, TEXT_START[0]] = True
@@ -78,11 +85,15 @@ class PieceTransducer:
 
     def encode(self, stretch: bytes) -> list[int]:
         """The ids of the text between two cut points."""
-        ids = []
-        for piece in self._shortest_path(self._normalised(stretch)):
-            ids += self._ids.get(piece) or map(self._byte_ids.get, piece.encode())
+        text, ids = self._normalised(stretch), []
+        for place, part in enumerate(self._forced.split(text) if self._forced else [text]):
+            for piece in [part] if place % 2 else self._shortest_path(part):
+                ids += self._ids.get(piece) or self._fallback(piece)
         return ids
 
+    def _fallback(self, character: str) -> list[int]:
+        return [self._byte_ids[byte] for byte in character.encode()] if self._unknown_id is None else [self._unknown_id]
+
     def _normalised(self, stretch: bytes) -> str:
         state, output = _START if stretch.startswith(TEXT_START) else _INSIDE, []
         for character in stretch.removeprefix(TEXT_START).decode(errors="replace"):

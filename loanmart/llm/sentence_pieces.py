@@ -13,9 +13,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanmart.llm.character_map import CharacterMap
 from loanmart.llm.documents import text_or_empty
 from loanmart.llm.piece_model import PieceModel
-from loanmart.llm.piece_transducer import TEXT_START, PieceTransducer
+from loanmart.llm.piece_transducer import SPACE_MARK, TEXT_START, PieceTransducer
 from loanmart.llm.tasks import Batches, flat_bytes, map_batches, slices
 from loanmart.llm.word_memo import WordMemo
 
@@ -31,11 +32,14 @@ class PieceCodec:
         self._cut_points, self._memo = transducer.cut_points(), WordMemo(lambda words: map(transducer.encode, words))
         self._surfaces = pa.array(transducer.surfaces, pa.binary())
         self._prefix = b" " * (model.dummy_prefix or model.squeeze_spaces)
+        self._model, self._unknown_id = model, model.unknown_id
+        self._rules = CharacterMap(model.character_map, model.user_symbols) if model.character_map else None
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        content, bounds = flat_bytes(pc.binary_join_element_wise(TEXT_START, texts.cast(pa.binary()), b""))
-        return self._memo.encode(content, np.append(True, self._cut_points[content[:-1], content[1:]]), bounds)
+        content, bounds = flat_bytes(self._input_tapes(texts))
+        ids = self._memo.encode(content, np.append(True, self._cut_points[content[:-1], content[1:]]), bounds)
+        return ids if self._model.byte_fallback else self._one_unknown_per_run(ids)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
@@ -44,10 +48,32 @@ class PieceCodec:
             part = ids.slice(start, _DOCUMENTS_AT_ONCE)
             content, piece_bounds = flat_bytes(self._surfaces.take(part.flatten()))
             offsets = part.offsets.to_numpy()
+            unknown_starts = set(piece_bounds[pc.indices_nonzero(pc.equal(part.flatten(), self._unknown_id))])
             for begin, end in pairwise(piece_bounds[offsets - offsets[0]]):
-                texts.append(content[begin:end].tobytes().removeprefix(self._prefix).decode(errors="replace"))
+                prefix = b"" if begin in unknown_starts else self._prefix
+                texts.append(content[begin:end].tobytes().removeprefix(prefix).decode(errors="replace"))
         return pa.array(texts, pa.string())
 
+    def _input_tapes(self, texts: pa.Array) -> pa.Array:
+        """The texts after the character map, each with its start marked."""
+        mapped = texts
+        if self._rules:
+            mapped = pa.array(map(self._rules.rewrite, texts.cast(pa.binary()).to_pylist()), pa.string())
+        if self._model.squeeze_spaces:
+            mapped = pc.utf8_rtrim(mapped, f" {SPACE_MARK}")
+        tapes = pc.binary_join_element_wise(TEXT_START, mapped.cast(pa.binary()), b"")
+        if not self._rules:
+            return tapes
+        # A text that the rules erase still gets its dummy prefix, which an empty text does not.
+        return pc.if_else(pc.and_(pc.equal(mapped, ""), pc.not_equal(texts, "")), self._prefix, tapes)
+
+    def _one_unknown_per_run(self, ids: pa.ListArray) -> pa.ListArray:
+        values, offsets = ids.values.to_numpy(), ids.offsets.to_numpy()
+        unknown = np.flatnonzero(values == self._unknown_id)
+        repeats = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], offsets)
+        starts = (offsets - repeats.searchsorted(offsets)).astype(np.int32)
+        return pa.ListArray.from_arrays(starts, np.delete(values, repeats))
+
 
 def _shared_model(rows: DataFrame, model_path: str) -> Broadcast:
     """The model on every executor. Its size is that of the vocabulary, whatever the corpus."""
@@ -64,9 +90,10 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     """For each row: ``doc_id``, its ``ids``, ``n_tokens``, and ``round_trip``, whether they decode to its text.
 
     The ids are those that the SentencePiece library gives. A text fails the round trip if the model's
-    normaliser loses part of it, as it does a literal space mark (U+2581). A null text counts as empty and
-    has no ids. Rows are encoded one by one and in full, so null and repeated ids simply pass through.
-    Other columns are ignored, and an empty table gives an empty result.
+    normaliser changes it, as it does a literal space mark (U+2581), or if a model without byte fallback
+    lacks one of its characters. A null text counts as empty and has no ids. Rows are encoded one by one and
+    in full, so null and repeated ids simply pass through. Other columns are ignored, and an empty table
+    gives an empty result.
     """
     model = _shared_model(docs, model_path)
 

@@ -10,8 +10,9 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
+from loanmart.llm.character_map import CharacterMap
 from loanmart.llm.piece_model import Kind, PieceModel
 from loanmart.llm.queries import PIECE_MODEL, tokenizer_file
 from loanmart.llm.sentence_pieces import PieceCodec, decode_pieces, encode_pieces
@@ -20,20 +21,27 @@ from tests.llm.samples import ODD_TEXTS, documents, prose
 from tests.support import assert_rows
 
 
+def varint(number):
+    return bytes([number]) if number < 0x80 else bytes([number & 0x7F | 0x80]) + varint(number >> 7)
+
+
 def field(number, content):
-    return bytes([number << 3 | 2, len(content)]) + content
+    return bytes([number << 3 | 2]) + varint(len(content)) + content
 
 
-def made_up_model(is_bpe, dummy_prefix, squeeze_spaces):
+def made_up_model(is_bpe, dummy_prefix, squeeze_spaces, byte_fallback=True, rules=None, symbols=()):
     """A model file with random scores, whose pieces may span words. For BPE many scores are tied."""
     draw = random.Random(9)
     longer = ["".join(letters) for size in (2, 3, 4) for letters in product("ab▁é", repeat=size)]
-    pieces = [("<unk>", 0, Kind.UNKNOWN), *((f"<0x{byte:02X}>", 0, Kind.BYTE) for byte in range(256))]
+    pieces = [("<unk>", 0, Kind.UNKNOWN), *((f"<0x{byte:02X}>", 0, Kind.BYTE) for byte in range(256 * byte_fallback))]
+    pieces += [(symbol, 0, Kind.USER_DEFINED) for symbol in symbols]
     for text in [*"ab▁é", *(text for text in longer if draw.random() < 1.5 / len(text))]:
         pieces.append((text, -draw.randint(1, 9) if is_bpe else -draw.uniform(1, 9), Kind.NORMAL))
     entries = (field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for text, score, kind in pieces)
-    trainer, normaliser = bytes([0x18, 1 + is_bpe, 0x98, 2, 1]), bytes([0x18, dummy_prefix, 0x20, squeeze_spaces])
-    return b"".join(field(1, entry) for entry in entries) + field(2, trainer) + field(3, normaliser)
+    trainer = bytes([0x18, 1 + is_bpe, 0x98, 2, byte_fallback])
+    normaliser = bytes([0x18, dummy_prefix, 0x20, squeeze_spaces, 0x28, True])
+    character_map = SentencePieceNormalizer(rule_name=rules).serialized_model_proto() if rules else b""
+    return b"".join([*(field(1, entry) for entry in entries), character_map, field(2, trainer), field(3, normaliser)])
 
 
 def test_ids_equal_the_librarys_on_text_made_of_arbitrary_pieces():
@@ -60,9 +68,34 @@ def test_other_models_and_normalisers(is_bpe, dummy_prefix, squeeze_spaces):
         assert ids == expected or (not is_bpe and sorted(ids) == sorted(expected))
 
 
-def test_a_model_with_a_character_map_is_refused():
-    with pytest.raises(ValueError, match="character map"):
-        PieceModel.parse(made_up_model(True, True, False) + field(3, field(2, b"rules")))
+@pytest.mark.parametrize("rules", ["nmt_nfkc", "nfkc_cf"])
+def test_the_character_map_rewrites_like_the_library(rules):
+    content, draw = made_up_model(True, dummy_prefix=False, squeeze_spaces=False, rules=rules), random.Random(12)
+    library, own = SentencePieceProcessor(model_proto=content), CharacterMap(PieceModel.parse(content).character_map)
+    characters = [chr(point) for point in range(0x20000) if not 0xD800 <= point < 0xE000]
+    combining = "aeAｶﾞ\u0301\u0302\u0323\u1100\u1161\u11a8"
+    for text in ["", "".join(characters), "".join(draw.choices(combining, k=20_000))]:
+        assert own.rewrite(text.encode()).decode().replace(" ", "▁") == library.normalize(text)
+
+
+@pytest.mark.parametrize("rules", [None, "nmt_nfkc_cf"])
+@pytest.mark.parametrize(("is_bpe", "squeeze_spaces", "byte_fallback"), [*product([True, False], repeat=3)])
+def test_rewrite_rules_user_symbols_and_unknown_characters(is_bpe, squeeze_spaces, byte_fallback, rules):
+    content = made_up_model(is_bpe, True, squeeze_spaces, byte_fallback, rules, symbols=["<B>", "<B>>", "Z"])
+    library, codec = SentencePieceProcessor(model_proto=content), PieceCodec(PieceModel.parse(content))
+    parts, draw = [*"aabb  éAＢ?ü▁\t\x01ﬁ¨Z<>", "e\u0301", "<B>"], random.Random(13)
+    texts = ["\x01", "?", "?", "", *("".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(1000))]
+    ids = codec.encode(pa.array(texts))
+    for found, expected in zip(ids.to_pylist(), library.encode(texts), strict=True):
+        assert found == expected or (not is_bpe and sorted(found) == sorted(expected))
+    # The library drops literal space marks at the start of a text when it squeezes spaces.
+    unmarked = ids.filter(["▁" not in text for text in texts])
+    assert codec.decode(unmarked).to_pylist() == [library.decode(own) for own in unmarked.to_pylist()]
+
+
+def test_a_model_that_would_be_decoded_wrongly_is_refused():
+    with pytest.raises(ValueError, match="rules for decoding"):
+        PieceModel.parse(made_up_model(True, True, False) + field(5, field(2, b"rules")))
 
 
 def test_a_full_memo_still_encodes_new_words():
