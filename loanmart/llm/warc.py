@@ -105,6 +105,7 @@ def read_archives(spark: SparkSession, path: str, max_record_bytes: int = 1 << 3
     check the reader searches for the next gzip member or version line that starts a valid record. The
     bytes in between are quarantined as a row with only ``file``, ``offset``, ``length`` and ``damage``,
     so the rows of a file cover each of its bytes once. Files are spread over tasks and read as streams.
+    A member may hold many records, as in a file that was compressed as a whole, up to ``max_record_bytes``.
     """
 
     def salvage(rows: Iterator[tuple]) -> Iterator[tuple]:

@@ -93,31 +93,32 @@ def _checked_payload(fields: Mapping[str, str], rest: bytes) -> bytes:
 
 
 class SalvageReader:
-    """Reads one file of plain records or of one gzip member per record, holding a record and a window of it.
+    """Reads one file of plain records or gzip members, holding one of them and a window of the file.
 
-    Its entries cover the file exactly. A record of over ``max_record_bytes`` is reported as a gap, which
-    keeps a damaged length or a compression bomb from using up the task's memory.
+    Its entries cover the file exactly. Those in one member all have its offset, and the last has its length.
+    A record or member of over ``max_record_bytes`` is reported as a gap, which keeps a damaged length or a
+    compression bomb from using up the task's memory. What was ``inflated`` is not inflated again.
     """
 
-    def __init__(self, file: pa.NativeFile, max_record_bytes: int):
+    def __init__(self, file: pa.NativeFile, max_record_bytes: int, inflated: bool = False):
         self._file, self._size, self._max_record_bytes = file, file.size(), max_record_bytes
-        self._window, self._window_start = b"", 0
+        self._window, self._window_start, self._inflated = b"", 0, inflated
 
     def __iter__(self) -> Iterator[Entry]:
         position = intact_until = 0
         damage = None
         while position < self._size:
-            is_member = self._bytes(position, len(_GZIP_MAGIC)) == _GZIP_MAGIC
+            is_member = not self._inflated and self._bytes(position, len(_GZIP_MAGIC)) == _GZIP_MAGIC
             try:
-                record = self._member(position) if is_member else self._plain_record(position)
+                entries = self._member(position) if is_member else [self._plain_record(position)]
             except DamagedRecord as error:
                 damage = damage or str(error)
                 position = self._next_start(position + 1)
                 continue
             if damage:
                 yield Entry(intact_until, position - intact_until, {}, None, damage)
-            yield record
-            position = intact_until = position + record.length
+            yield from entries
+            position = intact_until = position + entries[-1].length
             damage = None
         if damage:
             yield Entry(intact_until, self._size - intact_until, {}, None, damage)
@@ -137,7 +138,7 @@ class SalvageReader:
                 return start + found.start()
         return self._size
 
-    def _member(self, start: int) -> Entry:
+    def _member(self, start: int) -> list[Entry]:
         inflater, parts, room, position = zlib.decompressobj(wbits=31), [], self._max_record_bytes + 1, start
         while not inflater.eof:
             if not (compressed := self._bytes(position, _STEP_BYTES)):
@@ -149,9 +150,13 @@ class SalvageReader:
             position, room = position + len(compressed), room - len(parts[-1])
             if not room:
                 raise DamagedRecord("record too large")
-        header, _, rest = b"".join(parts).partition(_BLANK_LINE)
-        fields = _header_fields(header)
-        return Entry(start, position - len(inflater.unused_data) - start, fields, _checked_payload(fields, rest))
+        if not any(parts):
+            raise DamagedRecord("empty gzip member")
+        *earlier, last = SalvageReader(pa.BufferReader(b"".join(parts)), self._max_record_bytes, inflated=True)
+        if last.damage and not earlier:
+            raise DamagedRecord(last.damage)
+        whole = last._replace(offset=start, length=position - len(inflater.unused_data) - start)
+        return [*(entry._replace(offset=start, length=0) for entry in earlier), whole]
 
     def _plain_record(self, start: int) -> Entry:
         header, ended, _ = self._bytes(start, _STEP_BYTES).partition(_BLANK_LINE)

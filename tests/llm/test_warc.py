@@ -77,6 +77,15 @@ def test_long_junk_false_starts_and_oversized_records_become_gaps():
     assert salvaged(b"") == []
 
 
+def test_a_member_with_many_records_gives_all_that_are_intact():
+    first, middle, last = (record(payload, False) for payload in (b"first", b"middle", b"last"))
+    after = record(b"after", True)
+    assert salvaged(gzip.compress(first + middle + last) + after) == [b"first", b"middle", b"last", b"after"]
+    broken = gzip.compress(first + middle.replace(b"middle", b"muddle") + last)
+    assert salvaged(broken + after) == [b"first", "wrong block digest", b"last", b"after"]
+    assert salvaged(gzip.compress(b"") + gzip.compress(b"no record") + after) == ["empty gzip member", b"after"]
+
+
 def test_gaps_are_logged_with_their_place(spark, tmp_path):
     intact = record(b"intact", False)
     (tmp_path / "old.warc").write_bytes(intact + intact.replace(b"intact", b"broken") + intact)
