@@ -21,7 +21,7 @@ from loanmart.llm.workspace import Workspace, lasting, workspace
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:\s]+)"
 _OUTLINE = """
-    page BIGINT, site BIGINT, story BIGINT, branches ARRAY<BIGINT>,
+    page BIGINT, site BIGINT, page_id BIGINT, url STRING, text STRING, story BIGINT, branches ARRAY<BIGINT>,
     nodes ARRAY<STRUCT<node: BIGINT, path: ARRAY<BIGINT>, style: BIGINT, share: DOUBLE>>,
     phrases ARRAY<STRUCT<node: BIGINT, phrase: BIGINT, is_link: BOOLEAN, chars: INT, times: INT>>
 """
@@ -52,8 +52,11 @@ def _located(pages: DataFrame) -> DataFrame:
 
 
 def _outline(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """Each page's nodes and phrases. The text directly in an element is a content node below it, without a style."""
-    for key, site, html in rows:
+    """Each page's nodes and phrases, and the text that it has if the tree prunes none of its branches.
+
+    The text directly in an element is a content node below it, without a style.
+    """
+    for key, site, html, page_id, url in rows:
         page, phrases = Page(html, site), Counter()
         paths = {element.path[-1]: element.path for element in page.elements if not element.is_unseen}
         for run in page.runs:
@@ -66,8 +69,8 @@ def _outline(rows: Iterator[tuple]) -> Iterator[tuple]:
             children[path[:-1]].append(node)
         styles = {path: signed_hash(repr(nodes)) for path, nodes in children.items()}
         nodes = [(node, path, styles.get(path), 1 / len(children[path[:-1]])) for node, path in paths.items()]
-        counted = [(*phrase, times) for phrase, times in phrases.items()]
-        yield key, site, signed_hash(page.text()), list(page.branches()), nodes, counted
+        text, counted = page.text(), [(*phrase, times) for phrase, times in phrases.items()]
+        yield key, site, page_id, url, text, signed_hash(text), list(page.branches()), nodes, counted
 
 
 def _entropy(count: str) -> Column:
@@ -133,7 +136,7 @@ def _importances(nodes: DataFrame, pruning: Pruning) -> DataFrame:
 def site_style_tree(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFrame:
     """For inspection: every ``node`` of every ``site`` with its ``path``, ``pages``, ``styles`` and ``importance``."""
     with workspace(pages.sparkSession) as work:
-        nodes = _nodes(map_rows(_located(pages).select("page", "site", "html"), _outline, _OUTLINE), pruning, work)
+        nodes = _nodes(map_rows(_located(pages), _outline, _OUTLINE), pruning, work)
         judged = nodes.join(work.table(_importances(nodes, pruning)), ["site", "node"])
         return lasting(judged.select("site", "node", "path", "pages", "styles", "importance"))
 
@@ -149,14 +152,15 @@ def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFra
     Branches of low importance in the site's tree are removed, and so is what a page's own markup declares
     to be a menu, advert, comment or the like: that may change from page to page, and a site may have only
     one. Character references are decoded, white space in a block becomes one space, and blocks are lines.
+    The tree judges every page, but only those that lose a branch are parsed a second time.
 
     A null or empty html gives the empty text, and a page without a host is judged alone. Ids play no part.
     Repeated rows count once in the tree and each get the result. Other columns are ignored, and an empty
     table gives an empty result.
     """
     located = _located(pages)
+    outlines = lasting(map_rows(located, _outline, _OUTLINE), compression="zstd")
     with workspace(pages.sparkSession) as work:
-        outlines = work.table(map_rows(located.select("page", "site", "html"), _outline, _OUTLINE))
         tree = work.table(_importances(_nodes(outlines, pruning, work), pruning))
         roots = tree.where("node = site").selectExpr("site", "best_content AS site_best")
         noisy = tree.join(roots, "site").where(
@@ -165,5 +169,6 @@ def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFra
         branches = outlines.select("page", F.explode("branches").alias("node"))
         cuts = branches.join(work.table(noisy.select("node")), "node", "left_semi")
         noise = lasting(cuts.groupBy("page").agg(F.collect_set("node").alias("noise")))
-    rows = located.join(noise, "page", "left").select("page_id", "url", "site", "html", "noise")
-    return map_rows(rows, _prune, "page_id BIGINT, url STRING, text STRING")
+    intact = outlines.join(noise, "page", "left_anti").select("page_id", "url", "text")
+    cut = located.join(noise, "page").select("page_id", "url", "site", "html", "noise")
+    return intact.union(map_rows(cut, _prune, "page_id BIGINT, url STRING, text STRING"))

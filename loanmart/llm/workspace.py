@@ -17,15 +17,15 @@ from loanmart.sources.scratch import scratch_folder
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
+def _written(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     with configured(rows.sparkSession, _FREE_SHUFFLE_FILES):
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def lasting(rows: DataFrame) -> DataFrame:
+def lasting(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """``rows`` as a table that stays until the application ends, for a result to rest on."""
-    return _written(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+    return _written(rows, f"{scratch_folder(rows.sparkSession)}/rows", compression)
 
 
 @dataclass(frozen=True)

@@ -73,6 +73,7 @@ def test_templates_are_learnt_per_host(spark):
     long_text = prose("long", 200_000)
     made += [(None, "<p>" + long_text.replace("\n", "<p>"), long_text), ("no host", "827", "827"), ("", None, "")]
     rows = [(number or None, *row) for number, row in enumerate(made)]
+    rows += [*rows[: 6 * len(TEMPLATES) : 6], rows[-1]]
     result = extract_main_text(pages(spark, [row[:3] for row in rows]))
     assert_rows(result, [(page_id, url, text) for page_id, url, _, text in rows])
 
