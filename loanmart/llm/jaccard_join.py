@@ -26,6 +26,8 @@ from loanmart.operators.components import connected_components
 _NODE_WEIGHT = 256
 # Any set of shingles is a valid pivot. More texts only make it a more central one.
 _CONSENSUS_TEXTS = 7
+# A core is named after a node, and no node has a negative number.
+_NO_CORE = -1
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -85,12 +87,22 @@ def _cores(followers: DataFrame, similarity: Similarity) -> DataFrame:
     return map_rows(ordered.select(*columns), find, "core BIGINT, node BIGINT, copies BIGINT")
 
 
+def _meetings(present: DataFrame) -> DataFrame:
+    """From rows of ``band``, ``block`` and ``core``: each block with every ``partner`` in its bands but not its core.
+
+    Blocks choose among cores first, so those of one core are never paired, however many they are.
+    """
+    partners = present.toDF("band", "partner", "its_core")
+    chosen = present.join(partners.select("band", "its_core").distinct(), "band")
+    return chosen.where(f"core <> its_core OR core = {_NO_CORE}").join(partners, ["band", "its_core"])
+
+
 def _placed(followers: DataFrame, members: DataFrame, cores: DataFrame, work: Workspace) -> DataFrame:
     """The followers with their ``block`` and the ``partners`` that it meets. Blocks of one core need not meet."""
     block = F.xxhash64("leader", "part", F.isnull("core"))
     blocks = followers.join(cores.drop("copies"), "node", "left").withColumn("block", block)
-    present = work.table(members.drop("leader").join(blocks, "node").select("band", "block", "core").distinct())
-    meetings = present.join(present.toDF("band", "partner", "its_core"), "band").where("(core = its_core) IS NOT TRUE")
+    present = members.drop("leader").join(blocks, "node").select("band", "block", "core").fillna({"core": _NO_CORE})
+    meetings = _meetings(work.table(present.distinct()))
     return blocks.join(work.table(meetings.groupBy("block").agg(F.collect_set("partner").alias("partners"))), "block")
 
 

@@ -60,6 +60,16 @@ def test_a_crowd_of_lightly_edited_copies_needs_no_comparison_of_pairs(spark, mo
     assert compared == [0]
 
 
+def test_the_blocks_of_a_huge_core_meet_outsiders_without_being_paired_with_each_other(spark):
+    size, loner, rival = 500_000, -5, -6
+    core = spark.range(size).selectExpr("1L AS band", "id AS block", "0L AS core")
+    outsiders = spark.createDataFrame([(1, loner, jaccard_join._NO_CORE), (1, rival, 7)], core.schema)
+    meetings = jaccard_join._meetings(core.union(outsiders)).selectExpr("least(block, 0) a", "least(partner, 0) b")
+    with_core = [(*pair, size) for outsider in (loner, rival) for pair in ((0, outsider), (outsider, 0))]
+    among_outsiders = [(loner, loner, 1), (loner, rival, 1), (rival, loner, 1)]
+    assert_rows(meetings.groupBy("a", "b").count(), with_core + among_outsiders)
+
+
 def test_one_row_of_each_class_stays_even_among_repeated_rows_and_null_ids(spark):
     text, other, nameless = (prose(seed, 200) for seed in range(3))
     docs = documents(spark, [(None, text), (4, text + " more"), (4, text + " more"), (4, other), (None, nameless)])
