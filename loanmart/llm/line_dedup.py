@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanmart.llm.documents import DOC_KEY, DOC_KEY_DDL, WORD, keyed, once, unpacked
@@ -20,6 +20,10 @@ from loanmart.llm.workspace import Workspace, lasting, workspace
 
 _PLACE = [*DOC_KEY, "line_no"]
 _TILE = ["key", "earlier_part", "later_part"]
+# Tiles copy a line once per part. Buckets with more open parts than this are indexed by finer segments.
+_MOST_TILED_PARTS = 16
+# Short segments fit into a short varying field, and long ones tell more lines apart.
+_SHORT_SEGMENT, _LONG_SEGMENT = 3, 8
 
 
 def _segment_key(edits: int, segment: int, shorter_by: int = 0, shift: int = 0) -> str:
@@ -100,11 +104,44 @@ def _search_tiles(stored: DataFrame, sought: DataFrame, edits: int) -> DataFrame
     return map_rows(tiles.sortWithinPartitions(*_TILE, *_PLACE, "is_stored"), search, f"{DOC_KEY_DDL}, line_no INT")
 
 
-def _near_repeats(lines: DataFrame, edits: int, tile_lines: int, work: Workspace) -> DataFrame:
+def _fine_segments(lines: DataFrame, sizes: list[int], reach: int) -> DataFrame:
+    """The ``key`` of each segment of each ``size`` in a line, when read up to ``reach`` characters earlier or later."""
+    return (
+        lines.withColumn("size", F.explode(F.lit(sizes)))
+        .withColumn("shift", F.explode(F.lit(list(range(-reach, reach + 1)))))
+        .withColumn("shifted", F.expr("concat(repeat(' ', -shift), substr(line, 1 + greatest(shift, 0)))"))
+        .selectExpr(*_PLACE, "size", "posexplode(regexp_extract_all(shifted, concat('(?s).{1,', size, '}'), 0))")
+        .select(F.xxhash64("size", "pos", "col").alias("key"), "size", *_PLACE)
+    )
+
+
+def _by_rare_segments(
+    stored: DataFrame, sought: DataFrame, edits: int, min_chars: int, work: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """The ``stored`` and ``sought`` lines in new buckets, which avoid the text that many of them share.
+
+    Edits cannot touch all of ``edits + 1`` segments, whichever they are. Each sought line therefore takes
+    the fine segments that the fewest stored lines have, and still meets every line close to it.
+    """
+    stored, sought = (work.table(lines.select(*_PLACE, "line").distinct()) for lines in (stored, sought))
+    sizes = [min(_SHORT_SEGMENT, min_chars // (edits + 1)), _LONG_SEGMENT]
+    probes = _fine_segments(stored, sizes, edits).drop("size")
+    counted = _fine_segments(sought, sizes, 0).join(work.table(probes.groupBy("key").count()), "key")
+    rank = F.row_number().over(Window.partitionBy(*_PLACE, "size").orderBy("count", "key"))
+    rarest = counted.withColumn("rank", rank).where(f"rank <= {edits + 1}").groupBy(*_PLACE, "size")
+    options = rarest.agg(F.sum("count").alias("cost"), F.collect_list("key").alias("keys"))
+    cheapest = options.where(F.size("keys") > edits).groupBy(*_PLACE).agg(F.min_by("keys", "cost").alias("keys"))
+    chosen = work.table(cheapest.select(F.explode("keys").alias("key"), *_PLACE))
+    hits = probes.join(work.table(chosen.select("key").distinct()), "key", "left_semi").distinct()
+    return work.table(hits.join(stored, _PLACE)), work.table(chosen.join(sought, _PLACE))
+
+
+def _near_repeats(lines: DataFrame, edits: int, min_chars: int, tile_lines: int, work: Workspace) -> DataFrame:
     """The places of the lines that have a close earlier line in one of their buckets.
 
     Each part of a bucket is first searched on its own, which settles most of a crowd of similar lines.
     Only the lines still open are then sought in all the other parts, in tiles that any task can take.
+    Where very many stay open, as lines filled into one template do, they first move to smaller buckets.
     """
 
     def own(parts: str) -> Column:
@@ -113,15 +150,26 @@ def _near_repeats(lines: DataFrame, edits: int, tile_lines: int, work: Workspace
     def every(parts: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
 
+    def across_parts(stored: DataFrame, sought: DataFrame, sizes: DataFrame) -> DataFrame:
+        stored, sought = stored.join(sizes, "key"), sought.join(sizes, "key")
+        stored = stored.withColumns({"earlier_part": own("parts"), "later_part": every("open_parts")})
+        sought = sought.withColumns({"earlier_part": every("parts"), "later_part": own("open_parts")})
+        return work.table(_search_tiles(stored, sought, edits))
+
     alone = lines.withColumns({"earlier_part": own("parts"), "later_part": own("parts")})
     found, crowded = work.table(_search_tiles(alone, alone, edits)), lines.where("parts > 1")
     if crowded.isEmpty():
         return found
     unsettled = work.table(crowded.join(found, _PLACE, "left_anti"))
     sizes = work.table(_parts(unsettled, tile_lines, "open_parts"))
-    stored = crowded.join(sizes, "key").withColumns({"earlier_part": own("parts"), "later_part": every("open_parts")})
-    sought = unsettled.join(sizes, "key").withColumns({"earlier_part": every("parts"), "later_part": own("open_parts")})
-    return found.union(work.table(_search_tiles(stored, sought, edits)))
+    is_huge = F.col("open_parts") > _MOST_TILED_PARTS
+    found = found.union(across_parts(crowded, unsettled, sizes.where(~is_huge)))
+    if sizes.where(is_huge).isEmpty():
+        return found
+    stored, sought = (side.join(sizes.where(is_huge), "key", "left_semi") for side in (crowded, unsettled))
+    stored, sought = _by_rare_segments(stored, sought, edits, min_chars, work)
+    sizes = work.table(_parts(stored, tile_lines, "parts").join(_parts(sought, tile_lines, "open_parts"), "key"))
+    return found.union(across_parts(stored, sought, sizes))
 
 
 def _rewritten(lines: Column) -> Column:
@@ -143,7 +191,7 @@ def _deduplicated(docs: DataFrame, max_edits: int, min_chars: int, tile_lines: i
     with workspace(docs.sparkSession) as work:
         lines = work.table(_first_occurrences(rows, max_edits, min_chars))
         members = _with_text(_meeting_lines(lines, work), rows, tile_lines, work)
-        near = _near_repeats(members, max_edits, tile_lines, work)
+        near = _near_repeats(members, max_edits, min_chars, tile_lines, work)
         originals = lines.join(near.hint("shuffle_hash"), _PLACE, "left_anti")
         staying = lasting(originals.groupBy(*DOC_KEY).agg(F.collect_list("line_no").alias("staying")))
     joined = rows.join(staying.hint("shuffle_hash"), DOC_KEY, "left")

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+import string
 
 import pytest
 
+from loanmart.llm import line_dedup
 from loanmart.llm.edit_distance import EarlierLines, code_points, within_edits
 from loanmart.llm.line_dedup import remove_repeated_lines
 from tests.llm.samples import ODD_TEXTS, documents, edit_distance, edited, prose, words_of
@@ -49,6 +51,33 @@ def test_lines_go_as_in_a_comparison_of_all_pairs(spark, max_edits, tile_lines):
     assert_rows(result.select("doc_id", "text", "n_lines", "n_removed_lines"), brute_force(texts, max_edits, 12))
 
 
+def test_buckets_of_rare_segments_lose_no_close_line(spark, monkeypatch):
+    draw = random.Random(21)
+    monkeypatch.setattr(line_dedup, "_MOST_TILED_PARTS", 0)
+    fields = ["".join(draw.choices("xy \ré😀", k=draw.randrange(5))) for _ in range(100)]
+    forms = ["{}aaaaaaaaaaaa{}", "Dear {}, thanks{}"]
+    texts = [edited(draw.choice(forms).format(*draw.sample(fields, 2)), draw.randrange(3), draw) for _ in range(220)]
+    result = remove_repeated_lines(documents(spark, enumerate(texts)), 2, 12, tile_lines=2)
+    assert_rows(result.select("doc_id", "text", "n_lines", "n_removed_lines"), brute_force(texts, 2, 12))
+
+
+def test_lines_from_one_template_are_not_all_compared(spark, monkeypatch):
+    draw, sought_lines, search = random.Random(22), [], line_dedup._search_tiles
+
+    def counting(stored, sought, edits):
+        sought_lines.append(sought.count())
+        return search(stored, sought, edits)
+
+    monkeypatch.setattr(line_dedup, "_search_tiles", counting)
+    codes = ("".join(draw.choices(string.ascii_letters, k=14)) for _ in range(5000))
+    lines = [f"Your parcel has left our depot under the number {code} today." for code in codes]
+    texts = lines + [edited(line, 2, draw) for line in lines[:200]]
+    result = remove_repeated_lines(documents(spark, enumerate(texts)), tile_lines=50)
+    assert_rows(result.where("n_removed_lines > 0").select("doc_id"), [(number,) for number in range(5000, 5200)])
+    # The first search stays inside each part. Tiles alone would then seek a line in a hundred parts per bucket.
+    assert sum(sought_lines[1:]) < 5 * len(texts)
+
+
 def test_long_lines_null_ids_and_repeated_rows(spark):
     long_line, many_lines = prose("long", 30_000, 30_000), prose("many", 30_000, 5)
     rows = [(None, "shared\nlast"), (2, "shared\n\nshared"), (2, "shared\n\nshared"), (-5, long_line)]
