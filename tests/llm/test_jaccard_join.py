@@ -60,6 +60,19 @@ def test_a_crowd_of_lightly_edited_copies_needs_no_comparison_of_pairs(spark, mo
     assert compared == [0]
 
 
+def test_the_stray_copies_of_a_crowd_do_not_each_draw_the_whole_crowd(spark, monkeypatch):
+    draw, sent, compare = random.Random(8), [], jaccard_join._compare_tiles
+
+    def counting(placed, similarity):
+        sent.append(placed.selectExpr("sum(size(partners))").first()[0])
+        return compare(placed, similarity)
+
+    monkeypatch.setattr(jaccard_join, "_compare_tiles", counting)
+    texts = [varied(prose("crowd", 150), draw.randint(1, 16), draw) for _ in range(600)]
+    assert_rows(similarity_classes(documents(spark, enumerate(texts))), brute_force(texts))
+    assert sent[0] < 15 * len(texts)
+
+
 def test_the_blocks_of_a_huge_core_meet_outsiders_without_being_paired_with_each_other(spark):
     size, loner, rival = 500_000, -5, -6
     core = spark.range(size).selectExpr("1L AS band", "id AS block", "0L AS core")
