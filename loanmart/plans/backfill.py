@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from concurrent.futures import Future
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from loanmart.operators.rows import union_all
@@ -100,22 +100,29 @@ def resume_backfill(spark: SparkSession, root: str) -> dict[str, RowCounts]:
     return written
 
 
-def table_census(mart: Mart) -> DataFrame:
-    """The stored rows and distinct customers of every table and month, with zeros for empty months."""
+def _tallies(mart: Mart, *columns: str) -> GroupedData:
+    """For every table and month, even an empty one, the ``count`` of stored rows for each value of ``columns``."""
     specs = [spec for spec in TABLES.values() if mart.stores(spec.name)]
     calendar = [(spec.name, month) for spec in specs for month in (mart.months(spec.name) if spec.calendar else [None])]
     stored = [
         mart.read(spec.name).selectExpr(
             f"'{spec.name}' AS table_name",
             f"{spec.month_column if spec.calendar else 'date(NULL)'} AS snapshot_date",
-            "customer_id",
+            *columns,
         )
         for spec in specs
     ]
-    per_customer = union_all(stored).groupBy("table_name", "snapshot_date", "customer_id").count()
+    counts = union_all(stored).groupBy("table_name", "snapshot_date", *columns).count()
     zeros = small_frame(mart.spark, calendar, {"table_name": "STRING", "snapshot_date": "DATE"})
-    return (
-        union_all([per_customer, zeros.withColumn("count", F.lit(0))])
-        .groupBy("table_name", "snapshot_date")
-        .agg(F.sum("count").alias("row_count"), F.count("customer_id").alias("customer_count"))
-    )
+    return union_all([counts, zeros.withColumn("count", F.lit(0))]).groupBy("table_name", "snapshot_date")
+
+
+def row_census(mart: Mart) -> DataFrame:
+    """The stored rows of every table and month, which are counted without shuffling a row per customer."""
+    return _tallies(mart).agg(F.sum("count").alias("row_count"))
+
+
+def table_census(mart: Mart) -> DataFrame:
+    """The stored rows and distinct customers of every table and month, with zeros for empty months."""
+    per_customer = _tallies(mart, "customer_id")
+    return per_customer.agg(F.sum("count").alias("row_count"), F.count("customer_id").alias("customer_count"))

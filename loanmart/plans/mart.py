@@ -199,9 +199,9 @@ class Mart:
             stored_inputs = list(filter(self.stores, spec.inputs))
             for source in stored_inputs:
                 self.table(source).log().require(self.months(source, wanted))
-            # Cleaning stored snapshots moves no row, so the result already lies by month.
-            lies_by_month = bool(spec.feed and stored_inputs)
-            counts = table.replace(spec.derive(self, wanted), wanted, run, rebalance=not lies_by_month)
+            # Each part of a feed is cut into months where it is read, and cleaning stored snapshots moves no row.
+            stays_in_place = bool(spec.feed) and len(stored_inputs) == len(spec.inputs)
+            counts = table.replace(spec.derive(self, wanted), wanted, run, rebalance=not stays_in_place)
         else:
             return {}
         self._report(name, counts)

@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 
 from loanmart.operators.gold import attach_labels
 from loanmart.operators.rows import union_all
-from loanmart.plans.backfill import backfilled_mart, run_backfill, run_month, stored_or_backfilled, table_census
+from loanmart.plans.backfill import (
+    backfilled_mart,
+    row_census,
+    run_backfill,
+    run_month,
+    stored_or_backfilled,
+    table_census,
+)
 from loanmart.plans.catalog import TABLES
 from loanmart.plans.corrections import correct_loans, corrected_loans
 from loanmart.plans.late_data import refresh_clickstream, rerun_late_months
@@ -150,7 +157,7 @@ def mart_reconfigure(
 def customer_retention_purge(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 7, 1)) -> DataFrame:
     """What each table and month holds, and has lost, once the customers last seen before ``cutoff`` are deleted."""
     mart = backfilled_mart(spark, data_dir, *TABLES)
-    before = materialise(table_census(mart).selectExpr("table_name", "snapshot_date", "row_count AS rows_before"))
+    before = materialise(row_census(mart).selectExpr("table_name", "snapshot_date", "row_count AS rows_before"))
     purge_inactive_customers(mart, cutoff)
     counts = union_all([before, table_census(mart)]).groupBy("table_name", "snapshot_date")
     return counts.agg(

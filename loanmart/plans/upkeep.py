@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from loanmart.operators.rows import union_all
+from loanmart.operators.sieve import sieve_of, sift
 from loanmart.parallel import run_each
 from loanmart.plans.backfill import resume_backfill, run_recorded
 from loanmart.plans.catalog import TABLES, built_from
@@ -68,13 +69,18 @@ def purge_inactive_customers(mart: Mart, cutoff: date) -> None:
         mart.table(name).log().require(mart.built_months(name))
     sightings = union_all(mart.read(name).select(*CUSTOMER_MONTH) for name in bronze).dropna()
     latest = sightings.groupBy("customer_id").agg(F.max("snapshot_date").alias("last_seen"))
+    inactive = latest.where(F.col("last_seen") < cutoff).select("customer_id")
 
-    with staged(latest.where(F.col("last_seen") < cutoff).select("customer_id")) as expired:
+    with staged(inactive) as expired, staged(sieve_of(expired, "customer_id")) as sieve:
 
         def purge(table: PartitionedTable) -> None:
-            doomed = table.read(table.log().settled()).join(expired, "customer_id", "left_semi")
+            suspects, _ = sift(table.read(table.log().settled()), "customer_id", sieve)
+            doomed = suspects.join(expired, "customer_id", "left_semi")
             partitions = [value for (value,) in doomed.select(table.partition_column).distinct().collect()]
-            table.rewrite(table.read(partitions).join(expired, "customer_id", "left_anti"), partitions)
+            # Only the suspects pass through the join, after which they must be laid by partition again.
+            suspects, others = sift(table.read(partitions), "customer_id", sieve)
+            cleared = suspects.join(expired, "customer_id", "left_anti").hint("rebalance", table.partition_column)
+            table.rewrite(union_all([others, cleared]), partitions, rebalance=False)
 
         for tables in (first, last):
             run_each(mart.spark, purge, tables)

@@ -1,6 +1,6 @@
 """Stored tables whose parts are replaced as a whole and never read half-written.
 
-The data is plain Hive-style Parquet or CSV that any tool can read. Next to it, ``_journal`` records
+The data is plain Hive-style Parquet or gzipped CSV that any tool can read. Next to it, ``_journal`` records
 which partitions are complete and which are being written. A table takes one writer at a time.
 """
 
@@ -37,6 +37,8 @@ CSV_OPTIONS = {
     "enforceSchema": False,
 }
 FORMAT_OPTIONS = {"csv": CSV_OPTIONS, "parquet": {}}
+# A CSV file whose fields may hold line breaks is read by one task anyway, so gzip costs no parallelism.
+_CSV_COMPRESSION = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 _BUCKET = "id_bucket"
 
@@ -213,15 +215,17 @@ class PartitionedTable:
             others = self._read_cells(log, self._existing(changed)).join(keys, keys.columns, "left_anti")
             self._write(self._conformed(others.unionByName(rows, allowMissingColumns=True)), changed)
 
-    def rewrite(self, rows: DataFrame, partitions: Sequence[Partition]) -> None:
+    def rewrite(self, rows: DataFrame, partitions: Sequence[Partition], rebalance: bool = True) -> None:
         """Replace partitions with rows that were computed from their present content.
 
         The new rows are staged in full before any old file is touched, so a stop at any moment
-        loses nothing; :meth:`recover` finishes the job.
+        loses nothing; :meth:`recover` finishes the job. ``rebalance`` is as in :meth:`replace`.
         """
         if not partitions:
             return
-        rows = self._conformed(rows).hint("rebalance", *self._folder_columns)
+        rows = self._conformed(rows)
+        if rebalance:
+            rows = rows.hint("rebalance", *self._folder_columns)
         with Folder(self.spark, self.path).staging_folder("_staging/rows") as staging:
             rows.write.mode("append").parquet(f"{self.path}/{staging}")
             self._publish(staging, partitions)
@@ -283,7 +287,7 @@ class PartitionedTable:
 
     def _csv_layout(self, root: Folder, folder_name: str) -> tuple[str, ...] | None:
         """The columns of one partition. Spark reads CSV by position, so the header gives their order."""
-        if self.file_format == "csv" and (header := root.first_line(f"{folder_name}/*.csv")):
+        if self.file_format == "csv" and (header := root.first_line(f"{folder_name}/*.{{csv,csv.gz}}")):
             return (*next(csv.reader([header.lower()])), self.partition_column)
         return None
 
@@ -295,6 +299,8 @@ class PartitionedTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.mode("overwrite").format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
+        if self.file_format == "csv":
+            writer = writer.options(**_CSV_COMPRESSION)
         if self.clustering.searchable:
             writer = writer.option(f"parquet.bloom.filter.enabled#{self.clustering.column}", True)
             writer = writer.option(f"parquet.bloom.filter.candidates.number#{self.clustering.column}", 8)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import io
 import math
 from collections.abc import Callable, Iterable, Mapping
@@ -90,6 +91,11 @@ def data_files(folder: str | Path) -> dict[str, int]:
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
 
 
+def content_of(path: Path) -> bytes:
+    """The bytes of a file, unpacked if it is gzipped."""
+    return gzip.decompress(path.read_bytes()) if path.suffix == ".gz" else path.read_bytes()
+
+
 def plan_of(result: DataFrame, mode: str = "formatted") -> str:
     """What ``explain`` prints."""
     with redirect_stdout(io.StringIO()) as printed:

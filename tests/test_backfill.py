@@ -34,7 +34,7 @@ from tests.small_mart import (
     files_of,
     small_mart,
 )
-from tests.support import assert_matches_sql, assert_rows, data_files, frame, write_inputs
+from tests.support import assert_matches_sql, assert_rows, data_files, frame, plan_of, write_inputs
 
 
 @pytest.fixture
@@ -86,6 +86,19 @@ def test_a_stopped_backfill_is_finished_without_redoing_complete_tables(mart, mo
     assert_equals_fresh_build(mart)
 
 
+def test_a_feed_is_cut_into_months_without_a_shuffle(mart, monkeypatch):
+    plans, overwrite = [], PartitionedTable._overwrite
+
+    def recording(table, rows, partitions):
+        plans.append(plan_of(rows))
+        return overwrite(table, rows, partitions)
+
+    monkeypatch.setattr(PartitionedTable, "_overwrite", recording)
+    assert mart.build("bronze_loans") == {JANUARY: 1, FEBRUARY: 2, MARCH: 2, APRIL: 1}
+    (plan,) = plans
+    assert "Exchange" not in plan
+
+
 def test_a_table_is_not_built_from_inputs_that_are_missing(mart):
     with pytest.raises(IncompleteTableError, match="bronze/loans"):
         mart.build("silver_loans", [MARCH])

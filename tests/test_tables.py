@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loanmart.sources.folders import Folder, Journal
 from loanmart.sources.scratch import materialise, scratch_folder, small_frame, staged
 from loanmart.sources.tables import IncompleteTableError, PartitionedTable, WholeTable
-from tests.support import assert_rows, data_files
+from tests.support import assert_rows, content_of, data_files
 
 SCHEMA = {"id": "STRING", "snapshot_date": "DATE", "text": "STRING"}
 JANUARY, FEBRUARY, MARCH = MONTHS = [date(2023, month, 1) for month in (1, 2, 3)]
@@ -80,6 +80,14 @@ def test_csv_snapshots_are_read_by_column_name(spark, tmp_path):
     assert_rows(table.read(), [*ROWS[:3], ("d", MARCH, None)])
 
 
+def test_csv_snapshots_are_compressed_and_plain_ones_stay_readable(spark, tmp_path):
+    table = stored_table(spark, tmp_path, "csv")
+    assert {content_of(path).splitlines()[0] for path in tmp_path.rglob("part-*.csv.gz")} == {b"id,text"}
+    plain = small_frame(spark, ROWS[3:], SCHEMA).select("text", "id")
+    plain.write.csv(f"{table.path}/snapshot_date={MARCH}", mode="overwrite", header=True)
+    assert_rows(table.read(), ROWS)
+
+
 def test_a_failed_write_is_never_read(spark, tmp_path):
     table = stored_table(spark, tmp_path)
     rows = small_frame(spark, ROWS, SCHEMA)

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from loanmart import LabelDefinition, Mart, purge_inactive_customers, reconfigure, run_backfill, run_month
 from loanmart.schemas import ATTRIBUTES
+from loanmart.session import configured
 from loanmart.sources.tables import PartitionedTable
 from tests.awkward_rows import customer_row, loan_row, received
 from tests.small_mart import APRIL, FEBRUARY, JANUARY, MARCH, SHORT, assert_equals_fresh_build, files_of, small_mart
-from tests.support import data_files, frame
+from tests.support import assert_rows, content_of, data_files, frame, plan_of
 
 
 def test_new_settings_give_the_tables_of_a_fresh_backfill(spark, tmp_path):
@@ -66,5 +69,25 @@ def test_a_purge_that_is_stopped_and_run_again_leaves_no_trace_of_expired_custom
     purge_inactive_customers(mart, MARCH)
 
     assert_equals_fresh_build(mart, small_mart(spark, tmp_path / "without").feeds)
-    assert not [path for path in data_files(mart.root) if gone.encode() in Path(mart.root, path).read_bytes()]
+    assert not [path for path in data_files(mart.root) if gone.encode() in content_of(Path(mart.root, path))]
     assert files_of(mart, MARCH, APRIL) == later
+
+
+def test_a_purge_shuffles_only_the_rows_of_suspects_even_if_the_expired_cannot_be_broadcast(
+    spark, tmp_path, monkeypatch
+):
+    mart = small_mart(spark, tmp_path, loan_feed=[loan_row("L7", str(JANUARY), 0, customer_id="C-expired")])
+    mart, plans, write = replace(mart, stored=["silver_loans"]), [], DataFrameWriter.parquet
+    run_backfill(mart)
+
+    def recording(writer, path):
+        if "_staging" in path:
+            plans.append(plan_of(writer._df, "simple"))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        purge_inactive_customers(mart, MARCH)
+    (plan,) = plans
+    assert not re.search(r"\bExchange", plan.partition("FileScan")[0])
+    assert_rows(mart.read("silver_loans").select("loan_id"), [("L1",), ("L2",), ("L3",)] * 2)
