@@ -16,6 +16,7 @@ from loanmart.operators.applications import align_clickstream
 from loanmart.operators.bronze import cut_snapshots
 from loanmart.operators.corrections import replace_keys
 from loanmart.operators.rows import union_all
+from loanmart.operators.sieve import sieve_of, sift
 from loanmart.schemas import ATTRIBUTES, CLICKSTREAM, FEEDS, FINANCIALS, LOAN_MONTH, LOANS, Feed, Schema
 from loanmart.sources.tables import Clustering
 
@@ -80,7 +81,11 @@ def _corrected_loans(mart: Mart, months: list[date]) -> DataFrame:
 
 def _application_clickstream(mart: Mart, months: list[date]) -> DataFrame:
     history = mart.history("silver_clickstream", until=max(months, default=date.min))
-    return align_clickstream(mart.applications(months), history, mart.busy_applicants(months))
+    applications = mart.applications(months)
+    if months and min(months) > mart.settings.start:
+        # Most of the history belongs to customers who did not apply in these months, and need not be shuffled.
+        history, _ = sift(history, "customer_id", sieve_of(applications, "customer_id"))
+    return align_clickstream(applications, history, mart.busy_applicants(months))
 
 
 def _label_store(mart: Mart, months: list[date]) -> DataFrame:

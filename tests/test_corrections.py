@@ -10,6 +10,7 @@ import pytest
 
 from loanmart import Feeds, Mart, correct_loans, rerun_late_months, resume_backfill, run_backfill, run_month
 from loanmart.parallel import run_each
+from loanmart.plans import catalog
 from loanmart.plans.catalog import TABLES
 from loanmart.plans.lookups import Applicants
 from loanmart.registry import QUERIES
@@ -119,3 +120,17 @@ def test_a_small_batch_goes_back_in_the_clickstream_only_as_far_as_it_must(spark
     mixed = fetched(("C1", august), ("old", august), ("new", august), (None, august))
     assert_rows(mixed, [("C1", august), ("old", JANUARY)])
     assert_rows(fetched(("C1", august), ("C1", FEBRUARY)), [("C1", august), ("C1", FEBRUARY)])
+
+
+def test_a_month_that_is_run_again_shuffles_only_the_clickstream_of_its_applicants(spark, tmp_path, monkeypatch):
+    bystanders = [customer_row(f"B{number}", "1/1/2023") for number in range(50)]
+    mart, shuffled, align = small_mart(spark, tmp_path, clickstream_feed=bystanders), [], catalog.align_clickstream
+
+    def recording(applications, clickstream, busy):
+        shuffled.extend(clickstream.select("customer_id").collect())
+        return align(applications, clickstream, busy)
+
+    monkeypatch.setattr(catalog, "align_clickstream", recording)
+    run_month(replace(mart, stored=["application_clickstream"]), FEBRUARY)
+    assert_rows(mart.read("application_clickstream").select("loan_id", "clickstream_snapshot_date"), [("L2", JANUARY)])
+    assert_rows(shuffled, [("C1",)])
